@@ -1,0 +1,80 @@
+"""Replace Parquet data safely: write it to a new folder, then point to that folder.
+
+Spark cannot overwrite a Parquet table that it is reading, and an overwrite that fails leaves no table at all.
+Here the pointer is written last, so a failed job leaves the previous version in force, and nothing is ever deleted.
+Data that is split into periods can be replaced in part, by pointing to the old folders of the other periods.
+"""
+
+import json
+import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from searchlens.sources import files
+
+PERIOD = "period"
+_POINTERS = "_versions"
+_DATA = "_data"
+
+
+@dataclass(frozen=True)
+class Version:
+    """One complete state of a table. ``folders`` maps each period to a folder below ``root``."""
+
+    root: str
+    number: int
+    schema: StructType
+    folders: dict[str, str]
+
+    def read(self, spark: SparkSession, periods: Collection[str] | None = None) -> DataFrame:
+        """Read the given periods, by default all."""
+        chosen = [folder for period, folder in self.folders.items() if periods is None or period in periods]
+        if not chosen:
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*(files.join(self.root, folder) for folder in chosen))
+
+
+def current_version(spark: SparkSession, root: str) -> Version | None:
+    """The version in force, or None if nothing was published in ``root``."""
+    names = [name for name in files.list_names(spark, files.join(root, _POINTERS)) if name.endswith(".json")]
+    if not names:
+        return None
+    pointer = json.loads(files.read_text(spark, files.join(root, _POINTERS, names[-1])))
+    return Version(root, pointer["number"], StructType.fromJson(pointer["schema"]), pointer["folders"])
+
+
+def publish(rows: DataFrame, root: str, period: Column, replaced: Collection[str] | None = None) -> Version:
+    """Make ``rows`` the content of the ``replaced`` periods, by default of the whole table.
+
+    A table takes one writer at a time. If another one publishes during the write, this raises ``FileExistsError``.
+    """
+    spark = rows.sparkSession
+    previous = current_version(spark, root)
+    number = previous.number + 1 if previous else 1
+    folder = f"{_DATA}/{number:010d}-{uuid.uuid4().hex[:8]}"
+    rows.withColumn(PERIOD, period).write.partitionBy(PERIOD).parquet(files.join(root, folder))
+
+    written = [name for name in files.list_names(spark, files.join(root, folder)) if name.startswith(f"{PERIOD}=")]
+    folders = {name.partition("=")[2]: f"{folder}/{name}" for name in written}
+    if previous and replaced is not None:
+        kept = {name: place for name, place in previous.folders.items() if name not in replaced}
+        if strays := sorted(kept.keys() & folders.keys()):
+            raise ValueError(f"Rows fall in periods that were to be kept: {strays}")
+        folders |= kept
+
+    pointer = {"number": number, "schema": rows.schema.jsonValue(), "folders": folders}
+    files.create_text(spark, files.join(root, _POINTERS), f"{number:010d}.json", json.dumps(pointer))
+    return Version(root, number, rows.schema, folders)
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """The data folders that are older than the current version and unused by it, for a retention job to clear."""
+    version = current_version(spark, root)
+    if version is None:
+        return []
+    used = {folder.split("/")[1] for folder in version.folders.values()}
+    older = [name for name in files.list_names(spark, files.join(root, _DATA)) if name < f"{version.number:010d}"]
+    return [files.join(root, _DATA, name) for name in older if name not in used]
