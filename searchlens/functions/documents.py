@@ -8,6 +8,9 @@ from searchlens.functions.arrays import bind
 # A CSV field: an optional quoted part, in which a quote is doubled, then anything up to a comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 
+# Everything in a JSON document but the brackets of its lists. Brackets inside strings go with the strings.
+_NOT_BRACKETS = r'(?:[^"\[\]]++|"(?:[^"\\]++|\\.)*+"?)++'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -32,6 +35,17 @@ def json_opening(document: Column) -> Column:
     return F.substring(F.ltrim(document, F.lit(" \t\r\n")), 1, 1)
 
 
+def json_list_depth(document: Column) -> Column:
+    """How deeply the lists of a JSON document are nested."""
+
+    def follow(state: Column, bracket: Column) -> Column:
+        depth = state["open"] + F.when(bracket == "[", 1).otherwise(-1)
+        return F.struct(depth.alias("open"), F.greatest(depth, state["deepest"]).alias("deepest"))
+
+    brackets = F.split(F.regexp_replace(document, _NOT_BRACKETS, ""), "")
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("open"), F.lit(0).alias("deepest")), follow)["deepest"]
+
+
 def parse_whole_json(document: Column, data_type: str) -> Column:
     """Parse a JSON document, giving null unless all of it is valid.
 

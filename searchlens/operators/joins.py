@@ -41,10 +41,12 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, lane_rows: int = 1
             F.least(F.col("_copies") - F.col("_start"), F.lit(lane_rows)).cast("int").alias("_copies"),
         )
     )
+    in_empty_lane = F.col("_lanes").isNotNull() & F.col("_copies").isNull()
     return (
         left.join(crowded, key, "left")
-        .select(*left.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
+        .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         .join(loads, [key, "_lane"], "left")
+        .filter(~in_empty_lane)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)))))
         .select(*left.columns, *(name for name in right.columns if name != key))
     )

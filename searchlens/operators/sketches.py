@@ -60,7 +60,8 @@ def approx_frequent_related(trends: DataFrame, min_share: float = 0.001) -> Data
             F.call_function("approx_top_k_accumulate", F.col("related"), tracked).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Combining no sketches at all is an error. A constant grouping key gives no row instead.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("occurrences").alias("total_related"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )

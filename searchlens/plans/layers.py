@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import run_time
 from searchlens.operators import cleaning, growth, quality
-from searchlens.plans.merging import by_year, merge_into
+from searchlens.plans.merging import merge_into
 from searchlens.plans.running import log, report, run_together
 from searchlens.schemas import BRONZE, SILVER_KEY
-from searchlens.sources import files
 from searchlens.sources.batches import batch_status, batches_to_bronze
 from searchlens.sources.tables import Table
+from searchlens.sources.versions import Split
+
+# A run that fetches twelve months again touches two years, and leaves the files of all others alone.
+SILVER_SPLIT = Split("date", "year")
+GOLD_SPLIT = Split("month", "year")
 
 
 @dataclass(frozen=True)
@@ -29,12 +33,7 @@ class Layers:
     @classmethod
     def at(cls, folder: str | None = None, database: str | None = None) -> "Layers":
         """Tables called ``bronze``, ``silver`` and ``gold`` in a folder, in a database, or in both."""
-        return cls(
-            *(
-                Table(name=database and f"{database}.{layer}", path=folder and files.join(folder, layer))
-                for layer in ("bronze", "silver", "gold")
-            )
-        )
+        return cls(*(Table.at(layer, folder, database) for layer in ("bronze", "silver", "gold")))
 
 
 @dataclass(frozen=True)
@@ -95,12 +94,12 @@ def _append_batches(batches: DataFrame, target: Table, carry: Sequence[str] = ()
 
 def _merge_silver(bronze: DataFrame, target: Table, run_at: datetime | None) -> DataFrame:
     cleaned = cleaning.stamp(cleaning.clean_silver(bronze), "cleaned_at", run_at)
-    merge_into(target, cleaned, SILVER_KEY, by_year("date"), check=False)
+    merge_into(target, cleaned, SILVER_KEY, SILVER_SPLIT, check=False)
     return target.read(bronze.sparkSession)
 
 
 def _replace_gold(gold: DataFrame, target: Table, run_at: datetime | None) -> DataFrame:
-    target.replace(cleaning.stamp(gold, "updated_at", run_at), by_year("month"))
+    target.replace(cleaning.stamp(gold, "updated_at", run_at), GOLD_SPLIT)
     return target.read(gold.sparkSession)
 
 
@@ -170,7 +169,7 @@ def refresh_all(
     positive = quality.expect_or_drop(typed, rules).filter(F.col("interest_value") > 0)
     silver = cleaning.stamp(cleaning.dedup_observations(positive), "cleaned_at", run_at)
     outcomes, _ = run_together(
-        spark, quality.expectation_counts(typed, rules).collect, lambda: layers.silver.replace(silver, by_year("date"))
+        spark, quality.expectation_counts(typed, rules).collect, lambda: layers.silver.replace(silver, SILVER_SPLIT)
     )
     dropped = {outcome.rule: outcome.failed for outcome in outcomes}
     log.info("Rows dropped per rule: %s", dropped)

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.merge import require_unique, upsert
 from searchlens.sources.scratch import materialize
 from searchlens.sources.tables import Table
+from searchlens.sources.versions import Split
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -25,34 +26,24 @@ class Merge:
     periods: list[str] | None
 
 
-def by_year(day: str) -> Column:
-    """The period of tables that are split by year. A weekly refetch of twelve months rewrites two of them."""
-    return F.date_format(day, "yyyy")
-
-
-def by_day(day: Column) -> Column:
-    """The period of tables that are split by day."""
-    return day.cast("string")
-
-
-def combine_into(table: Table, source: DataFrame, period: Column, combine: Combine) -> Merge:
+def combine_into(table: Table, source: DataFrame, split: Split, combine: Combine) -> Merge:
     """Store ``combine(stored, source)`` for the periods of the source, creating the table if it is missing.
 
-    ``period`` must follow from the key that ``combine`` matches on, and must never be null.
+    The column of ``split`` must be part of the key that ``combine`` matches on.
     """
     spark = source.sparkSession
     if not table.exists(spark):
-        table.replace(source, period)
+        table.replace(source, split)
         return Merge(table.read(spark), source.limit(0), None)
     source = materialize(source, "merge")
-    periods = sorted(row[0] for row in source.select(period).distinct().collect())
+    periods = sorted(row[0] for row in source.select(split.period(source)).distinct().collect())
     before = table.read_periods(spark, periods)
     if periods:
-        table.replace(combine(before, source), period, only=periods)
+        table.replace(combine(before, source), split, only=periods)
     return Merge(source, before, periods)
 
 
-def merge_into(table: Table, source: DataFrame, keys: Sequence[str], period: Column, *, check: bool = True) -> DataFrame:
+def merge_into(table: Table, source: DataFrame, keys: Sequence[str], split: Split, *, check: bool = True) -> DataFrame:
     """Upsert into a table, and return its new rows with the ``action`` that each went through.
 
     A source with a repeated key is refused before anything is stored. Pass ``check=False`` only for a source that
@@ -67,7 +58,7 @@ def merge_into(table: Table, source: DataFrame, keys: Sequence[str], period: Col
 
     if check and not table.exists(spark):
         require_unique(source, keys)
-    merge = combine_into(table, source, period, replace_matches)
+    merge = combine_into(table, source, split, replace_matches)
     if merge.periods is None:
         return merge.source.withColumn("action", F.lit("inserted"))
     untouched = table.read_periods(spark, set(table.periods(spark)) - set(merge.periods))

@@ -3,3 +3,22 @@
 Those that store tables or exports do so in a new scratch folder, so they never change the landing folder.
 Each ``*_sql`` module states the results of its sibling in DuckDB SQL, which the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = ("layers", "series", "research", "trending", "seeds", "streams", "learning")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All analyses, by the names of their functions."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

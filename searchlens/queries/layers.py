@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import cleaning, quality
-from searchlens.plans.layers import Layers, load_bronze, rebuild_gold, refresh_all, refresh_silver, run_weekly
-from searchlens.plans.merging import by_year, merge_into
+from searchlens.plans.layers import (
+    SILVER_SPLIT,
+    Layers,
+    load_bronze,
+    rebuild_gold,
+    refresh_all,
+    refresh_silver,
+    run_weekly,
+)
+from searchlens.plans.merging import merge_into
 from searchlens.schemas import SILVER_KEY
 from searchlens.sources import batches, exports
 from searchlens.sources.landing import landed_path, read_landed
@@ -81,8 +89,8 @@ def silver_merge_changes(spark: SparkSession, folder: str, newest_from: datetime
     """Merge the newest run into the silver of the earlier ones, and tell which rows were inserted, updated or kept."""
     bronze, silver = _bronze(spark, folder), _empty_layers(spark).silver
     is_new = F.col("ingested_at") >= F.lit(newest_from)
-    silver.replace(cleaning.clean_silver(bronze.filter(~is_new)), by_year("date"))
-    return merge_into(silver, cleaning.clean_silver(bronze.filter(is_new)), SILVER_KEY, by_year("date"))
+    silver.replace(cleaning.clean_silver(bronze.filter(~is_new)), SILVER_SPLIT)
+    return merge_into(silver, cleaning.clean_silver(bronze.filter(is_new)), SILVER_KEY, SILVER_SPLIT)
 
 
 def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +104,7 @@ def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver, rebuild gold from it, and return gold as stored."""
     layers = _empty_layers(spark)
-    layers.silver.replace(clean_silver(spark, folder), by_year("date"))
+    layers.silver.replace(clean_silver(spark, folder), SILVER_SPLIT)
     return rebuild_gold(spark, layers.silver, layers.gold).gold.drop("updated_at")
 
 

@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.models import clusters, forecast, series_types, similarity, trend_categories
-from searchlens.queries.series import read_points
+from searchlens.queries.series import clean_points
 from searchlens.sources.landing import read_landed
 from searchlens.sources.snapshots import read_trends
 
@@ -16,23 +16,23 @@ TEST_TRENDS_FROM = datetime(2025, 12, 25, tzinfo=timezone.utc)
 
 def similar_series(spark: SparkSession, folder: str, first_year: int = 2024, last_year: int = 2025) -> DataFrame:
     """For every keyword, the five others in its geo whose demand moves most alike."""
-    return similarity.similar_series(read_points(spark, folder), first_year, last_year)
+    return similarity.similar_series(clean_points(spark, folder), first_year, last_year)
 
 
 def series_type_classifier(spark: SparkSession, folder: str, test_from: datetime = TEST_REVIEWS_FROM) -> DataFrame:
     """A type for every series, learned from analysts' reviews. The accuracy on held-out reviews is logged."""
     reviews = read_landed(spark, folder, "series_reviews")
-    return series_types.classify_series(read_points(spark, folder), reviews, test_from).predictions
+    return series_types.classify_series(clean_points(spark, folder), reviews, test_from).predictions
 
 
 def seasonal_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight groups of series whose years have a like shape."""
-    return clusters.seasonal_clusters(read_points(spark, folder))
+    return clusters.seasonal_clusters(clean_points(spark, folder))
 
 
 def interest_forecast(spark: SparkSession, folder: str, origin: date = FORECAST_ORIGIN) -> DataFrame:
     """Each series' forecast for the quarter after ``origin``, beside what happened. The error is logged."""
-    return forecast.backtest(read_points(spark, folder), origin).forecasts
+    return forecast.backtest(clean_points(spark, folder), origin).forecasts
 
 
 def trend_category_classifier(spark: SparkSession, folder: str, test_from: datetime = TEST_TRENDS_FROM) -> DataFrame:

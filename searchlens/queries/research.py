@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlens.operators import companies, daily, enrichment, graph, places, related
 from searchlens.plans.bundles import build_bundles
 from searchlens.plans.running import report
-from searchlens.queries.series import YEAR_END, fad_spikes, read_points
+from searchlens.queries.series import YEAR_END, fad_spikes, clean_points
 from searchlens.sources.landing import read_landed
 from searchlens.sources.snapshots import read_trends
 
@@ -84,13 +84,13 @@ def related_keyword_niches(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_with_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Every point of the series beside the volume of every trend with its keyword."""
-    points = read_points(spark, folder).select("date", "keyword", "geo", "interest_value")
+    points = clean_points(spark, folder).select("date", "keyword", "geo", "interest_value")
     return enrichment.enrich_with_volume(points, _volumes(spark, folder))
 
 
 def enrich_same_week(spark: SparkSession, folder: str) -> DataFrame:
     """Relative interest beside absolute volume, for the weeks in which a keyword trended in its own country."""
-    return enrichment.enrich_same_week(read_points(spark, folder), _volumes(spark, folder))
+    return enrichment.enrich_same_week(clean_points(spark, folder), _volumes(spark, folder))
 
 
 def spike_news_match(spark: SparkSession, folder: str) -> DataFrame:

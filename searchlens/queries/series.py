@@ -15,14 +15,14 @@ LAST_RUN_AT = datetime(2025, 12, 29, 6, tzinfo=timezone.utc)
 YARDSTICK_KEYWORD = "gift card"
 
 
-def read_points(spark: SparkSession, folder: str) -> DataFrame:
+def clean_points(spark: SparkSession, folder: str) -> DataFrame:
     """The clean value of every series on every day."""
     return series_points(read_landed(spark, folder, "interest_bronze"))
 
 
 def tag_category(spark: SparkSession, folder: str) -> DataFrame:
     """The series, labelled with the keyword groups that list them now."""
-    tagged = scope.tag_category(read_points(spark, folder), read_landed(spark, folder, "keyword_groups"))
+    tagged = scope.tag_category(clean_points(spark, folder), read_landed(spark, folder, "keyword_groups"))
     return tagged.select("date", "keyword", "geo", "category", "interest_value")
 
 
@@ -56,7 +56,7 @@ def yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def yoy_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Growth on the same calendar month of the year before, which stays right when a series has gaps."""
-    monthly = growth.monthly_index(read_points(spark, folder), labels=())
+    monthly = growth.monthly_index(clean_points(spark, folder), labels=())
     return growth.yoy_growth(monthly.select("month", "keyword", "geo", "avg_interest"), align="calendar")
 
 
@@ -91,32 +91,32 @@ def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each series' baseline rises, is stable or falls."""
-    return signals.baseline_trend(read_points(spark, folder))
+    return signals.baseline_trend(clean_points(spark, folder))
 
 
 def seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each series peaks in the same month year after year."""
-    return signals.seasonality(read_points(spark, folder))
+    return signals.seasonality(clean_points(spark, folder))
 
 
 def fad_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The steep spikes that collapse at once."""
-    return signals.fad_spikes(read_points(spark, folder))
+    return signals.fad_spikes(clean_points(spark, folder))
 
 
 def low_interest(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each series stays flat near zero."""
-    return signals.low_interest(read_points(spark, folder))
+    return signals.low_interest(clean_points(spark, folder))
 
 
 def momentum(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Each series' last twelve months against its last five years."""
-    return signals.momentum(read_points(spark, folder), as_of)
+    return signals.momentum(clean_points(spark, folder), as_of)
 
 
 def demand_scorecard(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """A verdict on the demand behind every tracked series, with the signals that led to it."""
-    return signals.scorecard(read_points(spark, folder), as_of).select(
+    return signals.scorecard(clean_points(spark, folder), as_of).select(
         "keyword", "geo", "verdict", "is_low", "is_seasonal", "spike_count", "direction", "momentum"
     )
 
@@ -133,7 +133,7 @@ def revision_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The holes in each series that need fetching again."""
-    return revisions.series_gaps(read_points(spark, folder))
+    return revisions.series_gaps(clean_points(spark, folder))
 
 
 def stitched_series(spark: SparkSession, folder: str) -> DataFrame:

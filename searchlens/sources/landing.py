@@ -6,6 +6,8 @@ from searchlens.schemas import LANDED
 from searchlens.session import apply_defaults
 from searchlens.sources import files
 
+_SMALL_BYTES_PER_CORE = 1 << 20
+
 
 def landed_path(folder: str, table: str) -> str:
     """Where a table lies in a landing folder."""
@@ -14,7 +16,16 @@ def landed_path(folder: str, table: str) -> str:
 
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a landed table with its declared schema."""
-    return apply_defaults(spark).read.schema(LANDED[table]).parquet(landed_path(folder, table))
+    rows = apply_defaults(spark).read.schema(LANDED[table]).parquet(landed_path(folder, table))
+    return _spread_if_small(rows, landed_path(folder, table)) if "body" in rows.columns else rows
+
+
+def _spread_if_small(documents: DataFrame, path: str) -> DataFrame:
+    """Deal a small table of documents out to all cores. It is costly to parse but has too few row groups to split."""
+    spark = documents.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(documents.inputFiles()) < cores and files.size(spark, path) < cores * _SMALL_BYTES_PER_CORE
+    return documents.repartition(cores) if is_small else documents
 
 
 def read_landed_or_empty(spark: SparkSession, folder: str, table: str) -> DataFrame:

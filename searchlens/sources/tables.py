@@ -4,13 +4,13 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchlens.session import apply_defaults
 from searchlens.sources import catalog, files
-from searchlens.sources.versions import PERIOD, Version, current_version, publish
+from searchlens.sources.versions import PERIOD, Split, Version, current_version, publish
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,11 @@ class Table:
         if not self.name and not self.path:
             raise ValueError("A table needs a name or a path.")
 
+    @classmethod
+    def at(cls, name: str, folder: str | None = None, database: str | None = None) -> "Table":
+        """The table of this name in a folder, in a database, or in both."""
+        return cls(f"{database}.{name}" if database else None, files.join(folder, name) if folder else None)
+
     def __str__(self) -> str:
         return self.name or str(self.path)
 
@@ -48,6 +53,16 @@ class Table:
             return spark.read.schema(schema).parquet(self.path)
         return rows if schema is None else _conform(rows, schema)
 
+    def stream(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """Read the files of a log as a stream."""
+        return apply_defaults(spark).readStream.schema(schema).parquet(self.folder(spark))
+
+    def folder(self, spark: SparkSession) -> str:
+        """Where the table's files are or will be. This creates its database if that is missing."""
+        if self.name:
+            catalog.create_database(spark, self.name)
+        return self._root(spark)
+
     def periods(self, spark: SparkSession) -> list[str]:
         """The periods in which a replaced table has rows."""
         return sorted(self._required_version(spark).folders)
@@ -92,17 +107,15 @@ class Table:
         catalog.add_new_columns(spark, self.name, schema)
         spark.catalog.refreshTable(self.name)
 
-    def replace(self, rows: DataFrame, period: Column | None = None, only: Collection[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, split: Split | None = None, only: Collection[str] | None = None) -> None:
         """Replace the table's data and schema. If the job fails, the table stays as it was.
 
-        ``period`` splits the rows into parts, such as years. ``only`` limits the replacement to the parts it names.
+        ``split`` stores the rows by period, and ``only`` limits the replacement to the periods that it names.
         """
         spark = rows.sparkSession
         if self._version(spark) is None and self._is_log(spark):
             raise ValueError(f"{self} holds other data, which would be hidden by replacing it.")
-        if self.name:
-            catalog.create_database(spark, self.name)
-        version = publish(rows, self._root(spark), F.lit("all") if period is None else period, only)
+        version = publish(rows, self.folder(spark), split, only)
         if self.name:
             catalog.register_partitions(spark, self.name, version.schema, version.root, PERIOD, version.folders)
 

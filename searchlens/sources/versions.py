@@ -8,11 +8,14 @@ Data that is split into periods can be replaced in part, by pointing to the old
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
+from searchlens.functions.dates import utc_day
 from searchlens.sources import files
 
 PERIOD = "period"
@@ -20,6 +23,20 @@ _POINTERS = "_versions"
 _DATA = "_data"
 
 
+@dataclass(frozen=True)
+class Split:
+    """Splits a table into periods by the UTC year or day of a date or timestamp column that is never null."""
+
+    column: str
+    unit: Literal["year", "day"]
+
+    def period(self, rows: DataFrame) -> Column:
+        """The name of each row's period. Names sort in the order of time."""
+        is_instant = isinstance(rows.schema[self.column].dataType, TimestampType)
+        day = utc_day(self.column) if is_instant else F.col(self.column)
+        return day.cast("string") if self.unit == "day" else F.lpad(F.year(day).cast("string"), 4, "0")
+
+
 @dataclass(frozen=True)
 class Version:
     """One complete state of a table. ``folders`` maps each period to a folder below ``root``."""
@@ -27,6 +44,7 @@ class Version:
     root: str
     number: int
     schema: StructType
+    split: Split | None
     folders: dict[str, str]
 
     def read(self, spark: SparkSession, periods: Collection[str] | None = None) -> DataFrame:
@@ -43,18 +61,22 @@ def current_version(spark: SparkSession, root: str) -> Version | None:
     if not names:
         return None
     pointer = json.loads(files.read_text(spark, files.join(root, _POINTERS, names[-1])))
-    return Version(root, pointer["number"], StructType.fromJson(pointer["schema"]), pointer["folders"])
+    split = pointer["split"] and Split(**pointer["split"])
+    return Version(root, pointer["number"], StructType.fromJson(pointer["schema"]), split, pointer["folders"])
 
 
-def publish(rows: DataFrame, root: str, period: Column, replaced: Collection[str] | None = None) -> Version:
+def publish(rows: DataFrame, root: str, split: Split | None, replaced: Collection[str] | None = None) -> Version:
     """Make ``rows`` the content of the ``replaced`` periods, by default of the whole table.
 
     A table takes one writer at a time. If another one publishes during the write, this raises ``FileExistsError``.
     """
     spark = rows.sparkSession
     previous = current_version(spark, root)
+    if previous and replaced is not None and previous.split != split:
+        raise ValueError(f"{root} is split by {previous.split}, so it cannot be updated by {split}.")
     number = previous.number + 1 if previous else 1
     folder = f"{_DATA}/{number:010d}-{uuid.uuid4().hex[:8]}"
+    period = split.period(rows) if split else F.lit("all")
     rows.withColumn(PERIOD, period).write.partitionBy(PERIOD).parquet(files.join(root, folder))
 
     written = [name for name in files.list_names(spark, files.join(root, folder)) if name.startswith(f"{PERIOD}=")]
@@ -65,9 +87,9 @@ def publish(rows: DataFrame, root: str, period: Column, replaced: Collection[str
             raise ValueError(f"Rows fall in periods that were to be kept: {strays}")
         folders |= kept
 
-    pointer = {"number": number, "schema": rows.schema.jsonValue(), "folders": folders}
+    pointer = {"number": number, "schema": rows.schema.jsonValue(), "split": split and asdict(split), "folders": folders}
     files.create_text(spark, files.join(root, _POINTERS), f"{number:010d}.json", json.dumps(pointer))
-    return Version(root, number, rows.schema, folders)
+    return Version(root, number, rows.schema, split, folders)
 
 
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:

@@ -13,7 +13,8 @@ from searchlens.functions.dates import run_time
 from searchlens.operators.cleaning import clean_silver, dedup_observations, stamp
 from searchlens.operators.growth import build_gold
 from searchlens.operators.joins import join_null_safe
-from searchlens.plans.merging import by_year, combine_into
+from searchlens.plans.layers import GOLD_SPLIT, SILVER_SPLIT
+from searchlens.plans.merging import combine_into
 from searchlens.schemas import BRONZE, SERIES_KEY
 from searchlens.sources.batches import batches_to_bronze
 from searchlens.sources.tables import Table
@@ -52,9 +53,9 @@ def apply_revisions(bronze: DataFrame, silver: Table, gold: Table, run_at: datet
     that stay the same keep their audit time, and applying the same rows again changes nothing.
     """
     spark, run_at = bronze.sparkSession, run_time(run_at)
-    merge = combine_into(silver, stamp(clean_silver(bronze), "cleaned_at", run_at), by_year("date"), _keep_newest)
+    merge = combine_into(silver, stamp(clean_silver(bronze), "cleaned_at", run_at), SILVER_SPLIT, _keep_newest)
     if merge.periods is None or not gold.exists(spark):
-        gold.replace(stamp(build_gold(silver.read(spark)), "updated_at", run_at), by_year("month"))
+        gold.replace(stamp(build_gold(silver.read(spark)), "updated_at", run_at), GOLD_SPLIT)
         return
     if not merge.periods:
         return
@@ -63,12 +64,12 @@ def apply_revisions(bronze: DataFrame, silver: Table, gold: Table, run_at: datet
     touched = merge.source.select(*SERIES_KEY).distinct()
     stored = gold.read_periods(spark, years)
     rebuilt = build_gold(join_null_safe(silver.read(spark), touched, SERIES_KEY, "left_semi"))
-    refreshed = join_null_safe(rebuilt.filter(by_year("month").isin(years)), stored, rebuilt.columns, "left")
+    refreshed = join_null_safe(rebuilt.filter(GOLD_SPLIT.period(rebuilt).isin(years)), stored, rebuilt.columns, "left")
     gold.replace(
         join_null_safe(stored, touched, SERIES_KEY, "left_anti").unionByName(
             refreshed.withColumn("updated_at", F.coalesce("updated_at", F.lit(run_at)))
         ),
-        by_year("month"),
+        GOLD_SPLIT,
         only=years,
     )
 

@@ -24,9 +24,9 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], obje
 
 def drain_to_files(stream: DataFrame, checkpoint: str, target: Table) -> None:
     """Append everything that ``checkpoint`` has not seen to a table exactly once, through Spark's file sink."""
-    if not target.path:
-        raise ValueError(f"{target} needs a path to be appended to by a stream.")
+    spark = stream.sparkSession
+    target = Table(target.name, target.folder(spark))
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True)
     writer.start(target.path).awaitTermination()
-    if target.exists(stream.sparkSession):
-        target.register_log(stream.sparkSession, stream.schema)
+    if target.exists(spark):
+        target.register_log(spark, stream.schema)

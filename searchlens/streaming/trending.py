@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from searchlens.functions.dates import utc_day
 from searchlens.operators import episodes, trending
 from searchlens.operators.episodes import EPISODE_GAP, SEARCH_KEY, SURGE_INCREASE_PCT
-from searchlens.plans.merging import by_day, combine_into, merge_into
+from searchlens.plans.merging import combine_into, merge_into
 from searchlens.plans.running import run_together
 from searchlens.sources import files
 from searchlens.sources.snapshots import malformed_snapshots, read_trends
 from searchlens.sources.tables import Table
+from searchlens.sources.versions import Split
 from searchlens.streaming.runner import drain, drain_to_files
 
 
@@ -37,7 +38,7 @@ def follow_hourly_volume(snapshots: DataFrame, totals: Table, checkpoint: str) -
     """
 
     def store(changed: DataFrame) -> None:
-        merge_into(totals, changed, ["hour_start", "region", "category"], by_day(utc_day("hour_start")), check=False)
+        merge_into(totals, changed, ["hour_start", "region", "category"], Split("hour_start", "day"), check=False)
 
     drain(trending.hourly_volume(read_trends(snapshots, "search_volume", "categories")), checkpoint, store, "update")
 
@@ -53,7 +54,7 @@ def follow_keyword_alerts(
 
     def store(trends: DataFrame) -> None:
         raised = episodes.keyword_alerts(trends, keyword_groups, min_increase)
-        combine_into(alerts, raised, by_day(F.col("day")), lambda old, new: episodes.combine_alerts(old.union(new)))
+        combine_into(alerts, raised, Split("day", "day"), lambda old, new: episodes.combine_alerts(old.union(new)))
 
     drain(read_trends(snapshots, "query", "search_volume", "increase_percentage"), checkpoint, store)
 
@@ -65,11 +66,11 @@ def apply_sightings(trends: DataFrame, sightings: Table, target: Table, gap: tim
     sighting cannot change and are not read.
     """
     spark = trends.sparkSession
-    ending_day = by_day(utc_day("last_seen"))
+    ending_day = Split("last_seen", "day")
     merge = combine_into(
         sightings,
         episodes.trend_sightings(trends),
-        by_day(utc_day("seen_at")),
+        Split("seen_at", "day"),
         lambda old, new: episodes.combine_sightings(old.union(new)),
     )
     if merge.periods is None or not target.exists(spark):
@@ -79,7 +80,7 @@ def apply_sightings(trends: DataFrame, sightings: Table, target: Table, gap: tim
         return
 
     horizon = F.timestamp_seconds(F.unix_seconds(F.min("seen_at")) - int(gap.total_seconds()) - 1)
-    first_open_day = merge.source.agg(by_day(utc_day(horizon))).first()[0]
+    first_open_day = merge.source.agg(utc_day(horizon).cast("string")).first()[0]
     open_days = [day for day in sightings.periods(spark) if day >= first_open_day]
     stored = target.read_periods(spark, open_days)
     touched = merge.source.groupBy(*SEARCH_KEY).agg(F.min("seen_at").alias("earliest"))
@@ -88,7 +89,7 @@ def apply_sightings(trends: DataFrame, sightings: Table, target: Table, gap: tim
         .groupBy(*SEARCH_KEY)
         .agg(F.least(F.min("earliest"), F.min("first_seen")).alias("since"))
     )
-    first_needed_day = reopened.agg(by_day(utc_day(F.min("since")))).first()[0]
+    first_needed_day = reopened.agg(utc_day(F.min("since")).cast("string")).first()[0]
     history = (
         sightings.read_periods(spark, [day for day in sightings.periods(spark) if day >= first_needed_day])
         .join(reopened, list(SEARCH_KEY))

@@ -1,28 +1,91 @@
 """Helpers for building small inputs and comparing results."""
 
 import json
-from datetime import datetime, timezone
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from searchlens.schemas import LANDED
+from searchlens.sources.tables import Table
 
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def arrow_rows(rows: list[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_rows(rows, schema))
+
+
 def landed(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, LANDED[table])
+    return frame(spark, rows, LANDED[table])
+
+
+def write_landing(folder: Path, **tables: list[tuple]) -> str:
+    """Add one file of rows to each of some tables in a landing folder."""
+    for table, rows in tables.items():
+        add_file(folder, table, arrow_rows(rows, LANDED[table]))
+    return str(folder)
+
+
+def add_file(folder: Path, table: str, rows: pa.Table) -> None:
+    target = folder / f"{table}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, target / f"{uuid.uuid4().hex}.parquet")
+
+
+def snapshot(snapshot_id: int, body, region: str = "US", at: str = "2025-12-20 12:00") -> tuple:
+    """A row of ``trending_snapshots``. A list or dict is turned into JSON."""
+    return snapshot_id, region, utc(at), utc(at), json.dumps(body) if isinstance(body, list | dict) else body
+
+
+def payload(*trends: dict) -> dict:
+    return {"trending_searches": list(trends)}
+
+
+def tree(run_id: int, body, locale: str = "en", at: str = "2025-06-01") -> tuple:
+    """A row of ``category_trees``. A list is taken as the top-level nodes."""
+    return run_id, locale, utc(at), json.dumps({"children": body}) if isinstance(body, list) else body
+
 
+def node(node_id: int | None, name: str | None, *children: dict) -> dict:
+    return {"id": node_id, "name": name} | ({"children": list(children)} if children else {})
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+
+def points(spark: SparkSession, **series: dict[date, int]) -> DataFrame:
+    """Clean points of some keywords in one geo."""
+    rows = [(keyword, "US", day, value) for keyword, values in series.items() for day, value in values.items()]
+    return frame(spark, rows, "keyword string, geo string, date date, interest_value int")
+
+
+def sundays(first: date, weeks: int) -> list[date]:
+    return [first + timedelta(weeks=week) for week in range(weeks)]
+
+
+def json_lines(folder: str | Path) -> list[dict]:
+    texts = (path.read_text(encoding="utf-8") for path in Path(folder).rglob("part-*.json"))
+    return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with timestamps as UTC instants."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    table = (result.select(*columns) if columns else result).toArrow()
     rows = [tuple(row.values()) for row in table.to_pylist()]
     return sorted(rows, key=lambda row: [(value is None, _comparable(value)) for value in row])
 
@@ -31,6 +94,33 @@ def _comparable(value):
     return json.dumps(value, default=str) if isinstance(value, list | dict) else value
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change session settings that are otherwise unset for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+class Stopped(Exception):
+    """Stands for a job that died."""
+
+
+def stop_before_replacing(table: Table) -> AbstractContextManager:
+    replace = Table.replace
+
+    def replace_others(target, *arguments, **options):
+        if target == table:
+            raise Stopped
+        replace(target, *arguments, **options)
+
+    return mock.patch.object(Table, "replace", replace_others)
+
+
 def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table in a landing folder."""
     connection = duckdb.connect()
@@ -42,10 +132,10 @@ def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     """Assert equal columns, types and rows in any order. Doubles may differ by rounding error."""
     with open_tables(folder) as connection:
-        actual, expected = connection.from_arrow(frame.toArrow()), connection.sql(sql)
+        actual, expected = connection.from_arrow(result.toArrow()), connection.sql(sql)
         assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
         exact_first = sorted(zip(actual.columns, actual.types), key=lambda column: column[1] == "DOUBLE")
         order = ", ".join(f'"{name}"' for name, _ in exact_first)
