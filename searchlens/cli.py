@@ -105,7 +105,8 @@ def full_refresh(spark: SparkSession, args: Namespace) -> None:
 @_job("--landing", *_TABLES, "--checkpoint")
 def follow_batches(spark: SparkSession, args: Namespace) -> None:
     """Append the responses that have landed since the last run to bronze, each request once."""
-    interest.follow_batches(stream_landed(spark, args.landing, "interest_batches"), _layers(args).bronze, args.checkpoint)
+    batches = stream_landed(spark, args.landing, "interest_batches")
+    interest.follow_batches(batches, _layers(args).bronze, args.checkpoint)
 
 
 @_job(*_TABLES, "--checkpoint")
@@ -167,7 +168,14 @@ def export_taxonomy(spark: SparkSession, args: Namespace) -> None:
 @_job("--landing", "--target", "--sources", "--countries", "--depth", "--retail", "--keyword", "--formats")
 def export_seed_lists(spark: SparkSession, args: Namespace) -> None:
     """Save each run's daily searches, stories and categories with a summary."""
-    options = seed_lists.SeedListOptions(args.sources, args.countries, args.depth, args.retail, args.keyword, args.formats)
+    options = seed_lists.SeedListOptions(
+        sources=args.sources,
+        countries=args.countries,
+        max_depth=args.depth,
+        retail_only=args.retail,
+        keyword=args.keyword,
+        formats=args.formats,
+    )
     log.info("Wrote %s.", seed_lists.save_seed_lists(spark, args.landing, args.target, options).folder)
 
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from searchlens.schemas import SERIES_KEY
 from searchlens.sources.scratch import materialize
 
-_PLENTY_PER_CLUSTER = 25
-
 
 def year_profiles(points: DataFrame) -> DataFrame:
     """Each series' mean for every month of the year, divided by the largest of the twelve.
@@ -21,7 +19,8 @@ def year_profiles(points: DataFrame) -> DataFrame:
         points.groupBy(*SERIES_KEY, F.month("date").alias("month"))
         .agg(F.avg("interest_value").alias("mean"))
         .groupBy(*SERIES_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("month", "mean")))["mean"].alias("means"), F.max("mean").alias("highest"))
+        .agg(F.sort_array(F.collect_list(F.struct("month", "mean")))["mean"].alias("means"))
+        .withColumn("highest", F.array_max("means"))
         .filter((F.size("means") == 12) & (highest > 0))
         .select(
             *SERIES_KEY,
@@ -33,22 +32,11 @@ def year_profiles(points: DataFrame) -> DataFrame:
 
 def seasonal_clusters(points: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
     """Assign each series' ``year_profiles`` row to one of at most ``clusters`` groups by k-means."""
-    profiles = materialize(year_profiles(points), "year-profiles")
-    features = array_to_vector("profile")
-    shapes = profiles.groupBy("profile").count().withColumn("features", features)
-    # Spark's k-means fails unless its random start draws k distinct centres. So it gets each shape once, with a
-    # weight, and among few shapes it draws as often as there are centres.
-    shape_count = shapes.limit(_PLENTY_PER_CLUSTER * clusters).count()
-    if min(shape_count, clusters) < 2:
-        return profiles.select(*SERIES_KEY, "peak_month", F.lit(0).alias("cluster"))
-    learner = KMeans(
-        k=min(shape_count, clusters),
-        initSteps=clusters if shape_count < _PLENTY_PER_CLUSTER * clusters else 2,
-        maxIter=50,
-        tol=0.005,
-        seed=seed,
-        weightCol="count",
-        predictionCol="cluster",
-    )
-    assigned = learner.fit(shapes).transform(profiles.withColumn("features", features))
+    profiles = materialize(year_profiles(points), "year-profiles").withColumn("features", array_to_vector("profile"))
+    if profiles.isEmpty():
+        assigned = profiles.withColumn("cluster", F.lit(0))
+    else:
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        learner = KMeans(k=clusters, maxIter=50, tol=0.005, seed=seed, solver="row", predictionCol="cluster")
+        assigned = learner.fit(profiles).transform(profiles)
     return assigned.select(*SERIES_KEY, "peak_month", "cluster")

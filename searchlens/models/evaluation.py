@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import run_time
 from searchlens.plans.running import log
-from searchlens.sources import files
-from searchlens.sources.scratch import scratch_folder, write_and_measure
+from searchlens.sources.scratch import scratch_table, write_and_measure
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ def score_classification(predictions: DataFrame, predicted: str) -> Classificati
     is_test = F.col("split") == "test"
     stored, measured = write_and_measure(
         predictions,
-        files.join(scratch_folder(predictions.sparkSession, "predictions"), "rows"),
+        scratch_table(predictions.sparkSession, "predictions"),
         test_rows=F.count_if(is_test),
         accuracy=F.avg(F.when(is_test, F.col("label").eqNullSafe(F.col(predicted)).cast("int"))),
     )

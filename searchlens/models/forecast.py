@@ -10,8 +10,7 @@ from searchlens.functions.arrays import bind
 from searchlens.operators.joins import join_null_safe
 from searchlens.plans.running import log
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
-from searchlens.sources import files
-from searchlens.sources.scratch import scratch_folder, write_and_measure
+from searchlens.sources.scratch import scratch_table, write_and_measure
 
 WEEKS_PER_YEAR = 52
 LEVEL_WEEKS = 13
@@ -90,7 +89,7 @@ def backtest(points: DataFrame, origin: date, horizon: int = 13, min_points: int
     actuals = points.filter(F.col("date") > origin).select(*SILVER_KEY, F.col("interest_value").alias("actual"))
     stored, errors = write_and_measure(
         join_null_safe(forecast_interest(points, origin, horizon, min_points), actuals, SILVER_KEY, "left"),
-        files.join(scratch_folder(points.sparkSession, "forecasts"), "rows"),
+        scratch_table(points.sparkSession, "forecasts"),
         error=F.avg(F.abs(F.col("actual") - F.col("forecast"))),
         naive_error=F.avg(F.abs(F.col("actual") - F.col("last_value"))),
     )

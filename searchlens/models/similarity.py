@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.operators.joins import join_null_safe
+from searchlens.operators.joins import join_null_safe, spread
 from searchlens.operators.ranking import top_rows
 from searchlens.operators.signals import monthly_means
 from searchlens.schemas import SERIES_KEY
@@ -101,9 +101,10 @@ def nearest_profiles(
     Correlations are exact. In a geo of more than ``block_rows`` series the choice of partners is approximate, and
     more ``tables`` improve it. ``profiles`` is read more than once.
     """
+    block = ("geo", "cell", "block")
     candidates = (
-        _blocks(profiles, _hyperplanes(tables, length, seed), block_rows)
-        .groupBy("geo", "cell", "block")
+        spread(_blocks(profiles, _hyperplanes(tables, length, seed), block_rows), *block)
+        .groupBy(*block)
         .applyInArrow(_best_in_block(limit), "keyword string, geo string, neighbour string, correlation double")
         .repartition(*SERIES_KEY)
         .groupBy(*SERIES_KEY, "neighbour")

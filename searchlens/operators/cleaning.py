@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from searchlens.functions.dates import leading_day, run_time
+from searchlens.functions.dates import day_bit, day_block, leading_day, run_time
 from searchlens.functions.text import normalize_term
 from searchlens.operators.ranking import top_rows
-from searchlens.schemas import SILVER_COLUMNS, SILVER_KEY
+from searchlens.schemas import SERIES_KEY, SILVER_COLUMNS, SILVER_KEY
 from searchlens.sources.batches import DATE_COLUMN, PARTIAL_COLUMN
 
 
@@ -104,3 +104,14 @@ def series_points(bronze: DataFrame) -> DataFrame:
     precedence = F.unix_micros("ingested_at").cast("decimal(19, 0)") * F.lit(2**31) + F.col("interest_value")
     newest_value = F.max_by("interest_value", precedence).alias("interest_value")
     return valid_observations(bronze).groupBy(*SILVER_KEY).agg(newest_value)
+
+
+def series_sizes(bronze: DataFrame) -> DataFrame:
+    """The number of ``data_points`` that each series has in silver. Counting days needs no choice of revision."""
+    return (
+        valid_observations(bronze)
+        .groupBy(*SERIES_KEY, day_block("date"))
+        .agg(F.bit_count(F.bit_or(day_bit("date"))).alias("days"))
+        .groupBy(*SERIES_KEY)
+        .agg(F.sum("days").alias("data_points"))
+    )

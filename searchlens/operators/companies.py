@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.text import normalize_term
 from searchlens.operators.cleaning import series_points
 from searchlens.operators.joins import join_null_safe, keep_newest_request
-from searchlens.operators.places import geo_interest
+from searchlens.operators.places import area_interest
 from searchlens.operators.scope import multi_country_series
 from searchlens.schemas import PRIMARY_GEO, SERIES_KEY, WORLDWIDE
 
@@ -59,17 +59,8 @@ def company_snapshot(
     )
 
     areas = {"by_region": (home_geo, "REGION"), "by_city": (home_geo, "CITY"), "by_country": (WORLDWIDE, "COUNTRY")}
-    section = F.coalesce(
-        *(F.when((F.col("geo") == geo) & (F.col("resolution") == level), name) for name, (geo, level) in areas.items())
-    )
-    distinct_places = places.filter(section.isNotNull()).distinct()
-    cells = _of_companies(geo_interest(distinct_places), companies).withColumns(
-        {
-            "keyword": normalize_term("keyword"),
-            "section": section,
-            "place": F.col("geo_name"),
-            "date": F.lit(None).cast("date"),
-        }
+    cells = _of_companies(area_interest(places, areas, "section"), companies).withColumns(
+        {"place": F.col("geo_name"), "date": F.lit(None).cast("date")}
     )
 
     def per_company(rows: DataFrame) -> DataFrame:

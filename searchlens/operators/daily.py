@@ -30,8 +30,10 @@ def unknown_countries(lists: DataFrame, countries: DataFrame, chosen: Collection
 
 def ranked_searches(resolved: DataFrame) -> DataFrame:
     """Make one row per term of the resolved lists. Its ``rank`` is its position from 1."""
-    return resolved.select("*", F.posexplode("terms").alias("index", "search_term")).select(
-        "list_id", (F.col("index") + 1).alias("rank"), "run_id", "search_term", "country", "country_code", "collected_at"
+    return (
+        resolved.select("*", F.posexplode("terms").alias("index", "search_term"))
+        .withColumn("rank", F.col("index") + 1)
+        .select("list_id", "rank", "run_id", "search_term", "country", "country_code", "collected_at")
     )
 
 

@@ -36,7 +36,8 @@ def trending_digest(snapshots: DataFrame, limit: int = 15, related_limit: int =
 def realtime_digest(snapshots: DataFrame, limit: int = 10) -> DataFrame:
     """The first real-time searches of each file, with their traffic labels."""
     entries = _leading_entries(snapshots, parse_days(F.col("body"), ()), "realtime_searches", limit)
-    return entries.withColumns({name: or_missing(f"entry.{name}") for name in ("query", "formatted_traffic")}).drop("entry")
+    texts = {name: or_missing(f"entry.{name}") for name in ("query", "formatted_traffic")}
+    return entries.withColumns(texts).drop("entry")
 
 
 def trending_summary(snapshots: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from searchlens.functions.dates import utc_day
 from searchlens.functions.text import normalize_term
 from searchlens.operators.joins import fan_out_join
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
+from searchlens.sources.scratch import scratch_table, write_and_measure
 
 
 def enrich_with_volume(interest: DataFrame, trends: DataFrame, *, normalize: bool = False) -> DataFrame:
@@ -30,7 +31,10 @@ def _weeks_holding(day: str) -> Column:
 
 
 def enrich_same_week(points: DataFrame, trends: DataFrame) -> DataFrame:
-    """For the weeks in which a keyword trended in its own geo, put the trend's peaks beside the interest value."""
+    """For the weeks in which a keyword trended in its own geo, put the trend's peaks beside the interest value.
+
+    Trends cover days and series years. The trends are reduced first, so the other weeks are never deduplicated.
+    """
     peaks = [F.max("peak_volume").alias("peak_volume"), F.max("peak_increase").alias("peak_increase")]
     sightings = trends.select(
         normalize_term("query").alias("keyword"),
@@ -39,9 +43,15 @@ def enrich_same_week(points: DataFrame, trends: DataFrame) -> DataFrame:
         F.zeroifnull("search_volume").alias("peak_volume"),
         F.zeroifnull("increase_percentage").alias("peak_increase"),
     ).filter(F.col("keyword") != "")
-    daily = sightings.groupBy(*SERIES_KEY, "day").agg(F.count("*").alias("sightings"), *peaks)
+    daily, covered = write_and_measure(
+        sightings.groupBy(*SERIES_KEY, "day").agg(F.count("*").alias("sightings"), *peaks),
+        scratch_table(trends.sparkSession, "sightings"),
+        first=F.date_sub(F.min("day"), 6),
+        last=F.max("day"),
+    )
     return (
-        points.join(daily.select("*", _weeks_holding("day")), list(SILVER_KEY))
+        points.filter(F.col("date").between(F.lit(covered["first"]), F.lit(covered["last"])))
+        .join(daily.select("*", _weeks_holding("day")), list(SILVER_KEY))
         .groupBy("date", *SERIES_KEY, "interest_value")
         .agg(F.sum("sightings").alias("sightings"), *peaks)
     )

@@ -1,6 +1,6 @@
 """Interest by place: countries, regions, cities and metro areas."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,18 @@ def geo_interest(places: DataFrame, *, include_low_volume: bool = True) -> DataF
     return named if include_low_volume else named.filter(~F.col("interest_value").eqNullSafe(0))
 
 
+def area_interest(places: DataFrame, areas: Mapping[str, tuple[str, str]], column: str) -> DataFrame:
+    """The ``geo_interest`` of some named pairs of geo and resolution, with the name in ``column``.
+
+    Keywords are normalised, and a row that was stored twice counts once.
+    """
+    area = F.lit(None).cast("string")
+    for name, (geo, resolution) in areas.items():
+        area = F.when((F.col("geo") == geo) & (F.col("resolution") == resolution), name).otherwise(area)
+    cells = geo_interest(places.filter(area.isNotNull()).distinct())
+    return cells.withColumns({"keyword": normalize_term("keyword"), column: area})
+
+
 def unknown_resolutions(places: DataFrame) -> DataFrame:
     """Count the rows that ``geo_interest`` skips, by their resolution."""
     unknown = places.filter(F.col("resolution").isNull() | ~F.col("resolution").isin(*RESOLUTIONS))

@@ -1,10 +1,12 @@
-"""Rankings that stay spread over the cluster when one group holds most of the rows."""
+"""Rankings and orderings that stay spread over the cluster when one group holds most of the rows."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlens.functions.dates import time_slot
+
 _SHARDS = 4096
 _BANDS_PER_UNIT = 64
 
@@ -40,8 +42,8 @@ def top_rows_with_totals(
         )
         .filter(F.col("_place") <= limit)
     )
-    group = Window.partitionBy(*per)
-    summed = leaders.withColumns({name: F.sum(F.when(F.col("_place") == 1, F.col(name))).over(group) for name in totals})
+    group, once_per_shard = Window.partitionBy(*per), F.col("_place") == 1
+    summed = leaders.withColumns({name: F.sum(F.when(once_per_shard, F.col(name))).over(group) for name in totals})
     return top_rows(summed.drop("_shard", "_place"), order, limit, per)
 
 
@@ -69,3 +71,20 @@ def rank_descending(rows: DataFrame, value: str, name: str = "rank") -> DataFram
     within_band = rows_ahead(Window.partitionBy("_band").orderBy(F.desc(value)))
     ranks = counts.join(bands, "_band").select(value, (F.col("_ahead") + within_band + 1).alias(name))
     return rows.join(ranks, value, "left").select(*rows.columns, name)
+
+
+def with_predecessor(rows: DataFrame, per: str, time: str, key: str, name: str) -> DataFrame:
+    """Add the unique ``key`` of the row before each one in its group, by ``time`` and then ``key``.
+
+    Rows are put in order hour by hour, and only each hour's last row meets the rest of its group. ``rows`` is read
+    twice.
+    """
+    hourly = rows.withColumn("_hour", time_slot(time, 3_600))
+    handovers = (
+        hourly.groupBy(per, "_hour")
+        .agg(F.max(F.struct(time, key))[key].alias("_last"))
+        .select(per, "_hour", F.lag("_last").over(Window.partitionBy(per).orderBy("_hour")).alias("_before_hour"))
+    )
+    within_hour = F.lag(key).over(Window.partitionBy(per, "_hour").orderBy(time, key))
+    predecessor = F.coalesce(within_hour, "_before_hour")
+    return hourly.join(handovers, [per, "_hour"]).select(*rows.columns, predecessor.alias(name))

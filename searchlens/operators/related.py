@@ -107,12 +107,13 @@ def product_attributes(lists: DataFrame, patterns: Mapping[str, str] = ATTRIBUTE
     and ``share`` and ``rank`` compare it with the keyword's other attributes of the same type.
     """
     own_words, query_words = F.col("own_words"), F.col("query_words")
+    other_words = F.filter(query_words, lambda word: ~F.array_contains(own_words, word))
     modifiers = (
         current_queries(lists)
         .filter(F.col("kind") == "top")
         .withColumns({"own_words": words("keyword"), "query_words": words("query")})
         .filter(F.array_contains(query_words, F.try_element_at(own_words, F.lit(-1))))
-        .withColumn("modifier", F.array_join(F.filter(query_words, lambda word: ~F.array_contains(own_words, word)), " "))
+        .withColumn("modifier", F.array_join(other_words, " "))
     )
     phrases = [
         F.struct(

@@ -100,9 +100,8 @@ def stitched_series(bronze: DataFrame) -> DataFrame:
 
     chain = Window.partitionBy(*SERIES_KEY).orderBy(newest_first)
     nearest = F.col("nearest")
-    comparable = (
-        (nearest["newer_at"] == F.lag("ingested_at").over(chain)) & (nearest["newer_sum"] > 0) & (nearest["own_sum"] > 0)
-    )
+    overlaps_next = nearest["newer_at"] == F.lag("ingested_at").over(chain)
+    comparable = overlaps_next & (nearest["newer_sum"] > 0) & (nearest["own_sum"] > 0)
     return (
         fetches.withColumn("ratio", F.when(comparable, nearest["newer_sum"] / nearest["own_sum"]).otherwise(1.0))
         .withColumn("factor", F.product("ratio").over(chain))

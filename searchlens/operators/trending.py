@@ -149,7 +149,7 @@ def retail_by_context(
 
 
 def hourly_volume(trends: DataFrame) -> DataFrame:
-    """Count trends and add their volume per UTC hour, region and category. Works on a stream too."""
+    """Count trends and add their volume per UTC hour, region and category."""
     return (
         category_occurrences(trends)
         .groupBy(utc_hour("collected_at").alias("hour_start"), "region", "category")

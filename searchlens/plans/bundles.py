@@ -7,22 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.dates import run_time
+from searchlens.functions.dates import run_time, utc_instant
 from searchlens.functions.text import normalize_term
-from searchlens.operators.cleaning import series_points, union_batches
-from searchlens.operators.places import geo_interest
+from searchlens.operators.cleaning import series_points, series_sizes, union_batches
+from searchlens.operators.places import area_interest
 from searchlens.operators.scope import ALL_TIME, in_lookback, multi_country_series, tag_category, tracked_keywords
 from searchlens.schemas import PRIMARY_GEO, WORLDWIDE
 from searchlens.sources.landing import read_landed, read_landed_or_empty
 
 _BREAKDOWNS = {"REGION": "by_region", "CITY": "by_city", "DMA": "by_metro"}
 
-# The size of these datasets is their number of distinct values in some columns. That of the others is their rows.
-_COUNTED_BY = {
-    **dict.fromkeys([*_BREAKDOWNS.values(), "interest_by_country"], ("geo_name", "geo_code")),
-    "related_queries": ("keyword",),
-}
-
 
 @dataclass(frozen=True)
 class BundleOptions:
@@ -35,29 +29,45 @@ class BundleOptions:
     worldwide: bool = True
     comparison: bool = True
 
+    def areas(self) -> dict[str, tuple[str, str]]:
+        """The geo and resolution of each place dataset that is switched on."""
+        at_home = {_BREAKDOWNS[resolution]: (self.geo, resolution) for resolution in self.breakdowns}
+        return at_home | ({"interest_by_country": (WORLDWIDE, "COUNTRY")} if self.worldwide else {})
+
 
 @dataclass(frozen=True)
 class Bundles:
-    """Datasets by name, with every row tagged by its ``category``, and one row of metadata per group and keyword."""
+    """Datasets by name, with every row tagged by its ``category``.
+
+    ``metadata`` has a row per group and keyword. ``summary`` has one per group and non-empty dataset, whose
+    ``data_points`` are rows of a series, distinct places of a breakdown, or keywords with related searches.
+    """
 
     datasets: dict[str, DataFrame]
     metadata: DataFrame
+    summary: DataFrame
+
+
+def _series_parts(series: DataFrame, countries: DataFrame, options: BundleOptions) -> dict[str, DataFrame]:
+    parts = {"interest_over_time": series.filter(F.col("geo") == options.geo)}
+    if options.comparison:
+        parts["multi_country_data"] = multi_country_series(series, countries)
+    return parts
+
 
-    def summary(self) -> DataFrame:
-        """The size of each group's non-empty datasets, with its numbers of keywords and of such datasets."""
-        counted = [
-            (rows.dropDuplicates(["category", *_COUNTED_BY[name]]) if name in _COUNTED_BY else rows).select(
-                "category", F.lit(name).alias("dataset")
-            )
-            for name, rows in self.datasets.items()
-        ]
-        return (
-            union_batches(counted)
-            .groupBy("category", "dataset")
-            .agg(F.count("*").alias("data_points"))
-            .join(self.metadata.groupBy("category").agg(F.count("*").alias("total_keywords")), "category")
-            .withColumn("total_datasets", F.count("*").over(Window.partitionBy("category")).cast("int"))
-        )
+def _summarize(sizes: dict[str, DataFrame], cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """Total per group the ``data_points`` that each keyword has in some datasets, and count the places of others."""
+    per_keyword = union_batches(
+        rows.select("keyword", "data_points", F.lit(name).alias("dataset")) for name, rows in sizes.items()
+    )
+    places = tag_category(cells, groups).select("category", "dataset", "geo_name", "geo_code").distinct()
+    return (
+        union_batches([tag_category(per_keyword, groups), places.withColumn("data_points", F.lit(1))])
+        .groupBy("category", "dataset")
+        .agg(F.sum("data_points").alias("data_points"))
+        .join(tracked_keywords(groups).groupBy("category").agg(F.count("*").alias("total_keywords")), "category")
+        .withColumn("total_datasets", F.count("*").over(Window.partitionBy("category")).cast("int"))
+    )
 
 
 def build_bundles(
@@ -73,24 +83,20 @@ def build_bundles(
         read_landed_or_empty(spark, landing, name)
         for name in ("interest_bronze", "countries", "place_interest", "related_lists")
     )
-    at_home = F.col("geo") == options.geo
-    points = series_points(bronze)
     if options.timeframe != ALL_TIME:
-        midnight = F.timestamp_seconds(F.unix_date("date").cast("long") * 86_400)
-        points = points.filter(in_lookback(midnight, options.timeframe, run_at))
-    cells = geo_interest(places).withColumn("keyword", normalize_term("keyword"))
-
-    datasets = {"interest_over_time": points.filter(at_home)}
-    for resolution in options.breakdowns:
-        datasets[_BREAKDOWNS[resolution]] = cells.filter(at_home & (F.col("resolution") == resolution))
-    if options.worldwide:
-        datasets["interest_by_country"] = cells.filter((F.col("geo") == WORLDWIDE) & (F.col("resolution") == "COUNTRY"))
+        bronze = bronze.filter(in_lookback(utc_instant(F.substring("date", 1, 10)), options.timeframe, run_at))
+    parts = _series_parts(series_points(bronze), countries, options)
+    sizes = _series_parts(series_sizes(bronze), countries, options)
+
+    cells = area_interest(places, options.areas(), "dataset")
+    parts |= {name: cells.filter(F.col("dataset") == name).drop("dataset") for name in options.areas()}
     if options.related:
-        datasets["related_queries"] = lists.filter(at_home).withColumn("keyword", normalize_term("keyword"))
-    if options.comparison:
-        datasets["multi_country_data"] = multi_country_series(points, countries)
+        related = lists.filter(F.col("geo") == options.geo).withColumn("keyword", normalize_term("keyword")).distinct()
+        parts["related_queries"] = related
+        sizes["related_queries"] = related.select("keyword").distinct().withColumn("data_points", F.lit(1))
 
     metadata = tracked_keywords(groups).withColumns(
         {"geo": F.lit(options.geo), "timeframe": F.lit(options.timeframe), "collected_at": F.lit(run_at)}
     )
-    return Bundles({name: tag_category(rows, groups) for name, rows in datasets.items()}, metadata)
+    datasets = {name: tag_category(rows, groups) for name, rows in parts.items()}
+    return Bundles(datasets, metadata, _summarize(sizes, cells, groups))

@@ -1,6 +1,5 @@
 """The jobs that fill the bronze, silver and gold tables, one by one or as a whole run."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -72,10 +71,13 @@ class FullRefresh:
     dropped: dict[str, int]
 
 
-def _report_skipped(batches: DataFrame) -> DataFrame:
-    skipped = batch_status(batches).filter(F.col("status") != "loaded")
-    report("Skipped batches", skipped.groupBy("status").count(), logging.WARNING)
-    return skipped
+def _report_batches(batches: DataFrame) -> int:
+    """Log how many batches are skipped and why, and return the number that load."""
+    counts = dict(batch_status(batches).groupBy("status").count().collect())
+    loaded = counts.pop("loaded", 0)
+    if counts:
+        log.warning("Skipped batches: %s", counts)
+    return loaded
 
 
 def _report_quality(bronze: DataFrame) -> dict[str, int]:
@@ -86,7 +88,7 @@ def _report_quality(bronze: DataFrame) -> dict[str, int]:
 
 def _append_batches(batches: DataFrame, target: Table, carry: Sequence[str] = ()) -> DataFrame:
     rows = batches_to_bronze(batches, carry)
-    if rows.isEmpty():
+    if not _report_batches(batches):
         log.warning("No rows to append to %s.", target)
         return rows.limit(0)
     return target.append_and_read(rows)
@@ -106,12 +108,10 @@ def _replace_gold(gold: DataFrame, target: Table, run_at: datetime | None) -> Da
 def load_bronze(batches: DataFrame, target: Table, carry: Sequence[str] = ()) -> BronzeLoad:
     """Append landed wide responses to bronze. ``carry`` names batch columns to add to it, such as ``timeframe``."""
     spark = batches.sparkSession
-    appended, skipped = run_together(
-        spark, lambda: _append_batches(batches, target, carry), lambda: _report_skipped(batches)
-    )
+    appended = _append_batches(batches, target, carry)
     stored = target.read(spark, BRONZE) if target.exists(spark) else appended
     counts = report(f"Rows in {target}", quality.bronze_counts(stored).orderBy("category", "geo"))
-    return BronzeLoad(appended, skipped, counts)
+    return BronzeLoad(appended, batch_status(batches).filter(F.col("status") != "loaded"), counts)
 
 
 def refresh_silver(spark: SparkSession, source: Table, target: Table, run_at: datetime | None = None) -> SilverRefresh:
@@ -142,7 +142,7 @@ def run_weekly(batches: DataFrame, layers: Layers, run_at: datetime | None = Non
     again: batches that reach bronze twice collapse in silver, and silver and gold only change as a whole.
     """
     spark, run_at = batches.sparkSession, run_time(run_at)
-    appended, _ = run_together(spark, lambda: _append_batches(batches, layers.bronze), lambda: _report_skipped(batches))
+    appended = _append_batches(batches, layers.bronze)
     bronze = layers.bronze.read(spark, BRONZE) if layers.bronze.exists(spark) else appended
     _, silver = run_together(
         spark, lambda: _report_quality(bronze), lambda: _merge_silver(bronze, layers.silver, run_at)
@@ -163,7 +163,8 @@ def refresh_all(
     gold keeps every month along with its previous value.
     """
     spark, run_at = batches.sparkSession, run_time(run_at)
-    run_together(spark, lambda: layers.bronze.replace(batches_to_bronze(batches, carry)), lambda: _report_skipped(batches))
+    bronze = batches_to_bronze(batches, carry)
+    run_together(spark, lambda: layers.bronze.replace(bronze), lambda: _report_batches(batches))
 
     typed = cleaning.normalize_interest(layers.bronze.read(spark))
     positive = quality.expect_or_drop(typed, rules).filter(F.col("interest_value") > 0)

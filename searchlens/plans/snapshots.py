@@ -172,6 +172,7 @@ def trending_report(snapshots: DataFrame) -> DataFrame:
     trends = explode_trends(parsed, F.col("days"))
     categories = trending.count_occurrences(trends, trending.category_tags(), "category", per=())
     related = trending.count_occurrences(trends, F.col("trend_breakdown"), "related_query", per=())
+    retail = trending.retail_by_context(trends)
     commonest = [F.desc("occurrences"), "first_seen"]
     return union_batches(
         [
@@ -179,7 +180,7 @@ def trending_report(snapshots: DataFrame) -> DataFrame:
             _section("volume", trending.top_by_volume(trends, 20, per=()), "query", "search_volume"),
             _section("category", top_rows(categories, commonest, 10), "category", "occurrences"),
             _section("related", top_rows(related, commonest, 15), "related_query", "occurrences"),
-            _section("retail", top_rows(trending.retail_by_context(trends), TREND_POSITION, 10), "query", "search_volume"),
+            _section("retail", top_rows(retail, TREND_POSITION, 10), "query", "search_volume"),
         ]
     )
 

@@ -48,6 +48,11 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return load_bronze(_batches(spark, folder), _layers_with_history(spark, folder).bronze).appended
 
 
+def ingest_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed wide responses as one row per date and keyword, without storing them."""
+    return batches.batches_to_bronze(_batches(spark, folder))
+
+
 def batch_status(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each delivered response whether it loads, failed or is empty, and so needs fetching again."""
     return batches.batch_status(_batches(spark, folder))

@@ -49,7 +49,7 @@ def company_share_of_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Which datasets there are for each keyword group, and how large they are."""
-    return build_bundles(spark, folder).summary()
+    return build_bundles(spark, folder).summary
 
 
 def ingest_related_queries(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,7 @@ from searchlens.sources.trees import flatten_trees
 
 
 def _searches(spark: SparkSession, folder: str, countries: Collection[str] | None = None) -> DataFrame:
-    lists, known = read_landed(spark, folder, "daily_trending"), read_landed(spark, folder, "countries")
-    return daily.ranked_searches(daily.resolve_countries(lists, known, countries))
+    return daily.ranked_searches(resolve_countries(spark, folder, countries))
 
 
 def _trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +25,12 @@ def _paths(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_trees(_trees(spark, folder)).drop("parent_id", "parent_name")
 
 
+def resolve_countries(spark: SparkSession, folder: str, countries: Collection[str] | None = None) -> DataFrame:
+    """The daily lists of some countries, by default all known ones, with the country's code."""
+    lists, known = read_landed(spark, folder, "daily_trending"), read_landed(spark, folder, "countries")
+    return daily.resolve_countries(lists, known, countries)
+
+
 def unknown_countries(spark: SparkSession, folder: str, countries: Collection[str] | None = None) -> DataFrame:
     """The country names whose daily lists are skipped because they are unknown, with their number of lists."""
     lists, known = read_landed(spark, folder, "daily_trending"), read_landed(spark, folder, "countries")
@@ -48,6 +53,11 @@ def trends_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return daily.trends_per_country(_searches(spark, folder))
 
 
+def countries_covered(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's number of searches, and its countries as a list in the order first seen."""
+    return daily.countries_covered(_searches(spark, folder))
+
+
 def top_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """The leading ten searches of each run's first three countries."""
     return daily.top_per_country(_searches(spark, folder))
@@ -63,6 +73,11 @@ def cross_country_terms(spark: SparkSession, folder: str) -> DataFrame:
     return daily.cross_country_terms(_searches(spark, folder))
 
 
+def scan_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each fetched tree loads, is empty or is malformed."""
+    return taxonomy.tree_statuses(_trees(spark, folder))
+
+
 def flatten_taxonomy(spark: SparkSession, folder: str, max_depth: int | None = None) -> DataFrame:
     """The category trees as a table of paths. Trees without categories are logged."""
     trees = _trees(spark, folder)

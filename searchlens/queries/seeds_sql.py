@@ -8,6 +8,10 @@ SELECT list_id, generate_subscripts(terms, 1)::INT AS rank, run_id, unnest(terms
     country_code, collected_at
 FROM daily_trending JOIN countries ON country = country_name"""
 
+RESOLVED_LISTS = """
+SELECT country, list_id, run_id, collected_at, terms, country_code
+FROM daily_trending JOIN countries ON country = country_name"""
+
 UNKNOWN_COUNTRIES = """
 SELECT country, count(*) AS list_count FROM daily_trending ANTI JOIN countries ON country = country_name GROUP BY ALL"""
 
@@ -21,6 +25,11 @@ SELECT run_id, country, count(*) AS trend_count,
     (row_number() OVER (PARTITION BY run_id ORDER BY min(list_id)))::INT AS country_order
 FROM ({RANKED_SEARCHES}) GROUP BY run_id, country"""
 
+COUNTRIES_COVERED = f"""
+SELECT run_id, sum(trend_count)::BIGINT AS total_trending_searches,
+    list(country ORDER BY country_order) AS countries_covered
+FROM ({TRENDS_PER_COUNTRY}) GROUP BY run_id"""
+
 TOP_PER_COUNTRY = f"""
 SELECT run_id, country_order,
     (row_number() OVER (PARTITION BY run_id, country ORDER BY list_id, rank))::INT AS position,
@@ -57,6 +66,13 @@ RECURSIVE walk AS (
 nodes AS (SELECT * EXCLUDE (node) FROM walk WHERE depth >= 0),
 paths AS (SELECT * EXCLUDE (parent_id, parent_name) FROM nodes)"""
 
+TREE_STATUSES = f"""
+WITH {_NODES}
+SELECT run_id, locale, fetched_at,
+    CASE WHEN run_id IN (SELECT run_id FROM nodes) THEN 'loaded'
+        WHEN json_type(node) = 'OBJECT' THEN 'empty' ELSE 'malformed' END AS status
+FROM category_trees JOIN walk USING (run_id) WHERE depth < 0"""
+
 FLAT_TAXONOMY = f"WITH {_NODES} SELECT * FROM nodes"
 
 UPPER_TAXONOMY = f"WITH {_NODES} SELECT * FROM nodes WHERE depth <= 2"

@@ -33,7 +33,9 @@ def multi_country_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.select("date", "keyword", "interest_value", "geo", "country_name", "category")
 
 
-def scope_interest(spark: SparkSession, folder: str, geo: str = PRIMARY_GEO, as_of: datetime = LAST_RUN_AT) -> DataFrame:
+def scope_interest(
+    spark: SparkSession, folder: str, geo: str = PRIMARY_GEO, as_of: datetime = LAST_RUN_AT
+) -> DataFrame:
     """The raw observations of company keywords in one geo, each with the shortest look-back that holds it."""
     companies = read_landed(spark, folder, "company_profiles")
     return scope.scope_interest(read_landed(spark, folder, "interest_bronze"), companies, geo, as_of)
@@ -69,6 +71,11 @@ def top_yoy_movers(spark: SparkSession, folder: str) -> DataFrame:
     return growth.top_yoy_movers(_gold(spark, folder))
 
 
+def latest_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyword's most recent year-over-year growth."""
+    return growth.latest_yoy(_gold(spark, folder))
+
+
 def growth_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyword's most recent year-over-year growth, ranked."""
     return growth.growth_leaderboard(_gold(spark, folder))

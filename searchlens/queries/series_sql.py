@@ -53,12 +53,12 @@ SELECT (row_number() OVER (ORDER BY yoy_growth_pct DESC, month, category, keywor
     month, category, keyword, avg_interest, yoy_growth_pct
 FROM gold QUALIFY rank <= 20"""
 
-GROWTH_LEADERBOARD = f"""
-WITH {GOLD},
-latest AS (
-    SELECT category, keyword, month, geo, avg_interest, yoy_growth_pct FROM gold WHERE yoy_growth_pct IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY category, keyword ORDER BY month DESC, geo) = 1)
-SELECT *, rank() OVER (ORDER BY yoy_growth_pct DESC) AS rank FROM latest"""
+LATEST_YOY = f"""
+WITH {GOLD}
+SELECT category, keyword, month, geo, avg_interest, yoy_growth_pct FROM gold WHERE yoy_growth_pct IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY category, keyword ORDER BY month DESC, geo) = 1"""
+
+GROWTH_LEADERBOARD = f"SELECT *, rank() OVER (ORDER BY yoy_growth_pct DESC) AS rank FROM ({LATEST_YOY})"
 
 KEYWORD_SCALE = f"""
 WITH {SILVER}

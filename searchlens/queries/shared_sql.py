@@ -80,7 +80,8 @@ batch_rows AS (
     FROM batch_cells WHERE place > 1 AND keyword <> 'isPartial')"""
 
 TRACKED = """
-tracked AS (SELECT DISTINCT category, trim(lower(keyword), ' ') AS keyword FROM keyword_groups WHERE keyword NOT NULL)"""
+tracked AS (
+    SELECT DISTINCT category, trim(lower(keyword), ' ') AS keyword FROM keyword_groups WHERE keyword IS NOT NULL)"""
 
 _PAYLOAD = """{
     "error": "VARCHAR",

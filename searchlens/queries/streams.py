@@ -44,7 +44,7 @@ def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The number and volume of trends per hour, region and category."""
     totals, checkpoint = _workspace(spark, "totals")
     trending.follow_hourly_volume(_snapshots(spark, folder), totals, checkpoint)
-    return totals.read(spark)
+    return totals.read(spark).drop("batch_id")
 
 
 def stream_keyword_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-# Landed files expand tenfold or more when read. With Spark's usual open cost of 4 MB, which is also the least split
-# size, a week's delivery would be parsed by a handful of tasks.
-DEFAULTS = {"spark.sql.files.openCostInBytes": "64k"}
+DEFAULTS = {
+    # Landed files expand tenfold or more when read. With Spark's usual open cost of 4 MB, which is also the least
+    # split size, a week's delivery would be parsed by a handful of tasks.
+    "spark.sql.files.openCostInBytes": "64k",
+    # Unlike Spark's usual INT96, this has statistics, so filters on time can skip stored files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -17,4 +21,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "searchlens") -> SparkSession:
     """Return a session for a command-line job. The master and resources come from ``spark-submit``."""
-    return apply_defaults(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+    return apply_defaults(builder.getOrCreate())

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.functions.arrays import bind
 from searchlens.functions.documents import csv_fields, csv_records
 
 DATE_COLUMN = "date"
@@ -29,30 +30,30 @@ def read_batch_files(
     )
 
 
-def _keyword_columns(header: Column) -> Column:
-    columns = F.transform(header, lambda name, index: F.struct(name.alias("keyword"), index.alias("index")))
-    return F.filter(columns, lambda column: (column["index"] > 0) & (column["keyword"] != PARTIAL_COLUMN))
+def _keyword_columns(records: Column) -> Column:
+    """The keywords in a body's header with their places, or null if that is not the header of a response."""
 
+    def from_header(header: Column) -> Column:
+        columns = F.transform(header, lambda name, index: F.struct(name.alias("keyword"), index.alias("index")))
+        keywords = F.filter(columns, lambda column, index: (index > 0) & (column["keyword"] != PARTIAL_COLUMN))
+        return F.when(header[0] == DATE_COLUMN, keywords)
 
-def _split(batches: DataFrame) -> DataFrame:
-    return (
-        batches.withColumn("records", csv_records(F.col("body")))
-        .withColumn("header", csv_fields(F.get("records", 0)))
-        .withColumns(
-            {
-                "is_table": F.get("header", 0) == DATE_COLUMN,
-                "keyword_columns": _keyword_columns(F.col("header")),
-                "lines": F.filter("records", lambda _, index: index > 0),
-            }
-        )
-    )
+    return bind(csv_fields(F.get(records, 0)), from_header)
 
 
 def batch_status(batches: DataFrame) -> DataFrame:
     """Label each delivery ``loaded``, ``failed`` (the body is no response table) or ``empty`` (it has no cells)."""
-    has_cells = (F.size("lines") > 0) & (F.size("keyword_columns") > 0)
-    status = F.when(~F.col("is_table"), "failed").when(has_cells, "loaded").otherwise("empty")
-    return _split(batches).select("request_id", "fetched_at", "geo", "category", status.alias("status"))
+
+    def judge(records: Column) -> Column:
+        def by_columns(columns: Column) -> Column:
+            has_cells = (F.array_size(records) > 1) & (F.array_size(columns) > 0)
+            is_other_text = (F.array_size(records) > 0) & columns.isNull()
+            return F.when(has_cells, "loaded").when(is_other_text, "failed").otherwise("empty")
+
+        return bind(_keyword_columns(records), by_columns)
+
+    status = bind(csv_records(F.col("body")), judge)
+    return batches.select("request_id", "fetched_at", "geo", "category", status.alias("status"))
 
 
 def batches_to_bronze(batches: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -62,8 +63,10 @@ def batches_to_bronze(batches: DataFrame, carry: Sequence[str] = ()) -> DataFram
     columns to keep.
     """
     return (
-        _split(batches)
-        .withColumn("cells", F.explode(F.when(F.col("is_table"), F.transform("lines", csv_fields))))
+        batches.withColumn("records", csv_records(F.col("body")))
+        .withColumn("keyword_columns", _keyword_columns(F.col("records")))
+        .withColumn("cells", F.explode(F.transform(F.filter("records", lambda _, index: index > 0), csv_fields)))
+        # An inner explode would make Catalyst filter for empty lists first, parsing every body again to do so.
         .withColumn("column", F.explode_outer("keyword_columns"))
         .filter(F.col("column").isNotNull())
         .select(

@@ -18,15 +18,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.create_temporary_folder(spark, shared, f"searchlens-{purpose}")
 
 
+def scratch_table(spark: SparkSession, purpose: str) -> str:
+    """An unused path in a new scratch folder."""
+    return files.join(scratch_folder(spark, purpose), "rows")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table. This cuts their lineage and survives the loss of any executor."""
-    path = files.join(scratch_folder(rows.sparkSession, purpose), "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_table(rows.sparkSession, purpose))
 
 
 def write_and_measure(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Write rows to a new folder. Return them as stored, with aggregates that were taken during the write."""
     observation = Observation()
-    rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+    stored = _write(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), path)
+    return stored, observation.get
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -87,7 +87,12 @@ def publish(rows: DataFrame, root: str, split: Split | None, replaced: Collectio
             raise ValueError(f"Rows fall in periods that were to be kept: {strays}")
         folders |= kept
 
-    pointer = {"number": number, "schema": rows.schema.jsonValue(), "split": split and asdict(split), "folders": folders}
+    pointer = {
+        "number": number,
+        "schema": rows.schema.jsonValue(),
+        "split": split and asdict(split),
+        "folders": folders,
+    }
     files.create_text(spark, files.join(root, _POINTERS), f"{number:010d}.json", json.dumps(pointer))
     return Version(root, number, rows.schema, split, folders)
 

@@ -15,7 +15,7 @@ from searchlens.operators.growth import build_gold
 from searchlens.operators.joins import join_null_safe
 from searchlens.plans.layers import GOLD_SPLIT, SILVER_SPLIT
 from searchlens.plans.merging import combine_into
-from searchlens.schemas import BRONZE, SERIES_KEY
+from searchlens.schemas import SERIES_KEY
 from searchlens.sources.batches import batches_to_bronze
 from searchlens.sources.tables import Table
 from searchlens.streaming.runner import drain
@@ -24,22 +24,21 @@ from searchlens.streaming.runner import drain
 def append_new_requests(batches: DataFrame, bronze: Table) -> None:
     """Append the requests that bronze does not hold yet, each once.
 
-    A request's rows go to a single file, so it is stored whole or not at all. Its deliveries share a fetch time,
-    which lets Parquet statistics skip the rest of bronze in the lookup.
+    A request's rows go to a single file, so it is stored whole or not at all. The lookup is limited to the range
+    of ids that has arrived, which lets Parquet statistics skip the files of other runs.
     """
     spark = batches.sparkSession
     requests = batches.dropDuplicates(["request_id"])
     if bronze.exists(spark):
-        span = batches.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
-        same_time = F.col("ingested_at").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
-        stored = bronze.read(spark, BRONZE).filter(same_time).select("request_id").distinct()
+        lowest, highest = map(F.lit, batches.agg(F.min("request_id"), F.max("request_id")).first())
+        stored = bronze.read(spark, "request_id bigint").filter(F.col("request_id").between(lowest, highest)).distinct()
         requests = requests.join(stored, "request_id", "left_anti")
     bronze.append(batches_to_bronze(requests))
 
 
 def follow_batches(batches: DataFrame, bronze: Table, checkpoint: str) -> None:
     """Feed bronze from a stream of wide responses, taking each request once despite redeliveries and restarts."""
-    drain(batches, checkpoint, lambda batch: append_new_requests(batch, bronze))
+    drain(batches, checkpoint, lambda batch, _: append_new_requests(batch, bronze))
 
 
 def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -76,4 +75,4 @@ def apply_revisions(bronze: DataFrame, silver: Table, gold: Table, run_at: datet
 
 def follow_bronze(bronze: DataFrame, silver: Table, gold: Table, checkpoint: str) -> None:
     """Keep silver and gold current from a stream of bronze rows. The result is the same for any batching or order."""
-    drain(bronze, checkpoint, lambda batch: apply_revisions(batch, silver, gold))
+    drain(bronze, checkpoint, lambda batch, _: apply_revisions(batch, silver, gold))

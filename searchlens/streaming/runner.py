@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from searchlens.sources.tables import Table
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame], object], mode: str = "append") -> None:
-    """Pass everything that ``checkpoint`` has not seen to ``handle``, batch by batch.
+def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Pass everything that ``checkpoint`` has not seen to ``handle``, batch by batch with its number.
 
     After a failure the last batch is passed again, so ``handle`` must leave the same result when it is repeated.
     """
     (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
-        .outputMode(mode)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

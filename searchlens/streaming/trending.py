@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.dates import utc_day
 from searchlens.operators import episodes, trending
 from searchlens.operators.episodes import EPISODE_GAP, SEARCH_KEY, SURGE_INCREASE_PCT
-from searchlens.plans.merging import combine_into, merge_into
+from searchlens.plans.merging import combine_into
 from searchlens.plans.running import run_together
 from searchlens.sources import files
 from searchlens.sources.snapshots import malformed_snapshots, read_trends
@@ -31,16 +31,28 @@ def follow_snapshots(snapshots: DataFrame, trends: Table, malformed: Table, chec
     )
 
 
-def follow_hourly_volume(snapshots: DataFrame, totals: Table, checkpoint: str) -> None:
-    """Keep the number and volume of trends per hour, region and category.
+def add_hourly_volume(trends: DataFrame, batch_id: int, totals: Table) -> None:
+    """Add a batch of trends to the hourly totals. A sum must not be added twice, so rows note their last batch."""
+    spark = trends.sparkSession
+    last_added = totals.read(spark).agg(F.max("batch_id")).first()[0] if totals.exists(spark) else None
+    if last_added == batch_id:
+        return
+    if last_added is not None and last_added > batch_id:
+        raise ValueError(f"{totals} is ahead of this checkpoint, so files would be counted twice.")
 
-    Sums cannot be merged twice, so they are held in the stream's state, and the table receives whole totals.
-    """
+    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("trend_count", "total_volume")]
+        hours = stored.unionByName(arrived).groupBy("hour_start", "region", "category")
+        return hours.agg(*sums, F.max("batch_id").alias("batch_id"))
+
+    arrived = trending.hourly_volume(trends).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    combine_into(totals, arrived, Split("hour_start", "day"), add)
 
-    def store(changed: DataFrame) -> None:
-        merge_into(totals, changed, ["hour_start", "region", "category"], Split("hour_start", "day"), check=False)
 
-    drain(trending.hourly_volume(read_trends(snapshots, "search_volume", "categories")), checkpoint, store, "update")
+def follow_hourly_volume(snapshots: DataFrame, totals: Table, checkpoint: str) -> None:
+    """Keep the number and volume of trends per hour, region and category, counting each file once."""
+    trends = read_trends(snapshots, "search_volume", "categories")
+    drain(trends, checkpoint, lambda batch, batch_id: add_hourly_volume(batch, batch_id, totals))
 
 
 def follow_keyword_alerts(
@@ -52,7 +64,7 @@ def follow_keyword_alerts(
 ) -> None:
     """Keep one alert per day, region and tracked keyword that surges. Later sightings update the alert."""
 
-    def store(trends: DataFrame) -> None:
+    def store(trends: DataFrame, _: int) -> None:
         raised = episodes.keyword_alerts(trends, keyword_groups, min_increase)
         combine_into(alerts, raised, Split("day", "day"), lambda old, new: episodes.combine_alerts(old.union(new)))
 
@@ -104,4 +116,4 @@ def follow_trend_episodes(
 ) -> None:
     """Keep the episodes during which each search trends in a region. A late file can join two of them."""
     trends = read_trends(snapshots, "query", "search_volume")
-    drain(trends, checkpoint, lambda batch: apply_sightings(batch, sightings, target, gap))
+    drain(trends, checkpoint, lambda batch, _: apply_sightings(batch, sightings, target, gap))

@@ -93,6 +93,7 @@ _FULL_TREND = {
     "unknown": {"nested": [1, {"query": "decoy"}]},
 }
 _SHOPPING_TREND = {"query": f' Best Buy\r\n{AWKWARD}\n" ', "categories": [{}, {}], "trend_breakdown": None}
+_BODIES_WITHOUT_TRENDS = [None, "", " ", "null", "12", '"text"', "[]", "{}", "[{}]", "{} x", "[{]", "{'a': 1}"]
 SNAPSHOTS = [
     snapshot(ID, payload(_FULL_TREND, _FULL_TREND, {}, _SHOPPING_TREND, {"query": ""}), at="2025-12-13 23:59:59"),
     snapshot(ID + 1, payload({"query": " SPIKY", "increase_percentage": 499}), at="2025-12-14 05:59:59"),
@@ -110,10 +111,7 @@ SNAPSHOTS = [
     snapshot(ID + 4, {"realtime_searches": [{}, {"query": "", "formatted_traffic": "1K+"}]}, region="ZZ"),
     snapshot(ID + 5, {"date": "2025-12-01", "data": payload(_FULL_TREND)}, region="ZZ"),
     snapshot(-ID, ' \n\t{"trending_searches": [{"query": "border", "search_volume": 3000000000}]}\n'),
-    *(
-        snapshot(ID + 10 + index, body, region="ZZ")
-        for index, body in enumerate([None, "", " ", "null", "12", '"text"', "[]", "{}", "[{}]", "{} x", "[{]", "{'a': 1}"])
-    ),
+    *(snapshot(ID + 10 + index, body, region="ZZ") for index, body in enumerate(_BODIES_WITHOUT_TRENDS)),
 ]
 
 DAILY = [
@@ -133,11 +131,12 @@ STORIES = [
     (ID + 4, "NA", NEW, None),
 ]
 
+_SHOPPING_BRANCH = node(5, "Shopping", node(6, f"FOOT-WEAR ]]{AWKWARD}"))
 TREES = [
     tree(ID + 5, [node(1, " > A", node(2, "B", node(3, ""))), node(None, None, node(4, " x"), node(2, "B2"))], "zz"),
     tree(ID + 6, '{"children": [{"id": 1', "zz", "2025-06-02"),
     tree(ID + 7, [], "zz", "2025-06-03"),
-    tree(ID + 8, [node(4, " x"), node(2, "B"), node(5, "Shopping", node(6, f"FOOT-WEAR ]]{AWKWARD}"))], "zz", "2025-06-04"),
+    tree(ID + 8, [node(4, " x"), node(2, "B"), _SHOPPING_BRANCH], "zz", "2025-06-04"),
     tree(ID + 9, [node(None, "no ids")], "zz", "2025-06-04"),
     tree(ID + 10, None, "zz"),
     tree(ID + 11, '{"id": 1, "name": "root", "children": null}', "zz"),

@@ -28,7 +28,8 @@ def csv_rows(folder) -> list[dict]:
 def test_awkward_text_survives_csv_and_json(spark, tmp_path):
     texts = ["".join(chars) for size in range(4) for chars in itertools.product('a,"\n\r \t\\#😀', repeat=size)]
     texts += [None, "NA", "null", "\\N", "x" * 100_000]
-    rows = [(text, index, date(2025, 1, 5), utc("2025-01-05 23:59:59.123456"), text) for index, text in enumerate(texts)]
+    instant = utc("2025-01-05 23:59:59.123456")
+    rows = [(text, index, date(2025, 1, 5), instant, text) for index, text in enumerate(texts)]
     original = frame(spark, rows, "first string, id int, day date, at timestamp, last string")
     exports.write_csv(original, str(tmp_path / "csv"))
     exports.write_json(original, str(tmp_path / "json"))
@@ -55,7 +56,8 @@ def test_exports_are_named_by_run_time_and_earlier_ones_kept(spark, tmp_path):
 
 def test_the_archive_keeps_good_days_in_order_and_malformed_text_aside(spark, tmp_path):
     days = [{"date": "2025-12-01", "data": {"error": "quota"}}, {"date": "2025-12-02", "data": payload()}]
-    rows = [snapshot(1, payload({"query": "ツ"}, {"query": "é"}), at="2025-12-20 23:30"), snapshot(2, days), snapshot(3, "[{")]
+    undated = payload({"query": "ツ"}, {"query": "é"})
+    rows = [snapshot(1, undated, at="2025-12-20 23:30"), snapshot(2, days), snapshot(3, "[{")]
     archive = snapshots.archive_snapshots(landed(spark, "trending_snapshots", rows), str(tmp_path))
     bare, listed = sorted(json_lines(Path(archive.folder, "snapshots")), key=lambda saved: saved["snapshot_id"])
     assert (bare["region"], bare["collected_at"]) == ("US", "2025-12-20T23:30:00.000000Z")
@@ -101,7 +103,11 @@ def test_seed_lists_follow_their_options_and_do_without_a_source(spark, tmp_path
     landing = write_landing(
         tmp_path / "landing",
         countries=[("Nalund", "NA", "nalund", True), ("Delvora", "DE", "delvora", True)],
-        daily_trending=[(1, 7, RUN_AT, "Nalund", ["a", None]), (2, 7, RUN_AT, "Delvora", ["b"]), (3, 8, RUN_AT, "Mu", ["c"])],
+        daily_trending=[
+            (1, 7, RUN_AT, "Nalund", ["a", None]),
+            (2, 7, RUN_AT, "Delvora", ["b"]),
+            (3, 8, RUN_AT, "Mu", ["c"]),
+        ],
         category_trees=[tree(7, TAXONOMY)],
     )
     options = SeedListOptions(countries=["Nalund", "Oz"], max_depth=1, retail_only=True, keyword="CAFÉ|arts")

@@ -34,7 +34,7 @@ def test_the_stages_run_one_by_one_on_named_tables(spark, caplog):
     build = layers.rebuild_gold(spark, tables.silver, tables.gold, SECOND_RUN)
     assert build.row_count == 2
     assert tuples(spark.table(tables.gold.name), "yoy_growth_pct", "updated_at") == [(0, SECOND_RUN)] * 2
-    for title in ("Skipped batches", "Rows in", "Bronze quality", "Profile of", "Top movers", "Top keywords", "Wrote 2"):
+    for title in ("Skipped batches", "Rows in", "Bronze quality", "Profile", "Top movers", "Top keywords", "Wrote 2"):
         assert title in caplog.text
 
 

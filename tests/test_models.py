@@ -62,7 +62,9 @@ def test_series_types_are_learned_from_earlier_reviews_alone(spark, medium_table
     assert series_types.classify_series(landed_points, spoiled, test_from).accuracy == 0
 
 
-@pytest.mark.parametrize(("reviewed_at", "split", "predicted"), [("2026-01-01", "train", "low"), ("2026-01-06", "test", None)])
+@pytest.mark.parametrize(
+    ("reviewed_at", "split", "predicted"), [("2026-01-01", "train", "low"), ("2026-01-06", "test", None)]
+)
 def test_series_types_with_one_class_or_none(spark, reviewed_at, split, predicted):
     history = points(spark, boots=dict.fromkeys(WEEKS[:52], 0), hats=dict.fromkeys(WEEKS, 9), short={WEEKS[0]: 1})
     reviews = [(index, " Boots", "US", label, utc(reviewed_at)) for index, label in enumerate(["fad", "low", None])]
@@ -136,8 +138,8 @@ def test_trend_categories_come_from_training_labels_and_text_alone(spark):
     def trend(query, category=None, *related):
         return {"query": query, "categories": [{"name": category}, {"name": "Second"}], "trend_breakdown": related}
 
-    early = payload(trend("cup final", "Sports"), trend("Cup Final ", "Weather"), trend("cup final"), trend(" ", "Sports"))
-    more = payload(trend("derby", "Sports"), trend("storm", "Weather", "heavy rain"))
+    early = payload(trend("cup final", "Sports"), trend("Cup Final ", "Weather"), trend("cup final"))
+    more = payload(trend("derby", "Sports"), trend("storm", "Weather", "heavy rain"), trend(" ", "Sports"))
     late = payload(trend("flood", "Unseen", "rain today"), trend("cup draw"), trend("zzz"), trend("storm"))
     rows = [snapshot(1, early), snapshot(2, more), snapshot(3, late, at="2025-12-25")]
     result = trend_categories.classify_trends(read_trends(landed(spark, "trending_snapshots", rows)), utc("2025-12-25"))

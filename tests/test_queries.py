@@ -6,7 +6,6 @@ from searchlens.queries import (
     by_name,
     layers,
     layers_sql,
-    learning,
     research,
     research_sql,
     seeds,
@@ -22,6 +21,7 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {
     layers.bronze_ingest: layers_sql.APPENDED_BRONZE,
+    layers.ingest_interest: layers_sql.APPENDED_BRONZE,
     layers.batch_status: layers_sql.BATCH_STATUS,
     layers.append_evolving: layers_sql.EVOLVED_BRONZE_TOTALS,
     layers.normalize_interest: layers_sql.TYPED_BRONZE,
@@ -46,6 +46,7 @@ STATEMENTS = {
     series.yoy_growth: series_sql.YOY_GROWTH,
     series.yoy_calendar: series_sql.YOY_CALENDAR,
     series.top_yoy_movers: series_sql.TOP_YOY_MOVERS,
+    series.latest_yoy: series_sql.LATEST_YOY,
     series.growth_leaderboard: series_sql.GROWTH_LEADERBOARD,
     series.keyword_scale: series_sql.KEYWORD_SCALE,
     series.top_keywords: series_sql.TOP_KEYWORDS,
@@ -89,12 +90,15 @@ STATEMENTS = {
     trending.trending_report: trending_sql.TRENDING_REPORT,
     trending.retail_export: trending_sql.FLAT_SHOPPING_TRENDS,
     seeds.ingest_daily_trending: seeds_sql.RANKED_SEARCHES,
+    seeds.resolve_countries: seeds_sql.RESOLVED_LISTS,
     seeds.unknown_countries: seeds_sql.UNKNOWN_COUNTRIES,
     seeds.ingest_realtime_trending: seeds_sql.REALTIME_STORIES,
     seeds.trends_per_country: seeds_sql.TRENDS_PER_COUNTRY,
+    seeds.countries_covered: seeds_sql.COUNTRIES_COVERED,
     seeds.top_per_country: seeds_sql.TOP_PER_COUNTRY,
     seeds.word_frequency: seeds_sql.WORD_FREQUENCY,
     seeds.cross_country_terms: seeds_sql.CROSS_COUNTRY_TERMS,
+    seeds.scan_taxonomy: seeds_sql.TREE_STATUSES,
     seeds.flatten_taxonomy: seeds_sql.FLAT_TAXONOMY,
     seeds.taxonomy_search: seeds_sql.FASHION_CATEGORIES,
     seeds.taxonomy_retail: seeds_sql.RETAIL_CATEGORIES,

@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from searchlens.operators.joins import fan_out_join
 from searchlens.operators.merge import RepeatedKeyError, require_unique, upsert
-from searchlens.operators.ranking import rank_descending, top_rows_with_totals
+from searchlens.operators.ranking import rank_descending, top_rows_with_totals, with_predecessor
 from tests.support import frame, settings, tuples
 
 
@@ -29,11 +30,19 @@ def test_leaders_and_totals_are_exact_for_a_group_with_many_rows_per_shard(spark
     ]
 
 
+def test_predecessors_equal_those_of_one_window_per_group(spark):
+    minutes = F.pmod(F.hash("id"), F.lit(40)) * 25
+    rows = spark.range(200).withColumns({"group": F.col("id") % 3, "at": F.timestamp_seconds(minutes * 60)})
+    expected = rows.withColumn("before", F.lag("id").over(Window.partitionBy("group").orderBy("at", "id")))
+    assert tuples(with_predecessor(rows, "group", "at", "id", "before")) == tuples(expected)
+
+
 def test_the_fan_out_join_equals_a_plain_left_join(spark):
     chance = random.Random(3)
-    left = frame(spark, [(key, copy % 2) for key in ("hot", "cold", "alone", None) for copy in range(3)], "key string, a int")
-    keys = ["hot"] * 500 + ["cold", "unused", None]
-    right = frame(spark, [(key, chance.choice([1, 1, 1, None, chance.randrange(99)])) for key in keys], "key string, b int")
+    left_rows = [(key, copy % 2) for key in ("hot", "cold", "alone", None) for copy in range(3)]
+    right_keys = ["hot"] * 500 + ["cold", "unused", None]
+    right_rows = [(key, chance.choice([1, 1, 1, None, chance.randrange(99)])) for key in right_keys]
+    left, right = frame(spark, left_rows, "key string, a int"), frame(spark, right_rows, "key string, b int")
     assert tuples(fan_out_join(left, right, "key", lane_rows=7)) == tuples(left.join(right, "key", "left"))
 
 

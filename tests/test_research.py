@@ -53,7 +53,7 @@ def test_bundle_parts_can_be_missing_or_switched_off(spark, tmp_path):
     assert list(bundles.datasets) == ["interest_over_time", "by_region", "related_queries"]
     assert tuples(bundles.datasets["interest_over_time"], "category", "date") == [("shoes", date(2025, 12, 21))]
     assert bundles.datasets["related_queries"].isEmpty()
-    assert tuples(bundles.summary()) == [("shoes", "by_region", 1, 2, 2), ("shoes", "interest_over_time", 1, 2, 2)]
+    assert tuples(bundles.summary) == [("shoes", "by_region", 1, 2, 2), ("shoes", "interest_over_time", 1, 2, 2)]
     assert tuples(bundles.metadata) == [("shoes", keyword, "US", "3m", NOW) for keyword in ("boots", "clogs")]
 
 
@@ -87,7 +87,8 @@ def test_reach_follows_long_chains_and_cycles_and_prefers_the_least_seed(spark):
     chain = [(f"t{step}", f"t{step + 1}") for step in range(1, 14)]
     lists = link_lists(spark, [("b", "t1"), ("a", "T1 "), ("t9", "a"), ("t3", "t3"), ("upstream", "a"), *chain])
     seeds = frame(spark, [("B",), ("a",), ("alone",), (None,), (" ",)], "keyword string")
-    expected = [("a", 0, "a"), ("alone", 0, "alone"), ("b", 0, "b"), *((f"t{step}", step, "a") for step in range(1, 15))]
+    expected = [("a", 0, "a"), ("alone", 0, "alone"), ("b", 0, "b")]
+    expected += [(f"t{step}", step, "a") for step in range(1, 15)]
     assert tuples(graph.related_query_reach(lists, seeds)) == sorted(expected)
 
 

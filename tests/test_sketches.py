@@ -24,7 +24,7 @@ def trends(spark):
 
 
 def test_distinct_estimates_are_close_per_day_and_overall(trends):
-    occurrences = trends.select("region", utc_day("collected_at").alias("day"), F.explode("trend_breakdown").alias("text"))
+    occurrences = trends.withColumns({"day": utc_day("collected_at"), "text": F.explode("trend_breakdown")})
     exact = occurrences.rollup("region", "day").agg(F.count("*"), F.count_distinct("text")).filter("region IS NOT NULL")
     expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in tuples(exact)]
     assert tuples(sketches.approx_distinct_queries(trends)) == expected

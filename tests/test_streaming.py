@@ -58,13 +58,15 @@ def test_silver_and_gold_follow_revisions_in_any_order(spark, small_tables, deli
 
 def test_flat_trends_take_each_file_once(spark, small_tables, deliver, second):
     named = Table(f"db_{uuid.uuid4().hex}.trends")
-    deliver("trending_snapshots", lambda stream, checkpoint: trending.follow_snapshots(stream, named, second, checkpoint))
+    deliver("trending_snapshots", lambda stream, at: trending.follow_snapshots(stream, named, second, at))
     assert_matches_sql(named.read(spark), streams_sql.FLAGGED_TRENDS, small_tables)
 
 
 def test_hourly_totals_count_each_file_once(spark, small_tables, deliver, first):
     deliver("trending_snapshots", lambda stream, checkpoint: trending.follow_hourly_volume(stream, first, checkpoint))
-    assert_matches_sql(first.read(spark), streams_sql.HOURLY_VOLUME, small_tables)
+    assert_matches_sql(first.read(spark).drop("batch_id"), streams_sql.HOURLY_VOLUME, small_tables)
+    with pytest.raises(ValueError, match="ahead of this checkpoint"):
+        trending.add_hourly_volume(read_trends(read_landed(spark, small_tables, "trending_snapshots")), 0, first)
 
 
 def test_alerts_are_updated_and_never_doubled(spark, small_tables, deliver, first):

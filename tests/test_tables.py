@@ -101,7 +101,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(path=str(tmp_path))
     table.replace(days(spark, (LAST_YEAR, 1)))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(1).alias("value")))
+        table.replace(spark.range(9).withColumn("value", F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(1)))
     assert_holds(spark, table, [(LAST_YEAR, 1)])
 
 
