@@ -2,19 +2,22 @@
 
 import argparse
 import inspect
+import json
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens import queries
-from searchlens.plans import layers, seed_lists, snapshots
+from searchlens.operators.scope import ALL_TIME, LOOKBACKS
+from searchlens.plans import bundles, layers, seed_lists, snapshots
 from searchlens.plans.layers import Layers
 from searchlens.plans.running import log
-from searchlens.schemas import BRONZE
+from searchlens.schemas import BRONZE, PRIMARY_GEO
 from searchlens.session import get_session
-from searchlens.sources import exports
+from searchlens.sources import exports, files
 from searchlens.sources.landing import read_landed, stream_landed
 from searchlens.sources.tables import Table
 from searchlens.streaming import interest, trending
@@ -38,6 +41,10 @@ _OPTIONS = {
     "--label": {"default": "", "help": "word to put in the export's name"},
     "--newest": {"action": "store_true", "help": "use only the folder's newest file"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print the first rows)"},
+    "--geo": {"default": PRIMARY_GEO, "help": "the home country (default: %(default)s)"},
+    "--timeframe": {"choices": [*LOOKBACKS, ALL_TIME], "default": ALL_TIME, "help": "how far back the series go"},
+    "--without": {"nargs": "+", "default": (), "choices": ["breakdowns", "related", "worldwide", "comparison"]},
+    "--set": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "parameters, such as as_of=2026-06-30"},
     "path": {"help": "a JSON snapshot, or a folder of them"},
     "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -72,6 +79,24 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(100, truncate=False)
 
 
+def _export_datasets(spark: SparkSession, args: Namespace, name: str, datasets: Mapping[str, DataFrame]) -> None:
+    folder = exports.export_folder(spark, args.target, name)
+    for dataset, rows in datasets.items():
+        rows.write.parquet(files.join(folder, dataset))
+    log.info("Wrote %s.", folder)
+
+
+def _parameter(function: Callable, assignment: str) -> tuple[str, object]:
+    """Read ``name=value`` as an ISO date or time or as text if the parameter's default is one, else as JSON."""
+    name, _, text = assignment.partition("=")
+    optional = {key: value.default for key, value in list(inspect.signature(function).parameters.items())[2:]}
+    if name not in optional:
+        raise SystemExit(f"{function.__name__} has no parameter {name!r}; it has {list(optional)}.")
+    if isinstance(optional[name], date):
+        return name, optional[name].fromisoformat(text)
+    return name, text if isinstance(optional[name], str) else json.loads(text)
+
+
 @_job("--landing", *_TABLES, "--carry")
 def load_bronze(spark: SparkSession, args: Namespace) -> None:
     """Append the landed responses to bronze."""
@@ -179,6 +204,20 @@ def export_seed_lists(spark: SparkSession, args: Namespace) -> None:
     log.info("Wrote %s.", seed_lists.save_seed_lists(spark, args.landing, args.target, options).folder)
 
 
+@_job("--landing", "--target", "--geo", "--timeframe", "--without")
+def export_bundles(spark: SparkSession, args: Namespace) -> None:
+    """Export the series, breakdowns and related searches of every keyword group, with a summary."""
+    switches = {part: () if part == "breakdowns" else False for part in args.without}
+    found = bundles.build_bundles(spark, args.landing, bundles.BundleOptions(args.geo, args.timeframe, **switches))
+    _export_datasets(spark, args, "bundles", found.datasets | {"metadata": found.metadata, "summary": found.summary})
+
+
+@_job("--landing", "--target", "--geo")
+def export_companies(spark: SparkSession, args: Namespace) -> None:
+    """Export every company's series, regions, cities and worldwide map."""
+    _export_datasets(spark, args, "companies", bundles.build_company_snapshot(spark, args.landing, args.geo).sections())
+
+
 @_job("--landing", "--target")
 def archive_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Validate the snapshots and archive them as JSON."""
@@ -192,10 +231,11 @@ def report(spark: SparkSession, args: Namespace) -> None:
     _deliver(snapshots.report_on_files(spark, args.path, newest_only=args.newest).orderBy("section", "rank"), args)
 
 
-@_job("name", "--landing", "--output")
+@_job("name", "--landing", "--set", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made analyses."""
-    _deliver(queries.by_name()[args.name](spark, args.landing), args)
+    analysis = queries.by_name()[args.name]
+    _deliver(analysis(spark, args.landing, **dict(_parameter(analysis, pair) for pair in args.set)), args)
 
 
 def _parser() -> argparse.ArgumentParser:

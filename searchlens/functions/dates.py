@@ -18,7 +18,12 @@ def run_time(given: datetime | None = None) -> datetime:
 
 def leading_day(text: Column) -> Column:
     """The real ``yyyy-MM-dd`` day with which the text starts, else null."""
-    return F.when(text.rlike(f"^{_DAY}"), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(f"^{_DAY}"), unchecked_day(text))
+
+
+def unchecked_day(text: Column) -> Column:
+    """``leading_day`` for text that is known to have one. On other text it also accepts forms such as ``2024-1``."""
+    return F.substring(text, 1, 10).try_cast("date")
 
 
 def utc_instant(text: Column) -> Column:

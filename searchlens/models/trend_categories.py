@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.text import words
 from searchlens.models.evaluation import Classification, score_classification, time_split
+from searchlens.operators.joins import look_up
 from searchlens.operators.trending import normalized_queries
 from searchlens.plans.running import run_together
 from searchlens.sources.scratch import materialize
@@ -30,29 +31,35 @@ def _query_words(trends: DataFrame) -> DataFrame:
 
 
 def _likeliest(query_words: DataFrame, train: DataFrame, smoothing: float) -> DataFrame:
-    """The likeliest category of each search, among those that it shares a word with."""
+    """The likeliest category of each search, among those that it shares a word with.
+
+    Each known word costs a category the log probability of a word it has never seen, and gives ``evidence`` back to
+    the categories that have seen it. So only the pairs of word and category that occur need a weight.
+    """
     counts = materialize(query_words.join(train, "query").groupBy("word", "label").count(), "word-counts")
     vocabulary = counts.agg(F.count_distinct("word")).scalar()
-    classes = (
+    categories = (
         counts.groupBy("label")
         .agg(F.sum("count").alias("words"))
         .join(train.groupBy("label").agg(F.log(F.count("*")).alias("prior")), "label")
         .select("label", "prior", F.log(smoothing / (F.col("words") + smoothing * vocabulary)).alias("unseen"))
     )
-    # A known word costs every category its "unseen" score, and gives back "evidence" to those that have the word.
-    weights = counts.groupBy("word").agg(
-        F.collect_list(F.struct("label", F.log1p(F.col("count") / smoothing).alias("evidence"))).alias("weights")
+    weights = counts.withColumns(
+        {
+            "evidence": F.log1p(F.col("count") / smoothing),
+            "first_of_word": F.row_number().over(Window.partitionBy("word").orderBy("label")) == 1,
+        }
     )
     evidence = (
-        query_words.join(weights, "word")
-        .select("query", F.posexplode("weights").alias("index", "weight"))
-        .groupBy("query", "weight.label")
-        .agg(F.sum("weight.evidence").alias("evidence"), F.count_if(F.col("index") == 0).alias("known"))
-        .withColumn("known", F.sum("known").over(Window.partitionBy("query")))
+        look_up(query_words, weights, "word")
+        .groupBy("query", "label")
+        .agg(F.sum("evidence").alias("evidence"), F.count_if("first_of_word").alias("known_words"))
+        .withColumn("known_words", F.sum("known_words").over(Window.partitionBy("query")))
     )
-    score = F.col("prior") + F.col("known") * F.col("unseen") + F.col("evidence")
-    best = F.max(F.struct(F.round(score, 9), "label"))["label"]
-    return evidence.join(classes, "label").groupBy("query").agg(best.alias("likeliest"))
+    # Rounding keeps the order in which tasks add up the evidence from deciding a tie.
+    score = F.round(F.col("prior") + F.col("known_words") * F.col("unseen") + F.col("evidence"), 9)
+    likeliest = F.max(F.struct(score, "label"))["label"].alias("likeliest")
+    return look_up(evidence, categories, "label").groupBy("query").agg(likeliest)
 
 
 def classify_trends(trends: DataFrame, test_from: datetime, smoothing: float = 0.1) -> Classification:

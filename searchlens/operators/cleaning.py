@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from searchlens.functions.dates import day_bit, day_block, leading_day, run_time
+from searchlens.functions.dates import day_bit, day_block, leading_day, run_time, unchecked_day
 from searchlens.functions.text import normalize_term
 from searchlens.operators.ranking import top_rows
 from searchlens.schemas import SERIES_KEY, SILVER_COLUMNS, SILVER_KEY
@@ -60,21 +60,30 @@ def _whole_interest(bronze: DataFrame) -> Column:
     return (value.try_cast("double") if is_text else value).try_cast("int")
 
 
+def _typed(bronze: DataFrame, day: Column) -> DataFrame:
+    columns = {"date": day, "keyword": normalize_term("keyword"), "interest_value": _whole_interest(bronze)}
+    return bronze.withColumns(columns)
+
+
 def normalize_interest(bronze: DataFrame) -> DataFrame:
     """Type the date and value and normalise the keyword. What cannot be read becomes null; no row is dropped."""
-    return bronze.withColumns(
-        {
-            "date": leading_day(F.col("date").cast("string")),
-            "keyword": normalize_term("keyword"),
-            "interest_value": _whole_interest(bronze),
-        }
-    )
+    return _typed(bronze, leading_day(F.col("date").cast("string")))
 
 
 def valid_observations(bronze: DataFrame, *, drop_zero: bool = False) -> DataFrame:
     """The normalised rows that have a day, a keyword and a value that is not negative, revisions included."""
-    named = normalize_interest(bronze.filter(F.col("keyword").isNotNull()))
-    return named.filter(F.col("date").isNotNull() & (F.col("interest_value") >= (1 if drop_zero else 0)))
+    text, least_value = F.col("date").cast("string"), 1 if drop_zero else 0
+    is_valid = leading_day(text).isNotNull() & F.col("keyword").isNotNull() & (_whole_interest(bronze) >= least_value)
+    return _typed(bronze.filter(is_valid), unchecked_day(text))
+
+
+def day_sort_key() -> Column:
+    """A number that follows from an observation's key and nearly always tells two keys apart.
+
+    Spark sorts by the first eight bytes of a key and compares whole rows when those tie, as they do for all rows of
+    a keyword. Leading a window's partition columns with this number avoids most of those comparisons.
+    """
+    return F.shiftleft(F.hash(*SERIES_KEY).cast("long"), 31) + F.unix_date("date")
 
 
 def dedup_observations(observations: DataFrame, tie_breaks: Sequence[Column] | None = None) -> DataFrame:
@@ -86,7 +95,7 @@ def dedup_observations(observations: DataFrame, tie_breaks: Sequence[Column] | N
     if tie_breaks is None:
         tie_breaks = [F.desc_nulls_last(name) for name in observations.columns if name not in SILVER_COLUMNS]
     order = [F.desc("ingested_at"), F.desc("interest_value"), F.asc_nulls_last("category"), *tie_breaks]
-    return top_rows(observations, order, 1, per=SILVER_KEY, name="_place").drop("_place")
+    return top_rows(observations, order, 1, per=[day_sort_key(), *SILVER_KEY], name="_place").drop("_place")
 
 
 def clean_silver(bronze: DataFrame, *, drop_zero: bool = False, keep_extra_columns: bool = False) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import normalize_term
-from searchlens.operators.cleaning import series_points
-from searchlens.operators.joins import join_null_safe, keep_newest_request
+from searchlens.operators.joins import join_null_safe, keep_listed, keep_newest_request
 from searchlens.operators.places import area_interest
 from searchlens.operators.scope import multi_country_series
 from searchlens.schemas import PRIMARY_GEO, SERIES_KEY, WORLDWIDE
@@ -20,46 +19,38 @@ class CompanySnapshot:
     timeseries: DataFrame
     breakdowns: DataFrame
 
-    @property
-    def by_region(self) -> DataFrame:
-        """The regions of the home country."""
-        return self.breakdowns.filter(F.col("section") == "by_region")
-
-    @property
-    def by_city(self) -> DataFrame:
-        """The cities of the home country."""
-        return self.breakdowns.filter(F.col("section") == "by_city")
-
-    @property
-    def by_country(self) -> DataFrame:
-        """The worldwide map."""
-        return self.breakdowns.filter(F.col("section") == "by_country")
+    def sections(self) -> dict[str, DataFrame]:
+        """The series, the regions and cities of the home country, and the worldwide map, each on its own."""
+        by_place = {name: self.breakdowns.filter(F.col("section") == name) for name in _areas(PRIMARY_GEO)}
+        return {"timeseries": self.timeseries} | by_place
 
     def combined(self) -> DataFrame:
         """All four sections in one table."""
         return self.timeseries.unionByName(self.breakdowns)
 
 
+def _areas(home_geo: str) -> dict[str, tuple[str, str]]:
+    return {"by_region": (home_geo, "REGION"), "by_city": (home_geo, "CITY"), "by_country": (WORLDWIDE, "COUNTRY")}
+
+
 def _profiles(companies: DataFrame) -> DataFrame:
     return companies.select("company", "category", normalize_term("keyword").alias("keyword"))
 
 
 def _of_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Drop the rows of other keywords before anything costly is done with them."""
-    keywords = _profiles(companies).select(F.col("keyword").alias("company_keyword")).distinct()
-    return rows.join(keywords, normalize_term("keyword") == F.col("company_keyword"), "left_semi")
+    """Drop other keywords. While the companies are few enough to broadcast, Spark does so before deduplicating."""
+    return keep_listed(rows, _profiles(companies).select("keyword"), "keyword")
 
 
 def company_snapshot(
-    companies: DataFrame, bronze: DataFrame, countries: DataFrame, places: DataFrame, home_geo: str = PRIMARY_GEO
+    companies: DataFrame, points: DataFrame, countries: DataFrame, places: DataFrame, home_geo: str = PRIMARY_GEO
 ) -> CompanySnapshot:
     """Gather each company's series in the comparison countries and its newest region, city and country breakdowns."""
-    series = multi_country_series(series_points(_of_companies(bronze, companies)), countries).withColumns(
+    series = multi_country_series(_of_companies(points, companies), countries).withColumns(
         {"section": F.lit("timeseries"), "place": F.col("country_name"), "geo_code": F.lit(None).cast("string")}
     )
 
-    areas = {"by_region": (home_geo, "REGION"), "by_city": (home_geo, "CITY"), "by_country": (WORLDWIDE, "COUNTRY")}
-    cells = _of_companies(area_interest(places, areas, "section"), companies).withColumns(
+    cells = _of_companies(area_interest(places, _areas(home_geo), "section"), companies).withColumns(
         {"place": F.col("geo_name"), "date": F.lit(None).cast("date")}
     )
 
@@ -71,10 +62,10 @@ def company_snapshot(
     return CompanySnapshot(per_company(series), per_company(keep_newest_request(cells, ["keyword", "section"])))
 
 
-def share_of_search(companies: DataFrame, bronze: DataFrame) -> DataFrame:
+def share_of_search(companies: DataFrame, points: DataFrame) -> DataFrame:
     """Each company's share of the monthly interest in the companies of its category, per geo."""
     monthly = (
-        series_points(_of_companies(bronze, companies))
+        _of_companies(points, companies)
         .groupBy(*SERIES_KEY, F.trunc("date", "month").alias("month"))
         .agg(F.avg("interest_value").alias("avg_interest"))
         .join(_profiles(companies), "keyword")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import time_slot, utc_day
 from searchlens.functions.text import normalize_term
+from searchlens.operators.joins import keep_listed
 from searchlens.operators.trending import normalized_queries
 
 ALERT_KEY = ("day", "region", "keyword")
@@ -34,8 +35,7 @@ def keyword_alerts(trends: DataFrame, keyword_groups: DataFrame, min_increase: i
         F.col("increase_percentage").alias("peak_increase"),
         F.zeroifnull("search_volume").alias("peak_volume"),
     )
-    tracked = keyword_groups.select(normalize_term("keyword").alias("tracked")).distinct()
-    return combine_alerts(surges).join(tracked, F.col("keyword") == F.col("tracked"), "left_semi")
+    return keep_listed(combine_alerts(surges), keyword_groups.select(normalize_term("keyword")), "keyword")
 
 
 def combine_sightings(sightings: DataFrame) -> DataFrame:

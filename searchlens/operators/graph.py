@@ -5,15 +5,19 @@ and a lost executor costs no more than the pass it was working on.
 """
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.arrays import or_empty
 from searchlens.functions.text import normalize_term
+from searchlens.operators.joins import keep_listed, look_up
 from searchlens.sources import files
 from searchlens.sources.scratch import materialize, scratch_folder, write_and_measure
 
+_HOPS_PER_PASS = 3
+
 
 def _distinct_terms(rows: DataFrame) -> DataFrame:
     return rows.select(normalize_term("keyword").alias("term")).filter(F.col("term") != "").distinct()
@@ -31,7 +35,7 @@ def related_links(lists: DataFrame) -> DataFrame:
 
 
 def _follow(reached: DataFrame, links: DataFrame) -> DataFrame:
-    joined = reached.join(links, F.col("term") == F.col("source"))
+    joined = look_up(links, reached.withColumnRenamed("term", "source"), "source")
     return joined.select(F.col("target").alias("term"), (F.col("hops") + 1).alias("hops"), "seed")
 
 
@@ -39,6 +43,15 @@ def _nearest(routes: DataFrame) -> DataFrame:
     return routes.groupBy("term").agg(F.min(F.struct("hops", "seed")).alias("best")).select("term", "best.*")
 
 
+def _explore(frontier: DataFrame, links: DataFrame, reached: DataFrame) -> DataFrame:
+    """Find the routes of the next few hops to terms not yet reached. The hops share one shuffle of the links."""
+    routes = []
+    for _ in range(_HOPS_PER_PASS):
+        frontier = _nearest(_follow(frontier, links))
+        routes.append(frontier)
+    return reduce(DataFrame.unionByName, routes).join(reached.select("term"), "term", "left_anti")
+
+
 def related_query_reach(lists: DataFrame, seeds: DataFrame) -> DataFrame:
     """Find every term that related searches lead to from the ``keyword``s of ``seeds``.
 
@@ -48,32 +61,32 @@ def related_query_reach(lists: DataFrame, seeds: DataFrame) -> DataFrame:
     spark = lists.sparkSession
     folder = scratch_folder(spark, "reach")
     links = related_links(lists)
-    onward = materialize(links.join(_distinct_terms(lists), F.col("target") == F.col("term"), "left_semi"), "links")
-
-    frontier = _distinct_terms(seeds).select("term", F.lit(0).alias("hops"), F.col("term").alias("seed"))
-    levels = []
-    for hops in itertools.count():
-        levels.append(files.join(folder, f"hops-{hops}"))
-        frontier, measured = write_and_measure(frontier, levels[-1], terms=F.count("*"))
-        reached = spark.read.schema(frontier.schema).parquet(*levels)
-        if not measured["terms"]:
+    onward = materialize(keep_listed(links, _distinct_terms(lists), "target"), "links")
+
+    found = _distinct_terms(seeds).select("term", F.lit(0).alias("hops"), F.col("term").alias("seed"))
+    found = _nearest(found.unionByName(_explore(found, onward, found)))
+    passes = []
+    for horizon in itertools.count(_HOPS_PER_PASS, _HOPS_PER_PASS):
+        passes.append(files.join(folder, f"hops-{horizon}"))
+        found, measured = write_and_measure(found, passes[-1], farthest=F.max("hops"))
+        reached = spark.read.schema(found.schema).parquet(*passes)
+        if measured["farthest"] != horizon:
             break
-        frontier = _nearest(_follow(frontier, onward)).join(reached, "term", "left_anti")
+        found = _nearest(_explore(found.filter(F.col("hops") == horizon), onward, reached))
     return _nearest(reached.unionByName(_follow(reached, links)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end down to that node's least neighbour."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    joined = edges.join(least, F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    return look_up(edges, least, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of those neighbours."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(other.alias("high"), F.col("least").alias("low")).distinct()
+    return look_up(edges, least, "high").select(other.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -102,11 +115,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def related_keyword_niches(lists: DataFrame) -> DataFrame:
     """Group the keywords that are connected through each other's lists. A niche is named by its least keyword."""
     keywords = _distinct_terms(lists)
-    roots = connected_components(related_links(lists).join(keywords, F.col("target") == F.col("term"), "left_semi"))
+    roots = connected_components(keep_listed(related_links(lists), keywords, "target"))
     sizes = roots.groupBy(F.col("root").alias("niche")).agg(F.count("*").alias("others"))
-    return (
-        keywords.join(roots, "term", "left")
-        .select(F.col("term").alias("keyword"), F.coalesce("root", "term").alias("niche"))
-        .join(sizes, "niche", "left")
-        .select("keyword", "niche", (F.coalesce("others", F.lit(0)) + 1).alias("niche_size"))
-    )
+    members = keywords.join(roots, "term", "left").select("term", F.coalesce("root", "term")).toDF("keyword", "niche")
+    niche_size = (F.zeroifnull("others") + 1).alias("niche_size")
+    return look_up(members, sizes, "niche", "left").select("keyword", "niche", niche_size)

@@ -1,4 +1,4 @@
-"""Joins for keys that may be null, and for keys that multiply rows."""
+"""Joins for keys that may be null, hold most of the rows, or multiply them."""
 
 from collections.abc import Sequence
 
@@ -18,6 +18,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows in which one key may be very frequent to a table that was aggregated by that key.
+
+    A plain join would reuse the aggregate's partitioning. Adaptive execution could then neither split the hot key
+    nor see that the table is small enough to broadcast: it needs both sides straight from a shuffle. Matching
+    null-safely, on a table without null keys, gives the same result with that plan.
+    """
+    return join_null_safe(rows, table.filter(F.col(key).isNotNull()), [key], how)
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key is among the values of a one-column table."""
+    return look_up(rows, listed.toDF(key).distinct(), key, "left_semi")
+
+
 def keep_newest_request(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep all rows of each key's newest request: the latest ``fetched_at``, then the greatest ``request_id``."""
     request = ("fetched_at", "request_id")
@@ -37,18 +52,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, lane_rows: int = 1
         tally.groupBy(key).agg(F.ceil(F.sum("_copies") / lane_rows).alias("_lanes")).filter(F.col("_lanes") > 1)
     )
     lanes = F.coalesce("_lanes", F.lit(1))
-    loads = (
-        tally.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(lane_rows))))
-        .join(crowded, key, "left")
-        .select(
-            *right.columns,
-            F.pmod(F.xxhash64(*right.columns, "_start"), lanes).alias("_lane"),
-            F.least(F.col("_copies") - F.col("_start"), F.lit(lane_rows)).cast("int").alias("_copies"),
-        )
+    pieces = tally.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(lane_rows))))
+    loads = look_up(pieces, crowded, key, "left").select(
+        *right.columns,
+        F.pmod(F.xxhash64(*right.columns, "_start"), lanes).alias("_lane"),
+        F.least(F.col("_copies") - F.col("_start"), F.lit(lane_rows)).cast("int").alias("_copies"),
     )
     in_empty_lane = F.col("_lanes").isNotNull() & F.col("_copies").isNull()
     return (
-        left.join(crowded, key, "left")
+        look_up(left, crowded, key, "left")
         .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         .join(loads, [key, "_lane"], "left")
         .filter(~in_empty_lane)

@@ -12,7 +12,7 @@ _BANDS_PER_UNIT = 64
 
 
 def top_rows(
-    rows: DataFrame, order: Sequence[Column | str], limit: int, per: Sequence[str] = (), name: str = "rank"
+    rows: DataFrame, order: Sequence[Column | str], limit: int, per: Sequence[Column | str] = (), name: str = "rank"
 ) -> DataFrame:
     """Keep the first ``limit`` rows of each group, or overall, numbered from 1.
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import normalize_term, words
-from searchlens.operators.cleaning import series_points
 from searchlens.operators.joins import join_null_safe, keep_newest_request
 from searchlens.operators.signals import DEFAULT_THRESHOLDS, Thresholds, scorecard
 from searchlens.schemas import SERIES_KEY
@@ -73,7 +72,7 @@ def breakout_queries(lists: DataFrame, breakout_pct: int = BREAKOUT_GROWTH_PCT)
 
 def validated_opportunities(
     lists: DataFrame,
-    bronze: DataFrame,
+    points: DataFrame,
     as_of: date,
     limits: Thresholds = DEFAULT_THRESHOLDS,
     breakout_pct: int = BREAKOUT_GROWTH_PCT,
@@ -83,7 +82,8 @@ def validated_opportunities(
     Fast growth alone may be news or a fad. A search whose series was never fetched stays ``unverified``.
     """
     candidates = _highest_values(lists).filter(F.col("kind") == "rising")
-    own_series = scorecard(series_points(bronze), as_of, limits).select(
+    searched = candidates.select(F.col("query").alias("keyword"), "geo").distinct()
+    own_series = scorecard(join_null_safe(points, searched, SERIES_KEY, "left_semi"), as_of, limits).select(
         F.col("keyword").alias("query"), "geo", "verdict", "momentum"
     )
     verdict = F.coalesce("verdict", F.lit("unverified"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import month_number
 from searchlens.functions.text import normalize_term
-from searchlens.operators.cleaning import valid_observations
+from searchlens.operators.cleaning import day_sort_key, valid_observations
 from searchlens.operators.joins import join_null_safe
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
 
@@ -84,9 +84,9 @@ def stitched_series(bronze: DataFrame) -> DataFrame:
     window over a whole series sees only one row per fetch, and each day once.
     """
     newest_first = F.desc("ingested_at")
+    same_day = Window.partitionBy(day_sort_key(), *SILVER_KEY).orderBy(newest_first)
     versions = _highest_per(valid_observations(bronze), *SILVER_KEY, "ingested_at").withColumn(
-        "newer",
-        F.lag(F.struct("ingested_at", "interest_value")).over(Window.partitionBy(*SILVER_KEY).orderBy(newest_first)),
+        "newer", F.lag(F.struct("ingested_at", "interest_value")).over(same_day)
     )
     overlaps = versions.groupBy(*SERIES_KEY, "ingested_at", F.col("newer.ingested_at").alias("newer_at")).agg(
         F.sum("newer.interest_value").alias("newer_sum"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import run_time, utc_instant
 from searchlens.functions.text import normalize_term
+from searchlens.operators.joins import keep_listed
 
 ALL_TIME = "all"
 
@@ -61,10 +62,11 @@ def scope_interest(
     """
     observed_at = F.col("observed_at")
     shortest = F.coalesce(*(F.when(in_lookback(observed_at, name, as_of), name) for name in [*LOOKBACKS, ALL_TIME]))
-    return (
+    in_scope = (
         bronze.filter(F.col("geo") == geo)
         .withColumns({"keyword": normalize_term("keyword"), "observed_at": utc_instant(F.col("date"))})
-        .join(keywords.select(normalize_term("keyword").alias("keyword")).distinct(), "keyword", "left_semi")
         .filter(in_lookback(observed_at, lookback, as_of))
-        .select("keyword", "observed_at", "interest_value", "ingested_at", shortest.alias("lookback"))
+    )
+    return keep_listed(in_scope, keywords.select(normalize_term("keyword")), "keyword").select(
+        "keyword", "observed_at", "interest_value", "ingested_at", shortest.alias("lookback")
     )

@@ -1,4 +1,4 @@
-"""Everything that is known about each keyword group, for all groups at once."""
+"""Everything that is known about each keyword group and each company, for all of them at once."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.dates import run_time, utc_instant
 from searchlens.functions.text import normalize_term
 from searchlens.operators.cleaning import series_points, series_sizes, union_batches
+from searchlens.operators.companies import CompanySnapshot, company_snapshot
 from searchlens.operators.places import area_interest
 from searchlens.operators.scope import ALL_TIME, in_lookback, multi_country_series, tag_category, tracked_keywords
 from searchlens.schemas import PRIMARY_GEO, WORLDWIDE
@@ -100,3 +101,12 @@ def build_bundles(
     )
     datasets = {name: tag_category(rows, groups) for name, rows in parts.items()}
     return Bundles(datasets, metadata, _summarize(sizes, cells, groups))
+
+
+def build_company_snapshot(spark: SparkSession, landing: str, home_geo: str = PRIMARY_GEO) -> CompanySnapshot:
+    """Gather the series and place breakdowns of every company. A section whose table is missing is empty."""
+    bronze, countries, places = (
+        read_landed_or_empty(spark, landing, name) for name in ("interest_bronze", "countries", "place_interest")
+    )
+    companies = read_landed(spark, landing, "company_profiles")
+    return company_snapshot(companies, series_points(bronze), countries, places, home_geo)

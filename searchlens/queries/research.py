@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import companies, daily, enrichment, graph, places, related
-from searchlens.plans.bundles import build_bundles
+from searchlens.plans.bundles import build_bundles, build_company_snapshot
 from searchlens.plans.running import report
 from searchlens.queries.series import YEAR_END, fad_spikes, clean_points
 from searchlens.sources.landing import read_landed
@@ -37,14 +37,12 @@ def regional_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's series by country, its regions and cities at home, and its worldwide map."""
-    tables = ("company_profiles", "interest_bronze", "countries", "place_interest")
-    return companies.company_snapshot(*(read_landed(spark, folder, name) for name in tables)).combined()
+    return build_company_snapshot(spark, folder).combined()
 
 
 def company_share_of_search(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's monthly share of the interest in its group's companies."""
-    profiles = read_landed(spark, folder, "company_profiles")
-    return companies.share_of_search(profiles, read_landed(spark, folder, "interest_bronze"))
+    return companies.share_of_search(read_landed(spark, folder, "company_profiles"), clean_points(spark, folder))
 
 
 def complete_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +62,7 @@ def breakout_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def validated_opportunities(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Every rising search with a verdict from its own series, and whether that shortlists it."""
-    return related.validated_opportunities(_lists(spark, folder), read_landed(spark, folder, "interest_bronze"), as_of)
+    return related.validated_opportunities(_lists(spark, folder), clean_points(spark, folder), as_of)
 
 
 def product_attributes(spark: SparkSession, folder: str) -> DataFrame:

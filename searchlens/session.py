@@ -8,6 +8,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "64k",
     # Unlike Spark's usual INT96, this has statistics, so filters on time can skip stored files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key over tasks even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

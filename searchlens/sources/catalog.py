@@ -28,13 +28,13 @@ def create_database(spark: SparkSession, table: str) -> None:
 
 
 def location(spark: SparkSession, table: str) -> str | None:
-    """The folder that a table has, or would get in its database. None for a view or a missing database."""
+    """The folder that a table has, or would get in its database. None for a view."""
     if spark.catalog.tableExists(table):
         return _details(spark, table).get("Location")
     database, _, name = table.rpartition(".")
     database = database or spark.catalog.currentDatabase()
     if not spark.catalog.databaseExists(database):
-        return None
+        return files.join(spark.conf.get("spark.sql.warehouse.dir"), f"{database.lower()}.db", name.lower())
     return files.join(unquote(spark.catalog.getDatabase(database).locationUri), name.lower())
 
 

@@ -3,7 +3,7 @@ import pytest
 from searchlens.cli import main
 from searchlens.queries import layers_sql, series_sql, streams_sql
 from searchlens.sources.tables import Table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, tuples
 
 
 def test_a_full_refresh_and_an_export_of_its_silver(spark, small_tables, tmp_path):
@@ -29,6 +29,23 @@ def test_a_query_is_run_by_name(spark, small_tables, tmp_path):
     assert_matches_sql(spark.read.parquet(output), series_sql.LOW_INTEREST, small_tables)
 
 
+def test_a_query_takes_parameters(spark, small_tables, tmp_path):
+    def run(name, *parameters):
+        main(["query", name, "--landing", small_tables, "--output", str(tmp_path / name), "--set", *parameters])
+        return spark.read.parquet(str(tmp_path / name))
+
+    assert run("momentum", "as_of=1999-12-31").isEmpty()
+    assert set(tuples(run("flatten_taxonomy", "max_depth=0"), "depth")) == {(0,)}
+    with pytest.raises(SystemExit, match="no parameter 'colour'"):
+        run("taxonomy_search", "colour=red")
+
+
+def test_bundles_are_exported_part_by_part(spark, small_tables, tmp_path):
+    main(["export-bundles", "--landing", small_tables, "--target", str(tmp_path), "--without", "breakdowns", "related"])
+    parts = sorted(path.name for path in tmp_path.glob("bundles_*/*"))
+    assert parts == ["interest_by_country", "interest_over_time", "metadata", "multi_country_data", "summary"]
+
+
 def test_jobs_that_store_tables_need_a_place_for_them(capsys):
     with pytest.raises(SystemExit):
         main(["rebuild-gold"])

@@ -7,17 +7,20 @@ from searchlens.sources.landing import read_landed
 from searchlens.sources.scratch import scratch_folder
 from tests.support import settings, snapshot, write_landing
 
+STATIC_LARGE_PLAN = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.maxMetadataStringLength": 999,
+}
+
 
 @pytest.fixture
 def plan(spark, small_tables, capsys):
-    def explain(query, *, run=False):
-        """The plan of a query when no table is small enough to be broadcast."""
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}):
-            result = query(spark, small_tables)
-            if run:
-                result.toArrow()
-            result.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    def explain(query):
+        """The plan of a query when no table is small enough to be broadcast, before any change at run time."""
+        with settings(spark, STATIC_LARGE_PLAN):
+            query(spark, small_tables).explain()
+        return capsys.readouterr().out
 
     return explain
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from searchlens.operators.joins import fan_out_join
+from searchlens.operators.joins import fan_out_join, look_up
 from searchlens.operators.merge import RepeatedKeyError, require_unique, upsert
 from searchlens.operators.ranking import rank_descending, top_rows_with_totals, with_predecessor
 from tests.support import frame, settings, tuples
@@ -37,6 +37,23 @@ def test_predecessors_equal_those_of_one_window_per_group(spark):
     assert tuples(with_predecessor(rows, "group", "at", "id", "before")) == tuples(expected)
 
 
+def test_a_lookup_gives_a_plain_join_with_its_hot_key_split(spark, capsys):
+    row = F.col("id")
+    rows = spark.range(9_000, numPartitions=8).withColumn("key", F.when(row % 3 == 0, 0).when(row > 9, row))
+    sizes = rows.groupBy("key").count()
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, as_if_large):
+        joined = look_up(rows, sizes, "key", "left")
+        assert tuples(joined) == tuples(rows.join(sizes, "key", "left"), *joined.columns)
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_the_fan_out_join_equals_a_plain_left_join(spark):
     chance = random.Random(3)
     left_rows = [(key, copy % 2) for key in ("hot", "cold", "alone", None) for copy in range(3)]

@@ -6,7 +6,7 @@ import pytest
 from searchlens.operators import companies, graph, places, related
 from searchlens.plans.bundles import BundleOptions, build_bundles
 from searchlens.sources.landing import empty_table
-from tests.support import frame, landed, tuples, utc, write_landing
+from tests.support import frame, landed, points, tuples, utc, write_landing
 
 NOW = utc("2025-12-29")
 BREAKDOWNS = [
@@ -32,11 +32,11 @@ def test_places_in_wide_form_and_without_low_volume(spark):
 def test_company_sections_come_separately_and_keep_their_columns_when_empty(spark):
     snapshot = companies.company_snapshot(
         landed(spark, "company_profiles", [("Bootery", "shoes", " BOOTS")]),
-        empty_table(spark, "interest_bronze"),
+        points(spark),
         empty_table(spark, "countries"),
         landed(spark, "place_interest", BREAKDOWNS),
     )
-    sections = [snapshot.timeseries, snapshot.by_region, snapshot.by_city, snapshot.by_country]
+    sections = [snapshot.sections()[name] for name in ("timeseries", "by_region", "by_city", "by_country")]
     assert [tuples(section, "place") for section in sections] == [[], [("North",)], [], [("Nalund",)]]
     assert all(section.dtypes == snapshot.combined().dtypes for section in sections)
 
