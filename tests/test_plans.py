@@ -58,7 +58,7 @@ def test_snapshots_are_parsed_once(plan, query):
     ],
 )
 def test_branches_share_one_scan(plan, query, table):
-    assert plan(query, run=True).count(f"{table}.parquet") == 1
+    assert plan(query).count(f"{table}.parquet") == 1
 
 
 @pytest.mark.parametrize(
