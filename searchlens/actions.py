@@ -1,6 +1,5 @@
-"""What all jobs share: reporting, and reuse of a result by several actions."""
+"""Helpers for jobs that run several Spark actions."""
 
-import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,21 +8,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger("searchlens")
-
-LOGGED_ROWS = 50
-
-
-def report(title: str, rows: DataFrame, level: int = logging.INFO) -> DataFrame:
-    """Log the first rows of a report, if it has any, and hand back the whole of it."""
-    shown = rows.take(LOGGED_ROWS + 1)
-    if shown:
-        lines = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in shown]
-        if len(lines) > LOGGED_ROWS:
-            lines[-1] = "..."
-        log.log(level, "%s:\n  %s", title, "\n  ".join(lines))
-    return rows
-
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one fills the executors that another leaves idle."""

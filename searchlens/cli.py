@@ -14,12 +14,13 @@ from searchlens import queries
 from searchlens.operators.scope import ALL_TIME, LOOKBACKS
 from searchlens.plans import bundles, layers, seed_lists, snapshots
 from searchlens.plans.layers import Layers
-from searchlens.plans.running import log
+from searchlens.reporting import log
 from searchlens.schemas import BRONZE, PRIMARY_GEO
 from searchlens.session import get_session
 from searchlens.sources import exports, files
 from searchlens.sources.landing import read_landed, stream_landed
 from searchlens.sources.tables import Table
+from searchlens.sources.versions import superseded_folders
 from searchlens.streaming import interest, trending
 
 Job = Callable[[SparkSession, Namespace], object]
@@ -45,6 +46,7 @@ _OPTIONS = {
     "--timeframe": {"choices": [*LOOKBACKS, ALL_TIME], "default": ALL_TIME, "help": "how far back the series go"},
     "--without": {"nargs": "+", "default": (), "choices": ["breakdowns", "related", "worldwide", "comparison"]},
     "--set": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "parameters, such as as_of=2026-06-30"},
+    "table": {"help": "a stored table, such as silver"},
     "path": {"help": "a JSON snapshot, or a folder of them"},
     "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -97,6 +99,12 @@ def _parameter(function: Callable, assignment: str) -> tuple[str, object]:
     return name, text if isinstance(optional[name], str) else json.loads(text)
 
 
+@_job("--landing", *_TABLES)
+def load_history(spark: SparkSession, args: Namespace) -> None:
+    """Append the landed observations of past runs to bronze, to start a new warehouse."""
+    _layers(args).bronze.append(read_landed(spark, args.landing, "interest_bronze"))
+
+
 @_job("--landing", *_TABLES, "--carry")
 def load_bronze(spark: SparkSession, args: Namespace) -> None:
     """Append the landed responses to bronze."""
@@ -225,6 +233,13 @@ def archive_snapshots(spark: SparkSession, args: Namespace) -> None:
     log.info("Wrote %s.", archive.folder)
 
 
+@_job("table", *_TABLES)
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that only earlier versions of a table use."""
+    for folder in superseded_folders(spark, _table(args, args.table).folder(spark)):
+        print(folder)
+
+
 @_job("path", "--newest", "--output")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Analyse the trending searches in JSON snapshot files."""

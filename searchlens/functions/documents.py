@@ -32,7 +32,7 @@ def _unquote(field: Column) -> Column:
 
 def json_opening(document: Column) -> Column:
     """The first character of a JSON document after any white space."""
-    return F.substring(F.ltrim(document, F.lit(" \t\r\n")), 1, 1)
+    return F.substring(F.btrim(document, F.lit(" \t\r\n")), 1, 1)
 
 
 def json_list_depth(document: Column) -> Column:

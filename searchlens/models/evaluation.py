@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.dates import run_time
-from searchlens.plans.running import log
+from searchlens.reporting import log
 from searchlens.sources.scratch import scratch_table, write_and_measure
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.arrays import bind
 from searchlens.operators.joins import join_null_safe
-from searchlens.plans.running import log
+from searchlens.reporting import log
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
 from searchlens.sources.scratch import scratch_table, write_and_measure
 

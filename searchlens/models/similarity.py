@@ -4,9 +4,10 @@ Correlation is the cosine between centred series, so random hyperplanes tend to
 cell (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). A geo is cut into as many cells
 as it takes to keep them small, several times over, and series are compared only within blocks of bounded size.
 The work grows linearly with the number of series. A geo that fits in one block is searched exactly.
+
+The functions that run on executors are closures, so they work without this package being installed there.
 """
 
-import json
 from collections.abc import Callable
 from datetime import date
 
@@ -21,6 +22,9 @@ from searchlens.operators.signals import monthly_means
 from searchlens.schemas import SERIES_KEY
 from searchlens.sources.scratch import materialize
 
+_MAX_CUTS = 48
+_CELLS_PER_BLOCK = 2
+
 
 def monthly_profiles(points: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """The monthly means, in order, of each series that has all months of the years and is not constant."""
@@ -34,41 +38,42 @@ def monthly_profiles(points: DataFrame, first_year: int, last_year: int) -> Data
     )
 
 
-def _hyperplanes(tables: int, length: int, seed: int) -> Column:
-    """Orthogonal directions for each table. They sum to zero, so a profile need not be centred to be projected.
+def _signatures(tables: int, length: int, seed: int) -> Column:
+    """For each table, a number whose bits tell on which side of that table's hyperplanes a profile lies.
 
-    The first table has none. It deals a geo out at random, which gives every series a full set of candidates.
+    The directions are orthogonal and sum to zero, so a profile need not be centred to be projected. The first table
+    has none. It deals a geo out at random, which gives every series a full set of candidates.
     """
-    generator = np.random.default_rng(seed)
-    planes = [[]]
-    for _ in range(tables):
-        directions = generator.standard_normal((length, length - 1))
-        planes.append(np.linalg.qr(directions - directions.mean(axis=0))[0].T.round(4).tolist())
-    return F.from_json(F.lit(json.dumps(planes)), "array<array<array<double>>>")
+    cuts = min(length - 1, _MAX_CUTS)
+    directions = np.random.default_rng(seed).standard_normal((tables, length, cuts))
+    planes = np.linalg.qr(directions - directions.mean(axis=1, keepdims=True))[0]
 
+    @F.arrow_udf("array<bigint>")
+    def sign(profiles: pa.Array) -> pa.Array:
+        shapes = profiles.flatten().to_numpy().reshape(len(profiles), length)
+        signatures = (shapes @ planes > 0) @ (1 << np.arange(cuts))
+        return pa.ListArray.from_arrays(np.arange(len(profiles) + 1) * tables, signatures.T.ravel())
 
-def _blocks(profiles: DataFrame, planes: Column, block_rows: int) -> DataFrame:
-    """Copy each profile into one ``block`` per table. A crowded cell is dealt out over several blocks."""
-
-    def side(plane: Column) -> Column:
-        products = F.zip_with(plane, "profile", lambda weight, mean: weight * mean)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product) > 0
+    return F.array_prepend(sign("profile"), F.lit(0).cast("long"))
 
-    def cell(table_planes: Column, table: Column) -> Column:
-        cuts = F.ceil(F.log2(F.col("series") * 2 / block_rows)).cast("int")
-        return F.xxhash64(table, F.transform(F.slice(table_planes, 1, cuts), side))
 
-    sized = join_null_safe(profiles, profiles.groupBy("geo").agg(F.count("*").alias("series")), ["geo"])
-    cell_ids = F.when(F.col("series") > block_rows, F.transform(planes, cell)).otherwise(F.array(F.lit(0)))
-    cells = sized.select(*SERIES_KEY, "profile", F.explode(cell_ids).alias("cell"))
-    splits = cells.groupBy("geo", "cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    return join_null_safe(cells, splits, ["geo", "cell"]).withColumn(
-        "block", F.pmod(F.xxhash64("keyword", "cell"), "blocks")
+def _blocks(profiles: DataFrame, signatures: Column, block_rows: int) -> DataFrame:
+    """Copy each profile into one ``block`` per table. A crowded cell is dealt out over several blocks."""
+    cell_count = F.pow(2, F.ceil(F.log2(F.col("series") * _CELLS_PER_BLOCK / block_rows))).cast("long")
+    cell_ids = F.transform("signatures", lambda signature, table: F.xxhash64(table, signature % cell_count))
+    geo_sizes = profiles.groupBy("geo").agg(F.count("*").alias("series"))
+    cells = join_null_safe(profiles.withColumn("signatures", signatures), geo_sizes, ["geo"]).select(
+        *SERIES_KEY,
+        "profile",
+        F.explode(F.when(F.col("series") > block_rows, cell_ids).otherwise(F.array(F.lit(0)))).alias("cell"),
     )
+    splits = cells.groupBy("geo", "cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    block = F.pmod(F.xxhash64("keyword", "cell"), "blocks")
+    return join_null_safe(cells, splits, ["geo", "cell"]).withColumn("block", block)
 
 
 def _best_in_block(limit: int) -> Callable[[pa.Table], pa.Table]:
-    """Make the function that finds each series' best partners in a block. A closure needs no installed package."""
+    """Make the function that finds each series' best partners in a block."""
 
     def best(block: pa.Table) -> pa.Table:
         block = block.sort_by("keyword")
@@ -103,7 +108,7 @@ def nearest_profiles(
     """
     block = ("geo", "cell", "block")
     candidates = (
-        spread(_blocks(profiles, _hyperplanes(tables, length, seed), block_rows), *block)
+        spread(_blocks(profiles, _signatures(tables, length, seed), block_rows), *block)
         .groupBy(*block)
         .applyInArrow(_best_in_block(limit), "keyword string, geo string, neighbour string, correlation double")
         .repartition(*SERIES_KEY)

@@ -9,11 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlens.actions import run_together
 from searchlens.functions.text import words
 from searchlens.models.evaluation import Classification, score_classification, time_split
 from searchlens.operators.joins import look_up
 from searchlens.operators.trending import normalized_queries
-from searchlens.plans.running import run_together
 from searchlens.sources.scratch import materialize
 
 

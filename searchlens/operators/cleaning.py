@@ -1,57 +1,20 @@
-"""From wide responses to bronze, and from bronze to silver, which has one value per day, keyword and geo.
+"""From bronze to silver, which has one value per day, keyword and geo.
 
 Runs fetch the same weeks again and again, and a yardstick keyword comes with most requests. Revisions are therefore
 resolved within each task first and then shuffled by day, so that a heavily repeated series spreads over many tasks.
 After that a series is no longer than the calendar, and it is safe to hold one in a window.
 """
 
-from collections.abc import Iterable, Sequence
-from datetime import datetime
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from searchlens.functions.dates import day_bit, day_block, leading_day, run_time, unchecked_day
+from searchlens.functions.dates import day_bit, day_block, leading_day, unchecked_day
 from searchlens.functions.text import normalize_term
 from searchlens.operators.ranking import top_rows
 from searchlens.schemas import SERIES_KEY, SILVER_COLUMNS, SILVER_KEY
-from searchlens.sources.batches import DATE_COLUMN, PARTIAL_COLUMN
-
-
-def unpivot_interest(wide: DataFrame, geo: str, ids: Sequence[str] = (DATE_COLUMN,)) -> DataFrame:
-    """Turn a frame with one column per keyword into one row per keyword, tagged with its geo.
-
-    The ``isPartial`` column is dropped, but partial weeks and null values stay.
-    """
-    keywords = [name for name in wide.columns if name not in (*ids, PARTIAL_COLUMN)]
-    # Keywords may hold dots or differ only in case, so their columns are addressed by position.
-    numbered = wide.toDF(*(f"_{index}" if name in keywords else name for index, name in enumerate(wide.columns)))
-    cells = [
-        F.struct(F.lit(name).alias("keyword"), F.col(f"_{index}").try_cast("int").alias("interest_value"))
-        for index, name in enumerate(wide.columns)
-        if name in keywords
-    ]
-    typed = F.array(*cells).cast("array<struct<keyword: string, interest_value: int>>")
-    return numbered.select(*ids, F.inline(typed), F.lit(geo).alias("geo"))
-
-
-def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """Stack one or more frames by column name, keeping repeats. Columns that a frame lacks are null."""
-    return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), batches)
-
-
-def stamp(rows: DataFrame, column: str, run_at: datetime | None = None) -> DataFrame:
-    """Record the time of the run, by default the present, in an audit column."""
-    return rows.withColumn(column, F.lit(run_time(run_at)))
-
-
-def stamp_bronze(rows: DataFrame, category: str | None = None, run_at: datetime | None = None) -> DataFrame:
-    """Make long rows ready for bronze: the date as text, a category unless they have one, and ``ingested_at``."""
-    if "category" not in rows.columns:
-        rows = rows.withColumn("category", F.lit(category).cast("string"))
-    return stamp(rows.withColumn("date", F.col("date").cast("string")), "ingested_at", run_at)
 
 
 def _whole_interest(bronze: DataFrame) -> Column:

@@ -5,13 +5,13 @@ and a lost executor costs no more than the pass it was working on.
 """
 
 import itertools
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.arrays import or_empty
 from searchlens.functions.text import normalize_term
+from searchlens.operators.frames import union_by_name
 from searchlens.operators.joins import keep_listed, look_up
 from searchlens.sources import files
 from searchlens.sources.scratch import materialize, scratch_folder, write_and_measure
@@ -49,7 +49,7 @@ def _explore(frontier: DataFrame, links: DataFrame, reached: DataFrame) -> DataF
     for _ in range(_HOPS_PER_PASS):
         frontier = _nearest(_follow(frontier, links))
         routes.append(frontier)
-    return reduce(DataFrame.unionByName, routes).join(reached.select("term"), "term", "left_anti")
+    return union_by_name(routes).join(reached.select("term"), "term", "left_anti")
 
 
 def related_query_reach(lists: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def related_query_reach(lists: DataFrame, seeds: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end down to that node's least neighbour."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return look_up(edges, least, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return look_up(edges, least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import run_time, utc_instant
 from searchlens.functions.text import normalize_term
-from searchlens.operators.cleaning import series_points, series_sizes, union_batches
+from searchlens.operators.cleaning import series_points, series_sizes
 from searchlens.operators.companies import CompanySnapshot, company_snapshot
+from searchlens.operators.frames import union_by_name
 from searchlens.operators.places import area_interest
 from searchlens.operators.scope import ALL_TIME, in_lookback, multi_country_series, tag_category, tracked_keywords
 from searchlens.schemas import PRIMARY_GEO, WORLDWIDE
@@ -58,12 +59,12 @@ def _series_parts(series: DataFrame, countries: DataFrame, options: BundleOption
 
 def _summarize(sizes: dict[str, DataFrame], cells: DataFrame, groups: DataFrame) -> DataFrame:
     """Total per group the ``data_points`` that each keyword has in some datasets, and count the places of others."""
-    per_keyword = union_batches(
+    per_keyword = union_by_name(
         rows.select("keyword", "data_points", F.lit(name).alias("dataset")) for name, rows in sizes.items()
     )
     places = tag_category(cells, groups).select("category", "dataset", "geo_name", "geo_code").distinct()
     return (
-        union_batches([tag_category(per_keyword, groups), places.withColumn("data_points", F.lit(1))])
+        union_by_name([tag_category(per_keyword, groups), places.withColumn("data_points", F.lit(1))])
         .groupBy("category", "dataset")
         .agg(F.sum("data_points").alias("data_points"))
         .join(tracked_keywords(groups).groupBy("category").agg(F.count("*").alias("total_keywords")), "category")

@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.actions import run_together
 from searchlens.functions.dates import run_time
 from searchlens.operators import cleaning, growth, quality
+from searchlens.operators.frames import stamp
 from searchlens.plans.merging import merge_into
-from searchlens.plans.running import log, report, run_together
+from searchlens.reporting import log, report
 from searchlens.schemas import BRONZE, SILVER_KEY
 from searchlens.sources.batches import batch_status, batches_to_bronze
 from searchlens.sources.tables import Table
@@ -77,6 +79,8 @@ def _report_batches(batches: DataFrame) -> int:
     loaded = counts.pop("loaded", 0)
     if counts:
         log.warning("Skipped batches: %s", counts)
+    if not loaded:
+        log.warning("No batch has any rows.")
     return loaded
 
 
@@ -86,29 +90,21 @@ def _report_quality(bronze: DataFrame) -> dict[str, int]:
     return counts
 
 
-def _append_batches(batches: DataFrame, target: Table, carry: Sequence[str] = ()) -> DataFrame:
-    rows = batches_to_bronze(batches, carry)
-    if not _report_batches(batches):
-        log.warning("No rows to append to %s.", target)
-        return rows.limit(0)
-    return target.append_and_read(rows)
-
-
 def _merge_silver(bronze: DataFrame, target: Table, run_at: datetime | None) -> DataFrame:
-    cleaned = cleaning.stamp(cleaning.clean_silver(bronze), "cleaned_at", run_at)
+    cleaned = stamp(cleaning.clean_silver(bronze), "cleaned_at", run_at)
     merge_into(target, cleaned, SILVER_KEY, SILVER_SPLIT, check=False)
     return target.read(bronze.sparkSession)
 
 
 def _replace_gold(gold: DataFrame, target: Table, run_at: datetime | None) -> DataFrame:
-    target.replace(cleaning.stamp(gold, "updated_at", run_at), GOLD_SPLIT)
+    target.replace(stamp(gold, "updated_at", run_at), GOLD_SPLIT)
     return target.read(gold.sparkSession)
 
 
 def load_bronze(batches: DataFrame, target: Table, carry: Sequence[str] = ()) -> BronzeLoad:
     """Append landed wide responses to bronze. ``carry`` names batch columns to add to it, such as ``timeframe``."""
-    spark = batches.sparkSession
-    appended = _append_batches(batches, target, carry)
+    spark, rows = batches.sparkSession, batches_to_bronze(batches, carry)
+    appended = target.append_and_read(rows) if _report_batches(batches) else rows.limit(0)
     stored = target.read(spark, BRONZE) if target.exists(spark) else appended
     counts = report(f"Rows in {target}", quality.bronze_counts(stored).orderBy("category", "geo"))
     return BronzeLoad(appended, batch_status(batches).filter(F.col("status") != "loaded"), counts)
@@ -117,7 +113,8 @@ def load_bronze(batches: DataFrame, target: Table, carry: Sequence[str] = ()) ->
 def refresh_silver(spark: SparkSession, source: Table, target: Table, run_at: datetime | None = None) -> SilverRefresh:
     """Audit bronze, clean it and merge it into silver. Running it again changes nothing but ``cleaned_at``."""
     bronze = source.read(spark, BRONZE)
-    counts, silver = run_together(spark, lambda: _report_quality(bronze), lambda: _merge_silver(bronze, target, run_at))
+    counts = _report_quality(bronze)
+    silver = _merge_silver(bronze, target, run_at)
     profile = report(f"Profile of {target}", quality.silver_profile(silver).orderBy("category"))
     return SilverRefresh(silver, counts, profile)
 
@@ -142,8 +139,10 @@ def run_weekly(batches: DataFrame, layers: Layers, run_at: datetime | None = Non
     again: batches that reach bronze twice collapse in silver, and silver and gold only change as a whole.
     """
     spark, run_at = batches.sparkSession, run_time(run_at)
-    appended = _append_batches(batches, layers.bronze)
-    bronze = layers.bronze.read(spark, BRONZE) if layers.bronze.exists(spark) else appended
+    rows = batches_to_bronze(batches)
+    if _report_batches(batches):
+        layers.bronze.append(rows)
+    bronze = layers.bronze.read(spark, BRONZE) if layers.bronze.exists(spark) else rows.limit(0)
     _, silver = run_together(
         spark, lambda: _report_quality(bronze), lambda: _merge_silver(bronze, layers.silver, run_at)
     )
@@ -168,7 +167,7 @@ def refresh_all(
 
     typed = cleaning.normalize_interest(layers.bronze.read(spark))
     positive = quality.expect_or_drop(typed, rules).filter(F.col("interest_value") > 0)
-    silver = cleaning.stamp(cleaning.dedup_observations(positive), "cleaned_at", run_at)
+    silver = stamp(cleaning.dedup_observations(positive), "cleaned_at", run_at)
     outcomes, _ = run_together(
         spark, quality.expectation_counts(typed, rules).collect, lambda: layers.silver.replace(silver, SILVER_SPLIT)
     )

@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.actions import cached, run_together
 from searchlens.functions.arrays import or_empty
 from searchlens.functions.dates import run_time, utc_day
 from searchlens.operators import trending
-from searchlens.operators.cleaning import union_batches
 from searchlens.operators.digests import newest_snapshot
+from searchlens.operators.frames import union_by_name
 from searchlens.operators.ranking import top_rows
-from searchlens.plans.running import cached, log, report, run_together
+from searchlens.reporting import log, report
 from searchlens.sources import exports, files
 from searchlens.sources.scratch import materialize
 from searchlens.sources.snapshots import (
@@ -153,7 +154,7 @@ def _summary(trends: DataFrame, categories: DataFrame, related: DataFrame) -> Da
         categories.agg(F.count("*").alias("categories")),
         related.agg(F.sum("occurrences").alias("related_total"), F.count("*").alias("related_unique")),
     ]
-    figures = union_batches(part.unpivot([], part.columns, "label", "value") for part in parts)
+    figures = union_by_name(part.unpivot([], part.columns, "label", "value") for part in parts)
     rank = F.array_position(F.lit(list(labels)), F.col("label")).cast("int")
     return figures.withColumns({"rank": rank, "value": F.zeroifnull("value")})
 
@@ -174,7 +175,7 @@ def trending_report(snapshots: DataFrame) -> DataFrame:
     related = trending.count_occurrences(trends, F.col("trend_breakdown"), "related_query", per=())
     retail = trending.retail_by_context(trends)
     commonest = [F.desc("occurrences"), "first_seen"]
-    return union_batches(
+    return union_by_name(
         [
             _section("summary", _summary(trends, categories, related), "label", "value"),
             _section("volume", trending.top_by_volume(trends, 20, per=()), "query", "search_volume"),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import companies, daily, enrichment, graph, places, related
 from searchlens.plans.bundles import build_bundles, build_company_snapshot
-from searchlens.plans.running import report
 from searchlens.queries.series import YEAR_END, fad_spikes, clean_points
+from searchlens.reporting import report
 from searchlens.sources.landing import read_landed
 from searchlens.sources.snapshots import read_trends
 

@@ -6,8 +6,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import daily, taxonomy
-from searchlens.plans.running import report
 from searchlens.plans.seed_lists import SeedListOptions, export_taxonomy, find_category_ids, save_seed_lists
+from searchlens.reporting import report
 from searchlens.sources.landing import read_landed
 from searchlens.sources.scratch import scratch_folder
 from searchlens.sources.trees import flatten_trees

@@ -38,7 +38,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last name in a folder that matches a glob pattern, without fetching the others from the JVM."""
+    system, location = _resolve(spark, join(folder, pattern))
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

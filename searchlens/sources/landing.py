@@ -24,8 +24,7 @@ def _spread_if_small(documents: DataFrame, path: str) -> DataFrame:
     """Deal a small table of documents out to all cores. It is costly to parse but has too few row groups to split."""
     spark = documents.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = len(documents.inputFiles()) < cores and files.size(spark, path) < cores * _SMALL_BYTES_PER_CORE
-    return documents.repartition(cores) if is_small else documents
+    return documents.repartition(cores) if files.size(spark, path) < cores * _SMALL_BYTES_PER_CORE else documents
 
 
 def read_landed_or_empty(spark: SparkSession, folder: str, table: str) -> DataFrame:

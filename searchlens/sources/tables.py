@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from searchlens.reporting import log
 from searchlens.session import apply_defaults
 from searchlens.sources import catalog, files
 from searchlens.sources.versions import PERIOD, Split, Version, current_version, publish
@@ -118,6 +119,7 @@ class Table:
         version = publish(rows, self.folder(spark), split, only)
         if self.name:
             catalog.register_partitions(spark, self.name, version.schema, version.root, PERIOD, version.folders)
+        log.info("Published version %d of %s.", version.number, self)
 
     def _root(self, spark: SparkSession) -> str | None:
         return self.path or catalog.location(spark, self.name)

@@ -57,14 +57,19 @@ class Version:
 
 def current_version(spark: SparkSession, root: str) -> Version | None:
     """The version in force, or None if nothing was published in ``root``."""
-    names = [name for name in files.list_names(spark, files.join(root, _POINTERS)) if name.endswith(".json")]
-    if not names:
+    newest = files.last_match(spark, files.join(root, _POINTERS), "*.json")
+    if newest is None:
         return None
-    pointer = json.loads(files.read_text(spark, files.join(root, _POINTERS, names[-1])))
+    pointer = json.loads(files.read_text(spark, files.join(root, _POINTERS, newest)))
     split = pointer["split"] and Split(**pointer["split"])
     return Version(root, pointer["number"], StructType.fromJson(pointer["schema"]), split, pointer["folders"])
 
 
+def _period_folders(spark: SparkSession, root: str, folder: str) -> dict[str, str]:
+    names = files.list_names(spark, files.join(root, folder))
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{PERIOD}=")}
+
+
 def publish(rows: DataFrame, root: str, split: Split | None, replaced: Collection[str] | None = None) -> Version:
     """Make ``rows`` the content of the ``replaced`` periods, by default of the whole table.
 
@@ -79,8 +84,7 @@ def publish(rows: DataFrame, root: str, split: Split | None, replaced: Collectio
     period = split.period(rows) if split else F.lit("all")
     rows.withColumn(PERIOD, period).write.partitionBy(PERIOD).parquet(files.join(root, folder))
 
-    written = [name for name in files.list_names(spark, files.join(root, folder)) if name.startswith(f"{PERIOD}=")]
-    folders = {name.partition("=")[2]: f"{folder}/{name}" for name in written}
+    folders = _period_folders(spark, root, folder)
     if previous and replaced is not None:
         kept = {name: place for name, place in previous.folders.items() if name not in replaced}
         if strays := sorted(kept.keys() & folders.keys()):
@@ -102,6 +106,7 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
     version = current_version(spark, root)
     if version is None:
         return []
-    used = {folder.split("/")[1] for folder in version.folders.values()}
+    used = set(version.folders.values())
     older = [name for name in files.list_names(spark, files.join(root, _DATA)) if name < f"{version.number:010d}"]
-    return [files.join(root, _DATA, name) for name in older if name not in used]
+    written = (folder for name in older for folder in _period_folders(spark, root, f"{_DATA}/{name}").values())
+    return [files.join(root, folder) for folder in written if folder not in used]

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.dates import run_time
-from searchlens.operators.cleaning import clean_silver, dedup_observations, stamp
+from searchlens.operators.cleaning import clean_silver, dedup_observations
+from searchlens.operators.frames import stamp
 from searchlens.operators.growth import build_gold
 from searchlens.operators.joins import join_null_safe
 from searchlens.plans.layers import GOLD_SPLIT, SILVER_SPLIT

@@ -3,29 +3,31 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from searchlens.sources.tables import Table
 
 
+def _run(writer: DataStreamWriter, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that ``checkpoint`` has not seen to ``handle``, batch by batch with its number.
 
     After a failure the last batch is passed again, so ``handle`` must leave the same result when it is repeated.
     """
-    (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def drain_to_files(stream: DataFrame, checkpoint: str, target: Table) -> None:
     """Append everything that ``checkpoint`` has not seen to a table exactly once, through Spark's file sink."""
     spark = stream.sparkSession
     target = Table(target.name, target.folder(spark))
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.start(target.path).awaitTermination()
+    _run(stream.writeStream.format("parquet").option("path", target.path), checkpoint)
     if target.exists(spark):
         target.register_log(spark, stream.schema)

@@ -9,11 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.actions import run_together
 from searchlens.functions.dates import utc_day
 from searchlens.operators import episodes, trending
 from searchlens.operators.episodes import EPISODE_GAP, SEARCH_KEY, SURGE_INCREASE_PCT
 from searchlens.plans.merging import combine_into
-from searchlens.plans.running import run_together
 from searchlens.sources import files
 from searchlens.sources.snapshots import malformed_snapshots, read_trends
 from searchlens.sources.tables import Table

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import leading_day
 from searchlens.operators import cleaning, quality
+from searchlens.operators.bronze import stamp_bronze, unpivot_interest
 from searchlens.sources.landing import read_landed
 from tests.support import frame, landed, tuples, utc
 
@@ -66,8 +67,8 @@ def test_values_stored_as_text_are_read_leniently(spark):
 
 def test_a_wide_frame_becomes_bronze(spark):
     wide = frame(spark, [(date(2024, 1, 7), 1, 2, None, True)], "a date, b int, c bigint, d int, e boolean")
-    long = cleaning.unpivot_interest(wide.toDF("date", "shop.com", "Hat", "hat", "isPartial"), geo="")
-    assert tuples(cleaning.stamp_bronze(long, "apparel", LATE)) == [
+    long = unpivot_interest(wide.toDF("date", "shop.com", "Hat", "hat", "isPartial"), geo="")
+    assert tuples(stamp_bronze(long, "apparel", LATE)) == [
         ("2024-01-07", "Hat", 2, "", "apparel", LATE),
         ("2024-01-07", "hat", None, "", "apparel", LATE),
         ("2024-01-07", "shop.com", 1, "", "apparel", LATE),
@@ -75,7 +76,7 @@ def test_a_wide_frame_becomes_bronze(spark):
 
 
 def test_stamping_keeps_a_category_that_rows_have(dirty):
-    assert set(tuples(cleaning.stamp_bronze(dirty, "other"), "category")) == {("apparel",)}
+    assert set(tuples(stamp_bronze(dirty, "other"), "category")) == {("apparel",)}
 
 
 def test_the_estimated_silver_size_differs_from_the_true_one(dirty):

@@ -1,5 +1,8 @@
 """Properties of the physical plans that matter at scale and that results on small tables would not show."""
 
+import base64
+import random
+
 import pytest
 
 from searchlens.queries import layers, research, seeds, series, trending
@@ -84,11 +87,15 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "category" not in scan
 
 
-def test_documents_in_enough_files_are_not_shuffled(spark, tmp_path, capsys):
-    for index in range(spark.sparkContext.defaultParallelism):
-        write_landing(tmp_path, trending_snapshots=[snapshot(index, {})])
-    read_landed(spark, str(tmp_path), "trending_snapshots").explain()
-    assert "Exchange" not in capsys.readouterr().out
+def test_only_small_tables_of_documents_are_shuffled_before_parsing(spark, tmp_path, capsys):
+    def is_shuffled_after_adding(megabytes):
+        body = base64.b64encode(random.randbytes(int(megabytes * 2**20))).decode()
+        landing = write_landing(tmp_path, trending_snapshots=[snapshot(1, body)])
+        read_landed(spark, landing, "trending_snapshots").explain()
+        return "Exchange" in capsys.readouterr().out
+
+    assert is_shuffled_after_adding(0.1)
+    assert not is_shuffled_after_adding(spark.sparkContext.defaultParallelism)
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):

@@ -105,14 +105,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_holds(spark, table, [(LAST_YEAR, 1)])
 
 
-def test_old_versions_stay_readable_and_are_listed_for_retention(spark, tmp_path):
+def test_old_versions_stay_readable_and_their_unused_parts_are_listed_for_retention(spark, tmp_path):
     table = Table(path=str(tmp_path))
-    table.replace(days(spark, (LAST_YEAR, 1)))
+    table.replace(days(spark, (LAST_YEAR, 1), (THIS_YEAR, 1)), BY_YEAR)
     old = table.read(spark)
-    table.replace(days(spark, (LAST_YEAR, 2)))
-    assert tuples(old) == [(LAST_YEAR, 1)]
-    (folder,) = superseded_folders(spark, table.path)
-    assert all(folder in name for name in old.inputFiles())
+    merge_into(table, days(spark, (THIS_YEAR, 2)), ["day"], BY_YEAR)
+    assert tuples(old) == [(LAST_YEAR, 1), (THIS_YEAR, 1)]
+    assert tuples(spark.read.parquet(*superseded_folders(spark, table.path))) == [(THIS_YEAR, 1)]
 
 
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
