@@ -1,10 +1,11 @@
 """Stored Parquet tables, addressed by catalog name, by path, or by both."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,14 +82,14 @@ class Table:
         if self._version(spark):
             raise ValueError(f"{self} is replaced by its jobs and cannot be appended to.")
         if self.path:
-            rows.write.mode("append").option("maxRecordsPerFile", 0).parquet(self.path)
+            _appender(rows).save(self.path)
             self.register_log(spark, rows.schema)
             return
         catalog.create_database(spark, self.name)
         if spark.catalog.tableExists(self.name):
             catalog.add_new_columns(spark, self.name, rows.schema)
             rows = spark.table(self.name).limit(0).unionByName(rows, allowMissingColumns=True)
-        rows.write.format("parquet").mode("append").option("maxRecordsPerFile", 0).saveAsTable(self.name)
+        _appender(rows).saveAsTable(self.name)
 
     def append_and_read(self, rows: DataFrame) -> DataFrame:
         """Append rows, and return just those rows as they were stored."""
@@ -139,6 +140,12 @@ class Table:
         return spark.catalog.tableExists(self.name)
 
 
+def _appender(rows: DataFrame) -> DataFrameWriter:
+    # Hadoop stages all jobs under attempt 0, so the next append would commit what a killed one left there.
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    return rows.write.format("parquet").mode("append").options(maxRecordsPerFile=0, **own_attempt)
+
+
 def _conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     padded = rows.withColumns({name: F.lit(None) for name in fields.names if name not in rows.columns})

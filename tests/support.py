@@ -132,10 +132,11 @@ def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str | Path) -> None:
     """Assert equal columns, types and rows in any order. Doubles may differ by rounding error."""
+    rows = result.toArrow() if isinstance(result, DataFrame) else result
     with open_tables(folder) as connection:
-        actual, expected = connection.from_arrow(result.toArrow()), connection.sql(sql)
+        actual, expected = connection.from_arrow(rows), connection.sql(sql)
         assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
         exact_first = sorted(zip(actual.columns, actual.types), key=lambda column: column[1] == "DOUBLE")
         order = ", ".join(f'"{name}"' for name, _ in exact_first)

@@ -1,5 +1,7 @@
 """Every ready-made analysis against its DuckDB statement, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from searchlens.queries import (
@@ -117,19 +119,30 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_matches_its_statement_on_odd_rows(spark, odd_tables, query):
-    assert_matches_sql(query(spark, odd_tables), STATEMENTS[query], odd_tables)
+@pytest.fixture(scope="module")
+def result_of(request, spark, odd_tables, empty_tables):
+    """Look up a query's result. Those of all selected tests are computed side by side, as one alone idles the cores."""
+    folders = {"odd": odd_tables, "empty": empty_tables}
 
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    runs = {(case["query"], case["tables"]): pool.submit(run, **case) for case in selected}
+    yield lambda query, tables: (runs[query, tables].result(), folders[tables])
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", [query for query in by_name().values() if query not in STATEMENTS])
-def test_runs_on_odd_rows(spark, odd_tables, query):
-    assert query(spark, odd_tables).toArrow().num_rows > 0
 
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize("query", list(STATEMENTS))
+def test_matches_its_statement(result_of, query, tables):
+    result, folder = result_of(query, tables)
+    assert_matches_sql(result, STATEMENTS[query], folder)
 
-@pytest.mark.parametrize("query", list(by_name().values()))
-def test_handles_empty_tables(spark, empty_tables, query):
-    if query in STATEMENTS:
-        assert_matches_sql(query(spark, empty_tables), STATEMENTS[query], empty_tables)
-    else:
-        assert query(spark, empty_tables).toArrow().num_rows == 0
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize("query", [query for query in by_name().values() if query not in STATEMENTS])
+def test_has_rows_unless_the_tables_are_empty(result_of, query, tables):
+    result, _ = result_of(query, tables)
+    assert (result.num_rows == 0) == (tables == "empty")

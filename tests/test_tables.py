@@ -97,6 +97,14 @@ def test_a_merge_by_other_periods_than_the_tables_own_is_refused(spark, tmp_path
     assert_holds(spark, table, [(THIS_YEAR, 0)])
 
 
+def test_an_append_does_not_adopt_the_files_of_one_that_was_killed(spark, tmp_path):
+    table = Table(path=str(tmp_path))
+    days(spark, (LAST_YEAR, 1)).write.parquet(str(tmp_path / "_temporary/0/task_202501010000000000_0001_m_000000"))
+    assert not table.exists(spark)
+    table.append(days(spark, (LAST_YEAR, 1)))
+    assert_holds(spark, table, [(LAST_YEAR, 1)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(path=str(tmp_path))
     table.replace(days(spark, (LAST_YEAR, 1)))
