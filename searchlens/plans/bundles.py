@@ -13,7 +13,7 @@ from searchlens.operators.cleaning import series_points, series_sizes
 from searchlens.operators.companies import CompanySnapshot, company_snapshot
 from searchlens.operators.frames import union_by_name
 from searchlens.operators.places import area_interest
-from searchlens.operators.scope import ALL_TIME, in_lookback, multi_country_series, tag_category, tracked_keywords
+from searchlens.operators.scope import ALL_TIME, in_lookback, tag_category, tracked_keywords
 from searchlens.schemas import PRIMARY_GEO, WORLDWIDE
 from searchlens.sources.landing import read_landed, read_landed_or_empty
 
@@ -50,21 +50,20 @@ class Bundles:
     summary: DataFrame
 
 
-def _series_parts(series: DataFrame, countries: DataFrame, options: BundleOptions) -> dict[str, DataFrame]:
-    parts = {"interest_over_time": series.filter(F.col("geo") == options.geo)}
-    if options.comparison:
-        parts["multi_country_data"] = multi_country_series(series, countries)
-    return parts
+def _series_geos(countries: DataFrame, options: BundleOptions) -> DataFrame:
+    """The geos of each series ``dataset``. One join with this serves both datasets from a single scan."""
+    home = countries.sparkSession.range(1).select(
+        F.lit(options.geo).alias("geo"), F.lit("interest_over_time").alias("dataset")
+    )
+    compared = countries.filter(F.col("compared") & F.lit(options.comparison))
+    return union_by_name([home, compared.select("geo", "country_name", F.lit("multi_country_data").alias("dataset"))])
 
 
-def _summarize(sizes: dict[str, DataFrame], cells: DataFrame, groups: DataFrame) -> DataFrame:
+def _summarize(sizes: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
     """Total per group the ``data_points`` that each keyword has in some datasets, and count the places of others."""
-    per_keyword = union_by_name(
-        rows.select("keyword", "data_points", F.lit(name).alias("dataset")) for name, rows in sizes.items()
-    )
     places = tag_category(cells, groups).select("category", "dataset", "geo_name", "geo_code").distinct()
     return (
-        union_by_name([tag_category(per_keyword, groups), places.withColumn("data_points", F.lit(1))])
+        union_by_name([tag_category(sizes, groups), places.withColumn("data_points", F.lit(1))])
         .groupBy("category", "dataset")
         .agg(F.sum("data_points").alias("data_points"))
         .join(tracked_keywords(groups).groupBy("category").agg(F.count("*").alias("total_keywords")), "category")
@@ -72,6 +71,10 @@ def _summarize(sizes: dict[str, DataFrame], cells: DataFrame, groups: DataFrame)
     )
 
 
+def _dataset(rows: DataFrame, name: str) -> DataFrame:
+    return rows.filter(F.col("dataset") == name).drop("dataset")
+
+
 def build_bundles(
     spark: SparkSession, landing: str, options: BundleOptions | None = None, run_at: datetime | None = None
 ) -> Bundles:
@@ -87,15 +90,19 @@ def build_bundles(
     )
     if options.timeframe != ALL_TIME:
         bronze = bronze.filter(in_lookback(utc_instant(F.substring("date", 1, 10)), options.timeframe, run_at))
-    parts = _series_parts(series_points(bronze), countries, options)
-    sizes = _series_parts(series_sizes(bronze), countries, options)
-
+    geos = _series_geos(countries, options)
+    points, sizes = series_points(bronze).join(geos, "geo"), series_sizes(bronze).join(geos, "geo")
     cells = area_interest(places, options.areas(), "dataset")
-    parts |= {name: cells.filter(F.col("dataset") == name).drop("dataset") for name in options.areas()}
+
+    parts = {"interest_over_time": _dataset(points, "interest_over_time").drop("country_name")}
+    parts |= {name: _dataset(cells, name) for name in options.areas()}
     if options.related:
         related = lists.filter(F.col("geo") == options.geo).withColumn("keyword", normalize_term("keyword")).distinct()
         parts["related_queries"] = related
-        sizes["related_queries"] = related.select("keyword").distinct().withColumn("data_points", F.lit(1))
+        one_each = related.select("keyword", F.lit("related_queries").alias("dataset"), F.lit(1).alias("data_points"))
+        sizes = union_by_name([sizes, one_each.distinct()])
+    if options.comparison:
+        parts["multi_country_data"] = _dataset(points, "multi_country_data")
 
     metadata = tracked_keywords(groups).withColumns(
         {"geo": F.lit(options.geo), "timeframe": F.lit(options.timeframe), "collected_at": F.lit(run_at)}

@@ -20,6 +20,7 @@ from searchlens.sources import exports, files
 from searchlens.sources.scratch import materialize
 from searchlens.sources.snapshots import (
     TREND_POSITION,
+    days_type,
     explode_trends,
     is_bare_payload,
     parse_days,
@@ -87,7 +88,7 @@ def archive_snapshots(snapshots: DataFrame, target: str, run_at: datetime | None
         .withColumns({"status": status, "body": F.when(parsed.isNull(), F.col("body"))})
         .drop("parsed", "is_bare")
     )
-    identity = ("snapshot_id", "region", "collected_at")
+    identity = ("snapshot_id", "region", "collected_at", "modified_at")
     saved = checked.filter(F.col("status") == "saved").select(*identity, "collected_on", "days")
     malformed = checked.filter(F.col("status") == "malformed").select(*identity, "body")
     account = checked.select(
@@ -108,6 +109,13 @@ def archive_snapshots(snapshots: DataFrame, target: str, run_at: datetime | None
     return Archive(folder, exports.read_json(spark, files.join(folder, "account"), account.schema))
 
 
+def read_archive(spark: SparkSession, folder: str, id_type: str = "bigint") -> DataFrame:
+    """Read an archive as snapshot files for any of the analyses. An archive of loose files has ``string`` ids."""
+    schema = f"snapshot_id {id_type}, region string, collected_at timestamp, modified_at timestamp, days {days_type()}"
+    saved = exports.read_json(spark, files.join(folder, "snapshots"), schema)
+    return saved.withColumn("body", F.to_json("days")).drop("days")
+
+
 def export_retail(
     snapshots: DataFrame, target: str, regions: Collection[str] | None = None, run_at: datetime | None = None
 ) -> RetailExport:

@@ -58,21 +58,26 @@ def is_bare_payload(body: Column) -> Column:
     return json_opening(body) == "{"
 
 
-def parse_days(body: Column, fields: Collection[str] = TREND_FIELDS) -> Column:
-    """Parse a body of either shape into a list of ``(date, data)``, or null if it is malformed.
-
-    A bare payload becomes one day without a date. The parser skips trend fields that ``fields`` does not name.
-    """
+def days_type(fields: Collection[str] = TREND_FIELDS) -> str:
+    """The declared type of a list of days, whose trends have the given fields."""
     trend = ", ".join(f"{name}: {TREND_FIELDS[name]}" for name in fields)
     payload = (
         f"trending_searches: array<struct<{trend}>>, "
         "realtime_searches: array<struct<query: string, formatted_traffic: string>>, error: string"
     )
+    return f"array<struct<date: string, data: struct<{payload}>>>"
+
+
+def parse_days(body: Column, fields: Collection[str] = TREND_FIELDS) -> Column:
+    """Parse a body of either shape into a list of ``(date, data)``, or null if it is malformed.
+
+    A bare payload becomes one day without a date. The parser skips trend fields that ``fields`` does not name.
+    """
     as_list = bind(
         json_opening(body),
         lambda first: F.when(first == "[", body).when(first == "{", F.concat(F.lit('[{"data":'), body, F.lit("}]"))),
     )
-    return parse_whole_json(as_list, f"array<struct<date: string, data: struct<{payload}>>>")
+    return parse_whole_json(as_list, days_type(fields))
 
 
 def usable_payload(day: Column) -> Column:

@@ -11,6 +11,8 @@ import pytest
 from searchlens.plans import seed_lists, snapshots
 from searchlens.plans.seed_lists import SeedListOptions
 from searchlens.sources import exports
+from searchlens.sources.landing import read_landed
+from searchlens.sources.snapshots import read_trends
 from tests.support import frame, json_lines, landed, node, payload, snapshot, tree, tuples, utc, write_landing
 
 RUN_AT = utc("2026-01-05 06:00:07")
@@ -66,6 +68,13 @@ def test_the_archive_keeps_good_days_in_order_and_malformed_text_aside(spark, tm
     assert [file["body"] for file in json_lines(Path(archive.folder, "malformed"))] == ["[{"]
 
 
+def test_an_archive_gives_the_same_trends_in_the_same_order(spark, odd_tables, tmp_path):
+    files = read_landed(spark, odd_tables, "trending_snapshots")
+    archived = snapshots.read_archive(spark, snapshots.archive_snapshots(files, str(tmp_path)).folder)
+    before, after = (tuples(read_trends(source).drop("day_pos", "snapshot_date")) for source in (files, archived))
+    assert before == after
+
+
 def test_the_report_takes_a_folder_a_file_or_the_newest_file(spark, tmp_path, caplog):
     bodies = {"cut": "[{", "new": json.dumps(payload({}, {})), "old": json.dumps(payload({}))}
     for name, body in bodies.items():
