@@ -18,7 +18,7 @@ from searchlens.reporting import log
 from searchlens.schemas import BRONZE, PRIMARY_GEO
 from searchlens.session import get_session
 from searchlens.sources import exports, files
-from searchlens.sources.landing import read_landed, stream_landed
+from searchlens.sources.landing import read_landed, stream_landed, stream_parquet
 from searchlens.sources.tables import Table
 from searchlens.sources.versions import superseded_folders
 from searchlens.streaming import interest, trending
@@ -30,6 +30,7 @@ _OPTIONS = {
     "--warehouse": {"help": "folder for the stored tables"},
     "--database": {"help": "database for the stored tables; with --warehouse they are registered in it"},
     "--checkpoint": {"required": True, "help": "folder in which this job remembers the files it has handled"},
+    "--files-per-batch": {"type": int, "help": "handle a backlog in steps of this many files (default: all at once)"},
     "--target": {"required": True, "help": "folder in which a new export folder is made"},
     "--carry": {"nargs": "+", "default": (), "help": "batch columns to keep in bronze, such as timeframe"},
     "--regions": {"nargs": "+", "help": "regions to export (default: all)"},
@@ -48,9 +49,10 @@ _OPTIONS = {
     "--set": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "parameters, such as as_of=2026-06-30"},
     "table": {"help": "a stored table, such as silver"},
     "path": {"help": "a JSON snapshot, or a folder of them"},
-    "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of the analyses listed below"},
 }
 _TABLES = ("--warehouse", "--database")
+_STREAM = ("--checkpoint", "--files-per-batch")
 _JOBS: dict[Job, Sequence[str]] = {}
 
 
@@ -71,7 +73,7 @@ def _table(args: Namespace, name: str) -> Table:
 
 
 def _arriving_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_landed(spark, args.landing, "trending_snapshots")
+    return stream_landed(spark, args.landing, "trending_snapshots", args.files_per_batch)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -135,41 +137,42 @@ def full_refresh(spark: SparkSession, args: Namespace) -> None:
     layers.refresh_all(read_landed(spark, args.landing, "interest_batches"), _layers(args), carry=args.carry)
 
 
-@_job("--landing", *_TABLES, "--checkpoint")
+@_job("--landing", *_TABLES, *_STREAM)
 def follow_batches(spark: SparkSession, args: Namespace) -> None:
     """Append the responses that have landed since the last run to bronze, each request once."""
-    batches = stream_landed(spark, args.landing, "interest_batches")
+    batches = stream_landed(spark, args.landing, "interest_batches", args.files_per_batch)
     interest.follow_batches(batches, _layers(args).bronze, args.checkpoint)
 
 
-@_job(*_TABLES, "--checkpoint")
+@_job(*_TABLES, *_STREAM)
 def follow_bronze(spark: SparkSession, args: Namespace) -> None:
     """Bring silver and gold up to date with what was appended to bronze since the last run."""
     tables = _layers(args)
-    interest.follow_bronze(tables.bronze.stream(spark, BRONZE), tables.silver, tables.gold, args.checkpoint)
+    bronze = stream_parquet(spark, tables.bronze.folder(spark), BRONZE, args.files_per_batch)
+    interest.follow_bronze(bronze, tables.silver, tables.gold, args.checkpoint)
 
 
-@_job("--landing", *_TABLES, "--checkpoint")
+@_job("--landing", *_TABLES, *_STREAM)
 def follow_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Append new snapshots to the tables flat_trends and malformed_snapshots."""
     tables = _table(args, "flat_trends"), _table(args, "malformed_snapshots")
     trending.follow_snapshots(_arriving_snapshots(spark, args), *tables, args.checkpoint)
 
 
-@_job("--landing", *_TABLES, "--checkpoint")
+@_job("--landing", *_TABLES, *_STREAM)
 def follow_hourly_volume(spark: SparkSession, args: Namespace) -> None:
     """Add new snapshots to the table hourly_volume."""
     trending.follow_hourly_volume(_arriving_snapshots(spark, args), _table(args, "hourly_volume"), args.checkpoint)
 
 
-@_job("--landing", *_TABLES, "--checkpoint")
+@_job("--landing", *_TABLES, *_STREAM)
 def follow_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts for surging keywords in the table keyword_alerts."""
     groups, alerts = read_landed(spark, args.landing, "keyword_groups"), _table(args, "keyword_alerts")
     trending.follow_keyword_alerts(_arriving_snapshots(spark, args), groups, alerts, args.checkpoint)
 
 
-@_job("--landing", *_TABLES, "--checkpoint")
+@_job("--landing", *_TABLES, *_STREAM)
 def follow_episodes(spark: SparkSession, args: Namespace) -> None:
     """Add new snapshots to the tables trend_sightings and trend_episodes."""
     tables = _table(args, "trend_sightings"), _table(args, "trend_episodes")
@@ -253,12 +256,22 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(analysis(spark, args.landing, **dict(_parameter(analysis, pair) for pair in args.set)), args)
 
 
+def _list_analyses() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(analysis)}" for name, analysis in sorted(queries.by_name().items()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="searchlens", description="Search-interest analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for run, options in _JOBS.items():
         about = inspect.getdoc(run)
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=about, description=about)
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=about,
+            description=about,
+            epilog=_list_analyses() if run is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])

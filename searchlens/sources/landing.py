@@ -1,6 +1,7 @@
 """The landing folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from searchlens.schemas import LANDED
 from searchlens.session import apply_defaults
@@ -39,10 +40,15 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], LANDED[table]).limit(0)
 
 
-def stream_landed(spark: SparkSession, folder: str, table: str, *, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read Parquet files as a stream. ``files_per_batch`` cuts a backlog into steps that a restart need not repeat."""
+    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return apply_defaults(spark).readStream.schema(schema).options(**limits).parquet(path)
+
+
+def stream_landed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a landed table as a stream, with its declared schema."""
-    reader = apply_defaults(spark).readStream.schema(LANDED[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(landed_path(folder, f"{{{table}}}"))
+    return stream_parquet(spark, landed_path(folder, f"{{{table}}}"), LANDED[table], files_per_batch)

@@ -55,10 +55,6 @@ class Table:
             return spark.read.schema(schema).parquet(self.path)
         return rows if schema is None else _conform(rows, schema)
 
-    def stream(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """Read the files of a log as a stream."""
-        return apply_defaults(spark).readStream.schema(schema).parquet(self.folder(spark))
-
     def folder(self, spark: SparkSession) -> str:
         """Where the table's files are or will be. This creates its database if that is missing."""
         if self.name:

@@ -23,6 +23,54 @@ def test_one_incremental_job_feeds_the_next(spark, small_tables, tmp_path):
     assert not spark.table("chained_jobs.gold").isEmpty()
 
 
+def test_the_layers_are_built_one_job_at_a_time(spark, small_tables, tmp_path, capsys):
+    landing, warehouse = ["--landing", small_tables], ["--warehouse", str(tmp_path)]
+    for job in (["load-history", *landing], ["load-bronze", *landing], ["refresh-silver"], ["rebuild-gold"]):
+        main([*job, *warehouse])
+    main(["weekly", *landing, *warehouse])
+    gold = Table.at("gold", str(tmp_path)).read(spark).drop("updated_at")
+    assert_matches_sql(gold, layers_sql.GOLD_WITH_BATCHES, small_tables)
+    main(["list-superseded", "gold", *warehouse])
+    assert capsys.readouterr().out.startswith(str(tmp_path / "gold"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        pytest.param("follow-snapshots", "flat_trends", streams_sql.FLAGGED_TRENDS, id="snapshots"),
+        pytest.param("follow-hourly-volume", "hourly_volume", streams_sql.HOURLY_VOLUME, id="hourly-volume"),
+        pytest.param("follow-alerts", "keyword_alerts", streams_sql.KEYWORD_ALERTS, id="alerts"),
+        pytest.param("follow-episodes", "trend_episodes", streams_sql.TREND_EPISODES, id="episodes"),
+    ],
+)
+def test_a_backlog_of_snapshots_is_handled_file_by_file(spark, odd_tables, tmp_path, job, table, statement):
+    places = ["--landing", odd_tables, "--warehouse", str(tmp_path), "--checkpoint", str(tmp_path / "seen")]
+    main([job, *places, "--files-per-batch", "1"])
+    assert list(tmp_path.glob("seen/**/commits/1"))
+    assert_matches_sql(Table.at(table, str(tmp_path)).read(spark).drop("batch_id"), statement, odd_tables)
+
+
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [
+        ("export-retail --regions US", "retail_trends_*"),
+        ("export-taxonomy --depth 0 --label top", "categories_top_*/json"),
+        ("export-seed-lists --sources daily_trending --formats csv", "seed_lists_*/csv/trending_searches"),
+        ("export-companies --geo GB", "companies_*/timeseries"),
+        ("archive-snapshots", "snapshot_archive_*/account"),
+    ],
+)
+def test_exports_go_to_a_new_folder_in_the_target(spark, small_tables, tmp_path, job, output):
+    main([*job.split(), "--landing", small_tables, "--target", str(tmp_path)])
+    assert list(tmp_path.glob(f"{output}/part-*"))
+
+
+def test_the_report_is_printed(spark, tmp_path, capsys):
+    (tmp_path / "snapshot.json").write_text('{"trending_searches": [{"query": "shoe sale"}]}')
+    main(["report", str(tmp_path), "--newest"])
+    assert "shoe sale" in capsys.readouterr().out
+
+
 def test_a_query_is_run_by_name(spark, small_tables, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "low_interest", "--landing", small_tables, "--output", output])
