@@ -54,7 +54,9 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
 def _predict(examples: DataFrame, seed: int) -> DataFrame:
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
     train = vectors.filter(F.col("split") == "train")
-    classes = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(train)
+    # "keep" declares a spare class. A model of exactly two classes holds on to the session, and Spark 4.1 then fails
+    # to send it to the executors if that session has ever observed metrics.
+    classes = StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep").fit(train)
     if len(classes.labels) < 2:
         return examples.withColumn("predicted_label", F.lit(next(iter(classes.labels), None)).cast("string"))
     forest = RandomForestClassifier(labelCol="class", numTrees=40, maxDepth=5, seed=seed).fit(classes.transform(train))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_landing
+from tests.tied_rows import tied_rows
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,11 @@ def odd_tables(spark, small_tables, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def tied_tables(spark, tmp_path_factory) -> str:
+    return write_landing(tmp_path_factory.mktemp("tied"), **tied_rows(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(spark, tmp_path_factory) -> str:
     return write_landing(tmp_path_factory.mktemp("empty"), **{table: [] for table in ODD_ROWS})

@@ -75,6 +75,16 @@ def test_series_types_with_one_class_or_none(spark, reviewed_at, split, predicte
     ]
 
 
+def test_two_series_types_can_be_learned_twice_in_a_session(spark):
+    levels = {f"k{index}": 60 * (index % 2) for index in range(12)}
+    history = points(spark, **{keyword: dict.fromkeys(WEEKS[:52], level) for keyword, level in levels.items()})
+    labels = {keyword: "steady" if level else "low" for keyword, level in levels.items()}
+    rows = [(index, keyword, "US", label, utc("2026-01-01")) for index, (keyword, label) in enumerate(labels.items())]
+    for _ in range(2):
+        result = series_types.classify_series(history, landed(spark, "series_reviews", rows[2:]), utc("2026-01-06"))
+        assert dict(tuples(result.predictions, "keyword", "predicted_label")) == labels
+
+
 def test_clusters_are_tight_and_profiles_lie_nearest_their_own(landed_points):
     history = landed_points.withColumn("month", F.month("date")).fillna({"geo": "?"}).toPandas()
     means = history.pivot_table("interest_value", ["keyword", "geo"], "month").dropna()

@@ -1,4 +1,4 @@
-"""Every ready-made analysis against its DuckDB statement, and on tables without rows."""
+"""Every ready-made analysis against its DuckDB statement, on odd rows, on rows full of ties and on no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -120,9 +120,9 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark, odd_tables, empty_tables):
+def result_of(request, spark, odd_tables, tied_tables, empty_tables):
     """Look up a query's result. Those of all selected tests are computed side by side, as one alone idles the cores."""
-    folders = {"odd": odd_tables, "empty": empty_tables}
+    folders = {"odd": odd_tables, "tied": tied_tables, "empty": empty_tables}
 
     def run(query, tables):
         return query(spark, folders[tables]).toArrow()
@@ -134,14 +134,14 @@ def result_of(request, spark, odd_tables, empty_tables):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize("tables", ["odd", "tied", "empty"])
 @pytest.mark.parametrize("query", list(STATEMENTS))
 def test_matches_its_statement(result_of, query, tables):
     result, folder = result_of(query, tables)
     assert_matches_sql(result, STATEMENTS[query], folder)
 
 
-@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize("tables", ["odd", "tied", "empty"])
 @pytest.mark.parametrize("query", [query for query in by_name().values() if query not in STATEMENTS])
 def test_has_rows_unless_the_tables_are_empty(result_of, query, tables):
     result, _ = result_of(query, tables)
