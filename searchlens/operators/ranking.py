@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.dates import time_slot
+from searchlens.session import shuffle_partitions
 
-_SHARDS = 4096
+_SHARDS_PER_TASK = 4
 _BANDS_PER_UNIT = 64
 
 
@@ -32,10 +33,11 @@ def top_rows_with_totals(
     A window over the whole group would put it in one task. Each group is therefore cut into shards that find their
     own leaders and sums, and only those meet.
     """
+    shard_count = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
     shard = Window.partitionBy(*per, "_shard").orderBy(*order)
     whole_shard = shard.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leaders = (
-        rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(_SHARDS)))
+        rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(shard_count)))
         .withColumns(
             {"_place": F.row_number().over(shard)}
             | {name: F.sum(amount).over(whole_shard) for name, amount in totals.items()}

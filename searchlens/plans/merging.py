@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.merge import require_unique, upsert
-from searchlens.sources.scratch import materialize
+from searchlens.sources.scratch import scratch_table, write_and_measure
 from searchlens.sources.tables import Table
 from searchlens.sources.versions import Split
 
@@ -35,8 +35,9 @@ def combine_into(table: Table, source: DataFrame, split: Split, combine: Combine
     if not table.exists(spark):
         table.replace(source, split)
         return Merge(table.read(spark), source.limit(0), None)
-    source = materialize(source, "merge")
-    periods = sorted(row[0] for row in source.select(split.period(source)).distinct().collect())
+    touched = F.collect_set(split.period(source))
+    source, staged = write_and_measure(source, scratch_table(spark, "merge"), periods=touched)
+    periods = sorted(staged["periods"])
     before = table.read_periods(spark, periods)
     if periods:
         table.replace(combine(before, source), split, only=periods)

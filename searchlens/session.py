@@ -21,6 +21,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def get_session(app_name: str = "searchlens") -> SparkSession:
     """Return a session for a command-line job. The master and resources come from ``spark-submit``."""
     builder = (
