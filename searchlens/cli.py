@@ -6,7 +6,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,7 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "folder in which this job remembers the files it has handled"},
     "--files-per-batch": {"type": int, "help": "handle a backlog in steps of this many files (default: all at once)"},
     "--target": {"required": True, "help": "folder in which a new export folder is made"},
+    "--since": {"type": datetime.fromisoformat, "help": "merge only the rows ingested from this UTC time on"},
     "--carry": {"nargs": "+", "default": (), "help": "batch columns to keep in bronze, such as timeframe"},
     "--regions": {"nargs": "+", "help": "regions to export (default: all)"},
     "--countries": {"nargs": "+", "help": "country names (default: all known ones)"},
@@ -113,10 +114,10 @@ def load_bronze(spark: SparkSession, args: Namespace) -> None:
     layers.load_bronze(read_landed(spark, args.landing, "interest_batches"), _layers(args).bronze, args.carry)
 
 
-@_job(*_TABLES)
+@_job(*_TABLES, "--since")
 def refresh_silver(spark: SparkSession, args: Namespace) -> None:
     """Audit and clean bronze, and merge it into silver."""
-    layers.refresh_silver(spark, _layers(args).bronze, _layers(args).silver)
+    layers.refresh_silver(spark, _layers(args).bronze, _layers(args).silver, since=args.since)
 
 
 @_job(*_TABLES)

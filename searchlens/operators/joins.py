@@ -50,9 +50,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, lane_rows: int = 1
     once, with their count.
     """
     tally = right.groupBy(*right.columns).agg(F.count("*").alias("_copies"))
-    crowded = (
-        tally.groupBy(key).agg(F.ceil(F.sum("_copies") / lane_rows).alias("_lanes")).filter(F.col("_lanes") > 1)
-    )
+    crowded = tally.groupBy(key).agg(F.ceil(F.sum("_copies") / lane_rows).alias("_lanes")).filter(F.col("_lanes") > 1)
     lanes = F.coalesce("_lanes", F.lit(1))
     pieces = tally.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(lane_rows))))
     loads = look_up(pieces, crowded, key, "left").select(

@@ -18,7 +18,7 @@ from searchlens.sources.batches import batch_status, batches_to_bronze
 from searchlens.sources.tables import Table
 from searchlens.sources.versions import Split
 
-# A run that fetches twelve months again touches two years, and leaves the files of all others alone.
+# Merging a run that fetched twelve months again touches two years, and leaves the files of all others alone.
 SILVER_SPLIT = Split("date", "year")
 GOLD_SPLIT = Split("month", "year")
 
@@ -110,9 +110,16 @@ def load_bronze(batches: DataFrame, target: Table, carry: Sequence[str] = ()) ->
     return BronzeLoad(appended, batch_status(batches).filter(F.col("status") != "loaded"), counts)
 
 
-def refresh_silver(spark: SparkSession, source: Table, target: Table, run_at: datetime | None = None) -> SilverRefresh:
-    """Audit bronze, clean it and merge it into silver. Running it again changes nothing but ``cleaned_at``."""
+def refresh_silver(
+    spark: SparkSession, source: Table, target: Table, run_at: datetime | None = None, since: datetime | None = None
+) -> SilverRefresh:
+    """Audit bronze, clean it and merge it into silver. Running it again changes nothing but ``cleaned_at``.
+
+    ``since`` limits the work to the rows ingested from then on, and so misses older runs that were stored late.
+    """
     bronze = source.read(spark, BRONZE)
+    if since is not None:
+        bronze = bronze.filter(F.col("ingested_at") >= F.lit(run_time(since)))
     counts = _report_quality(bronze)
     silver = _merge_silver(bronze, target, run_at)
     profile = report(f"Profile of {target}", quality.silver_profile(silver).orderBy("category"))

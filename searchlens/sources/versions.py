@@ -25,7 +25,7 @@ _DATA = "_data"
 
 @dataclass(frozen=True)
 class Split:
-    """Splits a table into periods by the UTC year or day of a date or timestamp column that is never null."""
+    """Splits a table into periods by the UTC year or day of a date or timestamp column."""
 
     column: str
     unit: Literal["year", "day"]
@@ -34,7 +34,8 @@ class Split:
         """The name of each row's period. Names sort in the order of time."""
         is_instant = isinstance(rows.schema[self.column].dataType, TimestampType)
         day = utc_day(self.column) if is_instant else F.col(self.column)
-        return day.cast("string") if self.unit == "day" else F.lpad(F.year(day).cast("string"), 4, "0")
+        name = day.cast("string") if self.unit == "day" else F.lpad(F.year(day).cast("string"), 4, "0")
+        return F.coalesce(name, F.lit("undated"))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from searchlens.actions import run_together
 from searchlens.functions.dates import utc_day
 from searchlens.operators import episodes, trending
 from searchlens.operators.episodes import EPISODE_GAP, SEARCH_KEY, SURGE_INCREASE_PCT
+from searchlens.operators.joins import join_null_safe
 from searchlens.plans.merging import combine_into
 from searchlens.sources import files
 from searchlens.sources.snapshots import malformed_snapshots, read_trends
@@ -93,7 +94,8 @@ def apply_sightings(trends: DataFrame, sightings: Table, target: Table, gap: tim
 
     horizon = F.timestamp_seconds(F.unix_seconds(F.min("seen_at")) - int(gap.total_seconds()) - 1)
     first_open_day = merge.source.agg(utc_day(horizon).cast("string")).first()[0]
-    open_days = [day for day in sightings.periods(spark) if day >= first_open_day]
+    days = sightings.periods(spark)
+    open_days = [day for day in days if day >= first_open_day]
     stored = target.read_periods(spark, open_days)
     touched = merge.source.groupBy(*SEARCH_KEY).agg(F.min("seen_at").alias("earliest"))
     reopened = (
@@ -102,11 +104,8 @@ def apply_sightings(trends: DataFrame, sightings: Table, target: Table, gap: tim
         .agg(F.least(F.min("earliest"), F.min("first_seen")).alias("since"))
     )
     first_needed_day = reopened.agg(utc_day(F.min("since")).cast("string")).first()[0]
-    history = (
-        sightings.read_periods(spark, [day for day in sightings.periods(spark) if day >= first_needed_day])
-        .join(reopened, list(SEARCH_KEY))
-        .filter(F.col("seen_at") >= F.col("since"))
-    )
+    recent = sightings.read_periods(spark, [day for day in days if day >= first_needed_day])
+    history = join_null_safe(recent, reopened, SEARCH_KEY).filter(F.col("seen_at") >= F.col("since"))
     others = stored.join(touched, list(SEARCH_KEY), "left_anti")
     target.replace(others.unionByName(episodes.trend_episodes(history, gap)), ending_day, only=open_days)
 

@@ -38,6 +38,15 @@ def test_the_stages_run_one_by_one_on_named_tables(spark, caplog):
         assert title in caplog.text
 
 
+def test_merging_only_the_newest_run_leaves_other_rows_as_they_were(spark, tmp_path):
+    tables = Layers.at(str(tmp_path))
+    for at, body in ((FIRST_RUN, flat_series(10)), (SECOND_RUN, flat_series(5, MONTHS[-1:]))):
+        layers.load_bronze(responses(spark, at, body), tables.bronze)
+        refresh = layers.refresh_silver(spark, tables.bronze, tables.silver, run_at=at, since=at)
+    assert refresh.quality["total_rows"] == 1
+    assert tuples(refresh.silver, "interest_value", "cleaned_at") == [(5, SECOND_RUN)] + [(10, FIRST_RUN)] * 13
+
+
 def test_nothing_is_written_without_rows(spark, tmp_path):
     load = layers.load_bronze(responses(spark, FIRST_RUN, None, "date,Boots\n"), Layers.at(str(tmp_path)).bronze)
     assert load.appended.isEmpty()

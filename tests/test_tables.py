@@ -63,6 +63,13 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, table):
     assert before["2025"] != after["2025"]
 
 
+def test_undated_rows_are_merged_like_any_others(spark, tmp_path):
+    table = Table(path=str(tmp_path))
+    for value in (1, 2):
+        merge_into(table, days(spark, (None, value)), ["day"], BY_YEAR)
+    assert_holds(spark, table, [(None, 2)])
+
+
 def test_other_data_is_never_replaced(spark, table):
     table.append(days(spark, (LAST_YEAR, 1)))
     with pytest.raises(ValueError, match="holds other data"):
