@@ -2,6 +2,7 @@
 
 import base64
 import random
+from unittest import mock
 
 import pytest
 
@@ -101,3 +102,11 @@ def test_only_small_tables_of_documents_are_shuffled_before_parsing(spark, tmp_p
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "test").startswith(shared)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "test")
