@@ -58,13 +58,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all. An existing file is refused."""
     system, location = _resolve(spark, join(folder, name))
     _, draft = _resolve(spark, join(folder, f".{uuid.uuid4().hex}.draft"))
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

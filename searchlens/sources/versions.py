@@ -98,7 +98,7 @@ def publish(rows: DataFrame, root: str, split: Split | None, replaced: Collectio
         "split": split and asdict(split),
         "folders": folders,
     }
-    files.create_text(spark, files.join(root, _POINTERS), f"{number:010d}.json", json.dumps(pointer))
+    files.create_file(spark, files.join(root, _POINTERS), f"{number:010d}.json", json.dumps(pointer).encode())
     return Version(root, number, rows.schema, split, folders)
 
 
