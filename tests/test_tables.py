@@ -130,7 +130,7 @@ def test_old_versions_stay_readable_and_their_unused_parts_are_listed_for_retent
 
 
 def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
-    files.create_text(spark, str(tmp_path), "pointer", "first")
+    files.create_file(spark, str(tmp_path), "pointer", b"first")
     with pytest.raises(FileExistsError):
-        files.create_text(spark, str(tmp_path), "pointer", "second")
+        files.create_file(spark, str(tmp_path), "pointer", b"second")
     assert files.read_text(spark, str(tmp_path / "pointer")) == "first"
