@@ -17,3 +17,16 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     Spark shares no subexpressions inside filters and lambda functions, so a costly value has to be named this way.
     """
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column] = lambda left, right: left + right) -> Column:
+    """Running sums or maxima of a non-empty list of numbers from 0 up. Each pass doubles the reach of the last."""
+
+    def double_reach(so_far: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step.cast("int"))
+        return F.transform(so_far, lambda value, place: combine(value, F.zeroifnull(F.get(so_far, place - reach))))
+
+    def all_passes(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items)))), items, double_reach)
+
+    return bind(values, all_passes)

@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from searchlens.functions.arrays import bind
+from searchlens.functions.arrays import bind, running
 
 # A CSV field: an optional quoted part, in which a quote is doubled, then anything up to a comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 
-# Everything in a JSON document but the brackets of its lists. Brackets inside strings go with the strings.
-_NOT_BRACKETS = r'(?:[^"\[\]]++|"(?:[^"\\]++|\\.)*+"?)++'
+# JSON text up to and including the next bracket of a list. Brackets inside strings go with the strings.
+_UP_TO_BRACKET = r'(?s)(?=.)(?:[^"\[\]]++|"(?:[^"\\]++|\\.)*+"?)*+[\[\]]?'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
@@ -35,17 +35,6 @@ def json_opening(document: Column) -> Column:
     return F.substring(F.btrim(document, F.lit(" \t\r\n")), 1, 1)
 
 
-def json_list_depth(document: Column) -> Column:
-    """How deeply the lists of a JSON document are nested."""
-
-    def follow(state: Column, bracket: Column) -> Column:
-        depth = state["open"] + F.when(bracket == "[", 1).otherwise(-1)
-        return F.struct(depth.alias("open"), F.greatest(depth, state["deepest"]).alias("deepest"))
-
-    brackets = F.split(F.regexp_replace(document, _NOT_BRACKETS, ""), "")
-    return F.aggregate(brackets, F.struct(F.lit(0).alias("open"), F.lit(0).alias("deepest")), follow)["deepest"]
-
-
 def parse_whole_json(document: Column, data_type: str) -> Column:
     """Parse a JSON document, giving null unless all of it is valid.
 
@@ -55,3 +44,40 @@ def parse_whole_json(document: Column, data_type: str) -> Column:
     envelope = F.concat(F.lit('{"value":'), document, F.lit(',"closed":true}'))
     parsed = F.from_json(envelope, f"value {data_type}, closed boolean, corrupt string", _STRICT_JSON)
     return bind(parsed, lambda result: F.when(result["closed"] & result["corrupt"].isNull(), result["value"]))
+
+
+def is_whole_json(document: Column) -> Column:
+    """Whether a document is one complete JSON object or list, whatever it holds."""
+    return json_opening(document).isin("{", "[") & parse_whole_json(document, "string").isNotNull()
+
+
+def json_lists(document: Column) -> Column:
+    """Take a JSON document apart into its lists, however deeply they are nested. Null unless it is valid.
+
+    Each list has its ``depth`` and its ``items`` as JSON text, in which an inner list is replaced by ``[n]``, its
+    index in the result. List 0 holds the document itself. Only this flat form meets the JSON parser, whose depth is
+    limited: the text is cut at its brackets, and the parts of each depth are joined.
+    """
+
+    def flatten(parts: Column, opened: Column) -> Column:
+        def rewrite(part: Column, place: Column) -> Column:
+            number = F.zeroifnull(F.get(opened, place - 1))
+            depth = 2 * number - place
+            begins_list = (place == 0) | F.get(parts, place - 1).endswith("[")
+            head = F.concat_ws("", F.lit(',{"number":'), number, F.lit(',"depth":'), depth, F.lit(',"items":['))
+            tail = F.when(part.endswith("["), F.concat_ws("", number + 1, F.lit("]"))).otherwise("}")
+            text = F.concat_ws("", F.when(begins_list, head), part, tail)
+            return F.struct(depth.alias("depth"), place.alias("place"), text.alias("text"))
+
+        def parse(ordered: Column) -> Column:
+            flat = F.concat(F.lit("[null"), F.array_join(ordered["text"], ""), F.lit("]"))
+            lists = parse_whole_json(flat, "array<struct<number: int, depth: int, items: string>>")
+            return F.when(ordered[0]["depth"] == 0, F.sort_array(F.array_compact(lists)))
+
+        return bind(F.sort_array(F.transform(parts, rewrite)), parse)
+
+    def from_parts(parts: Column) -> Column:
+        openings = F.transform(parts, lambda part: part.endswith("[").cast("int"))
+        return F.when(parts.isNotNull(), bind(running(openings), lambda opened: flatten(parts, opened)))
+
+    return bind(F.regexp_extract_all(F.concat(document, F.lit("]")), F.lit(_UP_TO_BRACKET), 0), from_parts)

@@ -39,10 +39,39 @@ def test_the_depth_limit_is_inclusive(spark, max_depth, expected):
 
 
 def test_a_deep_tree_is_unfolded_whole_whatever_its_names_hold(spark):
-    chain = node(0, "leaf")
-    for level in range(1, 300):
-        chain = node(level, ']"]\\', chain)
-    assert tuples(flatten_trees(trees(spark, [chain])), "depth", "id") == [(depth, 299 - depth) for depth in range(300)]
+    name = json.dumps(']"]\\')
+    body = '{"children": [' * 1_200 + '{"id": 0}' + "".join(f'], "id": {n}, "name": {name}}}' for n in range(1, 1_201))
+    assert tuples(flatten_trees(trees(spark, body)), "depth", "id") == [(n, 1_199 - n) for n in range(1_200)]
+
+
+def test_brackets_that_do_not_pair_up_make_a_tree_malformed(spark):
+    # Each of these is broken on purpose.
+    good = '{"tags": [["x"], 1], "children": [{"id": 1}]}'
+    broken = [f"{good}]", f"{good}],[{good}", f"{good},{good}", good[:-2], f'{good}]"', good.replace(":", "", 1), "]["]
+    assert tuples(flatten_trees(trees(spark, good, *broken)), "run_id") == [(0,)]
+    assert tuples(taxonomy.skipped_trees(trees(spark, *broken)), "status") == [("malformed",)] * len(broken)
+
+
+def test_a_wide_tree_full_of_repeated_ids_is_outlined(spark):
+    top_level = [node(n % 9_000, f"{n % 77}", node(n + 5_000, "below")) for n in range(20_000)]
+    assert tuples(taxonomy.outline(trees(spark, top_level))) == walk_by_hand(0, top_level)
+
+
+def test_a_selection_is_outlined_from_its_shallowest_categories(spark):
+    kids = node(3, "Kids Fashion", node(4, "Hats"), node(None, "Bags", node(6, "x")))
+    shop = node(1, "Shop", kids, node(4, "Fashion"))
+    forest = trees(spark, [shop, node(7, "Arts", node(8, "Design", node(9, "FASHION")))], "{}")
+    found = taxonomy.research_categories(forest, taxonomy.Selection(keyword="fashion"))
+    assert tuples(found, "pos_path", "line", "depth_count", "total_count") == [
+        ("1.1", 2, 2, 6),
+        ("1.1.1", None, 3, 6),
+        ("1.1.2", None, 3, 6),
+        ("1.1.2.1", None, 1, 6),
+        ("1.2", 1, 2, 6),
+        ("2.1.1", None, 3, 6),
+    ]
+    counts = taxonomy.depth_counts(forest, taxonomy.Selection(max_depth=1, retail_only=True))
+    assert tuples(counts) == [(0, "Level-1", 1, 2), (0, "TOTAL", None, 2), (1, "TOTAL", None, 0)]
 
 
 def test_searching_by_pattern_and_by_literal_text(spark):
