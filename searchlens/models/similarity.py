@@ -3,7 +3,7 @@
 Correlation is the cosine between centred series, so random hyperplanes tend to put correlated series in the same
 cell (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). A geo is cut into as many cells
 as it takes to keep them small, several times over, and series are compared only within blocks of bounded size.
-The work grows linearly with the number of series. A geo that fits in one block is searched exactly.
+The work grows linearly with the number of series.
 
 The functions that run on executors are closures, so they work without this package being installed there.
 """
@@ -59,13 +59,11 @@ def _signatures(tables: int, length: int, seed: int) -> Column:
 
 def _blocks(profiles: DataFrame, signatures: Column, block_rows: int) -> DataFrame:
     """Copy each profile into one ``block`` per table. A crowded cell is dealt out over several blocks."""
-    cell_count = F.pow(2, F.ceil(F.log2(F.col("series") * _CELLS_PER_BLOCK / block_rows))).cast("long")
+    cell_count = F.ceil(F.pow(2, F.ceil(F.log2(F.col("series") * _CELLS_PER_BLOCK / block_rows))))
     cell_ids = F.transform("signatures", lambda signature, table: F.xxhash64(table, signature % cell_count))
     geo_sizes = profiles.groupBy("geo").agg(F.count("*").alias("series"))
     cells = join_null_safe(profiles.withColumn("signatures", signatures), geo_sizes, ["geo"]).select(
-        *SERIES_KEY,
-        "profile",
-        F.explode(F.when(F.col("series") > block_rows, cell_ids).otherwise(F.array(F.lit(0)))).alias("cell"),
+        *SERIES_KEY, "profile", F.explode(cell_ids).alias("cell")
     )
     splits = cells.groupBy("geo", "cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     block = F.pmod(F.xxhash64("keyword", "cell"), "blocks")
@@ -99,12 +97,12 @@ def _best_in_block(limit: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def nearest_profiles(
-    profiles: DataFrame, length: int, limit: int = 5, *, tables: int = 8, block_rows: int = 2048, seed: int = 7
+    profiles: DataFrame, length: int, limit: int = 5, *, tables: int = 8, block_rows: int = 1024, seed: int = 7
 ) -> DataFrame:
     """Find for each ``profile`` of the given length the ``limit`` best correlated ones of the same geo.
 
-    Correlations are exact. In a geo of more than ``block_rows`` series the choice of partners is approximate, and
-    more ``tables`` improve it. ``profiles`` is read more than once.
+    Correlations are exact. The choice of partners is approximate, and more ``tables`` or ``block_rows`` improve it.
+    ``profiles`` is read more than once.
     """
     block = ("geo", "cell", "block")
     candidates = (

@@ -35,6 +35,15 @@ def test_neighbours_in_small_geos_equal_an_exhaustive_search(landed_points):
     assert len(found) == expected_rows > 0
 
 
+def test_neighbours_of_the_given_series_are_nearly_the_best_when_spread_over_cells(landed_points):
+    profiles = similarity.monthly_profiles(landed_points, 2024, 2025).filter("geo = 'US'")
+    shapes = dict(profiles.select("keyword", "profile").collect())
+    best = dict(zip(shapes, np.sort(np.corrcoef(list(shapes.values())))[:, ::-1]))
+    found = similarity.nearest_profiles(profiles, 24, block_rows=24).collect()
+    assert len(shapes) > 48 and len(found) == 5 * len(shapes)
+    assert np.mean([best[row.keyword][row.rank] - row.correlation <= 0.1 for row in found]) >= 0.9
+
+
 def test_neighbours_in_a_geo_of_many_blocks_are_nearly_the_best(spark):
     # Noise is the hardest case, as no partner stands out. A third of the series are copies of one.
     shapes = np.random.default_rng(8).normal(50, 10, (3000, 24))
