@@ -3,14 +3,18 @@
 Every request is scaled to its own peak, so levels differ between requests and past values move between runs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searchlens.functions.dates import month_number
+from searchlens.functions.dates import month_number, time_slot
 from searchlens.functions.text import normalize_term
-from searchlens.operators.cleaning import day_sort_key, valid_observations
+from searchlens.operators.cleaning import valid_observations
 from searchlens.operators.joins import join_null_safe
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
+from searchlens.sources.scratch import materialize
+
+_FETCH = (*SERIES_KEY, "ingested_at")
+_HOUR = (*SERIES_KEY, "hour")
 
 
 def _highest_per(observations: DataFrame, *keys: str) -> DataFrame:
@@ -76,35 +80,47 @@ def series_gaps(points: DataFrame) -> DataFrame:
     )
 
 
+def _newest_first() -> tuple[WindowSpec, WindowSpec]:
+    """The fetches of a series within one hour, and the hours of a series. No window holds all its fetches."""
+    within_hour = Window.partitionBy(*_HOUR).orderBy(F.desc("ingested_at"))
+    return within_hour, Window.partitionBy(*SERIES_KEY).orderBy(F.desc("hour"))
+
+
+def _with_next_newer(versions: DataFrame) -> DataFrame:
+    """One row per fetch, with its ``hour`` and the time of the next newer fetch, ``newer_at``."""
+    within_hour, across_hours = _newest_first()
+    fetches = versions.select(*_FETCH).distinct().withColumn("hour", time_slot("ingested_at", 3_600))
+    hours = fetches.groupBy(*_HOUR).agg(F.min("ingested_at").alias("oldest"))
+    handovers = hours.select(*_HOUR, F.lag("oldest").over(across_hours).alias("after_hour"))
+    newer_at = F.coalesce(F.lag("ingested_at").over(within_hour), "after_hour")
+    return join_null_safe(fetches, handovers, _HOUR).select(*_FETCH, "hour", newer_at.alias("newer_at"))
+
+
+def _with_factor(ratios: DataFrame) -> DataFrame:
+    """Multiply the ratios from the newest fetch backwards, first within each hour and then across the hours."""
+    within_hour, across_hours = _newest_first()
+    hours = ratios.groupBy(*_HOUR).agg(F.product("ratio").alias("ratio"))
+    newer_hours = F.product("ratio").over(across_hours.rowsBetween(Window.unboundedPreceding, -1))
+    carried = hours.select(*_HOUR, F.coalesce(newer_hours, F.lit(1.0)).alias("carried"))
+    factor = F.col("carried") * F.product("ratio").over(within_hour)
+    return join_null_safe(ratios, carried, _HOUR).select(*_FETCH, factor.alias("factor"))
+
+
 def stitched_series(bronze: DataFrame) -> DataFrame:
     """Chain a series' overlapping fetches into one long series on the scale of the newest.
 
     A fetch is scaled to the next newer one by the ratio of their sums over the days they share, or by 1 if that
-    cannot be told. Each day is taken from the newest fetch that holds it. Overlaps are found day by day, so the
-    window over a whole series sees only one row per fetch, and each day once.
+    cannot be told. Each day is taken from the newest fetch that holds it.
     """
-    newest_first = F.desc("ingested_at")
-    same_day = Window.partitionBy(day_sort_key(), *SILVER_KEY).orderBy(newest_first)
-    versions = _highest_per(valid_observations(bronze), *SILVER_KEY, "ingested_at").withColumn(
-        "newer", F.lag(F.struct("ingested_at", "interest_value")).over(same_day)
-    )
-    overlaps = versions.groupBy(*SERIES_KEY, "ingested_at", F.col("newer.ingested_at").alias("newer_at")).agg(
-        F.sum("newer.interest_value").alias("newer_sum"),
-        F.sum("interest_value").alias("own_sum"),
-        F.collect_list(F.when(F.col("newer").isNull(), F.struct("date", "interest_value"))).alias("own_days"),
-    )
-    fetches = overlaps.groupBy(*SERIES_KEY, "ingested_at").agg(
-        F.min_by(F.struct("newer_at", "newer_sum", "own_sum"), "newer_at").alias("nearest"),
-        F.flatten(F.collect_list("own_days")).alias("own_days"),
-    )
-
-    chain = Window.partitionBy(*SERIES_KEY).orderBy(newest_first)
-    nearest = F.col("nearest")
-    overlaps_next = nearest["newer_at"] == F.lag("ingested_at").over(chain)
-    comparable = overlaps_next & (nearest["newer_sum"] > 0) & (nearest["own_sum"] > 0)
-    return (
-        fetches.withColumn("ratio", F.when(comparable, nearest["newer_sum"] / nearest["own_sum"]).otherwise(1.0))
-        .withColumn("factor", F.product("ratio").over(chain))
-        .select(*SERIES_KEY, F.inline("own_days"), "factor")
-        .withColumn("stitched_interest", F.col("interest_value") * F.col("factor"))
-    )
+    versions = materialize(_highest_per(valid_observations(bronze), *_FETCH, "date"), "versions")
+    newer = versions.withColumnsRenamed({"ingested_at": "newer_at", "interest_value": "newer_value"})
+    own = join_null_safe(versions, _with_next_newer(versions), _FETCH)
+    paired = join_null_safe(own, newer, [*SILVER_KEY, "newer_at"], "left")
+    newer_sum, own_sum = F.sum("newer_value"), F.sum(F.when(F.col("newer_value").isNotNull(), F.col("interest_value")))
+    ratio = F.when((newer_sum > 0) & (own_sum > 0), newer_sum / own_sum).otherwise(1.0)
+    ratios = materialize(paired.groupBy(*_FETCH, "hour").agg(ratio.alias("ratio")), "ratios")
+
+    newest = F.max(F.struct("ingested_at", "interest_value")).alias("newest")
+    days = versions.groupBy(*SILVER_KEY).agg(newest).select(*SILVER_KEY, "newest.*")
+    scaled = join_null_safe(days, _with_factor(ratios), _FETCH).drop("ingested_at")
+    return scaled.withColumn("stitched_interest", F.col("interest_value") * F.col("factor"))
