@@ -1,38 +1,43 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import csv
 import inspect
 import json
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens import queries
 from searchlens.operators.scope import ALL_TIME, LOOKBACKS
-from searchlens.plans import bundles, layers, seed_lists, snapshots
+from searchlens.operators.taxonomy import Selection
+from searchlens.plans import bundles, collector, layers, seed_lists, snapshots
 from searchlens.plans.layers import Layers
-from searchlens.reporting import log
+from searchlens.reporting import REPORTS_SETTING, log
 from searchlens.schemas import BRONZE, PRIMARY_GEO
 from searchlens.session import get_session
 from searchlens.sources import exports, files
-from searchlens.sources.landing import read_landed, stream_landed, stream_parquet
+from searchlens.sources.landing import read_landed, stream_landed
+from searchlens.sources.snapshots import read_snapshot_files, stream_snapshot_files
 from searchlens.sources.tables import Table
-from searchlens.sources.versions import superseded_folders
+from searchlens.sources.trees import read_tree_files
 from searchlens.streaming import interest, trending
 
 Job = Callable[[SparkSession, Namespace], object]
 
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder with the landed tables"},
+    "--files": {"required": True, "help": "folder of loose files, as collectors save them"},
     "--warehouse": {"help": "folder for the stored tables"},
     "--database": {"help": "database for the stored tables; with --warehouse they are registered in it"},
     "--checkpoint": {"required": True, "help": "folder in which this job remembers the files it has handled"},
     "--files-per-batch": {"type": int, "help": "handle a backlog in steps of this many files (default: all at once)"},
     "--target": {"required": True, "help": "folder in which a new export folder is made"},
-    "--since": {"type": datetime.fromisoformat, "help": "merge only the rows ingested from this UTC time on"},
+    "--reports": {"help": "folder for all reports (default: beside the stored tables, exports or output)"},
     "--carry": {"nargs": "+", "default": (), "help": "batch columns to keep in bronze, such as timeframe"},
     "--regions": {"nargs": "+", "help": "regions to export (default: all)"},
     "--countries": {"nargs": "+", "help": "country names (default: all known ones)"},
@@ -43,15 +48,15 @@ _OPTIONS = {
     "--keyword": {"help": "keep only the categories whose path matches this regular expression"},
     "--label": {"default": "", "help": "word to put in the export's name"},
     "--newest": {"action": "store_true", "help": "use only the folder's newest file"},
-    "--output": {"help": "new folder for the whole result as Parquet (default: print the first rows)"},
+    "--output": {"help": "new folder for the whole result as Parquet (default: print it as CSV)"},
     "--geo": {"default": PRIMARY_GEO, "help": "the home country (default: %(default)s)"},
     "--timeframe": {"choices": [*LOOKBACKS, ALL_TIME], "default": ALL_TIME, "help": "how far back the series go"},
     "--without": {"nargs": "+", "default": (), "choices": ["breakdowns", "related", "worldwide", "comparison"]},
     "--set": {"nargs": "+", "default": (), "metavar": "NAME=VALUE", "help": "parameters, such as as_of=2026-06-30"},
-    "table": {"help": "a stored table, such as silver"},
     "path": {"help": "a JSON snapshot, or a folder of them"},
     "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of the analyses listed below"},
 }
+_LANDING_OR_FILES = "--landing|--files"
 _TABLES = ("--warehouse", "--database")
 _STREAM = ("--checkpoint", "--files-per-batch")
 _JOBS: dict[Job, Sequence[str]] = {}
@@ -73,15 +78,35 @@ def _table(args: Namespace, name: str) -> Table:
     return Table.at(name, args.warehouse, args.database)
 
 
+def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.files:
+        return read_snapshot_files(spark, args.files)
+    return read_landed(spark, args.landing, "trending_snapshots")
+
+
 def _arriving_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.files:
+        return stream_snapshot_files(spark, args.files, args.files_per_batch)
     return stream_landed(spark, args.landing, "trending_snapshots", args.files_per_batch)
 
 
+def _trees(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.files:
+        return read_tree_files(spark, args.files, locale="")
+    return read_landed(spark, args.landing, "category_trees")
+
+
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.depth, args.retail, args.keyword)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(100, truncate=False)
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows(rows.toLocalIterator())
 
 
 def _export_datasets(spark: SparkSession, args: Namespace, name: str, datasets: Mapping[str, DataFrame]) -> None:
@@ -114,10 +139,10 @@ def load_bronze(spark: SparkSession, args: Namespace) -> None:
     layers.load_bronze(read_landed(spark, args.landing, "interest_batches"), _layers(args).bronze, args.carry)
 
 
-@_job(*_TABLES, "--since")
+@_job(*_TABLES)
 def refresh_silver(spark: SparkSession, args: Namespace) -> None:
-    """Audit and clean bronze, and merge it into silver."""
-    layers.refresh_silver(spark, _layers(args).bronze, _layers(args).silver, since=args.since)
+    """Audit and clean the new files of bronze, and merge them into silver."""
+    layers.refresh_silver(spark, _layers(args).bronze, _layers(args).silver)
 
 
 @_job(*_TABLES)
@@ -128,7 +153,7 @@ def rebuild_gold(spark: SparkSession, args: Namespace) -> None:
 
 @_job("--landing", *_TABLES)
 def weekly(spark: SparkSession, args: Namespace) -> None:
-    """Take the landed responses through bronze, silver and gold."""
+    """Take the landed responses through bronze, silver and gold, and store all reports."""
     layers.run_weekly(read_landed(spark, args.landing, "interest_batches"), _layers(args))
 
 
@@ -149,18 +174,18 @@ def follow_batches(spark: SparkSession, args: Namespace) -> None:
 def follow_bronze(spark: SparkSession, args: Namespace) -> None:
     """Bring silver and gold up to date with what was appended to bronze since the last run."""
     tables = _layers(args)
-    bronze = stream_parquet(spark, tables.bronze.folder(spark), BRONZE, args.files_per_batch)
+    bronze = tables.bronze.stream(spark, BRONZE, args.files_per_batch)
     interest.follow_bronze(bronze, tables.silver, tables.gold, args.checkpoint)
 
 
-@_job("--landing", *_TABLES, *_STREAM)
+@_job(_LANDING_OR_FILES, *_TABLES, *_STREAM)
 def follow_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Append new snapshots to the tables flat_trends and malformed_snapshots."""
     tables = _table(args, "flat_trends"), _table(args, "malformed_snapshots")
     trending.follow_snapshots(_arriving_snapshots(spark, args), *tables, args.checkpoint)
 
 
-@_job("--landing", *_TABLES, *_STREAM)
+@_job(_LANDING_OR_FILES, *_TABLES, *_STREAM)
 def follow_hourly_volume(spark: SparkSession, args: Namespace) -> None:
     """Add new snapshots to the table hourly_volume."""
     trending.follow_hourly_volume(_arriving_snapshots(spark, args), _table(args, "hourly_volume"), args.checkpoint)
@@ -173,7 +198,7 @@ def follow_alerts(spark: SparkSession, args: Namespace) -> None:
     trending.follow_keyword_alerts(_arriving_snapshots(spark, args), groups, alerts, args.checkpoint)
 
 
-@_job("--landing", *_TABLES, *_STREAM)
+@_job(_LANDING_OR_FILES, *_TABLES, *_STREAM)
 def follow_episodes(spark: SparkSession, args: Namespace) -> None:
     """Add new snapshots to the tables trend_sightings and trend_episodes."""
     tables = _table(args, "trend_sightings"), _table(args, "trend_episodes")
@@ -188,18 +213,24 @@ def export_silver(spark: SparkSession, args: Namespace) -> None:
     log.info("Wrote %s.", folder)
 
 
-@_job("--landing", "--target", "--regions")
+@_job(_LANDING_OR_FILES, "--target", "--regions")
 def export_retail(spark: SparkSession, args: Namespace) -> None:
     """Export all flat trends, and those that signal shopping, as CSV."""
-    export = snapshots.export_retail(read_landed(spark, args.landing, "trending_snapshots"), args.target, args.regions)
+    export = snapshots.export_retail(_snapshots(spark, args), args.target, args.regions)
     log.info("Wrote %s.", " and ".join(filter(None, [export.all_folder, export.retail_folder])))
 
 
-@_job("--landing", "--target", "--depth", "--label")
+@_job(_LANDING_OR_FILES, "--target", "--depth", "--retail", "--keyword", "--label")
 def export_taxonomy(spark: SparkSession, args: Namespace) -> None:
     """Export the category trees as CSV and JSON."""
-    trees = read_landed(spark, args.landing, "category_trees")
-    log.info("Wrote %s.", seed_lists.export_taxonomy(trees, args.target, args.depth, args.label).folder)
+    export = seed_lists.export_taxonomy(_trees(spark, args), args.target, _selection(args), args.label)
+    log.info("Wrote %s.", export.folder)
+
+
+@_job(_LANDING_OR_FILES, "--target", "--depth", "--retail", "--keyword", "--label", "--formats")
+def research_categories(spark: SparkSession, args: Namespace) -> None:
+    """Save a selection of categories with its outline and its counts per level."""
+    seed_lists.save_category_research(_trees(spark, args), args.target, _selection(args), args.label, args.formats)
 
 
 @_job("--landing", "--target", "--sources", "--countries", "--depth", "--retail", "--keyword", "--formats")
@@ -230,18 +261,17 @@ def export_companies(spark: SparkSession, args: Namespace) -> None:
     _export_datasets(spark, args, "companies", bundles.build_company_snapshot(spark, args.landing, args.geo).sections())
 
 
-@_job("--landing", "--target")
+@_job(_LANDING_OR_FILES, "--target")
 def archive_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Validate the snapshots and archive them as JSON."""
-    archive = snapshots.archive_snapshots(read_landed(spark, args.landing, "trending_snapshots"), args.target)
+    archive = snapshots.archive_snapshots(_snapshots(spark, args), args.target)
     log.info("Wrote %s.", archive.folder)
 
 
-@_job("table", *_TABLES)
-def list_superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that only earlier versions of a table use."""
-    for folder in superseded_folders(spark, _table(args, args.table).folder(spark)):
-        print(folder)
+@_job("--files", *_TABLES)
+def load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load loose snapshots, trees and responses into tables, with an account of every file."""
+    collector.load_collector_folder(spark, args.files, collector.CollectedTables.at(args.warehouse, args.database))
 
 
 @_job("path", "--newest", "--output")
@@ -274,8 +304,13 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=run)
-        for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+        for option in (*options, "--reports"):
+            if option == _LANDING_OR_FILES:
+                either = command.add_mutually_exclusive_group(required=True)
+                for source in option.split("|"):
+                    either.add_argument(source, help=_OPTIONS[source]["help"])
+            else:
+                command.add_argument(option, **_OPTIONS[option])
     return parser
 
 
@@ -287,4 +322,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("give --warehouse, --database or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    args.run(get_session(), args)
+    spark = get_session()
+    beside_output = f"{args.output.rstrip('/')}_reports" if getattr(args, "output", None) else None
+    configured = spark.conf.get(REPORTS_SETTING, "")
+    spark.conf.set(REPORTS_SETTING, args.reports or configured or beside_output or "")
+    try:
+        args.run(spark, args)
+    finally:
+        spark.conf.set(REPORTS_SETTING, configured)

@@ -52,31 +52,35 @@ def trend_sightings(trends: DataFrame) -> DataFrame:
     )
 
 
-def trend_episodes(sightings: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
-    """Join each search's sightings into episodes. A silence of more than ``gap`` starts a new one.
-
-    Sightings within one slot of that length always belong together, so they are reduced to a row per slot first.
-    The window over a search is then no longer than the calendar, however often it was seen.
-    """
+def sighting_slots(sightings: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
+    """Reduce each search's sightings to a row per day and slot as long as ``gap``. These always belong together."""
     if gap < timedelta(seconds=1):
         raise ValueError("gap must be at least a second.")
-    slots = sightings.groupBy(*SEARCH_KEY, time_slot("seen_at", int(gap.total_seconds()))).agg(
+    slot = time_slot("seen_at", int(gap.total_seconds()))
+    return sightings.groupBy(*SEARCH_KEY, utc_day("seen_at").alias("day"), slot.alias("slot")).agg(
         F.min("seen_at").alias("first_seen"),
         F.max("seen_at").alias("last_seen"),
         F.count("*").alias("sightings"),
         F.max("volume").alias("peak_volume"),
     )
+
+
+def trend_episodes(slots: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
+    """Join each search's slots into episodes. A silence of more than ``gap`` starts a new one.
+
+    An episode keeps its ``slots``, so that it can be extended without its sightings. A slot only ever gains
+    sightings, and of several states of one the fullest counts. The window over a search is no longer than the calendar.
+    """
+    span = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    peak = F.max("peak_volume").alias("peak_volume")
+    slots = slots.groupBy(*SEARCH_KEY, "day", "slot").agg(*span, F.max("sightings").alias("sightings"), peak)
+    kept = F.sort_array(F.collect_list(F.struct(*slots.drop(*SEARCH_KEY).columns))).alias("slots")
     timeline = Window.partitionBy(*SEARCH_KEY).orderBy("first_seen")
     silence = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(timeline))
     return (
         slots.withColumn("restarts", silence > gap // timedelta(microseconds=1))
         .withColumn("episode", F.count_if("restarts").over(timeline))
         .groupBy(*SEARCH_KEY, "episode")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("sightings").alias("sightings"),
-            F.max("peak_volume").alias("peak_volume"),
-        )
+        .agg(*span, F.sum("sightings").alias("sightings"), peak, kept)
         .drop("episode")
     )

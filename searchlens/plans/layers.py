@@ -1,8 +1,10 @@
 """The jobs that fill the bronze, silver and gold tables, one by one or as a whole run."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +12,26 @@ from pyspark.sql import functions as F
 from searchlens.actions import run_together
 from searchlens.functions.dates import run_time
 from searchlens.operators import cleaning, growth, quality
-from searchlens.operators.frames import stamp
-from searchlens.plans.merging import merge_into
+from searchlens.operators.frames import stamp, union_by_name
+from searchlens.operators.joins import join_null_safe
+from searchlens.plans.merging import exchange_rows, stage
 from searchlens.reporting import log, report
-from searchlens.schemas import BRONZE, SILVER_KEY
+from searchlens.schemas import BRONZE, SERIES_KEY, SILVER_KEY
+from searchlens.sources import files
 from searchlens.sources.batches import batch_status, batches_to_bronze
+from searchlens.sources.periods import Split
 from searchlens.sources.tables import Table
-from searchlens.sources.versions import Split
+from searchlens.streaming.runner import drain
 
 # Merging a run that fetched twelve months again touches two years, and leaves the files of all others alone.
-SILVER_SPLIT = Split("date", "year")
-GOLD_SPLIT = Split("month", "year")
+# Sorting by series lets a lookup of a few keywords skip most row groups.
+SILVER_SPLIT = Split("date", "year", SERIES_KEY)
+GOLD_SPLIT = Split("month", "year", SERIES_KEY)
+
+_REPORT_COLUMNS = (
+    "section category geo keyword rank month row_count total_rows unique_keywords earliest_date latest_date "
+    "avg_interest yoy_growth_pct overall_avg all_time_peak active_weeks"
+).split()
 
 
 @dataclass(frozen=True)
@@ -48,7 +59,7 @@ class BronzeLoad:
 
 @dataclass(frozen=True)
 class SilverRefresh:
-    """Silver as stored, the quality counts of the bronze it came from, and its profile per category."""
+    """Silver as stored, the quality counts of the bronze rows that were new, and its profile per category."""
 
     silver: DataFrame
     quality: dict[str, int]
@@ -73,87 +84,133 @@ class FullRefresh:
     dropped: dict[str, int]
 
 
-def _report_batches(batches: DataFrame) -> int:
-    """Log how many batches are skipped and why, and return the number that load."""
-    counts = dict(batch_status(batches).groupBy("status").count().collect())
-    loaded = counts.pop("loaded", 0)
-    if counts:
-        log.warning("Skipped batches: %s", counts)
-    if not loaded:
-        log.warning("No batch has any rows.")
-    return loaded
+def _report_batches(batches: DataFrame, folder: str | None) -> DataFrame:
+    skipped = batch_status(batches).filter(F.col("status") != "loaded")
+    return report("skipped_batches", skipped, folder, logging.WARNING)
+
 
+def _append_once(batches: DataFrame, bronze: Table, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Append the deliveries that no earlier load has taken. Return their rows and the report of those skipped.
 
-def _report_quality(bronze: DataFrame) -> dict[str, int]:
-    counts = quality.quality_report(bronze).first().asDict()
+    Deliveries are noted after their rows are stored, so a stop in between repeats them rather than loses them.
+    """
+    spark, delivery = batches.sparkSession, ["request_id", "fetched_at"]
+    taken = Table(path=files.join(bronze.folder(spark), "_loads", "deliveries"))
+    if taken.exists(spark):
+        batches = batches.join(taken.read(spark, batches.select(delivery).schema), delivery, "left_anti")
+    rows = batches_to_bronze(batches, carry)
+    if rows.isEmpty():
+        log.warning("No new batch has any rows.")
+        return rows.limit(0), _report_batches(batches, bronze.reports_folder(spark) if bronze.exists(spark) else None)
+    reports = bronze.reports_folder(spark)
+    _, skipped = run_together(spark, lambda: bronze.append(rows), lambda: _report_batches(batches, reports))
+    taken.append(batches.select(delivery))
+    return rows, skipped
+
+
+def merge_newest(bronze: DataFrame, silver: Table, run_at: datetime | None = None) -> DataFrame:
+    """Clean bronze rows and merge them into silver, where only a newer revision replaces a row. Return them cleaned."""
+    spark, arrived = bronze.sparkSession, stamp(cleaning.clean_silver(bronze), "cleaned_at", run_at)
+    if not silver.exists(spark):
+        silver.replace(arrived, SILVER_SPLIT)
+        return silver.read(spark)
+    arrived, years = stage(arrived, SILVER_SPLIT)
+    rivals = join_null_safe(silver.read_periods(spark, years), arrived.select(*SILVER_KEY), SILVER_KEY, "left_semi")
+    winners = cleaning.dedup_observations(rivals.unionByName(arrived, allowMissingColumns=True))
+    exchange_rows(silver, rivals, winners, SILVER_SPLIT, audit=["cleaned_at"])
+    return arrived
+
+
+def _merge_new_files(spark: SparkSession, bronze: Table, silver: Table, run_at: datetime | None) -> dict[str, int]:
+    """Audit and merge the bronze files that this silver table has not seen, however old their rows are."""
+    audits = []
+
+    def merge(rows: DataFrame, _: int) -> None:
+        audit = partial(report, "bronze_quality", quality.quality_report(rows), silver.reports_folder(spark))
+        audits.append(run_together(rows.sparkSession, audit, lambda: merge_newest(rows, silver, run_at))[0])
+
+    if bronze.exists(spark):
+        drain(bronze.stream(spark, BRONZE), files.join(silver.folder(spark), "_merged_files"), merge)
+    if not audits:
+        merge(spark.createDataFrame([], BRONZE).limit(0), 0)
+    counts = audits[0].first().asDict()
     log.info("Bronze quality: %s", counts)
     return counts
 
 
-def _merge_silver(bronze: DataFrame, target: Table, run_at: datetime | None) -> DataFrame:
-    cleaned = stamp(cleaning.clean_silver(bronze), "cleaned_at", run_at)
-    merge_into(target, cleaned, SILVER_KEY, SILVER_SPLIT, check=False)
-    return target.read(bronze.sparkSession)
-
-
 def _replace_gold(gold: DataFrame, target: Table, run_at: datetime | None) -> DataFrame:
     target.replace(stamp(gold, "updated_at", run_at), GOLD_SPLIT)
     return target.read(gold.sparkSession)
 
 
 def load_bronze(batches: DataFrame, target: Table, carry: Sequence[str] = ()) -> BronzeLoad:
-    """Append landed wide responses to bronze. ``carry`` names batch columns to add to it, such as ``timeframe``."""
-    spark, rows = batches.sparkSession, batches_to_bronze(batches, carry)
-    appended = target.append_and_read(rows) if _report_batches(batches) else rows.limit(0)
-    stored = target.read(spark, BRONZE) if target.exists(spark) else appended
-    counts = report(f"Rows in {target}", quality.bronze_counts(stored).orderBy("category", "geo"))
-    return BronzeLoad(appended, batch_status(batches).filter(F.col("status") != "loaded"), counts)
-
-
-def refresh_silver(
-    spark: SparkSession, source: Table, target: Table, run_at: datetime | None = None, since: datetime | None = None
-) -> SilverRefresh:
-    """Audit bronze, clean it and merge it into silver. Running it again changes nothing but ``cleaned_at``.
+    """Append landed wide responses to bronze. ``carry`` names batch columns to add to it, such as ``timeframe``.
 
-    ``since`` limits the work to the rows ingested from then on, and so misses older runs that were stored late.
+    Deliveries that an earlier load took are passed over. Repeats within this load all stay.
     """
-    bronze = source.read(spark, BRONZE)
-    if since is not None:
-        bronze = bronze.filter(F.col("ingested_at") >= F.lit(run_time(since)))
-    counts = _report_quality(bronze)
-    silver = _merge_silver(bronze, target, run_at)
-    profile = report(f"Profile of {target}", quality.silver_profile(silver).orderBy("category"))
+    spark = batches.sparkSession
+    appended, skipped = _append_once(batches, target, carry)
+    if not target.exists(spark):
+        return BronzeLoad(appended, skipped, quality.bronze_counts(appended))
+    counts = report("bronze_counts", quality.bronze_counts(target.read(spark, BRONZE)), target.reports_folder(spark))
+    return BronzeLoad(appended, skipped, counts)
+
+
+def refresh_silver(spark: SparkSession, source: Table, target: Table, run_at: datetime | None = None) -> SilverRefresh:
+    """Audit and clean the new files of bronze and merge them into silver. Running it again changes nothing."""
+    if not source.exists(spark):
+        raise FileNotFoundError(f"There is no bronze table {source}.")
+    counts = _merge_new_files(spark, source, target, run_at)
+    silver = target.read(spark)
+    profile = report("silver_profile", quality.silver_profile(silver), target.reports_folder(spark))
     return SilverRefresh(silver, counts, profile)
 
 
 def rebuild_gold(spark: SparkSession, source: Table, target: Table, run_at: datetime | None = None) -> GoldBuild:
     """Replace gold with the monthly index and growth of the stored silver, and report the leaders."""
-    silver = source.read(spark)
+    silver, reports = source.read(spark), target.reports_folder(spark)
     gold, top_keywords = run_together(
         spark,
         lambda: _replace_gold(growth.build_gold(silver), target, run_at),
-        lambda: report("Top keywords", growth.top_keywords(silver).orderBy("category", "rank")),
+        lambda: report("top_keywords", growth.top_keywords(silver), reports),
+    )
+    row_count, top_movers = run_together(
+        spark, gold.count, lambda: report("top_yoy_movers", growth.top_yoy_movers(gold), reports)
     )
-    row_count, top_movers = run_together(spark, gold.count, lambda: report("Top movers", growth.top_yoy_movers(gold)))
     log.info("Wrote %d rows to %s.", row_count, target)
     return GoldBuild(gold, row_count, top_movers, top_keywords)
 
 
-def run_weekly(batches: DataFrame, layers: Layers, run_at: datetime | None = None) -> DataFrame:
+def update_layers(batches: DataFrame, layers: Layers, run_at: datetime | None = None) -> DataFrame:
     """Take landed responses through all three layers, and return gold as stored.
 
-    Zeros are kept, and gold holds only the months that have an earlier value. After a stop at any stage, run it
-    again: batches that reach bronze twice collapse in silver, and silver and gold only change as a whole.
+    Zeros are kept, and gold holds only the months that have an earlier value. Only new deliveries are appended and
+    only new bronze files are merged. After a stop at any stage, run it again.
     """
     spark, run_at = batches.sparkSession, run_time(run_at)
-    rows = batches_to_bronze(batches)
-    if _report_batches(batches):
-        layers.bronze.append(rows)
-    bronze = layers.bronze.read(spark, BRONZE) if layers.bronze.exists(spark) else rows.limit(0)
-    _, silver = run_together(
-        spark, lambda: _report_quality(bronze), lambda: _merge_silver(bronze, layers.silver, run_at)
-    )
-    return _replace_gold(growth.build_gold(silver), layers.gold, run_at)
+    _append_once(batches, layers.bronze)
+    _merge_new_files(spark, layers.bronze, layers.silver, run_at)
+    return _replace_gold(growth.build_gold(layers.silver.read(spark)), layers.gold, run_at)
+
+
+def run_weekly(batches: DataFrame, layers: Layers, run_at: datetime | None = None) -> DataFrame:
+    """Update all layers, store every report beside its table, and return the reports as one table of sections."""
+    spark = batches.sparkSession
+    gold, silver = update_layers(batches, layers, run_at), layers.silver.read(spark)
+    bronze = layers.bronze.read(spark, BRONZE) if layers.bronze.exists(spark) else spark.createDataFrame([], BRONZE)
+    size = F.count("*").alias("row_count")
+    sections = {
+        "bronze_rows": (layers.bronze, bronze.agg(size)),
+        "bronze_counts": (layers.bronze, quality.bronze_counts(bronze)),
+        "silver_rows": (layers.silver, silver.agg(size)),
+        "silver_profile": (layers.silver, quality.silver_profile(silver)),
+        "gold_rows": (layers.gold, gold.agg(size)),
+        "top_yoy_movers": (layers.gold, growth.top_yoy_movers(gold)),
+        "top_keywords": (layers.gold, growth.top_keywords(silver)),
+    }
+    writes = (partial(report, name, rows, table.reports_folder(spark)) for name, (table, rows) in sections.items())
+    stored = zip(sections, run_together(spark, *writes))
+    return union_by_name(rows.withColumn("section", F.lit(name)) for name, rows in stored).select(*_REPORT_COLUMNS)
 
 
 def refresh_all(
@@ -169,8 +226,8 @@ def refresh_all(
     gold keeps every month along with its previous value.
     """
     spark, run_at = batches.sparkSession, run_time(run_at)
-    bronze = batches_to_bronze(batches, carry)
-    run_together(spark, lambda: layers.bronze.replace(bronze), lambda: _report_batches(batches))
+    bronze, reports = batches_to_bronze(batches, carry), layers.bronze.reports_folder(spark)
+    run_together(spark, lambda: layers.bronze.replace(bronze), lambda: _report_batches(batches, reports))
 
     typed = cleaning.normalize_interest(layers.bronze.read(spark))
     positive = quality.expect_or_drop(typed, rules).filter(F.col("interest_value") > 0)

@@ -1,32 +1,27 @@
 """Merge rows into stored tables, rewriting only the periods that they fall in."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.operators.joins import join_null_safe
 from searchlens.operators.merge import require_unique, upsert
-from searchlens.sources.scratch import scratch_table, write_and_measure
+from searchlens.sources.periods import Split
+from searchlens.sources.scratch import materialize, scratch_table, write_and_measure
 from searchlens.sources.tables import Table
-from searchlens.sources.versions import Split
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Merge:
-    """What went into a merge: the new rows, the periods they fall in, and what those periods held before.
+def stage(rows: DataFrame, split: Split) -> tuple[DataFrame, list[str]]:
+    """Compute rows once into a scratch table, and name the periods that they fall in."""
+    path = scratch_table(rows.sparkSession, "merge")
+    staged, measured = write_and_measure(rows, path, periods=F.collect_set(split.period(rows)))
+    return staged, sorted(measured["periods"])
 
-    ``periods`` is None if the merge created the table.
-    """
-
-    source: DataFrame
-    before: DataFrame
-    periods: list[str] | None
 
-
-def combine_into(table: Table, source: DataFrame, split: Split, combine: Combine) -> Merge:
+def combine_into(table: Table, source: DataFrame, split: Split, combine: Combine) -> None:
     """Store ``combine(stored, source)`` for the periods of the source, creating the table if it is missing.
 
     The column of ``split`` must be part of the key that ``combine`` matches on.
@@ -34,35 +29,41 @@ def combine_into(table: Table, source: DataFrame, split: Split, combine: Combine
     spark = source.sparkSession
     if not table.exists(spark):
         table.replace(source, split)
-        return Merge(table.read(spark), source.limit(0), None)
-    touched = F.collect_set(split.period(source))
-    source, staged = write_and_measure(source, scratch_table(spark, "merge"), periods=touched)
-    periods = sorted(staged["periods"])
-    before = table.read_periods(spark, periods)
+        return
+    source, periods = stage(source, split)
     if periods:
-        table.replace(combine(before, source), split, only=periods)
-    return Merge(source, before, periods)
+        table.replace(combine(table.read_periods(spark, periods), source), split, only=periods)
 
 
-def merge_into(table: Table, source: DataFrame, keys: Sequence[str], split: Split, *, check: bool = True) -> DataFrame:
-    """Upsert into a table, and return its new rows with the ``action`` that each went through.
+def exchange_rows(table: Table, old: DataFrame, new: DataFrame, split: Split, audit: Sequence[str] = ()) -> None:
+    """Put ``new`` in the place of ``old``, which are stored rows. Neither may hold a row twice.
 
-    A source with a repeated key is refused before anything is stored. Pass ``check=False`` only for a source that
-    has just been deduplicated on these keys.
+    Rows that differ only in their ``audit`` columns stay as they are, and so do all periods without a real change.
     """
-    spark = source.sparkSession
+    compared = [name for name in new.columns if name not in audit]
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)), allowMissingColumns=True)
+    netted = signed.groupBy(*compared).agg(F.sum("_sign").alias("_sign"), *(F.max(name).alias(name) for name in audit))
+    changes, periods = stage(netted.filter("_sign != 0"), split)
+    if periods:
+        stored = table.read_periods(old.sparkSession, periods)
+        kept = join_null_safe(stored, changes.filter("_sign < 0").select(*compared), compared, "left_anti")
+        added = changes.filter("_sign > 0").drop("_sign")
+        table.replace(kept.unionByName(added, allowMissingColumns=True), split, only=periods)
 
-    def replace_matches(stored: DataFrame, staged: DataFrame) -> DataFrame:
-        if check:
-            require_unique(staged, keys)
-        return upsert(stored, staged, keys).drop("action")
 
-    if check and not table.exists(spark):
-        require_unique(source, keys)
-    merge = combine_into(table, source, split, replace_matches)
-    if merge.periods is None:
-        return merge.source.withColumn("action", F.lit("inserted"))
-    untouched = table.read_periods(spark, set(table.periods(spark)) - set(merge.periods))
-    return upsert(merge.before, merge.source, keys).unionByName(
-        untouched.withColumn("action", F.lit("kept")), allowMissingColumns=True
-    )
+def merge_into(table: Table, source: DataFrame, keys: Sequence[str], split: Split) -> DataFrame:
+    """Upsert into a table, and return its new rows with the ``action`` that each went through.
+
+    A source with a repeated key is refused before anything is stored.
+    """
+    spark = source.sparkSession
+    source, periods = stage(source, split)
+    require_unique(source, keys)
+    if not table.exists(spark):
+        table.replace(source, split)
+        return source.withColumn("action", F.lit("inserted"))
+    merged = materialize(upsert(table.read_periods(spark, periods), source, keys), "merge")
+    if periods:
+        table.replace(merged.drop("action"), split, only=periods)
+    untouched = table.read_periods(spark, set(table.periods(spark)) - set(periods))
+    return merged.unionByName(untouched.withColumn("action", F.lit("kept")), allowMissingColumns=True)

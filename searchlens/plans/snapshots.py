@@ -167,18 +167,24 @@ def _summary(trends: DataFrame, categories: DataFrame, related: DataFrame) -> Da
     return figures.withColumns({"rank": rank, "value": F.zeroifnull("value")})
 
 
-def trending_report(snapshots: DataFrame) -> DataFrame:
+def scan_snapshots(snapshots: DataFrame, reports: str | None = None) -> DataFrame:
+    """Parse files once into typed trends, and set the malformed ones aside in ``reports`` with their text."""
+    days = F.col("days")
+    parsed = snapshots.withColumn("days", parse_days(F.col("body")))
+    parsed = materialize(parsed.withColumn("body", F.when(days.isNull(), F.col("body"))), "snapshots")
+    report("malformed_snapshots", parsed.filter(days.isNull()).drop("days"), reports, logging.WARNING)
+    return explode_trends(parsed, days)
+
+
+def trending_report(snapshots: DataFrame, reports: str | None = None) -> DataFrame:
     """Analyse all files in five sections: ``summary``, ``volume``, ``category``, ``related`` and ``retail``.
 
     The files are parsed once into a scratch table, so all sections describe the same input. Malformed files are
-    reported and skipped.
+    set aside in ``reports``.
     """
-    parsed = materialize(snapshots.withColumn("days", parse_days(F.col("body"))).drop("body"), "report")
-    if parsed.isEmpty():
+    if snapshots.isEmpty():
         log.warning("There are no snapshot files to report on.")
-    report("Malformed snapshots", parsed.filter(F.col("days").isNull()).select("snapshot_id"), logging.WARNING)
-
-    trends = explode_trends(parsed, F.col("days"))
+    trends = scan_snapshots(snapshots, reports)
     categories = trending.count_occurrences(trends, trending.category_tags(), "category", per=())
     related = trending.count_occurrences(trends, F.col("trend_breakdown"), "related_query", per=())
     retail = trending.retail_by_context(trends)

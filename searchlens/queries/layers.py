@@ -14,6 +14,7 @@ from searchlens.plans.layers import (
     refresh_all,
     refresh_silver,
     run_weekly,
+    update_layers,
 )
 from searchlens.plans.merging import merge_into
 from searchlens.schemas import SILVER_KEY
@@ -115,7 +116,14 @@ def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_comparable(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly run: add the landed responses to a copy of bronze, merge into silver, and return the new gold."""
-    return run_weekly(_batches(spark, folder), _layers_with_history(spark, folder)).drop("updated_at")
+    return update_layers(_batches(spark, folder), _layers_with_history(spark, folder)).drop("updated_at")
+
+
+def weekly_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the week on a warehouse that already holds the past runs, and return all its reports."""
+    layers = _layers_with_history(spark, folder)
+    refresh_silver(spark, layers.bronze, layers.silver)
+    return run_weekly(_batches(spark, folder), layers)
 
 
 def gold_full(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """DuckDB statements of the queries in ``layers``."""
 
-from searchlens.queries.shared_sql import BATCH_ROWS, GOLD, GOLD_FROM_SILVER, SILVER, TYPED, VALID, typed_rows, winners
+from searchlens.queries.shared_sql import (
+    BATCH_ROWS,
+    GOLD,
+    GOLD_FROM_SILVER,
+    SILVER,
+    TYPED,
+    VALID,
+    rounded,
+    typed_rows,
+    winners,
+)
 
 APPENDED_BRONZE = f"WITH {BATCH_ROWS} SELECT * EXCLUDE (timeframe) FROM batch_rows"
 
@@ -82,3 +92,36 @@ WITH {SILVER}
 SELECT category, count(*) AS row_count, count(DISTINCT keyword) AS unique_keywords,
     min(date) AS earliest_date, max(date) AS latest_date, avg(interest_value) AS avg_interest
 FROM silver GROUP BY category"""
+
+WEEKLY_REPORTS = f"""
+WITH {BATCH_ROWS},
+bronze AS (SELECT * FROM interest_bronze UNION ALL BY NAME SELECT * FROM batch_rows),
+{typed_rows("bronze")},
+silver AS ({winners("true")}),
+{GOLD_FROM_SILVER},
+scale AS (
+    SELECT category, keyword, {rounded("avg(interest_value)")} AS overall_avg, max(interest_value) AS all_time_peak,
+        count(DISTINCT date) AS active_weeks
+    FROM silver GROUP BY ALL),
+sections AS (
+    SELECT 'bronze_rows' AS section, count(*) AS row_count FROM bronze
+    UNION ALL BY NAME SELECT 'silver_rows' AS section, count(*) AS row_count FROM silver
+    UNION ALL BY NAME SELECT 'gold_rows' AS section, count(*) AS row_count FROM gold
+    UNION ALL BY NAME
+    SELECT 'bronze_counts' AS section, category, geo, count(*) AS row_count,
+        (sum(count(*)) OVER ())::BIGINT AS total_rows
+    FROM bronze GROUP BY category, geo
+    UNION ALL BY NAME
+    SELECT 'silver_profile' AS section, category, count(*) AS row_count, count(DISTINCT keyword) AS unique_keywords,
+        min(date) AS earliest_date, max(date) AS latest_date, avg(interest_value) AS avg_interest
+    FROM silver GROUP BY category
+    UNION ALL BY NAME
+    SELECT 'top_yoy_movers' AS section, month, category, keyword, avg_interest, yoy_growth_pct,
+        (row_number() OVER (ORDER BY yoy_growth_pct DESC, month, category, keyword, geo))::INT AS rank
+    FROM gold QUALIFY rank <= 20
+    UNION ALL BY NAME
+    SELECT 'top_keywords' AS section, *, (rank() OVER (PARTITION BY category ORDER BY overall_avg DESC))::INT AS rank
+    FROM scale QUALIFY rank <= 5)
+SELECT section, category, geo, keyword, rank, month, row_count, total_rows, unique_keywords, earliest_date,
+    latest_date, avg_interest, yoy_growth_pct, overall_avg, all_time_peak, active_weeks
+FROM sections"""

@@ -2,10 +2,11 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlens.operators import companies, daily, enrichment, graph, places, related
+from searchlens.operators import companies, daily, discovery, enrichment, graph, places, related
 from searchlens.plans.bundles import build_bundles, build_company_snapshot
 from searchlens.queries.series import YEAR_END, fad_spikes, clean_points
 from searchlens.reporting import report
@@ -25,7 +26,7 @@ def _volumes(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_geo_interest(spark: SparkSession, folder: str) -> DataFrame:
     """The country, region, city and metro breakdowns as one long table. Rows of an unknown resolution are logged."""
     breakdowns = read_landed(spark, folder, "place_interest")
-    report("Skipped unknown resolutions", places.unknown_resolutions(breakdowns), logging.WARNING)
+    report("unknown_resolutions", places.unknown_resolutions(breakdowns), level=logging.WARNING)
     return places.geo_interest(breakdowns)
 
 
@@ -65,6 +66,18 @@ def validated_opportunities(spark: SparkSession, folder: str, as_of: date = YEAR
     return related.validated_opportunities(_lists(spark, folder), clean_points(spark, folder), as_of)
 
 
+def keyword_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The searches and news subjects of all feeds that are not tracked yet, with the evidence for each."""
+    table = partial(read_landed, spark, folder)
+    return discovery.discover_keywords(
+        daily.resolve_countries(table("daily_trending"), table("countries")),
+        read_trends(table("trending_snapshots"), "query"),
+        table("realtime_fetches"),
+        table("related_lists"),
+        table("keyword_groups").select("keyword").union(table("company_profiles").select("keyword")),
+    )
+
+
 def product_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes, materials, uses, colours and features that people search for with each keyword."""
     return related.product_attributes(_lists(spark, folder))

@@ -4,9 +4,18 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlens.operators import daily, taxonomy
-from searchlens.plans.seed_lists import SeedListOptions, export_taxonomy, find_category_ids, save_seed_lists
+from searchlens.operators.frames import union_by_name
+from searchlens.operators.taxonomy import Selection
+from searchlens.plans.seed_lists import (
+    SeedListOptions,
+    export_taxonomy,
+    find_category_ids,
+    save_category_research,
+    save_seed_lists,
+)
 from searchlens.reporting import report
 from searchlens.sources.landing import read_landed
 from searchlens.sources.scratch import scratch_folder
@@ -38,8 +47,8 @@ def unknown_countries(spark: SparkSession, folder: str, countries: Collection[st
 
 
 def ingest_daily_trending(spark: SparkSession, folder: str, countries: Collection[str] | None = None) -> DataFrame:
-    """The ranked daily searches of some countries, by default all known ones. Unknown names are logged."""
-    report("Skipped unknown countries", unknown_countries(spark, folder, countries), logging.WARNING)
+    """The ranked daily searches of some countries, by default all known ones. Unknown names are reported."""
+    report("unknown_countries", unknown_countries(spark, folder, countries), level=logging.WARNING)
     return _searches(spark, folder, countries)
 
 
@@ -79,9 +88,9 @@ def scan_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_taxonomy(spark: SparkSession, folder: str, max_depth: int | None = None) -> DataFrame:
-    """The category trees as a table of paths. Trees without categories are logged."""
+    """The category trees as a table of paths. Trees without categories are reported."""
     trees = _trees(spark, folder)
-    report("Skipped trees", taxonomy.skipped_trees(trees), logging.WARNING)
+    report("skipped_trees", taxonomy.skipped_trees(trees), level=logging.WARNING)
     return flatten_trees(trees, max_depth)
 
 
@@ -112,6 +121,16 @@ def taxonomy_depth_counts(spark: SparkSession, folder: str) -> DataFrame:
     return taxonomy.depth_counts(_trees(spark, folder))
 
 
+def category_research(spark: SparkSession, folder: str, max_depth: int = 2, keyword: str = "fashion") -> DataFrame:
+    """The upper retail categories and those about a keyword, each with their outline and counts per level."""
+    trees, target = _trees(spark, folder), scratch_folder(spark, "exports")
+    selections = {"retail": Selection(max_depth, retail_only=True), keyword: Selection(keyword=keyword)}
+    return union_by_name(
+        save_category_research(trees, target, selection, name, formats=()).select(F.lit(name).alias("selection"), "*")
+        for name, selection in selections.items()
+    )
+
+
 def taxonomy_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The categories that were added, removed, renamed or moved from one fetch to the next."""
     return taxonomy.tree_changes(_trees(spark, folder))
@@ -119,7 +138,8 @@ def taxonomy_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def taxonomy_export(spark: SparkSession, folder: str, max_depth: int | None = 2, label: str = "upper") -> DataFrame:
     """Export the upper levels of the trees as CSV and JSON, and return the CSV as read back."""
-    return export_taxonomy(_trees(spark, folder), scratch_folder(spark, "exports"), max_depth, label).categories
+    target = scratch_folder(spark, "exports")
+    return export_taxonomy(_trees(spark, folder), target, Selection(max_depth), label).categories
 
 
 def seed_list_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The number and volume of trends per hour, region and category."""
     totals, checkpoint = _workspace(spark, "totals")
     trending.follow_hourly_volume(_snapshots(spark, folder), totals, checkpoint)
-    return totals.read(spark).drop("batch_id")
+    return totals.read(spark).drop("stream_id", "batch_id")
 
 
 def stream_keyword_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,4 +59,4 @@ def stream_trend_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The episodes during which each search kept trending in a region."""
     sightings, episodes, checkpoint = _workspace(spark, "sightings", "episodes")
     trending.follow_trend_episodes(_snapshots(spark, folder), sightings, episodes, checkpoint)
-    return episodes.read(spark)
+    return episodes.read(spark).drop("slots")

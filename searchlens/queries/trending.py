@@ -18,8 +18,8 @@ def _trends(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
 
 
 def scan_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per trend of every file, with its place in the file."""
-    return _trends(spark, folder)
+    """One typed row per trend of every file, with its place in the file. Malformed files are set aside."""
+    return snapshots.scan_snapshots(_files(spark, folder))
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

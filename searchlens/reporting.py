@@ -1,20 +1,26 @@
-"""The log to which jobs report what they found, skipped and wrote."""
+"""The log, and the stored reports in which jobs say what they found and skipped."""
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from searchlens.sources.exports import export_folder
+from searchlens.sources.scratch import scratch_folder, write_and_measure
 
 log = logging.getLogger("searchlens")
 
-LOGGED_ROWS = 50
+REPORTS_SETTING = "spark.searchlens.reports.dir"
+
 
+def report(name: str, rows: DataFrame, folder: str | None = None, level: int = logging.INFO) -> DataFrame:
+    """Store a whole report as Parquet in ``<folder>/<name>_<time>``, log its size and place, and return it as stored.
 
-def report(title: str, rows: DataFrame, level: int = logging.INFO) -> DataFrame:
-    """Log the first rows of a report, if it has any, and hand back the whole of it."""
-    shown = rows.take(LOGGED_ROWS + 1)
-    if shown:
-        lines = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in shown]
-        if len(lines) > LOGGED_ROWS:
-            lines[-1] = "..."
-        log.log(level, "%s:\n  %s", title, "\n  ".join(lines))
-    return rows
+    ``REPORTS_SETTING`` gathers all reports of a session in one folder. With neither, the report is scratch data.
+    """
+    spark = rows.sparkSession
+    folder = spark.conf.get(REPORTS_SETTING, None) or folder or scratch_folder(spark, "reports")
+    path = export_folder(spark, folder, name)
+    stored, measured = write_and_measure(rows, path, size=F.count("*"))
+    log.log(level if measured["size"] else logging.INFO, "%s: %d rows in %s", name, measured["size"], path)
+    return stored

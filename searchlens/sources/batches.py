@@ -41,6 +41,11 @@ def _keyword_columns(records: Column) -> Column:
     return bind(csv_fields(F.get(records, 0)), from_header)
 
 
+def is_response(body: Column) -> Column:
+    """Whether a body begins with the header of a response."""
+    return _keyword_columns(csv_records(body)).isNotNull()
+
+
 def batch_status(batches: DataFrame) -> DataFrame:
     """Label each delivery ``loaded``, ``failed`` (the body is no response table) or ``empty`` (it has no cells)."""
 

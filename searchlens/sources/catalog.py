@@ -1,6 +1,5 @@
 """Catalog entries for stored tables."""
 
-from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -8,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from searchlens.sources import files
 
+_FOLDER_PROPERTY = "searchlens.folder"
+
 
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
@@ -21,6 +22,10 @@ def _details(spark: SparkSession, table: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {_identifier(table)}").collect()}
 
 
+def _viewed_folder(spark: SparkSession, table: str) -> str | None:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect()).get(_FOLDER_PROPERTY)
+
+
 def create_database(spark: SparkSession, table: str) -> None:
     """Create the database of a qualified table name if it is missing."""
     if database := table.rpartition(".")[0]:
@@ -28,9 +33,9 @@ def create_database(spark: SparkSession, table: str) -> None:
 
 
 def location(spark: SparkSession, table: str) -> str | None:
-    """The folder that a table has, or would get in its database. None for a view."""
+    """The folder that a table has, or would get in its database. None for a view of something else."""
     if spark.catalog.tableExists(table):
-        return _details(spark, table).get("Location")
+        return _details(spark, table).get("Location") or _viewed_folder(spark, table)
     database, _, name = table.rpartition(".")
     database = database or spark.catalog.currentDatabase()
     if not spark.catalog.databaseExists(database):
@@ -64,18 +69,13 @@ def create_external(
     )
 
 
-def register_partitions(
-    spark: SparkSession, table: str, schema: StructType, root: str, column: str, folders: Mapping[str, str]
-) -> None:
-    """Register a table anew with one partition per folder below ``root``. No file is touched."""
-    root = files.qualified(spark, root)
-    if spark.catalog.tableExists(table):
-        require_external(spark, table, root)
-        spark.sql(f"DROP TABLE {_identifier(table)}")
-    create_external(spark, table, schema, root, column)
-    partitions = [
-        f"PARTITION ({column} = {_literal(value)}) LOCATION {_literal(files.join(root, folder))}"
-        for value, folder in folders.items()
-    ]
-    if partitions:
-        spark.sql(f"ALTER TABLE {_identifier(table)} ADD {' '.join(partitions)}")
+def register_view(spark: SparkSession, table: str, folder: str) -> None:
+    """Make a name show a Parquet folder with whatever columns it has. This is one statement and drops nothing."""
+    folder = files.qualified(spark, folder)
+    if spark.catalog.tableExists(table) and _viewed_folder(spark, table) != folder:
+        raise ValueError(f"The name {table} belongs to another table than the one at {folder}.")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_identifier(table)} WITH SCHEMA EVOLUTION "
+        f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(folder)}) "
+        f"AS SELECT * FROM parquet.`{folder.replace('`', '``')}`"
+    )

@@ -21,10 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is no folder."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.isFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -41,6 +41,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def data_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that readers do not take as hidden."""
+    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last name in a folder that matches a glob pattern, without fetching the others from the JVM."""
     system, location = _resolve(spark, join(folder, pattern))
@@ -48,27 +53,34 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. An existing target is refused."""
+    (system, origin), (_, location) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(origin, location):
+        raise FileExistsError(target)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all. An existing file is refused."""
-    system, location = _resolve(spark, join(folder, name))
-    _, draft = _resolve(spark, join(folder, f".{uuid.uuid4().hex}.draft"))
-    stream = system.create(draft, False)
+    draft = join(folder, f".{uuid.uuid4().hex}.draft")
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(join(folder, name))
+    move(spark, draft, join(folder, name))
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

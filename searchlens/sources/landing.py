@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from searchlens.schemas import LANDED
-from searchlens.session import apply_defaults
 from searchlens.sources import files
 
-_SMALL_BYTES_PER_CORE = 1 << 20
+# By default a stream passes over files that are a week older than the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 def landed_path(folder: str, table: str) -> str:
@@ -17,15 +17,7 @@ def landed_path(folder: str, table: str) -> str:
 
 def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a landed table with its declared schema."""
-    rows = apply_defaults(spark).read.schema(LANDED[table]).parquet(landed_path(folder, table))
-    return _spread_if_small(rows, landed_path(folder, table)) if "body" in rows.columns else rows
-
-
-def _spread_if_small(documents: DataFrame, path: str) -> DataFrame:
-    """Deal a small table of documents out to all cores. It is costly to parse but has too few row groups to split."""
-    spark = documents.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return documents.repartition(cores) if files.size(spark, path) < cores * _SMALL_BYTES_PER_CORE else documents
+    return spark.read.schema(LANDED[table]).parquet(landed_path(folder, table))
 
 
 def read_landed_or_empty(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -45,10 +37,12 @@ def stream_parquet(
 ) -> DataFrame:
     """Read Parquet files as a stream. ``files_per_batch`` cuts a backlog into steps that a restart need not repeat."""
     limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return apply_defaults(spark).readStream.schema(schema).options(**limits).parquet(path)
+    if files.is_file(spark, path):
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).options(**limits, maxFileAge=ANY_AGE).parquet(path)
 
 
 def stream_landed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the files of a landed table as a stream, with its declared schema."""
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return stream_parquet(spark, landed_path(folder, f"{{{table}}}"), LANDED[table], files_per_batch)
+    return stream_parquet(spark, landed_path(folder, table), LANDED[table], files_per_batch)

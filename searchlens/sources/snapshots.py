@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.arrays import bind, or_empty
 from searchlens.functions.documents import json_opening, parse_whole_json
+from searchlens.sources.landing import ANY_AGE
 
 TREND_FIELDS = {
     "query": "string",
@@ -33,15 +34,18 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     Region and UTC collection time come from names that end in ``_<region>_<yyyyMMdd>_<HHmmss>.json``. Other files
     count as worldwide and as collected when they were last modified.
     """
-    return _describe_files(spark.read.text(path, wholetext=True, pathGlobFilter="*.json"))
+    return describe_files(spark.read.text(path, wholetext=True, pathGlobFilter="*.json"))
 
 
-def stream_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_snapshot_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the snapshots that arrive in a folder as a stream, in the form of ``read_snapshot_files``."""
-    return _describe_files(spark.readStream.text(folder, wholetext=True, pathGlobFilter="*.json"))
+    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    reader = spark.readStream.options(**limits, maxFileAge=ANY_AGE)
+    return describe_files(reader.text(folder, wholetext=True, pathGlobFilter="*.json"))
 
 
-def _describe_files(texts: DataFrame) -> DataFrame:
+def describe_files(texts: DataFrame) -> DataFrame:
+    """Give whole text files the columns of snapshots, from their names and modification times."""
     name, modified_at = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
     stamp = F.try_to_timestamp(F.concat(F.regexp_extract(name, _FILE_NAME, 2), F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
     return texts.select(

@@ -3,16 +3,15 @@
 import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchlens.reporting import log
-from searchlens.session import apply_defaults
 from searchlens.sources import catalog, files
-from searchlens.sources.versions import PERIOD, Split, Version, current_version, publish
+from searchlens.sources.landing import stream_parquet
+from searchlens.sources.periods import Layout, Split, current_layout, publish
 
 
 @dataclass(frozen=True)
@@ -20,7 +19,7 @@ class Table:
     """The address of a table. With both a name and a path, data goes to the path and is registered under the name.
 
     A table is either a log that is only appended to, such as bronze, or one that is replaced in whole or in part,
-    such as silver and gold. A log is a plain Parquet folder; see ``searchlens.sources.versions`` for the other kind.
+    such as silver and gold. Both are plain Parquet folders that any reader can open by path.
     """
 
     name: str | None = None
@@ -40,13 +39,12 @@ class Table:
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been stored yet."""
-        return self._version(spark) is not None or self._is_log(spark)
+        return self._layout(spark) is not None or self._is_log(spark)
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """Read the table. With a declared schema, other columns are left out and missing ones are null."""
-        apply_defaults(spark)
-        if version := self._version(spark):
-            rows = version.read(spark)
+        if layout := self._layout(spark):
+            rows = layout.read(spark)
         elif not self.path:
             rows = spark.table(self.name)
         elif schema is None:
@@ -61,13 +59,21 @@ class Table:
             catalog.create_database(spark, self.name)
         return self._root(spark)
 
+    def stream(self, spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataFrame:
+        """Read the files of a log as a stream."""
+        return stream_parquet(spark, self.folder(spark), schema, files_per_batch)
+
+    def reports_folder(self, spark: SparkSession) -> str:
+        """Where the reports on this table go: beside it, under its name with ``_reports``."""
+        return f"{self.folder(spark).rstrip('/')}_reports"
+
     def periods(self, spark: SparkSession) -> list[str]:
         """The periods in which a replaced table has rows."""
-        return sorted(self._required_version(spark).folders)
+        return self._required_layout(spark).periods
 
     def read_periods(self, spark: SparkSession, periods: Collection[str]) -> DataFrame:
-        """Read some periods of a replaced table without listing the files of the others."""
-        return self._required_version(spark).read(spark, periods)
+        """Read some periods of a replaced table without opening the files of the others."""
+        return self._required_layout(spark).read(spark, periods)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a log, creating it if needed. New columns are admitted and are null in earlier rows.
@@ -75,7 +81,7 @@ class Table:
         The rows of one task go to one file, so they become visible together.
         """
         spark = rows.sparkSession
-        if self._version(spark):
+        if self._layout(spark):
             raise ValueError(f"{self} is replaced by its jobs and cannot be appended to.")
         if self.path:
             _appender(rows).save(self.path)
@@ -87,14 +93,6 @@ class Table:
             rows = spark.table(self.name).limit(0).unionByName(rows, allowMissingColumns=True)
         _appender(rows).saveAsTable(self.name)
 
-    def append_and_read(self, rows: DataFrame) -> DataFrame:
-        """Append rows, and return just those rows as they were stored."""
-        spark = rows.sparkSession
-        earlier = set(self.read(spark, rows.schema).inputFiles()) if self.exists(spark) else set()
-        self.append(rows)
-        added = set(self.read(spark, rows.schema).inputFiles()) - earlier
-        return spark.read.schema(rows.schema).parquet(*map(unquote, sorted(added))) if added else rows.limit(0)
-
     def register_log(self, spark: SparkSession, schema: StructType) -> None:
         """Make the files at the path known under the name, if there is one, with at least the given columns."""
         if not self.name:
@@ -106,33 +104,34 @@ class Table:
         spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame, split: Split | None = None, only: Collection[str] | None = None) -> None:
-        """Replace the table's data and schema. If the job fails, the table stays as it was.
+        """Replace the table's data and schema. If the write fails, the table stays as it was.
 
         ``split`` stores the rows by period, and ``only`` limits the replacement to the periods that it names.
         """
         spark = rows.sparkSession
-        if self._version(spark) is None and self._is_log(spark):
+        if self._layout(spark) is None and self._is_log(spark):
             raise ValueError(f"{self} holds other data, which would be hidden by replacing it.")
-        version = publish(rows, self.folder(spark), split, only)
+        folder = self.folder(spark)
+        publish(rows, folder, split, only)
         if self.name:
-            catalog.register_partitions(spark, self.name, version.schema, version.root, PERIOD, version.folders)
-        log.info("Published version %d of %s.", version.number, self)
+            catalog.register_view(spark, self.name, folder)
+        log.info("Replaced %s of %s.", "all" if only is None else ", ".join(only), self)
 
     def _root(self, spark: SparkSession) -> str | None:
         return self.path or catalog.location(spark, self.name)
 
-    def _version(self, spark: SparkSession) -> Version | None:
+    def _layout(self, spark: SparkSession) -> Layout | None:
         root = self._root(spark)
-        return current_version(spark, root) if root else None
+        return current_layout(spark, root) if root else None
 
-    def _required_version(self, spark: SparkSession) -> Version:
-        if version := self._version(spark):
-            return version
+    def _required_layout(self, spark: SparkSession) -> Layout:
+        if layout := self._layout(spark):
+            return layout
         raise ValueError(f"{self} was not written in periods.")
 
     def _is_log(self, spark: SparkSession) -> bool:
         if self.path:
-            return any(not name.startswith(("_", ".")) for name in files.list_names(spark, self.path))
+            return bool(files.last_match(spark, self.path, "[!_.]*")) or files.is_file(spark, self.path)
         return spark.catalog.tableExists(self.name)
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.dates import run_time
-from searchlens.operators.cleaning import clean_silver, dedup_observations
 from searchlens.operators.frames import stamp
 from searchlens.operators.growth import build_gold
 from searchlens.operators.joins import join_null_safe
-from searchlens.plans.layers import GOLD_SPLIT, SILVER_SPLIT
-from searchlens.plans.merging import combine_into
+from searchlens.plans.layers import GOLD_SPLIT, merge_newest
+from searchlens.plans.merging import exchange_rows
 from searchlens.schemas import SERIES_KEY
 from searchlens.sources.batches import batches_to_bronze
 from searchlens.sources.tables import Table
@@ -42,36 +41,25 @@ def follow_batches(batches: DataFrame, bronze: Table, checkpoint: str) -> None:
     drain(batches, checkpoint, lambda batch, _: append_new_requests(batch, bronze))
 
 
-def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return dedup_observations(stored.unionByName(arrived, allowMissingColumns=True), [F.asc("cleaned_at")])
-
-
 def apply_revisions(bronze: DataFrame, silver: Table, gold: Table, run_at: datetime | None = None) -> None:
     """Merge bronze rows into silver, where only a newer revision replaces a row, and bring gold up to date.
 
-    Growth looks backwards, so gold changes only for the series touched and from the earliest year touched on. Rows
-    that stay the same keep their audit time, and applying the same rows again changes nothing.
+    Only the series that arrived are worked out again, and only the years in which a row changes are rewritten. Rows
+    that stay the same keep their audit time, and applying the same rows again writes nothing.
     """
     spark, run_at = bronze.sparkSession, run_time(run_at)
-    merge = combine_into(silver, stamp(clean_silver(bronze), "cleaned_at", run_at), SILVER_SPLIT, _keep_newest)
-    if merge.periods is None or not gold.exists(spark):
+    arrived = merge_newest(bronze, silver, run_at)
+    if not gold.exists(spark):
         gold.replace(stamp(build_gold(silver.read(spark)), "updated_at", run_at), GOLD_SPLIT)
         return
-    if not merge.periods:
-        return
 
-    years = [year for year in silver.periods(spark) if year >= merge.periods[0]]
-    touched = merge.source.select(*SERIES_KEY).distinct()
-    stored = gold.read_periods(spark, years)
-    rebuilt = build_gold(join_null_safe(silver.read(spark), touched, SERIES_KEY, "left_semi"))
-    refreshed = join_null_safe(rebuilt.filter(GOLD_SPLIT.period(rebuilt).isin(years)), stored, rebuilt.columns, "left")
-    gold.replace(
-        join_null_safe(stored, touched, SERIES_KEY, "left_anti").unionByName(
-            refreshed.withColumn("updated_at", F.coalesce("updated_at", F.lit(run_at)))
-        ),
-        GOLD_SPLIT,
-        only=years,
+    # All arrivals count as touched, not only those that won: after a stop behind silver, none of them wins again.
+    touched = arrived.select(*SERIES_KEY).distinct()
+    in_range = F.col("keyword").between(*map(F.lit, arrived.agg(F.min("keyword"), F.max("keyword")).first()))
+    points, stored = (
+        join_null_safe(table.read(spark).filter(in_range), touched, SERIES_KEY, "left_semi") for table in (silver, gold)
     )
+    exchange_rows(gold, stored, stamp(build_gold(points), "updated_at", run_at), GOLD_SPLIT, audit=["updated_at"])
 
 
 def follow_bronze(bronze: DataFrame, silver: Table, gold: Table, checkpoint: str) -> None:

@@ -1,10 +1,12 @@
 """Run a stream over what has arrived, then stop."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from searchlens.sources import files
 from searchlens.sources.tables import Table
 
 
@@ -24,6 +26,11 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """What tells a started stream from every other, also from a later one in the same folder."""
+    return json.loads(files.read_file(spark, files.join(checkpoint, "metadata")))["id"]
+
+
 def drain_to_files(stream: DataFrame, checkpoint: str, target: Table) -> None:
     """Append everything that ``checkpoint`` has not seen to a table exactly once, through Spark's file sink."""
     spark = stream.sparkSession

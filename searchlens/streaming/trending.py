@@ -14,12 +14,12 @@ from searchlens.functions.dates import utc_day
 from searchlens.operators import episodes, trending
 from searchlens.operators.episodes import EPISODE_GAP, SEARCH_KEY, SURGE_INCREASE_PCT
 from searchlens.operators.joins import join_null_safe
-from searchlens.plans.merging import combine_into
+from searchlens.plans.merging import combine_into, exchange_rows, stage
 from searchlens.sources import files
+from searchlens.sources.periods import Split
 from searchlens.sources.snapshots import malformed_snapshots, read_trends
 from searchlens.sources.tables import Table
-from searchlens.sources.versions import Split
-from searchlens.streaming.runner import drain, drain_to_files
+from searchlens.streaming.runner import drain, drain_to_files, stream_id
 
 
 def follow_snapshots(snapshots: DataFrame, trends: Table, malformed: Table, checkpoint: str) -> None:
@@ -32,28 +32,39 @@ def follow_snapshots(snapshots: DataFrame, trends: Table, malformed: Table, chec
     )
 
 
-def add_hourly_volume(trends: DataFrame, batch_id: int, totals: Table) -> None:
-    """Add a batch of trends to the hourly totals. A sum must not be added twice, so rows note their last batch."""
+def add_hourly_volume(trends: DataFrame, stream: str, batch_id: int, totals: Table) -> None:
+    """Add a batch of trends to the hourly totals. A sum must not be added twice, so rows note their last batch.
+
+    Batch numbers mean something only within one stream, and so the batches of any other are refused.
+    """
     spark = trends.sparkSession
-    last_added = totals.read(spark).agg(F.max("batch_id")).first()[0] if totals.exists(spark) else None
-    if last_added == batch_id:
-        return
-    if last_added is not None and last_added > batch_id:
-        raise ValueError(f"{totals} is ahead of this checkpoint, so files would be counted twice.")
+    if totals.exists(spark):
+        owner, last_added = totals.read(spark).agg(F.max("stream_id"), F.max("batch_id")).first()
+        if owner not in (None, stream):
+            raise ValueError(f"{totals} was filled through another checkpoint, so files would be counted twice.")
+        if last_added == batch_id:
+            return
+        if last_added is not None and last_added > batch_id:
+            raise ValueError(f"{totals} is ahead of this checkpoint, so files would be counted twice.")
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("trend_count", "total_volume")]
-        hours = stored.unionByName(arrived).groupBy("hour_start", "region", "category")
+        hours = stored.unionByName(arrived).groupBy("hour_start", "region", "category", "stream_id")
         return hours.agg(*sums, F.max("batch_id").alias("batch_id"))
 
-    arrived = trending.hourly_volume(trends).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    origin = {"stream_id": F.lit(stream), "batch_id": F.lit(batch_id).cast("long")}
+    arrived = trending.hourly_volume(trends).withColumns(origin)
     combine_into(totals, arrived, Split("hour_start", "day"), add)
 
 
 def follow_hourly_volume(snapshots: DataFrame, totals: Table, checkpoint: str) -> None:
     """Keep the number and volume of trends per hour, region and category, counting each file once."""
     trends = read_trends(snapshots, "search_volume", "categories")
-    drain(trends, checkpoint, lambda batch, batch_id: add_hourly_volume(batch, batch_id, totals))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_hourly_volume(batch, stream_id(batch.sparkSession, checkpoint), batch_id, totals)
+
+    drain(trends, checkpoint, add)
 
 
 def follow_keyword_alerts(
@@ -76,38 +87,29 @@ def apply_sightings(trends: DataFrame, sightings: Table, target: Table, gap: tim
     """Record the sightings in some trends, and work out again the episodes that they may extend or join.
 
     Episodes are stored by the day on which they end. Those that end more than ``gap`` before the earliest new
-    sighting cannot change and are not read.
+    sighting cannot change and are not read, nor are the sightings of any day without new ones.
     """
-    spark = trends.sparkSession
-    ending_day = Split("last_seen", "day")
-    merge = combine_into(
-        sightings,
-        episodes.trend_sightings(trends),
-        Split("seen_at", "day"),
-        lambda old, new: episodes.combine_sightings(old.union(new)),
-    )
-    if merge.periods is None or not target.exists(spark):
-        target.replace(episodes.trend_episodes(sightings.read(spark), gap), ending_day)
+    spark, seen_day, ending_day = trends.sparkSession, Split("seen_at", "day"), Split("last_seen", "day")
+    arrived, days = stage(episodes.trend_sightings(trends), seen_day)
+    if sightings.exists(spark):
+        known = sightings.read_periods(spark, days).join(arrived, [*SEARCH_KEY, "seen_at"], "left_semi")
+        exchange_rows(sightings, known, episodes.combine_sightings(known.unionByName(arrived)), seen_day)
+    else:
+        sightings.replace(arrived, seen_day)
+    if not target.exists(spark):
+        target.replace(episodes.trend_episodes(episodes.sighting_slots(sightings.read(spark), gap), gap), ending_day)
         return
-    if not merge.periods:
+    if not days:
         return
 
     horizon = F.timestamp_seconds(F.unix_seconds(F.min("seen_at")) - int(gap.total_seconds()) - 1)
-    first_open_day = merge.source.agg(utc_day(horizon).cast("string")).first()[0]
-    days = sightings.periods(spark)
-    open_days = [day for day in days if day >= first_open_day]
-    stored = target.read_periods(spark, open_days)
-    touched = merge.source.groupBy(*SEARCH_KEY).agg(F.min("seen_at").alias("earliest"))
-    reopened = (
-        touched.join(stored, list(SEARCH_KEY), "left")
-        .groupBy(*SEARCH_KEY)
-        .agg(F.least(F.min("earliest"), F.min("first_seen")).alias("since"))
-    )
-    first_needed_day = reopened.agg(utc_day(F.min("since")).cast("string")).first()[0]
-    recent = sightings.read_periods(spark, [day for day in days if day >= first_needed_day])
-    history = join_null_safe(recent, reopened, SEARCH_KEY).filter(F.col("seen_at") >= F.col("since"))
-    others = stored.join(touched, list(SEARCH_KEY), "left_anti")
-    target.replace(others.unionByName(episodes.trend_episodes(history, gap)), ending_day, only=open_days)
+    first_open_day = arrived.agg(utc_day(horizon).cast("string")).first()[0]
+    open_days = [day for day in target.periods(spark) if day >= first_open_day]
+    touched = arrived.select(*SEARCH_KEY).distinct()
+    reopened = join_null_safe(target.read_periods(spark, open_days), touched, SEARCH_KEY, "left_semi")
+    recent = join_null_safe(sightings.read_periods(spark, days), touched, SEARCH_KEY, "left_semi")
+    slots = reopened.select(*SEARCH_KEY, F.inline("slots")).unionByName(episodes.sighting_slots(recent, gap))
+    exchange_rows(target, reopened, episodes.trend_episodes(slots, gap), ending_day)
 
 
 def follow_trend_episodes(
