@@ -83,6 +83,11 @@ def json_lines(folder: str | Path) -> list[dict]:
     return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
 
+def stored_report(spark: SparkSession, folder: str | Path, name: str) -> DataFrame:
+    """The newest report of this name anywhere below a folder."""
+    return spark.read.parquet(str(max(Path(folder).rglob(f"{name}_2*"))))
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with timestamps as UTC instants."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -23,15 +23,14 @@ def test_one_incremental_job_feeds_the_next(spark, small_tables, tmp_path):
     assert not spark.table("chained_jobs.gold").isEmpty()
 
 
-def test_the_layers_are_built_one_job_at_a_time(spark, small_tables, tmp_path, capsys):
+def test_the_layers_are_built_one_job_at_a_time(spark, small_tables, tmp_path):
     landing, warehouse = ["--landing", small_tables], ["--warehouse", str(tmp_path)]
     for job in (["load-history", *landing], ["load-bronze", *landing], ["refresh-silver"], ["rebuild-gold"]):
         main([*job, *warehouse])
     main(["weekly", *landing, *warehouse])
     gold = Table.at("gold", str(tmp_path)).read(spark).drop("updated_at")
     assert_matches_sql(gold, layers_sql.GOLD_WITH_BATCHES, small_tables)
-    main(["list-superseded", "gold", *warehouse])
-    assert capsys.readouterr().out.startswith(str(tmp_path / "gold"))
+    assert len(list(tmp_path.glob("gold_reports/top_keywords_*"))) == 2
 
 
 @pytest.mark.parametrize(
@@ -47,7 +46,8 @@ def test_a_backlog_of_snapshots_is_handled_file_by_file(spark, odd_tables, tmp_p
     places = ["--landing", odd_tables, "--warehouse", str(tmp_path), "--checkpoint", str(tmp_path / "seen")]
     main([job, *places, "--files-per-batch", "1"])
     assert list(tmp_path.glob("seen/**/commits/1"))
-    assert_matches_sql(Table.at(table, str(tmp_path)).read(spark).drop("batch_id"), statement, odd_tables)
+    stored = Table.at(table, str(tmp_path)).read(spark)
+    assert_matches_sql(stored.drop("stream_id", "batch_id", "slots"), statement, odd_tables)
 
 
 @pytest.mark.parametrize(
@@ -65,6 +65,22 @@ def test_exports_go_to_a_new_folder_in_the_target(spark, small_tables, tmp_path,
     assert list(tmp_path.glob(f"{output}/part-*"))
 
 
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [
+        ("export-retail", "retail_trends_*"),
+        ("archive-snapshots", "snapshot_archive_*/snapshots/*"),
+        ("export-taxonomy --retail --keyword shoe", "categories_*/csv"),
+        ("research-categories --depth 0 --formats csv", "category_research_*/csv/selection"),
+    ],
+)
+def test_exports_take_loose_files(spark, tmp_path, job, output):
+    both_kinds = '{"trending_searches": [{"query": "shoe deal"}], "children": [{"id": 1, "name": "shoe deal"}]}'
+    (tmp_path / "saved.json").write_text(both_kinds)
+    main([*job.split(), "--files", str(tmp_path / "saved.json"), "--target", str(tmp_path)])
+    assert any("shoe deal" in part.read_text() for part in tmp_path.glob(f"{output}/part-*"))
+
+
 def test_the_report_is_printed(spark, tmp_path, capsys):
     (tmp_path / "snapshot.json").write_text('{"trending_searches": [{"query": "shoe sale"}]}')
     main(["report", str(tmp_path), "--newest"])

@@ -8,12 +8,25 @@ from pathlib import Path
 
 import pytest
 
+from searchlens.operators.taxonomy import Selection
 from searchlens.plans import seed_lists, snapshots
 from searchlens.plans.seed_lists import SeedListOptions
 from searchlens.sources import exports
 from searchlens.sources.landing import read_landed
 from searchlens.sources.snapshots import read_trends
-from tests.support import frame, json_lines, landed, node, payload, snapshot, tree, tuples, utc, write_landing
+from tests.support import (
+    frame,
+    json_lines,
+    landed,
+    node,
+    payload,
+    snapshot,
+    stored_report,
+    tree,
+    tuples,
+    utc,
+    write_landing,
+)
 
 RUN_AT = utc("2026-01-05 06:00:07")
 TAXONOMY = [node(1, "Shopping", node(None, "Café, bar", node(3, "Deep"))), node(4, "Arts")]
@@ -85,7 +98,8 @@ def test_the_report_takes_a_folder_a_file_or_the_newest_file(spark, tmp_path, ca
         return snapshots.report_on_files(spark, str(path), **choices).filter("label = 'trends'").first().value
 
     assert trends_in(tmp_path) == 3
-    assert "cut.json" in caplog.text
+    aside = next(message for message in caplog.messages if message.startswith("malformed_snapshots: 1 rows in "))
+    assert spark.read.parquet(aside.partition(" in ")[2]).first().snapshot_id.endswith("cut.json")
     assert trends_in(tmp_path, newest_only=True) == 2
     assert trends_in(tmp_path / "old.json") == 1
 
@@ -99,7 +113,7 @@ def test_the_report_says_so_when_there_are_no_files(spark, tmp_path, caplog):
 
 def test_the_taxonomy_export_holds_the_flat_table_and_the_raw_tree(spark, tmp_path):
     trees = landed(spark, "category_trees", [tree(1, TAXONOMY), tree(2, "{}"), tree(3, "{")])
-    export = seed_lists.export_taxonomy(trees, str(tmp_path), max_depth=1, label="../Top Two", run_at=RUN_AT)
+    export = seed_lists.export_taxonomy(trees, str(tmp_path), Selection(max_depth=1), label="../Top Two", run_at=RUN_AT)
     assert export.folder == str(tmp_path / "categories_top_two_20260105_060007")
     (document,) = json_lines(Path(export.folder, "json"))
     assert document["raw_tree"] == {"children": TAXONOMY}
@@ -126,8 +140,8 @@ def test_seed_lists_follow_their_options_and_do_without_a_source(spark, tmp_path
     assert tuples(saved.categories, "id", "name") == [(None, "Café, bar")]
     assert saved.realtime_trends.isEmpty()
     assert sorted(os.listdir(Path(saved.folder, "csv"))) == ["categories", "trending_searches"]
-    assert "'Mu'" in caplog.text
-    assert "'Oz'" in caplog.text
+    assert "unknown_countries: 2 rows" in caplog.text
+    assert tuples(stored_report(spark, tmp_path, "unknown_countries"), "country") == [("Mu",), ("Oz",)]
 
 
 def test_seed_lists_can_be_saved_as_csv_alone(spark, tmp_path):

@@ -2,10 +2,11 @@ import logging
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from searchlens.plans import layers
 from searchlens.plans.layers import Layers
-from tests.support import Stopped, landed, stop_before_replacing, tuples, utc
+from tests.support import Stopped, landed, stop_before_replacing, stored_report, tuples, utc
 
 FIRST_RUN, SECOND_RUN = utc("2025-03-03"), utc("2025-03-10")
 MONTHS = [f"{2024 + index // 12}-{index % 12 + 1:02}-01" for index in range(14)]
@@ -34,7 +35,7 @@ def test_the_stages_run_one_by_one_on_named_tables(spark, caplog):
     build = layers.rebuild_gold(spark, tables.silver, tables.gold, SECOND_RUN)
     assert build.row_count == 2
     assert tuples(spark.table(tables.gold.name), "yoy_growth_pct", "updated_at") == [(0, SECOND_RUN)] * 2
-    for title in ("Skipped batches", "Rows in", "Bronze quality", "Profile", "Top movers", "Top keywords", "Wrote 2"):
+    for title in "skipped_batches bronze_counts bronze_quality silver_profile top_yoy_movers top_keywords".split():
         assert title in caplog.text
 
 
@@ -42,7 +43,7 @@ def test_merging_only_the_newest_run_leaves_other_rows_as_they_were(spark, tmp_p
     tables = Layers.at(str(tmp_path))
     for at, body in ((FIRST_RUN, flat_series(10)), (SECOND_RUN, flat_series(5, MONTHS[-1:]))):
         layers.load_bronze(responses(spark, at, body), tables.bronze)
-        refresh = layers.refresh_silver(spark, tables.bronze, tables.silver, run_at=at, since=at)
+        refresh = layers.refresh_silver(spark, tables.bronze, tables.silver, run_at=at)
     assert refresh.quality["total_rows"] == 1
     assert tuples(refresh.silver, "interest_value", "cleaned_at") == [(5, SECOND_RUN)] + [(10, FIRST_RUN)] * 13
 
@@ -56,13 +57,31 @@ def test_nothing_is_written_without_rows(spark, tmp_path):
 @pytest.mark.parametrize("stage", ["silver", "gold"])
 def test_a_weekly_run_that_stopped_can_be_run_again(spark, tmp_path, stage):
     tables = Layers.at(str(tmp_path))
-    layers.run_weekly(responses(spark, FIRST_RUN, flat_series(10)), tables)
+    layers.update_layers(responses(spark, FIRST_RUN, flat_series(10)), tables)
     revision = responses(spark, SECOND_RUN, flat_series(5, MONTHS[-1:]))
-    with stop_before_replacing(getattr(tables, stage)), pytest.raises(Stopped):
-        layers.run_weekly(revision, tables)
+    with stop_before_replacing(getattr(tables, stage)), pytest.raises((Stopped, StreamingQueryException)):
+        layers.update_layers(revision, tables)
     assert tuples(tables.gold.read(spark), "yoy_growth_pct") == [(0,), (0,)]
-    assert tuples(layers.run_weekly(revision, tables), "yoy_growth_pct") == [(-50,), (0,)]
+    assert tuples(layers.update_layers(revision, tables), "yoy_growth_pct") == [(-50,), (0,)]
     assert tables.silver.read(spark).count() == len(MONTHS)
+    assert tables.bronze.read(spark).count() == len(MONTHS) + 1
+
+
+def test_a_later_run_rewrites_only_its_year_and_a_late_one_still_counts(spark, tmp_path):
+    tables = Layers.at(str(tmp_path))
+    layers.update_layers(responses(spark, SECOND_RUN, flat_series(10)), tables)
+    earlier_year = sorted(tmp_path.glob("silver/2024_*"))
+    layers.update_layers(responses(spark, FIRST_RUN, flat_series(5, [MONTHS[-1], "2025-02-08"])), tables)
+    assert earlier_year and sorted(tmp_path.glob("silver/2024_*")) == earlier_year
+    assert tuples(tables.silver.read(spark), "interest_value") == [(5,)] + [(10,)] * len(MONTHS)
+
+
+def test_the_weekly_reports_are_stored_whole(spark, tmp_path):
+    rows = [(n, FIRST_RUN, "US", f"g{n}", None, f"date,k{n}\n2025-01-05,1" if n < 70 else "no") for n in range(130)]
+    reports = layers.run_weekly(landed(spark, "interest_batches", rows), Layers.at(str(tmp_path)))
+    assert stored_report(spark, tmp_path, "skipped_batches").count() == 60
+    for name in ("bronze_counts", "silver_profile", "top_keywords"):
+        assert stored_report(spark, tmp_path, name).count() == reports.filter(reports.section == name).count() == 70
 
 
 def test_a_full_refresh_replaces_all_layers_and_counts_what_it_drops(spark, tmp_path):

@@ -1,15 +1,14 @@
 """Properties of the physical plans that matter at scale and that results on small tables would not show."""
 
-import base64
-import random
 from unittest import mock
 
 import pytest
 
 from searchlens.queries import layers, research, seeds, series, trending
+from searchlens.session import DEFAULTS
 from searchlens.sources.landing import read_landed
 from searchlens.sources.scratch import scratch_folder
-from tests.support import settings, snapshot, write_landing
+from tests.support import settings
 
 STATIC_LARGE_PLAN = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -88,15 +87,11 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "category" not in scan
 
 
-def test_only_small_tables_of_documents_are_shuffled_before_parsing(spark, tmp_path, capsys):
-    def is_shuffled_after_adding(megabytes):
-        body = base64.b64encode(random.randbytes(int(megabytes * 2**20))).decode()
-        landing = write_landing(tmp_path, trending_snapshots=[snapshot(1, body)])
-        read_landed(spark, landing, "trending_snapshots").explain()
-        return "Exchange" in capsys.readouterr().out
-
-    assert is_shuffled_after_adding(0.1)
-    assert not is_shuffled_after_adding(spark.sparkContext.defaultParallelism)
+def test_reading_shuffles_nothing_and_leaves_the_session_alone(spark, small_tables, capsys):
+    session = spark.newSession()
+    read_landed(session, small_tables, "trending_snapshots").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert not [key for key in DEFAULTS if session.conf.get(key, None)]
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):

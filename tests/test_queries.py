@@ -34,6 +34,7 @@ STATEMENTS = {
     layers.silver_csv_export: layers_sql.CLEAN_SILVER,
     layers.gold_rebuild: layers_sql.GOLD_OF_BRONZE,
     layers.gold_comparable: layers_sql.GOLD_WITH_BATCHES,
+    layers.weekly_run_report: layers_sql.WEEKLY_REPORTS,
     layers.gold_full: layers_sql.FULL_GOLD_OF_BATCHES,
     layers.expect_or_drop: layers_sql.VALID_BRONZE,
     layers.expectation_counts: layers_sql.EXPECTATION_COUNTS,

@@ -64,9 +64,12 @@ def test_flat_trends_take_each_file_once(spark, small_tables, deliver, second):
 
 def test_hourly_totals_count_each_file_once(spark, small_tables, deliver, first):
     deliver("trending_snapshots", lambda stream, checkpoint: trending.follow_hourly_volume(stream, first, checkpoint))
-    assert_matches_sql(first.read(spark).drop("batch_id"), streams_sql.HOURLY_VOLUME, small_tables)
+    assert_matches_sql(first.read(spark).drop("stream_id", "batch_id"), streams_sql.HOURLY_VOLUME, small_tables)
+    trends, stream = read_trends(read_landed(spark, small_tables, "trending_snapshots")), first.read(spark).first()
     with pytest.raises(ValueError, match="ahead of this checkpoint"):
-        trending.add_hourly_volume(read_trends(read_landed(spark, small_tables, "trending_snapshots")), 0, first)
+        trending.add_hourly_volume(trends, stream.stream_id, 0, first)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        trending.follow_hourly_volume(stream_landed(spark, small_tables, "trending_snapshots"), first, f"{first}-new")
 
 
 def test_alerts_are_updated_and_never_doubled(spark, small_tables, deliver, first):
@@ -77,7 +80,7 @@ def test_alerts_are_updated_and_never_doubled(spark, small_tables, deliver, firs
 
 def test_episodes_are_neither_split_nor_repeated(spark, small_tables, deliver, first, second):
     deliver("trending_snapshots", lambda stream, at: trending.follow_trend_episodes(stream, first, second, at))
-    assert_matches_sql(second.read(spark), streams_sql.TREND_EPISODES, small_tables)
+    assert_matches_sql(second.read(spark).drop("slots"), streams_sql.TREND_EPISODES, small_tables)
 
 
 def test_a_late_file_joins_two_episodes(spark, first, second):
@@ -89,8 +92,13 @@ def test_a_late_file_joins_two_episodes(spark, first, second):
     long_ago, start = (utc("2025-12-01"), 1), utc("2025-12-13 22:00")
     chain = ["13 22:00", "14 04:00", "14 10:00", "14 16:00", "14 20:00"]
     assert see("01", *chain, "15 08:00") == [long_ago, (start, 5), (utc("2025-12-15 08:00"), 1)]
+    for earlier_day in Path(first.path).glob("2025-12-1[34]_*"):
+        # Spoilt on purpose, to show that a long episode does not read its earlier days again.
+        earlier_day.write_bytes(b"unreadable")
     assert see("15 02:00") == [long_ago, (start, 7)]
+    written = sorted(Path(first.path).parent.rglob("*"))
     assert see("15 02:00") == [long_ago, (start, 7)]
+    assert sorted(Path(first.path).parent.rglob("*")) == written
 
 
 def test_a_revision_removes_gold_rows_and_a_replay_changes_nothing(spark, first, second):
@@ -109,7 +117,10 @@ def test_a_revision_removes_gold_rows_and_a_replay_changes_nothing(spark, first,
     revision = rows("boots", "2025-02-01", "a", "2024-01-08") + hats
     revised = apply(revision)
     assert revised[1] == gold[1:]
+    assert not list(Path(second.path).glob("_replaced/*/2025_*"))
+    written = sorted(Path(first.path).parent.rglob("*"))
     assert apply(revision + rows("boots", "2024-06-01", "stale", "2024-01-08")) == revised
+    assert sorted(Path(first.path).parent.rglob("*")) == written
 
 
 def test_gold_catches_up_after_a_stop_between_silver_and_gold(spark, small_tables, tmp_path, first, second):

@@ -1,6 +1,8 @@
 import uuid
 from datetime import date
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,9 +10,9 @@ from pyspark.sql import functions as F
 from searchlens.operators.merge import RepeatedKeyError
 from searchlens.plans.merging import merge_into
 from searchlens.sources import files
+from searchlens.sources.periods import Split
 from searchlens.sources.tables import Table
-from searchlens.sources.versions import Split, current_version, superseded_folders
-from tests.support import frame, tuples
+from tests.support import Stopped, frame, tuples
 
 BY_YEAR = Split("day", "year")
 LAST_YEAR, THIS_YEAR, NEXT_WEEK = date(2024, 1, 7), date(2025, 1, 5), date(2025, 1, 12)
@@ -29,7 +31,9 @@ def days(spark, *rows):
 def assert_holds(spark, table, expected):
     stored = table.read(spark)
     assert tuples(stored) == expected
+    assert tuples(spark.read.parquet(table.folder(spark), mergeSchema=True), *stored.columns) == expected
     if table.name:
+        assert sorted(spark.table(table.name).columns) == sorted(stored.columns)
         assert tuples(spark.table(table.name), *stored.columns) == expected
         assert tuples(Table(table.name).read(spark), *stored.columns) == expected
 
@@ -37,7 +41,7 @@ def assert_holds(spark, table, expected):
 def test_appending_admits_new_columns_and_keeps_earlier_rows(spark, table):
     assert not table.exists(spark)
     table.append(frame(spark, [(1,)], "a int"))
-    assert tuples(table.append_and_read(frame(spark, [(2, "new")], "a int, b string"))) == [(2, "new")]
+    table.append(frame(spark, [(2, "new")], "a int, b string"))
     table.append(frame(spark, [(3,)], "a int"))
     assert_holds(spark, table, [(1, None), (2, "new"), (3, None)])
     assert tuples(table.read(spark, "a int, absent string")) == [(1, None), (2, None), (3, None)]
@@ -54,9 +58,9 @@ def test_replacing_changes_data_and_schema(spark, table):
 
 def test_a_merge_rewrites_only_the_periods_it_touches(spark, table):
     merge_into(table, days(spark, (LAST_YEAR, 1), (THIS_YEAR, 2)), ["day"], BY_YEAR)
-    before = current_version(spark, table.folder(spark)).folders
+    before = {name[:4]: name for name in files.data_names(spark, table.folder(spark))}
     changes = merge_into(table, days(spark, (THIS_YEAR, None), (NEXT_WEEK, 3)), ["day"], BY_YEAR)
-    after = current_version(spark, table.folder(spark)).folders
+    after = {name[:4]: name for name in files.data_names(spark, table.folder(spark))}
     assert tuples(changes) == [(LAST_YEAR, 1, "kept"), (THIS_YEAR, None, "updated"), (NEXT_WEEK, 3, "inserted")]
     assert_holds(spark, table, [(LAST_YEAR, 1), (THIS_YEAR, None), (NEXT_WEEK, 3)])
     assert before["2024"] == after["2024"]
@@ -120,17 +124,32 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_holds(spark, table, [(LAST_YEAR, 1)])
 
 
-def test_old_versions_stay_readable_and_their_unused_parts_are_listed_for_retention(spark, tmp_path):
+def test_any_reader_sees_the_current_rows_and_replaced_files_are_kept(spark, tmp_path):
     table = Table(path=str(tmp_path))
     table.replace(days(spark, (LAST_YEAR, 1), (THIS_YEAR, 1)), BY_YEAR)
-    old = table.read(spark)
     merge_into(table, days(spark, (THIS_YEAR, 2)), ["day"], BY_YEAR)
-    assert tuples(old) == [(LAST_YEAR, 1), (THIS_YEAR, 1)]
-    assert tuples(spark.read.parquet(*superseded_folders(spark, table.path))) == [(THIS_YEAR, 1)]
+    assert pq.read_table(tmp_path).to_pydict() == {"day": [LAST_YEAR, THIS_YEAR], "value": [1, 2]}
+    assert tuples(spark.read.parquet(*map(str, tmp_path.glob("_replaced/*/*.parquet")))) == [(THIS_YEAR, 1)]
 
 
-def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
+@pytest.mark.parametrize("moves_done", range(2, 8))
+def test_a_stop_at_any_step_of_a_switch_leaves_the_name_readable_and_is_made_good(spark, tmp_path, moves_done):
+    table, move, allowed = Table(f"db_{uuid.uuid4().hex}.facts", str(tmp_path)), files.move, iter(range(moves_done))
+    table.replace(days(spark, (THIS_YEAR, 1)), BY_YEAR)
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise Stopped
+        move(*arguments)
+
+    with mock.patch.object(files, "move", move_or_stop), pytest.raises(Stopped):
+        table.replace(days(spark, (THIS_YEAR, 2)), BY_YEAR)
+    assert not spark.table(table.name).isEmpty()
+    assert tuples(table.read(spark)) == tuples(spark.table(table.name)) == [(THIS_YEAR, 1 if moves_done == 2 else 2)]
+
+
+def test_a_small_file_is_never_overwritten(spark, tmp_path):
     files.create_file(spark, str(tmp_path), "pointer", b"first")
     with pytest.raises(FileExistsError):
         files.create_file(spark, str(tmp_path), "pointer", b"second")
-    assert files.read_text(spark, str(tmp_path / "pointer")) == "first"
+    assert files.read_file(spark, str(tmp_path / "pointer")) == b"first"
