@@ -182,7 +182,7 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """Add what each window's text says: its new ``turns`` as ``role`` and ``text``, and its ``loss_text``, unescaped."""
+    """Parse each window's text into its new ``turns`` (``role``, ``text``) and its ``loss_text``, unescaped."""
     written = F.regexp_extract_all("text", F.lit(r"(?s)<\|im_start\|>(.*?)<\|im_end\|>"), 1)
 
     def parse(turn: Column) -> Column:

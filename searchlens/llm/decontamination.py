@@ -144,7 +144,9 @@ def find_contamination(
     return union_by_name(hits).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Drop the documents that contain an item. Rows that share an id, or have none, stay or go together."""
     hits = find_contamination(docs, benchmark, shingle_words, threshold)
     if not hits.filter(F.col("doc_id").isNull()).isEmpty():

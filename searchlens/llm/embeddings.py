@@ -157,7 +157,7 @@ def embedding_components(
     tiles = _tiles(materialize(vectors, "vectors"), 1 + lattice.probes)
     found = materialize(map_batches(tiles, compare, "vec_id long, n_links long, root long"), "links")
     roots = component_roots(found.select("vec_id", "root").union(copies), "vec_id")
-    counts = found.select("vec_id", "n_links").union(further).groupBy("vec_id").sum("n_links").toDF("original", "n_links")
+    counts = found.drop("root").union(further).groupBy("vec_id").sum("n_links").toDF("original", "n_links")
     members = rows.join(copies, "vec_id", "left").select("vec_id", F.coalesce("original", "vec_id").alias("original"))
     counted = look_up(members, counts, "original", "left").select("vec_id", F.zeroifnull("n_links").alias("n_links"))
     return with_component(counted, roots, "vec_id").withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -35,7 +35,7 @@ _DOCS_PER_STEP = 256
 
 @dataclass(frozen=True)
 class _Index:
-    """``sizes`` covers the distinct texts. ``sets`` and ``postings`` cover those with a shared shingle in the prefix."""
+    """``sizes`` covers the distinct texts, ``sets`` and ``postings`` those that share a shingle of their prefix."""
 
     copies: DataFrame
     sizes: DataFrame
@@ -54,7 +54,7 @@ def _is_enough(overlap: Column, both_sizes: Column, threshold: Fraction) -> Colu
 
 
 def _rarest_first(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Each document's ``size`` and its ``shared`` shingles by rising frequency. The others come first and never match."""
+    """Each document's ``size`` and ``shared`` shingles by rising frequency. Its own ones come before those."""
 
     def shingle(block: pa.RecordBatch) -> pa.RecordBatch:
         sets = spaced_words(block["text"]).shingles(shingle_words).distinct()

@@ -1,4 +1,4 @@
-"""Locality-sensitive hashing by the E8 lattice, after Jégou et al., "Query-Adaptive Locality Sensitive Hashing" (2008).
+"""Hashing by the E8 lattice, after Jégou et al., "Query-Adaptive Locality Sensitive Hashing" (2008).
 
 E8 is the points of eight whole numbers, or of eight halves, with an even sum. Its cells are rounder than cubes, so
 near vectors share one more often. Each cell touches 240 others, in the directions of the lattice's shortest vectors.

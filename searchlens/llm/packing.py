@@ -113,7 +113,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacit
     spark = docs.sparkSession
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    pieces = materialize(map_text_blocks(texts, lambda block: _cut(block, vocabulary, end_id, capacity), schema), "pieces")
+    pieces = map_text_blocks(texts, lambda block: _cut(block, vocabulary, end_id, capacity), schema)
+    pieces = materialize(pieces, "pieces")
     # There are at most ``capacity`` lengths, and each pattern all but uses up one of them, so both tables are small.
     counts = pieces.groupBy("length").count().toArrow()
     seats = _seats(dict(zip(counts["length"].to_pylist(), counts["count"].to_pylist())), capacity)
@@ -130,7 +131,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacit
 
 
 def build_sequences(pieces: DataFrame, vocabulary: Vocabulary, pad_id: int, capacity: int = 1_024) -> DataFrame:
-    """Join packed pieces into one row per ``sequence_id``, with its ``ids`` and its pieces' ``doc_ids`` and ``lengths``.
+    """Join pieces into one row per ``sequence_id``, with its ``ids`` and its pieces' ``doc_ids`` and ``lengths``.
 
     A sequence is padded to ``capacity``, unless its length is a power of two and so suits a smaller batch shape.
     """

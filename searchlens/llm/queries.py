@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and read them back. A response is measured as read, and a revisit states its original's size."""
+    """Archive all pages and read them back. A response is measured as read, and a revisit by its headers."""
     archives = scratch_folder(spark, "archives")
     warc.write_archives(warc.page_chunks(read_table(spark, folder, "pages"), datetime.now(timezone.utc)), archives)
     is_response = F.col("record_type") == "response"

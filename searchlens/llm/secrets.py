@@ -4,12 +4,13 @@ The trigram index names the documents in which a rule can match, and its pattern
 mandatory trigrams, such as the one for hexadecimal keys, runs on every document.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.functions.arrays import bind, running
 from searchlens.llm.ids import id_bit, id_block, spare_name
 from searchlens.llm.trigrams import candidates, trigram_index, trigram_query
 from searchlens.sources.scratch import materialize
@@ -29,8 +30,10 @@ class Rule:
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -45,21 +48,6 @@ RULES = (
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of a non-empty array of numbers from 0 up. Each pass doubles the reach of the last."""
-
-    def double_reach(so_far: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(so_far, lambda value, place: combine(value, F.zeroifnull(F.get(so_far, place - reach))))
-
-    return _let(values, lambda array: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array)))), array, double_reach))
-
-
 def _spans(text: Column, rule: Rule, position: int) -> Column:
     """Spark gives no offsets of matches, so they are summed from the lengths of the matches and of the gaps."""
     pattern = F.lit(rule.pattern)
@@ -69,7 +57,7 @@ def _spans(text: Column, rule: Rule, position: int) -> Column:
         lambda gap, match: F.length(gap) + F.zeroifnull(F.length(match)),
     )
     spans = F.zip_with(
-        _running(steps, lambda left, right: left + right),
+        running(steps),
         F.regexp_extract_all(text, pattern, rule.group),
         lambda end, secret: F.struct(end - F.length(secret), F.lit(position), end, F.lit(rule.kind)),
     )
@@ -91,7 +79,8 @@ def find_secrets(
     block, bitmaps = spare_name(docs, "_block"), spare_name(docs, "_bitmaps")
     if queries:
         found = candidates(trigram_index(docs) if index is None else index, list(queries.values()))
-        docs = docs.join(materialize(found.toDF(block, bitmaps), "candidates"), id_block("doc_id") == F.col(block), "left")
+        found = materialize(found.toDF(block, bitmaps), "candidates")
+        docs = docs.join(found, id_block("doc_id") == F.col(block), "left")
 
     def is_candidate(rule: Rule) -> Column:
         if rule not in queries:
@@ -117,7 +106,7 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
         tail = F.substring(text, F.element_at(covered, -1) + 1, F.length(text))
         return F.concat_ws("", F.transform(spans, lead_in), tail)
 
-    return _let(_running(spans["end"], F.greatest), rebuild)
+    return bind(running(spans["end"], F.greatest), rebuild)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "<SECRET>") -> DataFrame:

@@ -76,7 +76,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     bits_up_to_own = F.call_function("shiftleft", F.col(bits), (63 - F.pmod("doc_id", F.lit(64))).cast("int"))
     place = {"shard": (F.col(position) % shards).cast("int"), "slot": F.expr(f"{position} div {shards}")}
     return (
-        docs.join(bitmaps.select("block", "bits", "before").toDF(block, bits, before), id_block("doc_id") == F.col(block))
+        docs.join(bitmaps.drop("rows").toDF(block, bits, before), id_block("doc_id") == F.col(block))
         .withColumn(position, position_of(F.col(before) + F.bit_count(bits_up_to_own) - 1))
         .withColumns(place)
         .drop(block, bits, before, position)

@@ -118,7 +118,7 @@ class TokenStore:
         return None
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """For each distinct stored ``doc_id`` of ``wanted``, its packed ``ids`` and the ``start`` of those in the store."""
+        """For each distinct stored ``doc_id`` of ``wanted``, its packed ``ids`` and their ``start`` in the store."""
         keys = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
         by_part = _with_part(keys, len(self.index_slots)).repartition("part").sortWithinPartitions("part")
 

@@ -193,7 +193,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         bias = np.array([0.0, 20.0 if 1 in population else -20.0])
         return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros((1, 2)), bias)
 
-    sample = top_rows(marked, [F.xxhash64("doc_id", F.lit(training.seed))], max(training.max_examples // 2, 1), ["toxic"])
+    draw = F.xxhash64("doc_id", F.lit(training.seed))
+    sample = top_rows(marked, [draw], max(training.max_examples // 2, 1), ["toxic"])
     examples = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id")
     examples = top_rows(spread(examples, "doc_id"), [F.desc("text")], 1, ["doc_id"])
     examples = materialize(examples.select(F.col("doc_id").cast("long"), "toxic", "text"), "examples")

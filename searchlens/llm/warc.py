@@ -80,7 +80,8 @@ def page_chunks(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     )
     size = F.length("payload")
-    digests = payloads.filter(size >= min_revisit_bytes).select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    digests = payloads.filter(size >= min_revisit_bytes).select("page_id", digest)
     revisits = materialize(later_copies(materialize(digests, "digests"), "page_id"), "revisits")
 
     def urn(page_id: str) -> Column:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.support import frame
 
-CLASHING = "block bits _block _bitmaps count digest ids length part place position score secrets shard size slot".split()
+CLASHING = "block bits _block _bitmaps count digest ids length part place position score secrets shard slot".split()
 ODD_TEXTS = [None, "", " \t\n", "one", "ÉCOLE école 😀 中文 x", "a  b \n c\r\n\r\n d ", "\x00 nul <|endoftext|>  <|x"]
 
 

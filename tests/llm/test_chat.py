@@ -43,7 +43,8 @@ def test_windows_fit_the_budget_keep_the_system_turn_and_train_each_answer_once(
 def test_given_and_odd_conversations_are_read_back_whole(spark, small_tables):
     rows = table_rows(small_tables, "conversations", "conv_id", "turn", "role", "text")
     rows += [(-1, n, "assistant", text) for n, text in enumerate([*FORGERIES, *ODD_TEXTS, prose(0, 30_000)])]
-    rows += [(-2, 0, "system", None), (-3, None, "system", "<|x"), (-3, 5, "a b\n<|im_end|>+%", "x"), (-3, 900, None, "y")]
+    rows += [(-2, 0, "system", None), (-3, None, "system", "<|x"), (-3, 5, "a b\n<|im_end|>+%", "x")]
+    rows += [(-3, 900, None, "y")]
     rows += [(None, 0, "user", "b"), (None, 0, "user", "a"), (None, 1, "system", "late"), (-4, 0, "system", "s")]
     rows += [(-4, 1, "assistant", "again")] * 700 + [(-5, n, "assistant", f"{n}") for n in range(2_000)]
     said = defaultdict(list)

@@ -32,7 +32,7 @@ def test_items_of_every_size_are_found_anywhere_in_a_document(spark, index_bytes
     for _, item in items:
         for lead in (0, 3, 15, 31, 6_000):
             quotes = item, item.upper().replace(" ", ",\n"), edited(item, lead, 1), item[: len(item) // 2], item[:-1]
-            rows += [(len(rows) + n, f"{prose(lead + 2, lead)} {quote} {prose(7, lead % 7)}") for n, quote in enumerate(quotes)]
+            rows += enumerate([f"{prose(lead + 2, lead)} {quote} {prose(7, lead % 7)}" for quote in quotes], len(rows))
     rows += [(None, items[3][1]), rows[-5]]
     items += [items[0], (None, items[1][1]), (1, None), (2, ""), (3, "one"), (4, "w1 " * 40)]
     hits = find_contamination(documents(spark, rows), with_clashes(frame(spark, items, ITEMS)), index_bytes=index_bytes)

@@ -51,7 +51,8 @@ def test_links_equal_brute_force_with_crowded_cells_chains_and_copies(spark):
     crowd = at_cosine(random, np.repeat(bases[20:21], 300, axis=0), 0.998)
     vectors = np.concatenate([bases, *chain, crowd, crowd[:40], 3 * bases[30:40], at_cosine(random, bases[40:], 0.979)])
     labels = (random.random(len(vectors)) < 0.15).astype(int)
-    linked = (units(vectors) @ units(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
+    linked = (units(vectors) @ units(vectors).T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     roots = smallest_reachable(range(len(labels)), np.argwhere(linked).tolist())
 
     rows = frame(spark, list(zip(range(len(labels)), vectors.tolist(), labels.tolist())), VECTORS)

@@ -17,6 +17,7 @@ from tests.support import tuples
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP" * 2
+PATTERNS = [RULES[0].pattern, RULES[1].pattern, "ab(cd|e+f|)ghi", "(abc)+x?[yz]w", "a(bcd)*efg"]
 TRICKY = [
     f'😀é Token = "{HEX}" and API_KEY:{ACCESS}',
     "token: secret: abcdefghij, passwd=1234567, password'  =  '12345678'",
@@ -42,7 +43,7 @@ def holds(query: Query | str, text: str) -> bool:
     return (all if query.needs_all else any)(holds(part, text) for part in query.parts)
 
 
-@pytest.mark.parametrize("pattern", [rule.pattern for rule in RULES[:2]] + ["ab(cd|e+f|)ghi", "(abc)+x?[yz]w", "a(bcd)*efg"])
+@pytest.mark.parametrize("pattern", PATTERNS)
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
 @given(st.data())
 def test_every_match_satisfies_its_query(pattern, data):

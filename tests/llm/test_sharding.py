@@ -26,8 +26,8 @@ def test_seeds_give_unrelated_orders():
 def test_files_hold_the_computed_order_whatever_the_partitioning(spark, tmp_path):
     ids = list(range(-300, 3_000, 7))
     docs = documents(spark, [(doc_id, "same") for doc_id in reversed(ids)]).repartition(5)
-    plain_shuffles = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, plain_shuffles):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, unmerged):
         stored = write_shards(docs, str(tmp_path / "out"), shards=3, seed=9, part_rows=50)
     assert sorted(stored.columns) == sorted(docs.columns) and set(tuples(stored, "part", "bits")) == {("mine", "mine")}
     shuffled = [ids[row] for row in Permutation(len(ids), 9).row_at(np.arange(len(ids)))]

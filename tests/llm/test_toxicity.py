@@ -18,7 +18,8 @@ def model(spark):
     chooser = random.Random(0)
     rows = [(n, f"{prose(n, 30, 300)} {chooser.choice(INSULTS) if n % 4 == 0 else ''}") for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (1, None), (2, 7), (None, 1), (999, 1), (400, 0)]
-    return fit_toxicity(documents(spark, [*rows, rows[0], (400, None), (None, "x")]), with_clashes(frame(spark, labels, LABELS)))
+    docs = documents(spark, [*rows, rows[0], (400, None), (None, "x")])
+    return fit_toxicity(docs, with_clashes(frame(spark, labels, LABELS)))
 
 
 def test_unseen_misspellings_are_recognised(model):
@@ -48,7 +49,8 @@ def test_without_examples_nothing_is_toxic(spark):
 
 def test_examples_without_words_teach_only_the_share_of_toxic_texts(spark):
     docs, labels = documents(spark, [(n, None) for n in range(4)]), [(n, int(n == 0)) for n in range(4)]
-    assert fit_toxicity(docs, frame(spark, labels, LABELS)).predict(pa.array(["any"]))[0] == pytest.approx(0.25, abs=0.01)
+    model = fit_toxicity(docs, frame(spark, labels, LABELS))
+    assert model.predict(pa.array(["any"]))[0] == pytest.approx(0.25, abs=0.01)
 
 
 def test_held_out_documents_are_classified_well(spark, medium_tables):

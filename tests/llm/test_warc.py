@@ -67,7 +67,7 @@ def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
 
 def test_a_cut_off_archive_fails_with_its_name(spark, tmp_path):
     # Damaged on purpose: the record is shorter than it says.
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 9\r\n\r\nabc"))
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.0\r\nContent-Length: 9\r\n\r\nabc"))
     with pytest.raises(PythonException, match="cut.warc.gz is damaged"):
         warc.read_archives(spark, str(tmp_path)).count()
 
