@@ -42,7 +42,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return secrets.redact_secrets(docs)
     before = spare_name(docs, "length_before")
     redacted = secrets.redact_secrets(docs.withColumn(before, F.length("text")))
-    return redacted.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text") - F.col(before))).drop(before)
+    change = F.zeroifnull(F.length("text") - F.col(before))
+    return redacted.withColumn("n_chars", F.col("n_chars") + change).drop(before)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
