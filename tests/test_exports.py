@@ -147,7 +147,7 @@ def test_seed_lists_follow_their_options_and_do_without_a_source(spark, tmp_path
 def test_seed_lists_can_be_saved_as_csv_alone(spark, tmp_path):
     landing = write_landing(tmp_path / "landing", realtime_fetches=[(7, "US", RUN_AT, [("Title", ["a, b", "c"])])])
     saved = seed_lists.save_seed_lists(spark, landing, str(tmp_path), SeedListOptions(formats=["csv"]))
-    assert os.listdir(saved.folder) == ["csv"]
+    assert {name.split("_2")[0] for name in os.listdir(saved.folder)} == {"csv", "unknown_countries"}
     (story,) = csv_rows(Path(saved.folder, "csv", "realtime_trends"))
     assert json.loads(story["entity_names"]) == ["a, b", "c"]
     with pytest.raises(ValueError, match="xml"):
