@@ -1,13 +1,15 @@
 """Encode texts with a ``tokenizers`` vocabulary, many times faster than text by text and with the same ids.
 
-Most tokenizers never let a token reach across the space before a word. Texts are therefore cut at those spaces, each
-distinct piece is encoded once per worker, and the ids are put together in numpy.
+Most tokenizers never let a token reach across the space before a word, or from a word into the stop after it. Texts are
+therefore cut at those places, each distinct piece is encoded once per worker, and the ids are put together in numpy.
 """
 
 import os
+import string
 import zlib
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,9 @@ _LONGEST_REMEMBERED = 64
 _PIECES_PER_CALL = 256
 # In UTF-8, white space is a byte up to the space or begins with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = " It's one of the  2024 12 tests,\n \n   isn't it? ΟΔΟΣ é é . . . 中 文\t x = y \n"
+_STOPS = b".,\n"
+_SEPARATOR = " separate"
+_PROBE = " It's one.\nOf\nthe  2024 12 e.g. tests,\n \n   isn't it? ΟΔΟΣ é é . . . 中 文\t x = y \n"
 
 
 @dataclass(frozen=True)
@@ -69,17 +73,23 @@ class _Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._begins_word = np.arange(256) > ord(" ")
         self._begins_word[[*_WIDE_SPACE_LEADS, *(content.encode()[0] for content in added)]] = False
+        self._ends_word = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         probe = " a ".join([_PROBE, *added, _PROBE])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe])).values.tolist() != whole:
-            # This tokenizer looks across spaces, so it gets every text in one piece.
-            self._begins_word[:] = False
+            # This tokenizer looks across words, so it gets every text in one piece.
+            self._begins_word[:] = self._ends_word[:] = False
+            self._known.clear()
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = Ragged.from_binary(texts)
         is_cut = np.zeros(len(raw.values) + 1, bool)
         spaces = np.flatnonzero(raw.values[:-1] == ord(" "))
         is_cut[spaces] = self._begins_word[raw.values[spaces + 1]]
+        for stop in _STOPS:
+            before = np.flatnonzero(raw.values[1:] == stop)
+            is_cut[before + 1] = self._ends_word[raw.values[before]]
         is_cut[raw.offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = Ragged(raw.values, cuts).to_binary().dictionary_encode()
@@ -92,19 +102,36 @@ class _Encoder:
             for _ in range(_REMEMBERED_PIECES // 100):
                 self._known.popitem()
         found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._tokenize([pieces[place].decode() for place in places])):
-                found[place] = ids.tobytes()
-                if len(self._known) < _REMEMBERED_PIECES and len(pieces[place]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[place]] = found[place]
+        in_company, alone = [], []
+        for place in (place for place, ids in enumerate(found) if ids is None):
+            (in_company if self._may_follow_word(pieces[place]) else alone).append(place)
+        for missing, tokenize in ((in_company, self._tokenize_together), (alone, self._tokenize_each)):
+            for start in range(0, len(missing), _PIECES_PER_CALL):
+                places = missing[start : start + _PIECES_PER_CALL]
+                for place, piece, ids in zip(places, pieces[places], tokenize(pieces[places])):
+                    found[place] = ids
+                    if len(self._known) < _REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED:
+                        self._known[piece] = ids
         return Ragged.from_binary(pa.array(found, pa.large_binary()), self.dtype)
 
-    def _tokenize(self, pieces: list[str]) -> Ragged:
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        return Ragged(np.array(encoding.ids, self.dtype), offsets_of(lengths))
+    def _may_follow_word(self, piece: bytes) -> bool:
+        return len(piece) > 1 and piece[0] == ord(" ") and self._begins_word[piece[1]]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _tokenize_each(self, pieces: np.ndarray) -> list[bytes]:
+        return [self._ids(piece).tobytes() for piece in pieces]
+
+    def _tokenize_together(self, pieces: np.ndarray) -> list[bytes]:
+        """One call for many pieces, with a word between them. If a piece has that word's id too, they go one by one."""
+        ids = self._ids(_SEPARATOR.encode().join(pieces))
+        separators = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(separators) != len(pieces) - 1:
+            return self._tokenize_each(pieces)
+        packed, width = ids.tobytes(), self.dtype.itemsize
+        bounds = [-width, *(separators * width).tolist(), len(packed)]
+        return [packed[start + width : end] for start, end in pairwise(bounds)]
 
 
 @lru_cache(maxsize=2)

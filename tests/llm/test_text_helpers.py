@@ -11,7 +11,7 @@ from searchlens.llm.tokens import Vocabulary
 from searchlens.llm.words import Words, bare_words, spaced_words
 from tests.llm.support import library_ids
 
-_FRAGMENTS = [*"aZ7 \t\n\r\x0b\x00\x1f.'<é😀中  　́\u0085Σ—", "  ", " the", "'s", "<|endoftext|>"]
+_FRAGMENTS = [*"aZ7 \t\n\r\x0b\x00\x1f.'<é😀中  　́\u0085Σ—", "  ", " the", " separate", ",", "'s", "<|endoftext|>"]
 texts = st.lists(st.none() | st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=6)
 many_examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
