@@ -19,7 +19,7 @@ from searchlens.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 20_000
 
 _shipped_to = weakref.WeakSet()
@@ -58,6 +58,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Batches:
             rows = min(max(fitting, 1), BLOCK_ROWS)
             yield batch.slice(start, rows)
             start += rows
+            # Workers outlive their tasks, and Arrow would keep for good what the largest step once needed.
+            pa.default_memory_pool().release_unused()
 
 
 def map_text_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

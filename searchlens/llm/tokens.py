@@ -14,15 +14,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from searchlens.llm.ragged import Ragged, offsets_of
+from searchlens.llm.ragged import Ragged
 
 _REMEMBERED_PIECES = 650_000
 _LONGEST_REMEMBERED = 64
 _PIECES_PER_CALL = 256
+_NOTHING_KNOWN = pa.record_batch({"piece": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 # In UTF-8, white space is a byte up to the space or begins with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STOPS = b".,\n"
@@ -68,7 +70,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self.size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
+        self._known = _NOTHING_KNOWN
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._begins_word = np.arange(256) > ord(" ")
@@ -80,7 +82,7 @@ class _Encoder:
         if self.encode(pa.array([probe])).values.tolist() != whole:
             # This tokenizer looks across words, so it gets every text in one piece.
             self._begins_word[:] = self._ends_word[:] = False
-            self._known.clear()
+            self._known = _NOTHING_KNOWN
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = Ragged.from_binary(texts)
@@ -93,26 +95,31 @@ class _Encoder:
         is_cut[raw.offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = Ragged(raw.values, cuts).to_binary().dictionary_encode()
-        table = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))
+        table = self._look_up(pieces.dictionary)
         return Ragged(pieces.indices.to_numpy(), np.searchsorted(cuts, raw.offsets)).expand(table)
 
-    def _look_up(self, pieces: np.ndarray) -> Ragged:
-        if len(self._known) >= _REMEMBERED_PIECES:
-            # Frequent words show up early, so the latest arrivals make room.
-            for _ in range(_REMEMBERED_PIECES // 100):
-                self._known.popitem()
-        found = list(map(self._known.get, pieces))
-        in_company, alone = [], []
-        for place in (place for place, ids in enumerate(found) if ids is None):
-            (in_company if self._may_follow_word(pieces[place]) else alone).append(place)
-        for missing, tokenize in ((in_company, self._tokenize_together), (alone, self._tokenize_each)):
-            for start in range(0, len(missing), _PIECES_PER_CALL):
-                places = missing[start : start + _PIECES_PER_CALL]
-                for place, piece, ids in zip(places, pieces[places], tokenize(pieces[places])):
-                    found[place] = ids
-                    if len(self._known) < _REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED:
-                        self._known[piece] = ids
-        return Ragged.from_binary(pa.array(found, pa.large_binary()), self.dtype)
+    def _look_up(self, pieces: pa.Array) -> Ragged:
+        """The ids of distinct pieces. Known ones are held in Arrow arrays, a fifth of the size of a dictionary."""
+        matches = pc.index_in(self._known["piece"], pieces).fill_null(-1).to_numpy()
+        rows = np.full(len(pieces), -1)
+        rows[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._known) + np.arange(len(missing))
+        unknown = pieces.take(missing)
+        steps = (unknown[start : start + _PIECES_PER_CALL] for start in range(0, len(unknown), _PIECES_PER_CALL))
+        new = pa.concat_batches([_NOTHING_KNOWN, *map(self._tokenize, steps)])
+        ids = pa.concat_arrays([self._known["ids"], new["ids"]]).take(rows)
+        # Frequent words show up early, so the latest arrivals make room.
+        short = new.filter(pc.less_equal(pc.binary_length(new["piece"]), _LONGEST_REMEMBERED))
+        self._known = pa.concat_batches([self._known[:_REMEMBERED_PIECES], short])
+        return Ragged.from_binary(ids, self.dtype)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.RecordBatch:
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        words = list(filter(self._may_follow_word, texts))
+        found = dict(zip(words, self._tokenize_together(words)))
+        ids = [found.get(text) or self._ids(text).tobytes() for text in texts]
+        return pa.record_batch({"piece": pieces, "ids": pa.array(ids, pa.binary())})
 
     def _may_follow_word(self, piece: bytes) -> bool:
         return len(piece) > 1 and piece[0] == ord(" ") and self._begins_word[piece[1]]
@@ -120,15 +127,12 @@ class _Encoder:
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self.dtype)
 
-    def _tokenize_each(self, pieces: np.ndarray) -> list[bytes]:
-        return [self._ids(piece).tobytes() for piece in pieces]
-
-    def _tokenize_together(self, pieces: np.ndarray) -> list[bytes]:
+    def _tokenize_together(self, pieces: list[bytes]) -> list[bytes]:
         """One call for many pieces, with a word between them. If a piece has that word's id too, they go one by one."""
         ids = self._ids(_SEPARATOR.encode().join(pieces))
         separators = np.flatnonzero(np.isin(ids, self._separator))
         if len(self._separator) != 1 or len(separators) != len(pieces) - 1:
-            return self._tokenize_each(pieces)
+            return [self._ids(piece).tobytes() for piece in pieces]
         packed, width = ids.tobytes(), self.dtype.itemsize
         bounds = [-width, *(separators * width).tolist(), len(packed)]
         return [packed[start + width : end] for start, end in pairwise(bounds)]
