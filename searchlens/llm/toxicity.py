@@ -194,8 +194,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         return ToxicityModel(np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros((1, 2)), bias)
 
     draw = F.xxhash64("doc_id", F.lit(training.seed))
-    sample = top_rows(marked, [draw], max(training.max_examples // 2, 1), ["toxic"])
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id")
+    per_class = max(training.max_examples // 2, 1)
+    clean, toxic = (marked.filter(F.col("toxic") == label).orderBy(draw).limit(per_class) for label in (0, 1))
+    examples = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     examples = top_rows(spread(examples, "doc_id"), [F.desc("text")], 1, ["doc_id"])
     examples = materialize(examples.select(F.col("doc_id").cast("long"), "toxic", "text"), "examples")
     buckets, evidence = _telling_subwords(examples, training.max_subwords)
