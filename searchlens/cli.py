@@ -303,7 +303,7 @@ def _parser() -> argparse.ArgumentParser:
             epilog=_list_analyses() if run is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, files=None, output=None)
         for option in (*options, "--reports"):
             if option == _LANDING_OR_FILES:
                 either = command.add_mutually_exclusive_group(required=True)
@@ -323,7 +323,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = get_session()
-    beside_output = f"{args.output.rstrip('/')}_reports" if getattr(args, "output", None) else None
+    beside_output = f"{args.output.rstrip('/')}_reports" if args.output else None
     configured = spark.conf.get(REPORTS_SETTING, "")
     spark.conf.set(REPORTS_SETTING, args.reports or configured or beside_output or "")
     try:
