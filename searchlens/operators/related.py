@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import normalize_term, words
@@ -99,34 +99,22 @@ def validated_opportunities(
     )
 
 
-def product_attributes(lists: DataFrame, patterns: Mapping[str, str] = ATTRIBUTE_PATTERNS) -> DataFrame:
-    """Mine each keyword's current top searches for the sizes, materials and uses that buyers expect.
-
-    A search counts if it names the product, taken to be the keyword's last word. The keyword's own words are no
-    attributes, so "wool socks large" yields only "large". ``score`` adds the values of the searches over all geos,
-    and ``share`` and ``rank`` compare it with the keyword's other attributes of the same type.
-    """
+def _modifiers(lists: DataFrame) -> DataFrame:
+    """The current top searches that name their keyword's product, with the words that they add to it."""
     own_words, query_words = F.col("own_words"), F.col("query_words")
     other_words = F.filter(query_words, lambda word: ~F.array_contains(own_words, word))
-    modifiers = (
+    return (
         current_queries(lists)
         .filter(F.col("kind") == "top")
         .withColumns({"own_words": words("keyword"), "query_words": words("query")})
         .filter(F.array_contains(query_words, F.try_element_at(own_words, F.lit(-1))))
-        .withColumn("modifier", F.array_join(other_words, " "))
+        .select(*SERIES_KEY, "query", "value", F.array_join(other_words, " ").alias("modifier"))
     )
-    phrases = [
-        F.struct(
-            F.lit(kind).alias("attribute_type"),
-            F.regexp_extract_all("modifier", F.lit(rf"(?U)(?<!\w)(?:{pattern})(?!\w)"), 0).alias("phrases"),
-        )
-        for kind, pattern in patterns.items()
-    ]
-    scored = (
-        modifiers.select(*SERIES_KEY, "value", F.inline(F.array(*phrases)))
-        .withColumn("attribute", F.explode(F.array_distinct("phrases")))
-        .groupBy("keyword", "attribute_type", "attribute")
-        .agg(F.count("*").alias("mentions"), F.coalesce(F.sum("value"), F.lit(0)).alias("score"))
+
+
+def _rank_attributes(mentions: DataFrame) -> DataFrame:
+    scored = mentions.groupBy("keyword", "attribute_type", "attribute").agg(
+        F.count("*").alias("mentions"), F.coalesce(F.sum("value"), F.lit(0)).alias("score")
     )
     same_type = Window.partitionBy("keyword", "attribute_type")
     return scored.withColumns(
@@ -135,3 +123,54 @@ def product_attributes(lists: DataFrame, patterns: Mapping[str, str] = ATTRIBUTE
             "rank": F.rank().over(same_type.orderBy(F.desc("score"))),
         }
     )
+
+
+def product_attributes(lists: DataFrame, patterns: Mapping[str, str] = ATTRIBUTE_PATTERNS) -> DataFrame:
+    """Mine each keyword's current top searches for the sizes, materials and uses that buyers expect.
+
+    A search counts if it names the product, taken to be the keyword's last word. The keyword's own words are no
+    attributes, so "wool socks large" yields only "large". ``score`` adds the values of the searches over all geos,
+    and ``share`` and ``rank`` compare it with the keyword's other attributes of the same type.
+    """
+    phrases = [
+        F.struct(
+            F.lit(kind).alias("attribute_type"),
+            F.regexp_extract_all("modifier", F.lit(rf"(?U)(?<!\w)(?:{pattern})(?!\w)"), 0).alias("phrases"),
+        )
+        for kind, pattern in patterns.items()
+    ]
+    by_type = _modifiers(lists).select("keyword", "value", F.inline(F.array(*phrases)))
+    return _rank_attributes(by_type.withColumn("attribute", F.explode(F.array_distinct("phrases"))))
+
+
+def _phrase_words(text: str) -> Column:
+    """Lower-case words without punctuation. A number keeps its decimals and its inch or percent sign."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r'(?U)\d+(?:[.,]\d+)*(?:["%]|\w*)|\w+'), 0)
+
+
+def listed_attributes(lists: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Like ``product_attributes``, for the phrases of a hand-kept vocabulary (``attribute_type``, ``phrase``).
+
+    Phrases match as whole words, whatever their case and punctuation, and those without a word match nothing. One that
+    only occurs inside a longer match does not count, as "steel" in "stainless steel". A phrase that is listed under
+    two types counts for both. The vocabulary is joined on the phrase, so it may be of any size.
+    """
+    attribute = F.array_join(_phrase_words("phrase"), " ").alias("attribute")
+    phrases = vocabulary.select(normalize_term("attribute_type").alias("attribute_type"), attribute).distinct()
+    longest = vocabulary.agg(F.max(F.array_size(_phrase_words("phrase")))).first()[0] or 1
+
+    start, end, search = F.col("start"), F.col("end"), [*SERIES_KEY, "query"]
+    by_start = Window.partitionBy(*search).orderBy("start")
+    reach, earlier_reach = (F.max(end).over(by_start.rangeBetween(Window.unboundedPreceding, last)) for last in (0, -1))
+    return _rank_attributes(
+        _modifiers(lists)
+        .withColumn("words", _phrase_words("modifier"))
+        .select(*search, "value", "words", F.posexplode("words").alias("start", "word"))
+        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, F.size("words")))))
+        .withColumn("attribute", F.array_join(F.slice("words", start + 1, end - start), " "))
+        .join(phrases, "attribute")
+        .withColumn("is_outermost", (end == reach) & (end > F.zeroifnull(earlier_reach)))
+        .filter("is_outermost")
+        .select(*search, "value", "attribute_type", "attribute")
+        .distinct()
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import companies, daily, discovery, enrichment, graph, places, related
 from searchlens.plans.bundles import build_bundles, build_company_snapshot
-from searchlens.queries.series import YEAR_END, fad_spikes, clean_points
+from searchlens.queries.series import YEAR_END, clean_points, fad_spikes
 from searchlens.reporting import report
 from searchlens.sources.landing import read_landed
 from searchlens.sources.snapshots import read_trends
@@ -83,6 +83,11 @@ def product_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return related.product_attributes(_lists(spark, folder))
 
 
+def listed_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of the hand-kept attribute vocabulary that people search for with each keyword, ranked by type."""
+    return related.listed_attributes(_lists(spark, folder), read_landed(spark, folder, "attribute_vocabulary"))
+
+
 def related_query_reach(spark: SparkSession, folder: str) -> DataFrame:
     """The terms that chains of related searches lead to from the company keywords."""
     return graph.related_query_reach(_lists(spark, folder), read_landed(spark, folder, "company_profiles"))

@@ -32,6 +32,7 @@ LANDED = {
     "company_profiles": "company string, category string, keyword string",
     "series_reviews": "review_id bigint, keyword string, geo string, label string, reviewed_at timestamp",
     "countries": "country_name string, geo string, country_code string, compared boolean",
+    "attribute_vocabulary": "attribute_type string, phrase string",
 }
 
 SERIES_KEY = ("keyword", "geo")

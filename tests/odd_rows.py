@@ -162,4 +162,5 @@ ODD_ROWS = {
     ],
     "series_reviews": [(ID, None, None, "fad", NEW), (ID + 1, "Constant", None, "steady", NEW)],
     "countries": [("Second Name", "NA", "second_name", True)],
+    "attribute_vocabulary": [("size", None), ("size", " - "), ("Size", "LARGE "), ("use_case", "large")],
 }

@@ -83,6 +83,34 @@ def test_attributes_come_from_current_top_searches_about_the_product(spark):
     ]
 
 
+def test_listed_phrases_match_as_whole_words_and_the_longest_wins(spark):
+    vocabulary = [
+        *(("material", phrase) for phrase in (" steel", "Stainless Steel", "stainless", "tin", "хлопок", None, " - ")),
+        *(("size", phrase) for phrase in ("set of 4", "set-of-4", "set of 40", "1.5 l", "5 l", '12" SIZE')),
+        ("Material", "STEEL"),
+        ("use_case", "set of 4"),
+    ]
+    top = [
+        ("Stainless-Steel kettle", 60),
+        ("steel kettle, steel lid kettle", 20),
+        ("tiny kettle 1.5 L", 30),
+        ("kettle (set of 4)", 10),
+        ('kettle 12" size хлопок', None),
+        ("steel pan", 90),
+        ("kettle", 90),
+    ]
+    lists = landed(spark, "related_lists", [(1, NOW, None, "Kettle", top, [("tin kettle", 900)])] * 2)
+    assert tuples(related.listed_attributes(lists, landed(spark, "attribute_vocabulary", vocabulary))) == [
+        ("kettle", "material", "stainless steel", 1, 60, 0.75, 1),
+        ("kettle", "material", "steel", 1, 20, 0.25, 2),
+        ("kettle", "material", "хлопок", 1, 0, 0.0, 3),
+        ("kettle", "size", "1.5 l", 1, 30, 0.75, 1),
+        ("kettle", "size", '12" size', 1, 0, 0.0, 3),
+        ("kettle", "size", "set of 4", 1, 10, 0.25, 2),
+        ("kettle", "use_case", "set of 4", 1, 10, 1.0, 1),
+    ]
+
+
 def test_reach_follows_long_chains_and_cycles_and_prefers_the_least_seed(spark):
     chain = [(f"t{step}", f"t{step + 1}") for step in range(1, 14)]
     lists = link_lists(spark, [("b", "t1"), ("a", "T1 "), ("t9", "a"), ("t3", "t3"), ("upstream", "a"), *chain])

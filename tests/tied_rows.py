@@ -103,4 +103,5 @@ def tied_rows(seed: int) -> dict[str, list[tuple]]:
             (index, maybe(*TERMS), maybe(*GEOS), maybe("fad", "low"), run_time()) for index in range(30)
         ],
         "countries": COUNTRIES,
+        "attribute_vocabulary": [(kind, word) for kind in "ab" for term in TERMS for word in term.split()],
     }
