@@ -10,7 +10,7 @@ a target exactly once.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -23,6 +23,7 @@ from searchlens.llm.ragged import offsets_of
 from searchlens.llm.tasks import Batches, batched_rows, map_batches, text_blocks
 from searchlens.llm.tokens import Vocabulary
 from searchlens.operators.joins import join_null_safe, spread
+from searchlens.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -102,40 +103,51 @@ def _render(repeated: list[_Turn], new: list[_Turn], budget: Budget) -> dict:
 
 def _section_windows(rows: Iterator[dict], budget: Budget) -> Iterator[dict]:
     """Turn numbers may repeat without bound, so even a section is taken in portions."""
-    turns = []
-    while portion := list(islice(rows, budget.section_turns + budget.history_turns)):
-        system = [portion[0]["system"]] if portion[0]["system"].body is not None else []
-        opens_with_system = bool(system) and portion[0]["is_first_section"] and not turns
+    head = next(rows)
+    opens_with_system = head["section"] == 0 and head["turn"].header == "system\n"
+    system = [head["turn"]] if opens_with_system or head["is_retained"] else []
+    rows, turns = rows if system else chain([head], rows), []
+    while (portion := list(islice(rows, budget.section_turns + budget.history_turns))) or opens_with_system:
         turns = turns[max(len(turns) - budget.history_turns, 0) :]
         first = len(turns) + sum(row["is_history"] for row in portion)
-        turns += [row["turn"] for row in portion[opens_with_system:]]
+        turns += [row["turn"] for row in portion]
         room = budget.tokens - sum(len(turn.ids) for turn in system)
         spans = list(choose_spans([len(turn.ids) for turn in turns], first, room, budget))
         if opens_with_system:
             yield _render([], system + turns[: spans.pop(0)[2] if spans else 0], budget)
+            opens_with_system = False
         for history, start, end in spans:
             yield _render(system + turns[history:start], turns[start:end], budget)
 
 
+def _with_first_turn(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Add ``first_turn`` where a conversation may outgrow one section. These are few, so the join seldom moves text."""
+    extents = turns.groupBy("conv_id").agg(F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"))
+    may_outgrow = (F.col("first_turn") < 0) | (F.col("last_turn") >= budget.section_turns - budget.history_turns)
+    long = materialize(extents.filter(may_outgrow).drop("last_turn"), "conversations")
+    return join_null_safe(turns, long, ["conv_id"], "left")
+
+
+def _retained_turns(sections: DataFrame) -> DataFrame:
+    """One copy of a conversation's opening system turn for each of its later sections."""
+    earliest = F.col("first_turn").isNotNull() & F.coalesce(F.col("turn") == F.col("first_turn"), F.lit(True))
+    openings = sections.filter(earliest).groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text")).alias("turn"))
+    systems = openings.select("conv_id", "turn.*").filter(F.col("role") == "system")
+    return join_null_safe(sections.filter("section > 0").select("conv_id", "section").distinct(), systems, ["conv_id"])
+
+
 def _sections(conversations: DataFrame, budget: Budget) -> DataFrame:
-    """Escaped turns in order, each section with the system text and with the last turns of the section before it."""
+    """Escaped turns in order. A later section begins with the system turn and the last turns of the one before it."""
     turns = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").fillna("")
-    opening = F.min(F.struct("turn", "role", F.when(F.col("role") == "system", F.col("text")).alias("system")))
-    turns = join_null_safe(turns, turns.groupBy("conv_id").agg(opening.alias("opening")), ["conv_id"])
-
-    number = F.greatest(F.col("turn") - F.zeroifnull("opening.turn"), F.lit(0))
+    number = F.greatest(F.col("turn") - F.zeroifnull("first_turn"), F.lit(0))
     own, next_ = (F.floor((number + ahead) / budget.section_turns) for ahead in (0, budget.history_turns))
-    sections = turns.withColumn("section", F.explode(F.sequence(own, next_)))
-    ordered = spread(sections, "conv_id", "section").sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-    return ordered.select(
-        "conv_id",
-        "section",
-        (F.col("section") == 0).alias("is_first_section"),
-        (F.col("section") != own).alias("is_history"),
-        F.concat(F.url_encode("role"), F.lit("\n")).alias("header"),
-        escape(F.col("text")).alias("text"),
-        escape(F.col("opening.system")).alias("system"),
-    )
+    sections = _with_first_turn(turns, budget).withColumn("section", F.explode(F.sequence(own, next_)))
+    retained = _retained_turns(sections).withColumn("is_retained", F.lit(True))
+    rows = sections.withColumn("is_history", F.col("section") != own).unionByName(retained, allowMissingColumns=True)
+    order = ["conv_id", "section", F.desc("is_retained"), "turn", "role", "text"]
+    ordered = spread(rows, "conv_id", "section").sortWithinPartitions(*order)
+    header, text = F.concat(F.url_encode("role"), F.lit("\n")).alias("header"), escape(F.col("text")).alias("text")
+    return ordered.select("conv_id", "section", "is_retained", "is_history", header, text)
 
 
 def escape(text: Column) -> Column:
@@ -164,11 +176,8 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
     def encoded_rows(batches: Batches) -> Iterator[dict]:
         for block in text_blocks(batches):
             turns = _encode(block["header"], block["text"], vocabulary)
-            texts = block["system"].dictionary_encode("encode")
-            systems = list(_encode(pa.repeat("system\n", len(texts.dictionary)), texts.dictionary, vocabulary))
-            rows = block.drop_columns(["header", "text", "system"]).to_pylist()
-            for row, turn, system in zip(rows, turns, texts.indices.to_pylist()):
-                yield row | {"turn": turn, "system": systems[system]}
+            for row, turn in zip(block.drop_columns(["header", "text"]).to_pylist(), turns):
+                yield row | {"turn": turn}
 
     def windows(batches: Batches) -> Iterator[dict]:
         for (conv_id, section), rows in groupby(encoded_rows(batches), itemgetter("conv_id", "section")):

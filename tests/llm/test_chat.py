@@ -3,11 +3,13 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
 from searchlens.llm.chat import Budget, choose_spans, format_conversations, read_windows
 from searchlens.llm.queries import chat_digests
 from searchlens.llm.tokens import Vocabulary
-from tests.llm.support import ODD_TEXTS, library_tokenizer, prose, table_rows, with_clashes
-from tests.support import frame, tuples
+from tests.llm.support import ODD_TEXTS, library_tokenizer, physical_plan, prose, table_rows, with_clashes
+from tests.support import frame, settings, tuples
 
 NAME = "byte_bpe_50k.json"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -62,3 +64,23 @@ def test_given_and_odd_conversations_are_read_back_whole(spark, small_tables):
 
 def test_no_turns_give_no_windows(spark):
     assert chat_digests(frame(spark, [], TURNS)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_later_sections_retain_only_an_opening_system_turn(spark, broadcast_bytes):
+    openings = {1: (-40, "system"), 2: (None, "system"), None: (0, "system"), 3: (0, "user")}
+    rows = [(conv_id, turn, role, f"rules {conv_id}") for conv_id, (turn, role) in openings.items()]
+    rows += [(conv_id, n, "assistant", f"{n} ") for conv_id in openings for n in range(2, 30)] + [(3, 1, "system", "x")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        formatted = format_conversations(frame(spark, rows, TURNS), Vocabulary.load(NAME), Budget(section_turns=8))
+        windows = tuples(read_windows(formatted), "conv_id", "section", "text", "loss_text")
+    for conv_id, (_, role) in openings.items():
+        texts, targets = zip(*(window[2:] for window in windows if window[0] == conv_id))
+        assert len(texts) >= 4 and "".join(targets) == "".join(f"{n} " for n in range(2, 30))
+        assert {text.startswith(f"<|im_start|>system\nrules {conv_id}<") for text in texts} == {role == "system"}
+
+
+def test_short_conversations_are_shuffled_only_to_be_put_in_order(spark, small_tables):
+    conversations = spark.read.parquet(f"{small_tables}/conversations.parquet")
+    plan = physical_plan(format_conversations(conversations, Vocabulary.load(NAME)))
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftOuter" in line]
