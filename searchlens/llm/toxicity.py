@@ -6,6 +6,7 @@ never saw still shares most of its n-grams, and so its vector, with the word tha
 
 Toxic words are a small share of a toxic text. To learn them from few labels, only the subwords whose frequency
 differs clearly between the classes get a vector, and each learns at the pace of that evidence. The rest count as zero.
+Every mean also takes in a few zero vectors, so that one chance n-gram cannot condemn a text of a handful of words.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from searchlens.sources.scratch import materialize
 _GRAM_LENGTHS = range(3, 8)
 _BUCKET_BITS = 22
 _STANDARD_ERRORS = 2.5
+_NEUTRAL_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Training:
     dimensions: int = 16
     steps: int = 300
     learning_rate: float = 0.05
-    decay: float = 1e-4
+    decay: float = 1e-5
     seed: int = 0
 
 
@@ -100,7 +102,7 @@ class ToxicityModel:
         margins[self.buckets] = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
         found = _subwords(texts)
         by_word = np.bincount(found.words, margins[found.buckets], found.word_count)
-        means = found.texts.look_up(by_word).sums() / np.maximum(found.texts.lengths, 1)
+        means = found.texts.look_up(by_word).sums() / (found.texts.lengths + _NEUTRAL_WORDS)
         return _softmax(np.stack([np.zeros_like(means), means], axis=1) + self.bias)[:, 1]
 
 
@@ -145,7 +147,7 @@ def _bags(block: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
     bounds = runs(entries)
     texts, subwords = entries[bounds[:-1]] >> 32, entries[bounds[:-1]].astype(np.int32)
     offsets = np.searchsorted(texts, np.arange(block.num_rows + 1))
-    shares = (np.diff(bounds) / found.texts.lengths[texts]).astype(np.float32)
+    shares = (np.diff(bounds) / (found.texts.lengths[texts] + _NEUTRAL_WORDS)).astype(np.float32)
     bags = {"subwords": Ragged(subwords, offsets).to_lists(), "shares": Ragged(shares, offsets).to_lists()}
     return pa.record_batch({"doc_id": block["doc_id"], "toxic": block["toxic"]} | bags)
 
