@@ -9,11 +9,12 @@ differs clearly between the classes get a vector, and each learns at the pace of
 Every mean also takes in a few zero vectors, so that one chance n-gram cannot condemn a text of a handful of words.
 """
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.hashing import GOLDEN, mix
@@ -23,12 +24,14 @@ from searchlens.llm.tasks import map_text_blocks, ship_library, text_blocks
 from searchlens.llm.words import bare_words
 from searchlens.operators.joins import spread
 from searchlens.operators.ranking import top_rows
+from searchlens.sources import files
 from searchlens.sources.scratch import materialize
 
 _GRAM_LENGTHS = range(3, 8)
 _BUCKET_BITS = 22
 _STANDARD_ERRORS = 2.5
 _NEUTRAL_WORDS = 32
+_MODEL_FILE = "toxicity.npz"
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,17 @@ class ToxicityModel:
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Read the model that ``save`` put in a folder."""
+        return cls(**np.load(io.BytesIO(files.read_file(spark, files.join(folder, _MODEL_FILE)))))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, to score other corpora without labels. A model that is already there is not replaced."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        files.create_file(spark, folder, _MODEL_FILE, content.getvalue())
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic. The layer is linear, so it is applied before the averaging."""
         margins = np.zeros(1 << _BUCKET_BITS, np.float32)
