@@ -1,23 +1,33 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 
 Toxic documents go first, then all but one of each group of near duplicates, then those that quote the benchmark.
-Secrets in the rest are redacted, and the result is tokenised and packed. Each stage's output is written to the
-shared scratch folder and read again, so a lost executor never costs more than the stage at hand.
+Secrets in the rest are redacted, and the result is tokenised and packed. Each stage's output is written to shared
+storage and read again, so a lost executor never costs more than the stage at hand. The command keeps these outputs,
+goes on from the last of them when it is run again, and ends with the padded ``sequences``.
 
 All stages but the last return their input's columns. A null or empty text passes through them and is packed as the end
 id alone. The second stage leaves one row per id and none without an id. An empty corpus gives an empty result.
 """
 
 import argparse
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import decontamination, jaccard, secrets, toxicity
+from searchlens.llm import decontamination, jaccard, packing, secrets, toxicity
 from searchlens.llm.ids import spare_name
 from searchlens.llm.queries import checksummed_pieces, is_held_out, read_table
+from searchlens.llm.tokens import Vocabulary
+from searchlens.reporting import log
 from searchlens.session import get_session
-from searchlens.sources.scratch import materialize
+from searchlens.sources import files
+from searchlens.sources.scratch import scratch_folder
+
+_ORIGIN = "_corpus"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,17 +70,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder that also holds ``labels`` and ``benchmark``."""
-    docs = read_table(spark, sf_dir, "documents")
+def _claim(spark: SparkSession, folder: str, corpus: str) -> None:
+    """Note which corpus a folder belongs to, and refuse one that holds anything else."""
+    origin, names = files.qualified(spark, corpus).encode(), files.list_names(spark, folder)
+    if not names:
+        files.create_file(spark, folder, _ORIGIN, origin)
+    elif _ORIGIN not in names or files.read_file(spark, files.join(folder, _ORIGIN)) != origin:
+        raise FileExistsError(f"{folder} holds something other than the stages of {corpus}.")
+
+
+def _stored_once(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Read a table of a folder, computing it first if it is missing. It gets its name only when it is complete."""
+    path = files.join(folder, name)
+    if not files.exists(spark, path):
+        draft = files.join(folder, f"draft-{name}-{uuid.uuid4().hex}")
+        compute().write.parquet(draft)
+        files.move(spark, draft, path)
+    stored = spark.read.parquet(path)
+    log.info("%s: %d rows in %s", name, stored.count(), path)
+    return stored
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder that also holds ``labels`` and ``benchmark``.
+
+    Each stage's rows are kept under its name in ``output``, by default a scratch folder. Stages that are there already
+    are not run again, so a corpus that has changed needs a new ``output``.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark, "pipeline")
+    _claim(spark, output, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = _stored_once(spark, output, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder still lacks, and join the pieces into sequences."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(get_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)
+    parser.add_argument("output", help="a new folder, or that of an interrupted run")
+    arguments = parser.parse_args(argv)
+    spark = get_session("corpus-pipeline")
+    pieces = run(spark, arguments.corpus, arguments.output)
+    sequences = partial(packing.build_sequences, pieces, Vocabulary.load("byte_bpe_50k.json"), pad_id=0)
+    _stored_once(spark, arguments.output, "sequences", sequences)
+
+
+if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    main()
