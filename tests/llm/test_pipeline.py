@@ -1,4 +1,8 @@
+from unittest import mock
+
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,3 +53,25 @@ def test_redaction_keeps_the_columns_and_corrects_the_length(spark):
 
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_an_interrupted_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    corpus, output = write_corpus(spark, tmp_path / "corpus", [(1, "one"), (2, "two")], [], []), str(tmp_path / "out")
+    first = mock.Mock(side_effect=lambda spark, docs, folder: docs.filter("doc_id = 2"))
+
+    def fails_while_writing(spark, docs, folder):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda _: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("packing", fails_while_writing)])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.main([corpus, output])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("packing", corpus_pipeline.pack)])
+    corpus_pipeline.main([corpus, output])
+    assert first.call_count == 1
+    assert tuples(spark.read.parquet(f"{output}/sequences"), "doc_ids", "n_tokens") == [([2], 2)]
+
+    other = write_corpus(spark, tmp_path / "other", [], [], [])
+    for taken in (output, corpus):
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.run(spark, other, taken)
