@@ -38,6 +38,7 @@ WINDOWS = pa.schema(
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "over_budget": pa.bool_(),
+        "is_long": pa.bool_(),
     }
 )
 
@@ -133,7 +134,8 @@ def _retained_turns(sections: DataFrame) -> DataFrame:
     earliest = F.col("first_turn").isNotNull() & F.coalesce(F.col("turn") == F.col("first_turn"), F.lit(True))
     openings = sections.filter(earliest).groupBy("conv_id").agg(F.min(F.struct("turn", "role", "text")).alias("turn"))
     systems = openings.select("conv_id", "turn.*").filter(F.col("role") == "system")
-    return join_null_safe(sections.filter("section > 0").select("conv_id", "section").distinct(), systems, ["conv_id"])
+    later = sections.filter("section > 0").select("conv_id", "first_turn", "section").distinct()
+    return join_null_safe(later, systems, ["conv_id"])
 
 
 def _sections(conversations: DataFrame, budget: Budget) -> DataFrame:
@@ -147,7 +149,8 @@ def _sections(conversations: DataFrame, budget: Budget) -> DataFrame:
     order = ["conv_id", "section", F.desc("is_retained"), "turn", "role", "text"]
     ordered = spread(rows, "conv_id", "section").sortWithinPartitions(*order)
     header, text = F.concat(F.url_encode("role"), F.lit("\n")).alias("header"), escape(F.col("text")).alias("text")
-    return ordered.select("conv_id", "section", "is_retained", "is_history", header, text)
+    is_long = F.col("first_turn").isNotNull().alias("is_long")
+    return ordered.select("conv_id", "section", is_long, "is_retained", "is_history", header, text)
 
 
 def escape(text: Column) -> Column:
@@ -165,7 +168,8 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
 
     ``loss_spans`` are the code points of the target texts. ``loss_mask`` marks their ids and those that close the
     turn, which teach the model to stop. A turn that does not fit beside the system turn is never cut: it gets a
-    window of its own, which is ``over_budget``.
+    window of its own, which is ``over_budget``. Unless a conversation ``is_long``, all its windows follow each other
+    in one partition.
 
     A null role or text is empty, and a null turn comes first. Rows with the same turn all stay, ordered by role and
     text. Rows without a ``conv_id`` form one conversation. A system turn is retained only if it is the first.
@@ -180,9 +184,10 @@ def format_conversations(conversations: DataFrame, vocabulary: Vocabulary, budge
                 yield row | {"turn": turn}
 
     def windows(batches: Batches) -> Iterator[dict]:
-        for (conv_id, section), rows in groupby(encoded_rows(batches), itemgetter("conv_id", "section")):
+        sections = groupby(encoded_rows(batches), itemgetter("conv_id", "section", "is_long"))
+        for (conv_id, section, is_long), rows in sections:
             for number, window in enumerate(_section_windows(rows, budget)):
-                yield window | {"conv_id": conv_id, "section": section, "window": number}
+                yield window | {"conv_id": conv_id, "section": section, "window": number, "is_long": is_long}
 
     def format_batches(batches: Batches) -> Batches:
         return batched_rows(windows(batches), WINDOWS, lambda window: len(window["text"]))

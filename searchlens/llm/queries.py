@@ -29,6 +29,9 @@ _CHAT_DIGESTS = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_CHAT_TEXTS = pa.schema(
+    {"is_long": pa.bool_(), "section": pa.int64(), "window": pa.int64(), "turns": pa.string(), "loss_text": pa.string()}
+)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -121,26 +124,44 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(*(read_table(spark, folder, name) for name in ("documents", "benchmark")))
 
 
-def _digest_conversations(windows: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, own in groupby(windows, itemgetter("conv_id")):
-        totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        for window in own:
-            turns.update(window["turns"].encode())
-            loss.update(window["loss_text"].encode())
-            totals = {name: total + window[name] for name, total in totals.items()}
-        yield totals | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+def _digest_conversation(windows: Iterator[dict]) -> dict:
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    for window in windows:
+        turns.update(window["turns"].encode())
+        loss.update(window["loss_text"].encode())
+        totals = {name: total + window[name] for name, total in totals.items()}
+    return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
+def _digest_windows(rows: DataFrame, *, of_long: bool) -> DataFrame:
+    """Replace the windows of each long conversation, or of each short one, by its digests. Other rows pass."""
+    schema = pa.unify_schemas([_CHAT_DIGESTS, _CHAT_TEXTS])
+
+    def digested(batches: Batches) -> Iterator[dict]:
+        for (conv_id, is_long), own in groupby(each_row(batches), itemgetter("conv_id", "is_long")):
+            if is_long == of_long:
+                yield _digest_conversation(own) | {"conv_id": conv_id, "is_long": is_long}
+            else:
+                yield from own
+
+    def digest(batches: Batches) -> Batches:
+        return batched_rows(digested(batches), schema, lambda row: len(row.get("turns") or ""))
+
+    return map_batches(rows, digest, from_arrow_schema(schema).toDDL())
 
 
 def chat_digests(conversations: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Format conversations, and digest each one's turns and targets as they are read back from its windows.
 
-    A SHA-256 cannot be split, so the windows of a conversation stream through one task, one at a time.
+    A short conversation is digested where it was formatted. A SHA-256 cannot be split, so the windows of a long one
+    are shuffled and stream through one task, one at a time.
     """
     windows = chat.format_conversations(conversations, Vocabulary.load("byte_bpe_50k.json", tokenizer_folder))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = chat.read_windows(windows).select(
         "conv_id",
+        "is_long",
         "section",
         "window",
         F.array_join(lines, "").alias("turns"),
@@ -150,12 +171,9 @@ def chat_digests(conversations: DataFrame, tokenizer_folder: str | None = None)
         F.length("text").alias("formatted_chars"),
         F.lit(1).alias("n_windows"),
     )
-
-    def digest(batches: Batches) -> Batches:
-        return batched_rows(_digest_conversations(each_row(batches)), _CHAT_DIGESTS, lambda _: 0)
-
-    ordered = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
-    return map_batches(ordered, digest, from_arrow_schema(_CHAT_DIGESTS).toDDL())
+    rest = _digest_windows(read_back, of_long=False)
+    ordered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+    return _digest_windows(ordered, of_long=True).select(*_CHAT_DIGESTS.names)
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
