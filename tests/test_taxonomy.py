@@ -6,7 +6,7 @@ import pytest
 from searchlens.operators import taxonomy
 from searchlens.queries.seeds import taxonomy_outline
 from searchlens.sources.landing import read_landed
-from searchlens.sources.trees import flatten_trees, read_tree_files
+from searchlens.sources.trees import distinct_trees, flatten_trees, read_tree_files
 from tests.support import landed, node, tree, tuples
 
 SHOP = [node(3, "Arts (a.k.a. Fun)"), node(18, "Shopping", node(68, "Apparel", node(964, "Boots"), node(223, "Hats")))]
@@ -117,3 +117,12 @@ def test_tree_files_are_read_and_bad_ones_reported(spark, tmp_path):
     files = read_tree_files(spark, str(tmp_path), locale="en")
     assert flatten_trees(files).count() == 5
     assert tuples(taxonomy.skipped_trees(files), "status") == [("empty",), ("malformed",)]
+
+
+def test_a_tree_that_many_runs_fetch_is_unfolded_once_per_block_and_given_to_each(spark):
+    run_ids = [*range(3_000), 7, None]
+    fetched = landed(spark, "category_trees", [*(tree(run_id, SHOP) for run_id in run_ids), *[tree(5, None)] * 2])
+    assert sorted(len(runs) for (runs,) in tuples(distinct_trees(fetched), "runs")) == [1, 2, 952, 1_024, 1_025]
+    boots = flatten_trees(fetched).filter("full_path = 'Shopping > Apparel > Boots'")
+    assert tuples(boots, "run_id") == [(run_id,) for run_id in [*sorted(run_ids[:-1]), None]]
+    assert tuples(taxonomy.skipped_trees(fetched), "run_id", "status") == [(5, "malformed")] * 2
