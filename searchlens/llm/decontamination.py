@@ -5,11 +5,16 @@ Items are therefore partitioned by size, and documents are cut into overlapping
 Within a partition the containment threshold implies a least similarity between an item and a window, and that sets
 the number of hashes. An equal minimum makes a candidate, which is verified on the shingles of the whole document.
 
+An item with very few distinct shingles for its size resembles no window, and would need thousands of hashes. Such
+items form a partition of their own, in which a window is one shingle and an item is known by its least few hashes.
+
 The index of the items goes to the tasks, so the corpus is never shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.hashing import seeded
 from searchlens.llm.ids import drop_ids, with_total_before
-from searchlens.llm.ragged import Ragged
+from searchlens.llm.ragged import Ragged, runs
 from searchlens.llm.tasks import map_text_blocks
 from searchlens.llm.words import bare_words
 from searchlens.operators.frames import union_by_name
@@ -26,6 +31,14 @@ from searchlens.sources.scratch import materialize
 
 _HITS = "doc_id long, item_id long, shared_shingles long, item_shingles long"
 _SMALLEST_STRIDE = 16
+_LEAST_FILL = 0.25
+_POSTING_BYTES = 8
+
+
+def _hashes_needed(fill: float, threshold: float, miss_rate: float) -> int:
+    """For items whose distinct shingles are at least the share ``fill`` of a stride. A window is two strides."""
+    least_similarity = threshold * fill / (2 + (1 - threshold) * fill)
+    return math.ceil(math.log(miss_rate, 1 - least_similarity))
 
 
 def _minima(shingles: np.ndarray, starts: np.ndarray, hashes: int) -> np.ndarray:
@@ -36,28 +49,26 @@ def _minima(shingles: np.ndarray, starts: np.ndarray, hashes: int) -> np.ndarray
 
 @dataclass(frozen=True)
 class _Partition:
-    """The items of at most ``stride`` shingles. Each row of ``minima`` is sorted and belongs to one hash function."""
+    """Each row of ``minima`` is sorted and belongs to one hash function. Their items follow ``first_posting``."""
 
-    stride: int
     minima: np.ndarray
-    items: np.ndarray
+    first_posting: int
 
-    def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a window and an item that have the same minimum under some hash function."""
-        mask = np.uint32((64 << self.minima.shape[1].bit_length()) - 1)
-        found_windows, found_items = [], []
-        for theirs, own, items in zip(windows, self.minima, self.items):
+    def collisions(self, windows: np.ndarray, texts: np.ndarray) -> Iterator[np.ndarray]:
+        """Where a window and some items have the same minimum: its text, and the start and number of their postings."""
+        width = self.minima.shape[1]
+        mask = np.uint32((64 << min(width.bit_length(), 18)) - 1)
+        for row, (theirs, own) in enumerate(zip(windows, self.minima)):
             is_present = np.zeros(mask + 1, bool)
             is_present[own & mask] = True
             likely = np.flatnonzero(is_present[theirs & mask])
             first, end = (np.searchsorted(own, theirs[likely], side) for side in ("left", "right"))
-            equal = Ragged.ranges(first, end - first)
-            found_windows.append(likely[equal.owners])
-            found_items.append(items[equal.values])
-        return np.concatenate(found_windows), np.concatenate(found_items)
+            yield np.stack([texts[likely], self.first_posting + row * width + first, end - first])[:, first < end]
 
 
 class _ItemIndex:
+    """``partitions`` has the minima by stride, and ``postings`` the item of each minimum."""
+
     def __init__(self, items: pa.Table, shingle_words: int, threshold: float, miss_rate: float) -> None:
         self.shingle_words, self.threshold = shingle_words, threshold
         self.item_ids = items["item_id"].combine_chunks()
@@ -65,53 +76,66 @@ class _ItemIndex:
         shingles = words.shingles(shingle_words)
         self.sets = shingles.distinct()
         strides = 2 ** np.ceil(np.log2(np.maximum(shingles.lengths, _SMALLEST_STRIDE))).astype(np.int64)
+        strides[self.sets.lengths < _LEAST_FILL * strides] = 1
         is_searchable = np.diff(words.offsets) >= shingle_words
-        self.partitions = [
-            self._partition(stride, np.flatnonzero(is_searchable & (strides == stride)), miss_rate)
-            for stride in np.unique(strides[is_searchable]).tolist()
-        ]
-
-    def _partition(self, stride: int, items: np.ndarray, miss_rate: float) -> _Partition:
-        sets = self.sets.take(items)
-        smallest = sets.lengths.min()
-        least_similarity = self.threshold * smallest / (2 * stride + (1 - self.threshold) * smallest)
-        minima = _minima(sets.values, sets.offsets[:-1], math.ceil(math.log(miss_rate, 1 - least_similarity)))
-        return _Partition(stride, np.sort(minima), items[np.argsort(minima)].astype(np.int32))
-
-    def _candidates(self, shingles: Ragged) -> np.ndarray:
-        """Pairs of a text and an item, as ``text << 32 | item``. A window is two neighbouring strides of a text."""
-        if not self.partitions or not len(shingles.values):
-            return np.zeros(0, np.int64)
-        parts = Ragged.ranges(np.zeros(len(shingles), np.int64), -(-shingles.lengths // _SMALLEST_STRIDE))
-        starts = shingles.offsets[parts.owners] + parts.values * _SMALLEST_STRIDE
-        minima = _minima(shingles.values, starts, max(len(partition.minima) for partition in self.partitions))
-        by_stride, stride, pairs = {partition.stride: partition for partition in self.partitions}, _SMALLEST_STRIDE, []
+        self.partitions, self.postings = {}, np.zeros(0, np.int32)
+        for stride in np.unique(strides[is_searchable]).tolist():
+            members = np.flatnonzero(is_searchable & (strides == stride)).astype(np.int32)
+            minima, owners = self._sketch(stride, self.sets.take(members), miss_rate)
+            self.partitions[stride] = _Partition(np.sort(minima), len(self.postings))
+            self.postings = np.append(self.postings, members[owners][np.argsort(minima)])
+
+    def _sketch(self, stride: int, sets: Ragged, miss_rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """A row of minima per hash function, and the set that each column belongs to."""
+        if stride > 1:
+            hashes = _hashes_needed(sets.lengths.min() / stride, self.threshold, miss_rate)
+            return _minima(sets.values, sets.offsets[:-1], hashes), np.arange(len(sets))
+        # A text that contains an item cannot lack all of these shingles.
+        may_lack = sets.lengths - np.maximum((self.threshold * sets.lengths).astype(np.int64), 1)
+        least = Ragged.ranges(sets.offsets[:-1], may_lack + 1).look_up(sets.values)
+        return least.values.astype(np.uint32)[None], least.owners
+
+    def _collisions(self, shingles: Ragged) -> Iterator[np.ndarray]:
+        """The collisions in all partitions. A window is two neighbouring strides of a text."""
+        waiting, stride = dict(self.partitions), _SMALLEST_STRIDE
+        if sparse := waiting.pop(1, None):
+            yield from sparse.collisions(shingles.values.astype(np.uint32)[None], shingles.owners)
+        if not waiting or not len(shingles.values):
+            return
+        parts = Ragged.ranges(np.zeros(len(shingles), np.int64), -(-shingles.lengths // stride))
         texts, places = parts.owners, parts.values
-        while by_stride:
+        hashes = max(len(partition.minima) for partition in waiting.values())
+        minima = _minima(shingles.values, shingles.offsets[texts] + places * stride, hashes)
+        while waiting:
             has_next = np.append(texts[1:] == texts[:-1], False)
             windows = np.minimum(minima, minima.take(np.arange(len(texts)) + has_next, axis=1))
-            if partition := by_stride.pop(stride, None):
-                colliding, items = partition.collisions(windows)
-                pairs.append(texts[colliding] << 32 | items)
+            if partition := waiting.pop(stride, None):
+                yield from partition.collisions(windows, texts)
             # Every second window is a stride of the next size.
             even = np.flatnonzero(places % 2 == 0)
             minima, texts, places, stride = windows.take(even, axis=1), texts[even], places[even] // 2, 2 * stride
-        return np.unique(np.concatenate(pairs))
+
+    def _candidates(self, shingles: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text with its candidate items. Texts come one by one, as a common phrase may lead each to every item."""
+        texts, starts, counts = np.concatenate([np.zeros((3, 0), np.int64), *self._collisions(shingles)], axis=1)
+        distinct = np.unique(texts << 32 | starts, return_index=True)[1]
+        for first, end in pairwise(runs(texts[distinct]).tolist()):
+            own = distinct[first:end]
+            yield texts[own[0]], np.unique(self.postings[Ragged.ranges(starts[own], counts[own]).values])
 
     def search(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        shingles = bare_words(block["text"]).shingles(self.shingle_words)
-        pairs = self._candidates(shingles)
-        texts, items = pairs >> 32, pairs.astype(np.int32)
-        shared = np.zeros(len(pairs), np.int64)
-        for text in np.unique(texts):
-            own = slice(*np.searchsorted(texts, [text, text + 1]))
-            present, wanted = np.sort(shingles[text]), self.sets.take(items[own])
+        shingles, hits = bare_words(block["text"]).shingles(self.shingle_words), [np.zeros((4, 0), np.int64)]
+        item_sizes = self.sets.lengths
+        for text, items in self._candidates(shingles):
+            present, sizes = np.sort(shingles[text]), item_sizes[items]
+            wanted = Ragged.ranges(self.sets.offsets[items], sizes).look_up(self.sets.values)
             is_shared = present.take(np.searchsorted(present, wanted.values), mode="clip") == wanted.values
-            shared[own] = wanted.filter(is_shared).lengths
-        sizes = self.sets.lengths[items]
+            shared = wanted.filter(is_shared).lengths
+            pairs = np.stack([np.full(len(items), text), items, shared, sizes])
+            hits.append(pairs[:, shared / sizes >= self.threshold])
+        texts, items, shared, sizes = np.concatenate(hits, axis=1)
         found = {"doc_id": block["doc_id"].take(texts), "item_id": self.item_ids.take(items)}
-        counts = {"shared_shingles": shared, "item_shingles": sizes}
-        return pa.record_batch(found | counts).filter(pa.array(shared / sizes >= self.threshold))
+        return pa.record_batch(found | {"shared_shingles": shared, "item_shingles": sizes})
 
 
 def find_contamination(
@@ -120,13 +144,13 @@ def find_contamination(
     shingle_words: int = 5,
     threshold: float = 0.8,
     miss_rate: float = 1e-6,
-    index_bytes: int = 16 << 20,
+    index_bytes: int = 96 << 20,
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) of whose distinct shingles it holds ``threshold`` or more.
 
     Returns ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and their ratio, ``containment``. Case,
     punctuation and spacing are ignored. An item that a document quotes in one place is overlooked with a chance of at
-    most ``miss_rate``. The items are indexed in slices of about ``index_bytes`` of text, with one scan for each.
+    most ``miss_rate``. The items are cut into slices whose index takes about ``index_bytes``, with one scan for each.
 
     An item with fewer words than a shingle, or a null one, proves nothing and matches nothing. Equal items count once.
     Each document row is searched on its own, and null or repeated ids are reported as they are.
@@ -135,7 +159,8 @@ def find_contamination(
         raise ValueError("The threshold must be above 0 and at most 1.")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    items = with_total_before(items.withColumn("bytes", F.octet_length("text")), ["item_id", "text"], "bytes", "before")
+    weight = F.octet_length("text") + _POSTING_BYTES * _hashes_needed(_LEAST_FILL, threshold, miss_rate)
+    items = with_total_before(items.withColumn("bytes", weight), ["item_id", "text"], "bytes", "before")
     items = materialize(items.select("item_id", "text", F.floor(F.col("before") / index_bytes).alias("slice")), "items")
     hits = []
     for number in range((items.agg(F.max("slice")).first()[0] or 0) + 1):

@@ -1,9 +1,11 @@
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from searchlens.llm import queries
-from searchlens.llm.decontamination import drop_contaminated, find_contamination
+from searchlens.llm.decontamination import _ItemIndex, drop_contaminated, find_contamination
 from tests.llm.support import documents, edited, odd_documents, prose, table_rows, with_clashes
 from tests.support import frame, tuples
 
@@ -39,6 +41,36 @@ def test_items_of_every_size_are_found_anywhere_in_a_document(spark, index_bytes
     assert set(tuples(hits, *HIT)) == plain_hits(rows, items)
 
 
+def searched_in_one_block(texts: list[str], items: list[str]) -> tuple[set[tuple], int]:
+    """The hits of one task, and the most bytes that it held."""
+    tracemalloc.start()
+    try:
+        index = _ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), 5, 0.8, 1e-6)
+        hits = index.search(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
+        return {tuple(hit.values()) for hit in hits.to_pylist()}, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_repetitive_items_are_found_in_little_memory():
+    refrain = f"{prose(-1, 20)} "
+    items = ["ha " * 5_000, refrain * 30, prose(3, 6), prose(4, 30)]
+    words = (refrain * 2).split()
+    quotes = [" ".join(words[start : start + length]) for start in range(20) for length in (19, 20)]
+    texts = [*(prose(seed, 300) for seed in range(2, 400)), "so ha ha ha ha ha", "ha ha ha ha", *quotes]
+    hits, peak = searched_in_one_block(texts, items)
+    assert hits == plain_hits(list(enumerate(texts)), list(enumerate(items))) and len(hits) == 23
+    assert peak < 50 << 20
+
+
+def test_a_phrase_that_all_items_and_texts_share_takes_little_memory():
+    stem = "which of the following statements about the passage is true"
+    items, texts = ([f"{stem} {prose(seed, 8)}" for seed in seeds] for seeds in (range(1_000), range(995, 1_500)))
+    hits, peak = searched_in_one_block(texts, items)
+    assert hits == plain_hits(list(enumerate(texts)), list(enumerate(items))) and len(hits) == 5
+    assert peak < 50 << 20
+
+
 def test_only_contaminated_documents_go(spark):
     item = prose(0, 20)
     docs = documents(spark, [(1, f"before {item} after"), (None, item), (2, prose(1, 50)), (3, None)])
