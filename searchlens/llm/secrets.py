@@ -4,6 +4,7 @@ The trigram index names the documents in which a rule can match, and its pattern
 mandatory trigrams, such as the one for hexadecimal keys, runs on every document.
 """
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -97,16 +98,22 @@ def find_secrets(
 
 
 def _redacted(text: Column, spans: Column, mark: str) -> Column:
-    def rebuild(covered: Column) -> Column:
+    """Spark finds a character by reading the text from its start. In UTF-32 each lies at a known byte instead."""
+
+    def rebuild(wide: Column, covered: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # Decoding drops a leading byte order mark, which must not be one of the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
+
         def lead_in(span: Column, place: Column) -> Column:
             done = F.zeroifnull(F.get(covered, place - 1))
-            gap = F.substring(text, done + 1, span["start"] - done)
-            return F.when(span["start"] >= done, F.concat(gap, F.lit(mark)))
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), F.lit(mark)))
 
-        tail = F.substring(text, F.element_at(covered, -1) + 1, F.length(text))
-        return F.concat_ws("", F.transform(spans, lead_in), tail)
+        return F.concat_ws("", F.transform(spans, lead_in), between(F.element_at(covered, -1), F.length(text)))
 
-    return bind(running(spans["end"], F.greatest), rebuild)
+    ends = running(spans["end"], F.greatest)
+    return bind(F.encode(text, "UTF-32"), lambda wide: bind(ends, lambda covered: rebuild(wide, covered)))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "<SECRET>") -> DataFrame:

@@ -85,6 +85,12 @@ def test_redaction_covers_overlaps_once_and_keeps_all_else(spark):
     assert tuples(redacted, "doc_id", "text") == list(enumerate(texts, 1))
 
 
+def test_a_long_list_of_checksums_is_redacted_and_every_other_character_stays(spark):
+    lines = "\ufeff😀é {0}\ufeff\x00\n" * 100_000
+    redacted = redact_secrets(documents(spark, [(1, lines.format(HEX))]), BASE_RULES[2:], mark="#")
+    assert redacted.first().text == lines.format("#")
+
+
 @pytest.mark.parametrize("rules", [BASE_RULES, [Rule("digits", r"\d+")]])
 def test_an_empty_table_has_no_secrets(spark, rules):
     assert redact_secrets(documents(spark, []), rules).isEmpty()
