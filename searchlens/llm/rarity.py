@@ -3,7 +3,8 @@
 A corpus has about one shingle per word, too many to shuffle as rows. Each block of documents therefore packs its
 distinct shingles into one cell per slice of the hash space, at six bytes each. The task of a slice finds those that
 arrive twice and answers each block with the documents that they belong to. A shingle is sent once per block, so a
-passage that a third of the corpus repeats costs its slice no more than one entry per block.
+passage that a third of the corpus repeats costs its slice no more than one entry per block, and such entries are
+answered as they stream by.
 """
 
 import numpy as np
@@ -13,11 +14,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from searchlens.llm.ragged import Ragged, runs
-from searchlens.llm.tasks import map_text_blocks
+from searchlens.llm.tasks import Batches, map_text_blocks
 from searchlens.llm.words import spaced_words
 from searchlens.session import shuffle_partitions
 
 _TEXT_BYTES_PER_SLICE = 8 << 20
+_CELL_BYTES_PER_STEP = 32 << 20
 _CELLS = "slice long, sender long, block long, keys binary, owners binary, roster binary, cells long"
 _ROSTER = np.dtype([("doc_id", "<i8"), ("n_shingles", "<i8"), ("n_unique", "<i8")])
 _SEVERAL = 0xFFFF
@@ -50,17 +52,42 @@ def _pack(block: pa.RecordBatch, shingle_words: int, slices: int) -> pa.RecordBa
     )
 
 
-def _answer(cells: pa.Table) -> pa.Table:
-    """Leave in each cell of a slice only the owners of the keys that another cell has too."""
-    keys = Ragged.from_binary(cells["keys"], "<u4").values
-    owners = Ragged.from_binary(cells["owners"], "<u2")
-    ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+def _has_twin(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys occur twice, or among the ``known`` ones."""
+    both = np.concatenate([keys, known], dtype=np.uint64)
+    ordered = np.sort(both << 32 | np.arange(len(both), dtype=np.uint64))
     twins = np.flatnonzero(ordered[1:] >> 32 == ordered[:-1] >> 32)
-    is_shared = np.zeros(len(keys), bool)
+    is_shared = np.zeros(len(both), bool)
     is_shared[ordered[np.concatenate([twins, twins + 1])].astype(np.uint32)] = True
+    return is_shared[: len(keys)]
+
+
+def _replies(cells: pa.RecordBatch, is_shared: np.ndarray) -> pa.RecordBatch:
+    owners = Ragged.from_binary(cells["owners"], "<u2")
     answers = owners.filter(is_shared & (owners.values != _SEVERAL)).to_binary()
     changed = {"keys": pa.nulls(len(owners), pa.binary()), "owners": answers}
-    return pa.table({name: changed.get(name, cells[name]) for name in cells.column_names})
+    return pa.record_batch({name: changed.get(name, cells[name]) for name in cells.column_names})
+
+
+def _answer(arriving: Batches) -> Batches:
+    """Leave in each cell of a slice only the owners of the keys that another cell has too.
+
+    Only a cell with a key that is unique so far has to wait for the end. What is held therefore follows the distinct
+    keys of the slice, however many blocks send the same ones.
+    """
+    held, known, new_bytes = [], np.zeros(0, "<u4"), 0
+    for batch in arriving:
+        if new_bytes >= _CELL_BYTES_PER_STEP:
+            cells = pa.concat_batches(held)
+            keys = Ragged.from_binary(cells["keys"], "<u4")
+            is_shared = _has_twin(keys.values, known)
+            must_wait = keys.filter(~is_shared).lengths > 0
+            yield _replies(cells, is_shared).filter(~must_wait)
+            held, known, new_bytes = [cells.filter(must_wait)], np.union1d(known, keys.values[is_shared]), 0
+        held.append(batch)
+        new_bytes += batch.nbytes
+    cells = pa.concat_batches(held)
+    yield _replies(cells, _has_twin(Ragged.from_binary(cells["keys"], "<u4").values, known))
 
 
 def _tally(answers: pa.Table) -> pa.Table:

@@ -3,9 +3,11 @@ import re
 from itertools import combinations
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from searchlens.llm import jaccard, queries
+from searchlens.llm import jaccard, queries, rarity
 from searchlens.llm.rarity import count_unique_shingles
 from tests.llm.support import documents, edited, odd_documents, prose, smallest_reachable, table_rows
 from tests.support import settings, tuples
@@ -73,6 +75,24 @@ def test_unique_shingles_are_counted_across_partitions(spark):
     assert tuples(count_unique_shingles(docs, 2, 0)) == [(1, 3, 2), (2, 2, 0), (3, 2, 2), (4, 0, 0), (5, 1, 0)]
 
 
+def test_cells_of_a_common_passage_are_answered_while_the_slice_is_still_arriving():
+    sent = [[7], [7, 1], [2], *[[7]] * 500, [3, 1], []]
+    answers, most_waiting = {}, 0
+
+    def arriving():
+        nonlocal most_waiting
+        for block, keys in enumerate(sent):
+            most_waiting = max(most_waiting, block - len(answers))
+            packed = {name: [np.array(keys, kind).tobytes()] for name, kind in (("keys", "<u4"), ("owners", "<u2"))}
+            yield pa.record_batch({"block": [block]} | packed)
+
+    with mock.patch.object(rarity, "_CELL_BYTES_PER_STEP", 200):
+        for batch in rarity._answer(arriving()):
+            answers |= {cell["block"]: np.frombuffer(cell["owners"], "<u2").tolist() for cell in batch.to_pylist()}
+    assert answers == {block: [key for key in keys if key in (1, 7)] for block, keys in enumerate(sent)}
+    assert most_waiting < 20
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.jaccard_components(documents(spark, [])).isEmpty()
 
