@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from searchlens.functions.dates import utc_day, utc_hour, week_start
 from searchlens.functions.lexicons import SHOPPING_CONTEXT_TERMS, SHOPPING_QUERY_TERMS
 from searchlens.functions.text import contains_any, join_names, normalize_term, or_missing
+from searchlens.operators.joins import join_null_safe
 from searchlens.operators.ranking import top_rows, top_rows_with_totals
+from searchlens.sources.scratch import materialize
 from searchlens.sources.snapshots import TREND_POSITION
 
 UNKNOWN_CATEGORY = "Unknown"
@@ -61,6 +63,18 @@ def count_occurrences(trends: DataFrame, items: Column, name: str, per: Sequence
     )
 
 
+def _leaders_with_count(
+    rows: DataFrame, order: Sequence[Column | str], limit: int, per: Sequence[str], name: str
+) -> DataFrame:
+    """The first rows of each group with the group's size. Tasks shuffle only their own leaders and counts.
+
+    Both read the rows, so these are stored rather than parsed twice.
+    """
+    rows = materialize(rows, "occurrences")
+    leaders, counts = top_rows(rows, order, limit, per), rows.groupBy(*per).agg(F.count("*").alias(name))
+    return join_null_safe(leaders, counts, per) if per else leaders.withColumn(name, counts.scalar())
+
+
 def top_by_volume(trends: DataFrame, limit: int = 20, per: Sequence[str] = PER_REGION) -> DataFrame:
     """The trends with the highest volume. A search that was seen several times may take several places."""
     rows = trends.select(*per, *TREND_POSITION, or_missing("query").alias("query"), *_figures())
@@ -79,7 +93,7 @@ def category_frequency(
         F.coalesce("query", F.lit("")).alias("query"),
     )
     counts = (
-        top_rows_with_totals(occurrences, ["seen"], samples, [*per, "category"], {"trend_count": F.lit(1)})
+        _leaders_with_count(occurrences, ["seen"], samples, [*per, "category"], "trend_count")
         .groupBy(*per, "category", "trend_count")
         .agg(
             F.min("seen").alias("first_seen"),
@@ -125,7 +139,7 @@ def retail_by_query(
     matches = trends.filter(signals_shopping(terms, whole_word=whole_word))
     rows = matches.select(*per, *TREND_POSITION, "query", *_figures())
     order = [F.desc("search_volume"), *TREND_POSITION]
-    leaders = top_rows_with_totals(rows, order, limit, per, {"match_count": F.lit(1)})
+    leaders = _leaders_with_count(rows, order, limit, per, "match_count")
     return leaders.select(*per, "rank", "query", "search_volume", "increase_percentage", "match_count")
 
 

@@ -7,7 +7,7 @@ import pytest
 from searchlens.queries import layers, research, seeds, series, trending
 from searchlens.session import DEFAULTS
 from searchlens.sources.landing import read_landed
-from searchlens.sources.scratch import scratch_folder
+from searchlens.sources.scratch import materialize, scratch_folder
 from tests.support import settings
 
 STATIC_LARGE_PLAN = {
@@ -40,10 +40,8 @@ def test_series_are_reduced_before_the_first_of_two_shuffles(plan, query):
         trending.flatten_trending,
         trending.trending_digest,
         trending.trending_summary,
-        trending.category_frequency,
         trending.related_query_frequency,
         trending.retail_by_context,
-        trending.retail_by_query,
         trending.approx_distinct_queries,
     ],
 )
@@ -51,6 +49,19 @@ def test_snapshots_are_parsed_once(plan, query):
     assert plan(query).count("from_json") == 1
 
 
+@pytest.mark.parametrize("query", [trending.category_frequency, trending.retail_by_query])
+def test_occurrences_are_parsed_once_and_reduced_before_any_shuffle(plan, query):
+    def explained(rows, purpose):
+        rows.explain()
+        return materialize(rows, purpose)
+
+    with mock.patch("searchlens.operators.trending.materialize", explained):
+        _, parsing, ranking = plan(query).split("== Physical Plan ==")
+    assert parsing.count("from_json") == 1 and "Exchange" not in parsing and "from_json" not in ranking
+    before_shuffles = [branch.rpartition("Exchange")[2] for branch in ranking.split("FileScan")[:-1]]
+    assert len(before_shuffles) == 2 and all("partial" in steps.lower() for steps in before_shuffles)
+
+
 @pytest.mark.parametrize(
     ("query", "table"),
     [
