@@ -42,7 +42,8 @@ RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("service_token", r"\b(?:gh[opsu]_|xox[bp]-)[A-Za-z0-9-]{20,}"),
-    Rule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    # A header ends where another may begin, or each of many false starts would read on to the end of the text.
+    Rule("web_token", r"\beyJ(?:(?!-eyJ)[\w-]){8,}+\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", 1),
 )
 

@@ -91,6 +91,11 @@ def test_a_long_list_of_checksums_is_redacted_and_every_other_character_stays(sp
     assert redacted.first().text == lines.format("#")
 
 
+def test_a_web_token_is_found_after_many_false_starts(spark):
+    lead, token = "-eyJ0" * 100_000 + "-", f"eyJ{'madeup' * 20_000}.eyJmadeupmadeup.madeupmadeup"
+    assert redact_secrets(documents(spark, [(1, lead + token)]), mark="#").first().text == lead + "#"
+
+
 @pytest.mark.parametrize("rules", [BASE_RULES, [Rule("digits", r"\d+")]])
 def test_an_empty_table_has_no_secrets(spark, rules):
     assert redact_secrets(documents(spark, []), rules).isEmpty()
