@@ -6,7 +6,7 @@ mandatory trigrams, such as the one for hexadecimal keys, runs on every document
 
 import codecs
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,15 @@ class Rule:
     """A kind of secret, as a Java regular expression that cannot match the empty text.
 
     The secret is ``group`` of a match, which must end where the match ends. Matches are taken from the left without
-    overlap, and then those whose secret has fewer than ``min_length`` characters are dropped.
+    overlap, and then those whose secret has fewer than ``min_length`` characters are dropped. A span covers the
+    secret alone, or with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -46,6 +48,8 @@ RULES = (
     Rule("web_token", r"\beyJ(?:(?!-eyJ)[\w-]){8,}+\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", 1),
 )
+# Redaction hides only the value of an assignment, while an audit points to all of it, from its name on.
+AUDIT_RULES = tuple(replace(rule, whole_match=rule in BASE_RULES) for rule in RULES)
 
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
@@ -58,12 +62,17 @@ def _spans(text: Column, rule: Rule, position: int) -> Column:
         F.regexp_extract_all(text, pattern, 0),
         lambda gap, match: F.length(gap) + F.zeroifnull(F.length(match)),
     )
+
+    def lengths(group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, pattern, group), lambda found: F.length(found))
+
+    sizes = F.transform(lengths(rule.group), lambda size: F.when(size >= rule.min_length, size))
+    if rule.whole_match and rule.group:
+        sizes = F.zip_with(sizes, lengths(0), lambda size, whole: F.when(size.isNotNull(), whole))
     spans = F.zip_with(
-        running(steps),
-        F.regexp_extract_all(text, pattern, rule.group),
-        lambda end, secret: F.struct(end - F.length(secret), F.lit(position), end, F.lit(rule.kind)),
+        running(steps), sizes, lambda end, size: F.struct(end - size, F.lit(position), end, F.lit(rule.kind))
     )
-    return F.filter(spans.cast(_SPANS), lambda span: span["end"] - span["start"] >= rule.min_length)
+    return F.filter(spans.cast(_SPANS), lambda span: span["start"].isNotNull())
 
 
 def find_secrets(

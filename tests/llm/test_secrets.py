@@ -28,9 +28,9 @@ TRICKY = [
 ]
 
 
-def plain_spans(text: str | None, rules=RULES) -> list[tuple]:
+def plain_spans(text: str | None, rules=RULES, whole=()) -> list[tuple]:
     return sorted(
-        (match.start(rule.group), position, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.kind in whole else rule.group), position, match.end(rule.group), rule.kind)
         for position, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -104,7 +104,17 @@ def test_an_empty_table_has_no_secrets(spark, rules):
 def test_the_query_lists_and_digests_the_spans(spark, medium_tables):
     expected = []
     for doc_id, text in table_rows(medium_tables, "documents", "doc_id", "text"):
-        base, every = ([f"{k}:{start}:{end}" for start, _, end, k in plain_spans(text, r)] for r in (BASE_RULES, RULES))
+        found = (plain_spans(text, rules, whole=["assign"]) for rules in (BASE_RULES, RULES))
+        base, every = ([f"{kind}:{start}:{end}" for start, _, end, kind in spans] for spans in found)
         counts = [sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest(), ",".join(every)))
     assert tuples(queries.secret_spans(spark, medium_tables)) == sorted(expected)
+
+
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}"'), (2, "password = 1234567"), (3, f"passwd:short API_KEY={ACCESS}"), (4, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:43,hex:11:43", "", "assign:13:37,access:21:37", ""]
+    assert tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(listed, 1)
+    ]
