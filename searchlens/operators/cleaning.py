@@ -1,20 +1,25 @@
 """From bronze to silver, which has one value per day, keyword and geo.
 
 Runs fetch the same weeks again and again, and a yardstick keyword comes with most requests. Revisions are therefore
-resolved within each task first and then shuffled by day, so that a heavily repeated series spreads over many tasks.
+reduced within each task first and then shuffled by day or block of days, which spreads a heavily repeated series.
 After that a series is no longer than the calendar, and it is safe to hold one in a window.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from searchlens.functions.dates import day_bit, day_block, leading_day, unchecked_day
 from searchlens.functions.text import normalize_term
+from searchlens.operators.blocks import SERIES_BLOCK, pack, per_day
 from searchlens.operators.ranking import top_rows
 from searchlens.schemas import SERIES_KEY, SILVER_COLUMNS, SILVER_KEY
+from searchlens.sources.sizes import spread_by_size
+
+# Bronze is unsorted and holds every revision, so it takes several times the bytes of the silver that it gives.
+_BRONZE_SCALE = 4
 
 
 def _whole_interest(bronze: DataFrame) -> Column:
@@ -61,13 +66,29 @@ def dedup_observations(observations: DataFrame, tie_breaks: Sequence[Column] | N
     return top_rows(observations, order, 1, per=[day_sort_key(), *SILVER_KEY], name="_place").drop("_place")
 
 
-def clean_silver(bronze: DataFrame, *, drop_zero: bool = False, keep_extra_columns: bool = False) -> DataFrame:
-    """Validate, normalise and deduplicate bronze.
+def clean_silver(
+    bronze: DataFrame, *, drop_zero: bool = False, keep_extra_columns: bool = False, by_series: bool = False
+) -> DataFrame:
+    """Validate and normalise bronze, and keep the rows that ``dedup_observations`` would, choosing them in blocks.
 
     A zero means too little data. With ``drop_zero`` it is discarded first, so an older positive value wins over it.
+    ``by_series`` brings all blocks of a series to one task, which saves a following step per series its shuffle.
     """
     chosen = bronze if keep_extra_columns else bronze.select(*SILVER_COLUMNS)
-    return dedup_observations(valid_observations(chosen, drop_zero=drop_zero))
+    extras = [name for name in chosen.columns if name.lower() not in SILVER_COLUMNS]
+    blocks = pack(valid_observations(chosen, drop_zero=drop_zero), *SERIES_KEY, "ingested_at", "category", *extras)
+    if by_series:
+        blocks = spread_by_size(blocks, *SERIES_KEY)
+    else:
+        blocks = spread_by_size(blocks, *SERIES_BLOCK, scale=_BRONZE_SCALE)
+    least_last = F.dense_rank().over(Window.partitionBy(*SERIES_BLOCK).orderBy(F.desc_nulls_first("category")))
+
+    def winner(value: Column) -> Column:
+        revision = F.struct("ingested_at", value.alias("interest_value"), "_preference", "category", *extras)
+        return F.max(F.when(value.isNotNull(), revision))
+
+    winners = per_day(blocks.withColumn("_preference", least_last), winner, "_winner")
+    return winners.select(*SILVER_KEY, "_winner.*").select(*chosen.columns)
 
 
 def series_points(bronze: DataFrame) -> DataFrame:

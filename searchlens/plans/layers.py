@@ -13,13 +13,13 @@ from searchlens.actions import run_together
 from searchlens.functions.dates import run_time
 from searchlens.operators import cleaning, growth, quality
 from searchlens.operators.frames import stamp, union_by_name
-from searchlens.operators.joins import join_null_safe
-from searchlens.plans.merging import exchange_rows, stage
+from searchlens.plans.merging import stage
 from searchlens.reporting import log, report
-from searchlens.schemas import BRONZE, SERIES_KEY, SILVER_KEY
+from searchlens.schemas import BRONZE, SERIES_KEY
 from searchlens.sources import files
 from searchlens.sources.batches import batch_status, batches_to_bronze
 from searchlens.sources.periods import Split
+from searchlens.sources.sizes import spread_by_size
 from searchlens.sources.tables import Table
 from searchlens.streaming.runner import drain
 
@@ -115,9 +115,13 @@ def merge_newest(bronze: DataFrame, silver: Table, run_at: datetime | None = Non
         silver.replace(arrived, SILVER_SPLIT)
         return silver.read(spark)
     arrived, years = stage(arrived, SILVER_SPLIT)
-    rivals = join_null_safe(silver.read_periods(spark, years), arrived.select(*SILVER_KEY), SILVER_KEY, "left_semi")
-    winners = cleaning.dedup_observations(rivals.unionByName(arrived, allowMissingColumns=True))
-    exchange_rows(silver, rivals, winners, SILVER_SPLIT, audit=["cleaned_at"])
+    stored = silver.read_periods(spark, years).withColumn("_arrived", F.lit(False))
+    rivals = spread_by_size(union_by_name([stored, arrived.withColumn("_arrived", F.lit(True))]), *SERIES_KEY)
+    # A stored row wins a tie, so it keeps its audit time, and a year in which no arrival wins is left alone.
+    winners, changed = stage(cleaning.dedup_observations(rivals, [F.asc("_arrived")]), SILVER_SPLIT, F.col("_arrived"))
+    if changed:
+        rewritten = winners.filter(SILVER_SPLIT.period(winners).isin(changed))
+        silver.replace(rewritten.drop("_arrived"), SILVER_SPLIT, only=changed)
     return arrived
 
 

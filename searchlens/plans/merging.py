@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.joins import join_null_safe
@@ -14,10 +14,11 @@ from searchlens.sources.tables import Table
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def stage(rows: DataFrame, split: Split) -> tuple[DataFrame, list[str]]:
-    """Compute rows once into a scratch table, and name the periods that they fall in."""
+def stage(rows: DataFrame, split: Split, counted: Column | None = None) -> tuple[DataFrame, list[str]]:
+    """Compute rows once into a scratch table, and name the periods in which they, or the ``counted`` ones, fall."""
     path = scratch_table(rows.sparkSession, "merge")
-    staged, measured = write_and_measure(rows, path, periods=F.collect_set(split.period(rows)))
+    period = split.period(rows) if counted is None else F.when(counted, split.period(rows))
+    staged, measured = write_and_measure(rows, path, periods=F.collect_set(period))
     return staged, sorted(measured["periods"])
 
 

@@ -4,7 +4,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlens.operators import growth, revisions, scope, signals, sketches
+from searchlens.operators import cleaning, growth, revisions, scope, signals, sketches
 from searchlens.operators.cleaning import series_points
 from searchlens.queries.layers import clean_silver
 from searchlens.schemas import PRIMARY_GEO
@@ -43,7 +43,7 @@ def scope_interest(
 
 def monthly_index(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, peak and least interest per month, keyword group, keyword and geo."""
-    return growth.monthly_index(clean_silver(spark, folder))
+    return growth.monthly_index(cleaning.clean_silver(read_landed(spark, folder, "interest_bronze"), by_series=True))
 
 
 def monthly_preview(spark: SparkSession, folder: str) -> DataFrame:

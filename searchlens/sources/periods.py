@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from searchlens.functions.dates import run_time, utc_day
 from searchlens.sources import files
+from searchlens.sources.sizes import spread_by_size
 
 # A file without rows. Readers take the schema from the first file by name, and an empty table needs one too.
 _HEADER = "0.columns.{}.parquet"
@@ -31,7 +32,7 @@ _PERIOD = "period"
 
 @dataclass(frozen=True)
 class Split:
-    """Splits a table into periods by the UTC year or day of a column. Files are sorted by ``order``."""
+    """Splits a table into periods by the UTC year or day of a column. Rows are dealt and sorted by ``order``."""
 
     column: str
     unit: Literal["year", "day"]
@@ -106,7 +107,8 @@ def publish(rows: DataFrame, root: str, split: Split | None, replaced: Collectio
     draft = files.join(root, f"_draft_{name}")
     dated = rows.withColumn(_PERIOD, split.period(rows) if split else F.lit("all"))
     if split:
-        dated = dated.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, *split.order)
+        dated = spread_by_size(dated, *split.order) if split.order else dated.hint("rebalance", _PERIOD)
+        dated = dated.sortWithinPartitions(_PERIOD, *split.order)
     dated.write.partitionBy(_PERIOD).parquet(files.join(draft, "_new"))
     written = {part.partition("=")[2] for part in files.data_names(spark, files.join(draft, "_new"))}
     if strays := sorted(kept & written):
