@@ -10,6 +10,7 @@ from searchlens.functions.dates import day_bit, day_block, month_number
 from searchlens.operators.ranking import rank_descending, top_rows
 from searchlens.schemas import SERIES_KEY
 from searchlens.sources.scratch import materialize
+from searchlens.sources.sizes import spread_by_size
 
 Alignment = Literal["rows", "calendar"]
 
@@ -20,7 +21,7 @@ def monthly_index(silver: DataFrame, labels: Sequence[str] = ("category",)) -> D
     The result is partitioned by series, so the year-over-year window needs no further shuffle.
     """
     return (
-        silver.repartition(*SERIES_KEY)
+        spread_by_size(silver, *SERIES_KEY)
         .groupBy(F.trunc("date", "month").alias("month"), *labels, *SERIES_KEY)
         .agg(
             F.round(F.avg("interest_value"), 2).alias("avg_interest"),

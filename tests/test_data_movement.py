@@ -6,7 +6,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from searchlens.operators.growth import build_gold
 from searchlens.queries import layers
+from searchlens.sources import sizes
+from searchlens.sources.scratch import materialize
 from tests.support import settings, sundays, utc, write_landing
 
 KEYWORDS = [f"boots {number}" for number in range(20)]
@@ -58,3 +61,10 @@ def shuffled_per_point(spark, refetched, tmp_path):
 
 def test_a_weekly_run_meets_stored_and_arrived_rows_in_one_shuffle(shuffled_per_point):
     assert shuffled_per_point(layers.weekly_run_report) < 6.5
+
+
+def test_twice_the_silver_is_summarised_by_twice_the_tasks(spark, refetched, monkeypatch):
+    silver, cores = materialize(layers.clean_silver(spark, refetched), "test"), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizes, "TASK_BYTES", sizes.source_bytes(silver) // (2 * cores) + 1)
+    tasks = [build_gold(rows).rdd.getNumPartitions() for rows in (silver, silver.union(silver))]
+    assert tasks == [2 * cores, 4 * cores]
