@@ -3,15 +3,17 @@
 Every request is scaled to its own peak, so levels differ between requests and past values move between runs.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searchlens.functions.dates import month_number, time_slot
 from searchlens.functions.text import normalize_term
+from searchlens.operators.blocks import SERIES_BLOCK, WEEKS, pack, per_day
 from searchlens.operators.cleaning import valid_observations
 from searchlens.operators.joins import join_null_safe
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
 from searchlens.sources.scratch import materialize
+from searchlens.sources.sizes import spread_by_size
 
 _FETCH = (*SERIES_KEY, "ingested_at")
 _HOUR = (*SERIES_KEY, "hour")
@@ -106,21 +108,30 @@ def _with_factor(ratios: DataFrame) -> DataFrame:
     return join_null_safe(ratios, carried, _HOUR).select(*_FETCH, factor.alias("factor"))
 
 
+def _shared_sum(values: Column, others: Column) -> Column:
+    """Sum the values of blocks over the days for which the blocks beside them have one too."""
+    shared = F.zip_with(values, others, lambda value, other: F.when(other.isNotNull(), value))
+    return F.sum(F.aggregate(shared, F.lit(0).cast("long"), lambda total, value: total + F.zeroifnull(value)))
+
+
 def stitched_series(bronze: DataFrame) -> DataFrame:
     """Chain a series' overlapping fetches into one long series on the scale of the newest.
 
     A fetch is scaled to the next newer one by the ratio of their sums over the days they share, or by 1 if that
     cannot be told. Each day is taken from the newest fetch that holds it.
     """
-    versions = materialize(_highest_per(valid_observations(bronze), *_FETCH, "date"), "versions")
-    newer = versions.withColumnsRenamed({"ingested_at": "newer_at", "interest_value": "newer_value"})
+    versions, values = materialize(pack(valid_observations(bronze), *_FETCH), "versions"), F.array(*WEEKS)
+    newer = versions.select(*SERIES_BLOCK, F.col("ingested_at").alias("newer_at"), values.alias("newer_values"))
     own = join_null_safe(versions, _with_next_newer(versions), _FETCH)
-    paired = join_null_safe(own, newer, [*SILVER_KEY, "newer_at"], "left")
-    newer_sum, own_sum = F.sum("newer_value"), F.sum(F.when(F.col("newer_value").isNotNull(), F.col("interest_value")))
+    # Both sides hold all blocks. Stored, they are so small that Spark would broadcast many times what it expects.
+    paired = join_null_safe(own, newer.hint("merge"), [*SERIES_BLOCK, "newer_at"], "left")
+    newer_sum, own_sum = _shared_sum(F.col("newer_values"), values), _shared_sum(values, F.col("newer_values"))
     ratio = F.when((newer_sum > 0) & (own_sum > 0), newer_sum / own_sum).otherwise(1.0)
     ratios = materialize(paired.groupBy(*_FETCH, "hour").agg(ratio.alias("ratio")), "ratios")
 
-    newest = F.max(F.struct("ingested_at", "interest_value")).alias("newest")
-    days = versions.groupBy(*SILVER_KEY).agg(newest).select(*SILVER_KEY, "newest.*")
-    scaled = join_null_safe(days, _with_factor(ratios), _FETCH).drop("ingested_at")
+    def newest(value: Column) -> Column:
+        return F.max(F.when(value.isNotNull(), F.struct("ingested_at", value.alias("interest_value"), "factor")))
+
+    blocks = spread_by_size(join_null_safe(versions, _with_factor(ratios), _FETCH), *SERIES_BLOCK)
+    scaled = per_day(blocks, newest, "newest").select(*SILVER_KEY, "newest.interest_value", "newest.factor")
     return scaled.withColumn("stitched_interest", F.col("interest_value") * F.col("factor"))

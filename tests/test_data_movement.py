@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from searchlens.operators.growth import build_gold
-from searchlens.queries import layers
+from searchlens.queries import layers, series
 from searchlens.sources import sizes
 from searchlens.sources.scratch import materialize
 from tests.support import settings, sundays, utc, write_landing
@@ -68,3 +68,7 @@ def test_twice_the_silver_is_summarised_by_twice_the_tasks(spark, refetched, mon
     monkeypatch.setattr(sizes, "TASK_BYTES", sizes.source_bytes(silver) // (2 * cores) + 1)
     tasks = [build_gold(rows).rdd.getNumPartitions() for rows in (silver, silver.union(silver))]
     assert tasks == [2 * cores, 4 * cores]
+
+
+def test_fetches_are_stitched_in_blocks(shuffled_per_point):
+    assert shuffled_per_point(series.stitched_series) < 1.5
