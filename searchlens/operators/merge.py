@@ -1,10 +1,15 @@
 """Upserts: matched rows are replaced whole, new rows inserted, and all others kept."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlens.operators.frames import union_by_name
+from searchlens.sources.sizes import spread_by_size
+
 
 class RepeatedKeyError(ValueError):
     """A merge source holds a key twice, so the result would depend on the order of its rows."""
@@ -16,25 +21,30 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise RepeatedKeyError(f"The source repeats a key: {repeated.asDict()}")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = True) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], *, null_safe: bool = True, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Merge a source with unique keys into a target. ``action`` is ``inserted``, ``updated`` or ``kept``.
 
     Columns that only one side has are null in the rows of the other. Without ``null_safe`` a null key matches
     nothing, as in a plain SQL ``MERGE``, and its row is inserted again by every run.
-    """
-    shape = target.limit(0).unionByName(source.limit(0), allowMissingColumns=True)
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return shape.unionByName(rows, allowMissingColumns=True).withColumn("_present", F.lit(True)).alias(name)
-
-    pairs = {name: (F.col(f"old.`{name}`"), F.col(f"new.`{name}`")) for name in shape.columns}
-    matches = [old.eqNullSafe(new) if null_safe else old == new for old, new in map(pairs.get, keys)]
-    in_source, in_target = F.col("new._present").isNotNull(), F.col("old._present").isNotNull()
+    ``spread_by`` names those of the keys by which rows are shuffled, by default all. With the ones that the tables are
+    sorted by, neighbouring rows travel together and compress well.
+    """
+    if not set(spread_by) <= set(keys):
+        raise ValueError(f"Rows can be spread only by their keys, not by {list(spread_by)}.")
+    is_new, key = F.col("_in_source"), [F.col(f"`{name}`") for name in keys]
+    both = union_by_name([target.withColumn("_in_source", F.lit(False)), source.withColumn("_in_source", F.lit(True))])
+    can_match = reduce(and_, [] if null_safe else [part.isNotNull() for part in key], F.lit(True))
+    olds, news = (F.count_if(can_match & side).over(Window.partitionBy(*key)) for side in (~is_new, is_new))
+    matches = F.col("_matches")
     return (
-        side(target, "old")
-        .join(side(source, "new"), matches, "full")
-        .select(
-            *(F.when(in_source, new).otherwise(old).alias(name) for name, (old, new) in pairs.items()),
-            F.when(~in_source, "kept").when(in_target, "updated").otherwise("inserted").alias("action"),
-        )
+        spread_by_size(both, *(f"`{name}`" for name in spread_by or keys))
+        .withColumn("_matches", F.when(is_new, olds).otherwise(news).cast("int"))
+        .filter(is_new | (matches == 0))
+        # Where the target repeats a key, each of those rows is replaced.
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.greatest(matches, F.lit(1)))))
+        .select("*", F.when(~is_new, "kept").when(matches > 0, "updated").otherwise("inserted").alias("action"))
+        .drop("_in_source", "_matches", "_copy")
     )

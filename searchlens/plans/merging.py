@@ -9,6 +9,7 @@ from searchlens.operators.joins import join_null_safe
 from searchlens.operators.merge import require_unique, upsert
 from searchlens.sources.periods import Split
 from searchlens.sources.scratch import materialize, scratch_table, write_and_measure
+from searchlens.sources.sizes import spread_by_size
 from searchlens.sources.tables import Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -59,11 +60,12 @@ def merge_into(table: Table, source: DataFrame, keys: Sequence[str], split: Spli
     """
     spark = source.sparkSession
     source, periods = stage(source, split)
-    require_unique(source, keys)
+    spread_by = [name for name in split.order if name in keys]
+    require_unique(spread_by_size(source, *spread_by) if spread_by else source, keys)
     if not table.exists(spark):
         table.replace(source, split)
         return source.withColumn("action", F.lit("inserted"))
-    merged = materialize(upsert(table.read_periods(spark, periods), source, keys), "merge")
+    merged = materialize(upsert(table.read_periods(spark, periods), source, keys, spread_by=spread_by), "merge")
     if periods:
         table.replace(merged.drop("action"), split, only=periods)
     untouched = table.read_periods(spark, set(table.periods(spark)) - set(periods))

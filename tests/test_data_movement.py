@@ -5,9 +5,12 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from searchlens.operators.growth import build_gold
+from searchlens.operators.merge import upsert
 from searchlens.queries import layers, series
+from searchlens.schemas import SERIES_KEY, SILVER_KEY
 from searchlens.sources import sizes
 from searchlens.sources.scratch import materialize
 from tests.support import settings, sundays, utc, write_landing
@@ -72,3 +75,11 @@ def test_twice_the_silver_is_summarised_by_twice_the_tasks(spark, refetched, mon
 
 def test_fetches_are_stitched_in_blocks(shuffled_per_point):
     assert shuffled_per_point(series.stitched_series) < 1.5
+
+
+def test_an_upsert_keeps_the_rows_of_a_series_together(spark, refetched):
+    silver = materialize(layers.clean_silver(spark, refetched), "test")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        merged = upsert(silver, silver, SILVER_KEY, spread_by=SERIES_KEY)
+        places = merged.select("keyword", F.spark_partition_id()).collect()
+    assert len(places) == POINTS and len(set(places)) == len(KEYWORDS)

@@ -81,6 +81,12 @@ def test_an_upsert_replaces_rows_whole_and_can_be_repeated(spark):
     assert tuples(upsert(target, source, ["key"], null_safe=False))[-2:] == [(None, 5, "kept"), (None, 6, "inserted")]
 
 
+def test_an_upsert_replaces_every_row_of_a_key_that_the_target_repeats(spark):
+    target = frame(spark, [("a", 1), ("a", 2), ("b", 3), ("b", 3)], "key string, value int")
+    merged = upsert(target, frame(spark, [("a", 9)], "key string, value int"), ["key"])
+    assert tuples(merged) == [("a", 9, "updated")] * 2 + [("b", 3, "kept")] * 2
+
+
 def test_an_upsert_admits_new_columns(spark):
     merged = upsert(frame(spark, [("a",)], "key string"), frame(spark, [("b", 1)], "key string, extra int"), ["key"])
     assert tuples(merged) == [("a", None, "kept"), ("b", 1, "inserted")]
