@@ -143,7 +143,7 @@ def _merge_new_files(spark: SparkSession, bronze: Table, silver: Table, run_at:
 
 
 def _replace_gold(gold: DataFrame, target: Table, run_at: datetime | None) -> DataFrame:
-    target.replace(stamp(gold, "updated_at", run_at), GOLD_SPLIT)
+    target.replace(stamp(gold, "updated_at", run_at), GOLD_SPLIT, shuffle=False)
     return target.read(gold.sparkSession)
 
 

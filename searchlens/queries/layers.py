@@ -95,7 +95,7 @@ def silver_merge_changes(spark: SparkSession, folder: str, newest_from: datetime
     """Merge the newest run into the silver of the earlier ones, and tell which rows were inserted, updated or kept."""
     bronze, silver = _bronze(spark, folder), _empty_layers(spark).silver
     is_new = F.col("ingested_at") >= F.lit(newest_from)
-    silver.replace(cleaning.clean_silver(bronze.filter(~is_new)), SILVER_SPLIT)
+    silver.replace(cleaning.clean_silver(bronze.filter(~is_new)), SILVER_SPLIT, shuffle=False)
     return merge_into(silver, cleaning.clean_silver(bronze.filter(is_new)), SILVER_KEY, SILVER_SPLIT)
 
 
@@ -110,7 +110,7 @@ def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver, rebuild gold from it, and return gold as stored."""
     layers = _empty_layers(spark)
-    layers.silver.replace(clean_silver(spark, folder), SILVER_SPLIT)
+    layers.silver.replace(clean_silver(spark, folder), SILVER_SPLIT, shuffle=False)
     return rebuild_gold(spark, layers.silver, layers.gold).gold.drop("updated_at")
 
 

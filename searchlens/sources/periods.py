@@ -95,7 +95,9 @@ def _header(schema: StructType, split: Split | None, periods: Collection[str]) -
     return content.getvalue().to_pybytes()
 
 
-def publish(rows: DataFrame, root: str, split: Split | None, replaced: Collection[str] | None = None) -> None:
+def publish(
+    rows: DataFrame, root: str, split: Split | None, replaced: Collection[str] | None = None, *, shuffle: bool = True
+) -> None:
     """Make ``rows`` the content of the ``replaced`` periods, by default of the whole table."""
     spark, name = rows.sparkSession, f"{run_time(None):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
     previous, kept = current_layout(spark, root), set()
@@ -106,8 +108,9 @@ def publish(rows: DataFrame, root: str, split: Split | None, replaced: Collectio
 
     draft = files.join(root, f"_draft_{name}")
     dated = rows.withColumn(_PERIOD, split.period(rows) if split else F.lit("all"))
-    if split:
+    if split and shuffle:
         dated = spread_by_size(dated, *split.order) if split.order else dated.hint("rebalance", _PERIOD)
+    if split:
         dated = dated.sortWithinPartitions(_PERIOD, *split.order)
     dated.write.partitionBy(_PERIOD).parquet(files.join(draft, "_new"))
     written = {part.partition("=")[2] for part in files.data_names(spark, files.join(draft, "_new"))}

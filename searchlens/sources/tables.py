@@ -103,16 +103,19 @@ class Table:
         catalog.add_new_columns(spark, self.name, schema)
         spark.catalog.refreshTable(self.name)
 
-    def replace(self, rows: DataFrame, split: Split | None = None, only: Collection[str] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, split: Split | None = None, only: Collection[str] | None = None, *, shuffle: bool = True
+    ) -> None:
         """Replace the table's data and schema. If the write fails, the table stays as it was.
 
         ``split`` stores the rows by period, and ``only`` limits the replacement to the periods that it names.
+        Rows that already come in tasks of a modest and even size need no ``shuffle``.
         """
         spark = rows.sparkSession
         if self._layout(spark) is None and self._is_log(spark):
             raise ValueError(f"{self} holds other data, which would be hidden by replacing it.")
         folder = self.folder(spark)
-        publish(rows, folder, split, only)
+        publish(rows, folder, split, only, shuffle=shuffle)
         if self.name:
             catalog.register_view(spark, self.name, folder)
         log.info("Replaced %s of %s.", "all" if only is None else ", ".join(only), self)

@@ -83,3 +83,7 @@ def test_an_upsert_keeps_the_rows_of_a_series_together(spark, refetched):
         merged = upsert(silver, silver, SILVER_KEY, spread_by=SERIES_KEY)
         places = merged.select("keyword", F.spark_partition_id()).collect()
     assert len(places) == POINTS and len(set(places)) == len(KEYWORDS)
+
+
+def test_rebuilding_gold_shuffles_the_points_once(shuffled_per_point):
+    assert shuffled_per_point(layers.gold_rebuild) < 1.4
