@@ -112,7 +112,7 @@ def merge_newest(bronze: DataFrame, silver: Table, run_at: datetime | None = Non
     """Clean bronze rows and merge them into silver, where only a newer revision replaces a row. Return them cleaned."""
     spark, arrived = bronze.sparkSession, stamp(cleaning.clean_silver(bronze), "cleaned_at", run_at)
     if not silver.exists(spark):
-        silver.replace(arrived, SILVER_SPLIT)
+        silver.replace(arrived, SILVER_SPLIT, shuffle=False)
         return silver.read(spark)
     arrived, years = stage(arrived, SILVER_SPLIT)
     stored = silver.read_periods(spark, years).withColumn("_arrived", F.lit(False))

@@ -50,7 +50,7 @@ def apply_revisions(bronze: DataFrame, silver: Table, gold: Table, run_at: datet
     spark, run_at = bronze.sparkSession, run_time(run_at)
     arrived = merge_newest(bronze, silver, run_at)
     if not gold.exists(spark):
-        gold.replace(stamp(build_gold(silver.read(spark)), "updated_at", run_at), GOLD_SPLIT)
+        gold.replace(stamp(build_gold(silver.read(spark)), "updated_at", run_at), GOLD_SPLIT, shuffle=False)
         return
 
     # All arrivals count as touched, not only those that won: after a stop behind silver, none of them wins again.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchlens.operators.growth import build_gold
 from searchlens.operators.merge import upsert
-from searchlens.queries import layers, series
+from searchlens.queries import layers, series, streams
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
 from searchlens.sources import sizes
 from searchlens.sources.scratch import materialize
@@ -87,3 +87,7 @@ def test_an_upsert_keeps_the_rows_of_a_series_together(spark, refetched):
 
 def test_rebuilding_gold_shuffles_the_points_once(shuffled_per_point):
     assert shuffled_per_point(layers.gold_rebuild) < 1.4
+
+
+def test_catching_up_with_bronze_shuffles_the_points_once(shuffled_per_point):
+    assert shuffled_per_point(streams.incremental_refresh) < 1.4
