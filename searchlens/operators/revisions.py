@@ -43,19 +43,16 @@ def anchor_rescaled_interest(bronze: DataFrame, anchor: str) -> DataFrame:
 
 def revision_drift(bronze: DataFrame) -> DataFrame:
     """Measure per series how far the newest version of each refetched day lies from the oldest."""
-    value = F.col("interest_value")
-    # Adding or taking the value makes the highest one win among the rows of the newest and of the oldest version.
-    version = F.unix_micros("ingested_at").cast("decimal(19, 0)") * F.lit(2**31)
-    days = (
-        valid_observations(bronze)
-        .groupBy(*SILVER_KEY)
-        .agg(
-            (F.max("ingested_at") > F.min("ingested_at")).alias("refetched"),
-            F.abs(F.max_by(value, version + value) - F.min_by(value, version - value)).alias("change"),
-        )
-    )
+
+    def change(value: Column) -> Column:
+        at = F.col("ingested_at")
+        newest = F.max(F.when(value.isNotNull(), F.struct(at, value.alias("value"))))
+        oldest = F.min(F.when(value.isNotNull(), F.struct(at, value.alias("value"))))
+        return F.when(newest["ingested_at"] > oldest["ingested_at"], F.abs(newest["value"] - oldest["value"]))
+
+    versions = pack(valid_observations(bronze).filter(F.col("ingested_at").isNotNull()), *_FETCH)
     return (
-        days.filter("refetched")
+        per_day(spread_by_size(versions, *SERIES_BLOCK), change, "change")
         .groupBy(*SERIES_KEY)
         .agg(
             F.count("*").alias("refetched_days"),

@@ -91,3 +91,7 @@ def test_rebuilding_gold_shuffles_the_points_once(shuffled_per_point):
 
 def test_catching_up_with_bronze_shuffles_the_points_once(shuffled_per_point):
     assert shuffled_per_point(streams.incremental_refresh) < 1.4
+
+
+def test_drift_is_measured_in_blocks(shuffled_per_point):
+    assert shuffled_per_point(series.revision_drift) < 0.5
