@@ -1,4 +1,5 @@
 import itertools
+import random
 from datetime import date
 
 import pytest
@@ -45,6 +46,17 @@ def test_cleaning_is_idempotent_and_ignores_order_and_copies(spark, odd_tables):
     assert tuples(cleaning.clean_silver(bronze.union(bronze).repartition(5))) == expected
 
 
+def test_cleaning_in_blocks_keeps_the_rows_that_win_one_by_one(spark):
+    days = ["0001-01-01", "1969-12-25", "1969-12-31", "1970-01-01", "1970-04-16", "1970-04-23 10:00:00", "9999-12-31"]
+    labels = [None, "", "US", "é"]
+    choices = [days, ["Boots", "boots ", ""], [None, 0, 2**31 - 1], labels, labels, [None, EARLY, LATE], [None, 1, 2]]
+    chooser = random.Random(0)
+    bronze = landed(spark, "interest_bronze", [tuple(map(chooser.choice, choices)) for _ in range(1_500)])
+    expected = cleaning.dedup_observations(cleaning.valid_observations(bronze))
+    assert tuples(cleaning.clean_silver(bronze, keep_extra_columns=True)) == tuples(expected)
+    assert tuples(cleaning.clean_silver(bronze, by_series=True)) == tuples(expected.drop("request_id"))
+
+
 def test_only_text_that_starts_with_a_real_day_is_a_date(spark):
     years, parts = ["2024", "2023", " 024", "+024", "20245", "024"], ["02", "2", "29", "13", "00", "2 ", " 2", "2T", ""]
     texts = ["-".join(pieces) + rest for *pieces, rest in itertools.product(years, parts, parts, ["", "1", " 10:00"])]

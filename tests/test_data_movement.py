@@ -95,3 +95,7 @@ def test_catching_up_with_bronze_shuffles_the_points_once(shuffled_per_point):
 
 def test_drift_is_measured_in_blocks(shuffled_per_point):
     assert shuffled_per_point(series.revision_drift) < 0.5
+
+
+def test_the_first_silver_is_stored_without_shuffling_single_points(shuffled_per_point):
+    assert shuffled_per_point(layers.silver_clean_upsert) < 0.5
