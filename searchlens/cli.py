@@ -37,6 +37,7 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "folder in which this job remembers the files it has handled"},
     "--files-per-batch": {"type": int, "help": "handle a backlog in steps of this many files (default: all at once)"},
     "--target": {"required": True, "help": "folder in which a new export folder is made"},
+    "--compression": {"choices": ["gzip"], "help": "compress the exported files (default: plain text)"},
     "--reports": {"help": "folder for all reports (default: beside the stored tables, exports or output)"},
     "--carry": {"nargs": "+", "default": (), "help": "batch columns to keep in bronze, such as timeframe"},
     "--regions": {"nargs": "+", "help": "regions to export (default: all)"},
@@ -205,11 +206,11 @@ def follow_episodes(spark: SparkSession, args: Namespace) -> None:
     trending.follow_trend_episodes(_arriving_snapshots(spark, args), *tables, args.checkpoint)
 
 
-@_job(*_TABLES, "--target")
+@_job(*_TABLES, "--target", "--compression")
 def export_silver(spark: SparkSession, args: Namespace) -> None:
     """Export silver as CSV."""
     folder = exports.export_folder(spark, args.target, "silver")
-    exports.write_csv(_layers(args).silver.read(spark), folder)
+    exports.write_csv(_layers(args).silver.read(spark), folder, args.compression)
     log.info("Wrote %s.", folder)
 
 

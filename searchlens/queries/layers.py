@@ -100,10 +100,10 @@ def silver_merge_changes(spark: SparkSession, folder: str, newest_from: datetime
 
 
 def silver_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export silver as CSV, and return it as read back."""
+    """Export silver as compressed CSV, and return it as read back."""
     silver = clean_silver(spark, folder)
     path = exports.export_folder(spark, scratch_folder(spark, "exports"), "silver")
-    exports.write_csv(silver, path)
+    exports.write_csv(silver, path, "gzip")
     return exports.read_csv(spark, path, silver.schema)
 
 

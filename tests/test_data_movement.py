@@ -1,7 +1,10 @@
 """How many rows the jobs on interest series shuffle, which decides their disk and memory on large tables."""
 
+import gzip
 from datetime import date
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -99,3 +102,12 @@ def test_drift_is_measured_in_blocks(shuffled_per_point):
 
 def test_the_first_silver_is_stored_without_shuffling_single_points(shuffled_per_point):
     assert shuffled_per_point(layers.silver_clean_upsert) < 0.5
+
+
+def test_the_silver_export_is_whole_and_a_fraction_of_its_text(spark, refetched):
+    exported = layers.silver_csv_export(spark, refetched)
+    stored = [Path(urlparse(name).path).read_bytes() for name in exported.inputFiles()]
+    texts = [gzip.decompress(content).decode() for content in stored]
+    assert all(text.startswith(",".join(exported.columns) + "\n") for text in texts)
+    assert sum(text.count("\n") - 1 for text in texts) == exported.count() == POINTS
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 5
