@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.dates import month_number, time_slot
 from searchlens.functions.text import normalize_term
-from searchlens.operators.blocks import SERIES_BLOCK, WEEKS, pack, per_day
+from searchlens.operators.blocks import SERIES_BLOCK, WEEKS, pack, per_day, unpack
 from searchlens.operators.cleaning import valid_observations
 from searchlens.operators.joins import join_null_safe
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
@@ -19,10 +19,6 @@ _FETCH = (*SERIES_KEY, "ingested_at")
 _HOUR = (*SERIES_KEY, "hour")
 
 
-def _highest_per(observations: DataFrame, *keys: str) -> DataFrame:
-    return observations.groupBy(*keys).agg(F.max("interest_value").alias("interest_value"))
-
-
 def anchor_rescaled_interest(bronze: DataFrame, anchor: str) -> DataFrame:
     """Express each request's values in percent of its mean for ``anchor``, a keyword that the requests share.
 
@@ -30,15 +26,16 @@ def anchor_rescaled_interest(bronze: DataFrame, anchor: str) -> DataFrame:
     """
     request = ("request_id", "geo")
     observations = valid_observations(bronze).filter(F.col("request_id").isNotNull())
-    values = _highest_per(observations, *request, "keyword", "date")
+    blocks = pack(observations, *request, "keyword")
     anchors = (
-        values.filter(F.col("keyword") == normalize_term(F.lit(anchor)))
+        unpack(blocks.filter(F.col("keyword") == normalize_term(F.lit(anchor))))
         .groupBy(*request)
         .agg(F.avg("interest_value").alias("anchor_mean"))
         .filter(F.col("anchor_mean") > 0)
     )
     rescaled = F.col("interest_value") * 100.0 / F.col("anchor_mean")
-    return join_null_safe(values, anchors, request).withColumn("rescaled_interest", rescaled)
+    values = unpack(join_null_safe(blocks, anchors, request)).withColumn("rescaled_interest", rescaled)
+    return values.select(*request, "keyword", "date", "interest_value", "anchor_mean", "rescaled_interest")
 
 
 def revision_drift(bronze: DataFrame) -> DataFrame:

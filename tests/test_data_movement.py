@@ -111,3 +111,7 @@ def test_the_silver_export_is_whole_and_a_fraction_of_its_text(spark, refetched)
     assert all(text.startswith(",".join(exported.columns) + "\n") for text in texts)
     assert sum(text.count("\n") - 1 for text in texts) == exported.count() == POINTS
     assert sum(map(len, stored)) < sum(map(len, texts)) / 5
+
+
+def test_requests_meet_their_anchor_in_blocks(shuffled_per_point):
+    assert shuffled_per_point(series.anchor_rescaled_interest, KEYWORDS[0]) < 0.5
