@@ -1,14 +1,17 @@
 """Observations packed side by side, so that the names of a series are held and shuffled once for many days.
 
 A block is sixteen consecutive same weekdays, which weekly and daily series fill alike. Each day has a column of its
-own rather than a place in a list: that lets every task pack its rows in a hash table, without sorting them.
+own rather than a place in a list: that lets plain aggregates compare the versions of all its days at once.
 """
 
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.operators.bundling import DAY, NUMBER, aggregate_days, reduce_by
 from searchlens.schemas import SERIES_KEY
 
 BLOCK = "_first_day"
@@ -18,14 +21,15 @@ WEEKS = tuple(f"_week_{place}" for place in range(16))
 
 def pack(observations: DataFrame, *keys: str) -> DataFrame:
     """One row per ``keys`` and block. ``WEEKS`` hold each day's highest ``interest_value``, or null without one."""
-    day, place = F.unix_date("date"), F.col("_place")
-    highest = (F.max(F.when(place == index, F.col("interest_value"))).alias(week) for index, week in enumerate(WEEKS))
-    return (
-        observations.withColumn("_place", F.pmod(F.floor(day / 7), F.lit(len(WEEKS))).cast("int"))
-        .withColumn(BLOCK, day - 7 * place)
-        .groupBy(*keys, BLOCK)
-        .agg(*highest)
-    )
+
+    def side_by_side(points: pa.Table) -> pa.Table:
+        day = points[DAY].to_numpy()
+        place = day // 7 % len(WEEKS)
+        weeks = {week: pc.if_else(place == index, points["interest_value"], None) for index, week in enumerate(WEEKS)}
+        return reduce_by(pa.table({NUMBER: points[NUMBER], BLOCK: day - 7 * place, **weeks}), [NUMBER, BLOCK], "max")
+
+    days = observations.select(*keys, F.unix_date("date").alias(DAY), "interest_value")
+    return aggregate_days(days, keys, "max", side_by_side, ", ".join(f"{name} int" for name in (BLOCK, *WEEKS)))
 
 
 def unpack(blocks: DataFrame, name: str = "interest_value") -> DataFrame:

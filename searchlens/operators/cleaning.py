@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from searchlens.functions.dates import day_bit, day_block, leading_day, unchecked_day
 from searchlens.functions.text import normalize_term
 from searchlens.operators.blocks import SERIES_BLOCK, pack, per_day
+from searchlens.operators.bundling import NAME_TYPES
 from searchlens.operators.ranking import top_rows
 from searchlens.schemas import SERIES_KEY, SILVER_COLUMNS, SILVER_KEY
 from searchlens.sources.sizes import spread_by_size
@@ -76,7 +77,11 @@ def clean_silver(
     """
     chosen = bronze if keep_extra_columns else bronze.select(*SILVER_COLUMNS)
     extras = [name for name in chosen.columns if name.lower() not in SILVER_COLUMNS]
-    blocks = pack(valid_observations(chosen, drop_zero=drop_zero), *SERIES_KEY, "ingested_at", "category", *extras)
+    observations = valid_observations(chosen, drop_zero=drop_zero)
+    if not all(isinstance(chosen.schema[name].dataType, NAME_TYPES) for name in extras):
+        # Lists and structs cannot name a block.
+        return dedup_observations(observations)
+    blocks = pack(observations, *SERIES_KEY, "ingested_at", "category", *extras)
     if by_series:
         blocks = spread_by_size(blocks, *SERIES_KEY)
     else:

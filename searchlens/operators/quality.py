@@ -4,11 +4,14 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.dates import day_bit, day_block, leading_day
+from searchlens.functions.dates import leading_day
 from searchlens.functions.text import normalize_term
+from searchlens.operators.bundling import DAY, NUMBER, aggregate_days, reduce_by
 
 Rules = Mapping[str, Column | str]
 
@@ -55,25 +58,37 @@ def quality_report(bronze: DataFrame) -> DataFrame:
     so the true ``actual_silver_rows`` stands beside it.
     """
     value = F.col("interest_value")
-    defects = {
-        "null_keyword": F.col("keyword").isNull(),
-        "null_date": F.col("date").isNull(),
-        "null_interest": value.isNull(),
-        "negative_interest": value < 0,
-    }
+    kinds = {"null_interest": value.isNull(), "negative_interest": value < 0, "usable": value >= 0}
+
+    def in_blocks(points: pa.Table) -> pa.Table:
+        """Sum blocks of 64 same weekdays. A raw key comes once, so the sum of the days' bits is their set."""
+        week, weekday = np.divmod(points[DAY].fill_null(0).to_numpy().astype(np.int64), 7)
+        is_usable = points[DAY].is_valid().to_numpy() & (points["usable"].to_numpy() > 0)
+        columns = {name: points[name].cast(pa.int64()) for name in points.column_names if name != DAY} | {
+            "block": week // 64 * 7 + weekday,
+            "raw_keys": np.ones_like(week),
+            "usable_days": is_usable.astype(np.int64) << week % 64,
+        }
+        return reduce_by(pa.table(columns), [NUMBER, "block"], "sum")
+
     # Raw date text is its day and whatever follows it, or else all of it. Days are counted as bits.
     remainder = F.when(F.col("day").isNull(), F.col("date")).otherwise(F.substr("date", F.lit(11)))
+    flagged = bronze.withColumn("day", leading_day(F.col("date"))).select(
+        "keyword",
+        "geo",
+        remainder.alias("remainder"),
+        F.unix_date("day").alias(DAY),
+        *(F.coalesce(kind, F.lit(False)).alias(name) for name, kind in kinds.items()),
+    )
+    summed = ", ".join(f"{name} long" for name in ("block", *kinds, "raw_keys", "usable_days"))
     raw = (
-        bronze.withColumn("day", leading_day(F.col("date")))
-        .withColumn("bit", day_bit("day"))
-        .groupBy("keyword", "geo", day_block("day").alias("block"), remainder.alias("remainder"))
-        .agg(
-            F.count("*").alias("total_rows"),
-            *(F.count_if(defect).alias(name) for name, defect in defects.items()),
-            F.coalesce(F.bit_count(F.bit_or("bit")), F.lit(1)).alias("raw_keys"),
-            F.bit_or(F.when(F.col("keyword").isNotNull() & (value >= 0), F.col("bit"))).alias("valid_days"),
-        )
+        aggregate_days(flagged, ["keyword", "geo", "remainder"], "sum", in_blocks, summed)
+        .withColumn("total_rows", sum(map(F.col, kinds)))
+        .withColumn("null_keyword", F.when(F.col("keyword").isNull(), F.col("total_rows")).otherwise(0))
+        .withColumn("null_date", F.when(F.col("remainder").isNull(), F.col("total_rows")).otherwise(0))
+        .withColumn("valid_days", F.when(F.col("keyword").isNotNull(), F.col("usable_days")))
     )
+    defects = ["null_keyword", "null_date", "null_interest", "negative_interest"]
     counts = ["total_rows", *defects, "raw_keys"]
     normalised = raw.groupBy(normalize_term("keyword"), "geo", "block").agg(
         *(F.sum(name).alias(name) for name in counts), F.bit_count(F.bit_or("valid_days")).alias("silver_keys")

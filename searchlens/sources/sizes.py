@@ -16,12 +16,17 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_FROM)
 
 
+def task_count(rows: DataFrame, scale: int = 1) -> int:
+    """A task for each ``scale`` times ``TASK_BYTES`` of the sources, in whole waves. Zero if their size is unknown."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(source_bytes(rows) / (scale * TASK_BYTES * cores))
+
+
 def spread_by_size(rows: DataFrame, *keys: str, scale: int = 1) -> DataFrame:
     """Shuffle by ``keys`` into a task for each ``scale`` times ``TASK_BYTES`` of the sources, in whole waves.
 
     Adaptive execution sizes tasks by compressed shuffle bytes. Rows that come series by series compress so well that
     such a task would not fit in memory. It therefore decides only where a single wave of tasks is enough.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(source_bytes(rows) / (scale * TASK_BYTES * cores))
-    return rows.repartition(waves * cores, *keys) if waves > 1 else rows.repartition(*keys)
+    tasks, cores = task_count(rows, scale), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *keys) if tasks > cores else rows.repartition(*keys)

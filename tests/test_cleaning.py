@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchlens.functions.dates import leading_day
-from searchlens.operators import cleaning, quality
+from searchlens.operators import bundling, cleaning, quality
 from searchlens.operators.bronze import stamp_bronze, unpivot_interest
 from searchlens.sources.landing import read_landed
-from tests.support import frame, landed, tuples, utc
+from tests.support import frame, landed, settings, tuples, utc
 
 EARLY, LATE = utc("2024-02-01"), utc("2024-02-08")
 
@@ -57,6 +57,32 @@ def test_cleaning_in_blocks_keeps_the_rows_that_win_one_by_one(spark):
     assert tuples(cleaning.clean_silver(bronze, by_series=True)) == tuples(expected.drop("request_id"))
 
 
+def test_cleaning_and_the_audit_are_exact_across_chunks(spark, monkeypatch):
+    # Dates and names are made up for the test, the broken ones included.
+    days = [None, "", "2024-02-30", "1969-12-31", "1971-03-18", "1971-03-18 10:00:00", "1971-03-25", "9999-12-31"]
+    keywords, labels = [None, "", "Boots", "boots ", "Ünï"], [None, "", "US"]
+    choices = [days, keywords, [None, -1, 0, 120], labels, labels, [EARLY, LATE], [None]]
+    chooser = random.Random(1)
+    rows = [tuple(map(chooser.choice, choices)) for _ in range(600)]
+    bronze = landed(spark, "interest_bronze", rows)
+    silver = tuples(cleaning.dedup_observations(cleaning.valid_observations(bronze)).drop("request_id"))
+    defects = [*(sum(row[place] is None for row in rows) for place in (1, 0, 2)), sum(row[2] == -1 for row in rows)]
+    keys = len({(row[0], row[1], row[3]) for row in rows})
+
+    monkeypatch.setattr(bundling, "CHUNK_ROWS", 20)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert tuples(cleaning.clean_silver(bronze)) == silver
+        assert tuples(quality.quality_report(bronze)) == [(600, *defects, 600 - keys, keys - sum(defects), len(silver))]
+
+
+@pytest.mark.parametrize(("kind", "less", "more"), [("double", -1.5, 2.5), ("array<int>", [1], [1, 2])])
+def test_extra_columns_of_other_types_break_ties(spark, kind, less, more):
+    rows = [("2024-01-07", "boots", 5, "US", "apparel", EARLY, extra) for extra in (less, more, None)]
+    schema = "date string, keyword string, interest_value int, geo string, category string, ingested_at timestamp"
+    silver = cleaning.clean_silver(frame(spark, rows, f"{schema}, extra {kind}"), keep_extra_columns=True)
+    assert tuples(silver, "extra") == [(more,)]
+
+
 def test_only_text_that_starts_with_a_real_day_is_a_date(spark):
     years, parts = ["2024", "2023", " 024", "+024", "20245", "024"], ["02", "2", "29", "13", "00", "2 ", " 2", "2T", ""]
     texts = ["-".join(pieces) + rest for *pieces, rest in itertools.product(years, parts, parts, ["", "1", " 10:00"])]

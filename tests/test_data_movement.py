@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from searchlens.operators.cleaning import clean_silver
 from searchlens.operators.growth import build_gold
 from searchlens.operators.merge import upsert
+from searchlens.operators.quality import quality_report
 from searchlens.queries import layers, series, streams
 from searchlens.schemas import SERIES_KEY, SILVER_KEY
 from searchlens.sources import sizes
@@ -38,12 +40,32 @@ def refetched(spark, tmp_path_factory) -> str:
     return write_landing(tmp_path_factory.mktemp("refetched"), interest_bronze=bronze, interest_batches=batches)
 
 
-def _shuffled_rows(step) -> int:
-    own, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
-    below = sum(_shuffled_rows(inputs.apply(index)) for index in range(inputs.size()))
+def _shuffled(step, metric: str = "shuffleRecordsWritten") -> int:
+    own, inputs = step.metrics().get(metric), step.children()
+    below = sum(_shuffled(inputs.apply(index), metric) for index in range(inputs.size()))
     return below + (own.get().value() if own.isDefined() else 0)
 
 
+def _shuffled_bytes(operator, bronze) -> int:
+    with settings(bronze.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        plan = operator(bronze)._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return _shuffled(plan, "shuffleBytesWritten")
+
+
+def _mixed_run(spark, keywords: int, copies: int = 1):
+    """Sixteen weeks of made-up keywords, of which each task sees a single week."""
+    number, week = F.col("id") % keywords, F.spark_partition_id()
+    return spark.range(16 * keywords * copies, numPartitions=16).select(
+        F.date_add(F.lit(DAYS[0]), 7 * week).cast("string").alias("date"),
+        F.concat(F.lit("boots "), number.cast("string")).alias("keyword"),
+        F.pmod(F.hash(number, week), F.lit(100)).alias("interest_value"),
+        F.lit("US").alias("geo"),
+        F.lit("shoes").alias("category"),
+        F.lit(RUNS[0]).alias("ingested_at"),
+    )
+
+
 @pytest.fixture
 def shuffled_per_point(spark, refetched, tmp_path):
     def measure(query, *arguments) -> float:
@@ -53,7 +75,7 @@ def shuffled_per_point(spark, refetched, tmp_path):
         def counted(writer, path):
             plan = writer._df._jdf.queryExecution().executedPlan()
             plan.execute().count()
-            counts.append(_shuffled_rows(plan))
+            counts.append(_shuffled(plan))
             write(writer, path)
 
         static = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
@@ -104,6 +126,17 @@ def test_the_first_silver_is_stored_without_shuffling_single_points(shuffled_per
     assert shuffled_per_point(layers.silver_clean_upsert) < 0.5
 
 
+@pytest.mark.parametrize(("operator", "bytes_per_row"), [(clean_silver, 12), (quality_report, 5)])
+def test_a_run_that_is_mixed_over_all_tasks_is_shuffled_in_a_few_bytes_a_row(spark, operator, bytes_per_row):
+    assert 0 < _shuffled_bytes(operator, _mixed_run(spark, 20_000)) / (16 * 20_000) < bytes_per_row
+
+
+@pytest.mark.parametrize("operator", [clean_silver, quality_report])
+def test_revisions_of_a_day_are_reduced_before_the_shuffle(spark, operator):
+    revised = _mixed_run(spark, 10, copies=1_000).withColumn("interest_value", (F.rand(0) * 100).cast("int"))
+    assert _shuffled_bytes(operator, revised) < 1.2 * _shuffled_bytes(operator, _mixed_run(spark, 10))
+
+
 def test_the_silver_export_is_whole_and_a_fraction_of_its_text(spark, refetched):
     exported = layers.silver_csv_export(spark, refetched)
     stored = [Path(urlparse(name).path).read_bytes() for name in exported.inputFiles()]
